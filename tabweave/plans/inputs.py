@@ -1,14 +1,17 @@
-"""The row selections that several jobs start from."""
+"""The first steps that several jobs share."""
 
 from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabweave.functions.columns import KEY, TARGET, feature_columns
+from tabweave.operators.boosting import TrainingSet, train
 from tabweave.operators.cleaning import Cleaned, clean
-from tabweave.operators.similarity import Points
+from tabweave.operators.similarity import Points, usable_rows
+from tabweave.settings import RunSettings
 from tabweave.sources.tables import FEATURES, VALUE_COLUMNS, read_table
 
 log = logging.getLogger(__name__)
@@ -46,6 +49,16 @@ def observation_points(spark: SparkSession, data_dir: str) -> Points:
     return Points.of(observations(spark, data_dir), FEATURES)
 
 
+def training_set(rows: DataFrame, settings: RunSettings) -> TrainingSet:
+    """Those of the observations whose features and target are all finite, each once and in its fold."""
+    return TrainingSet.of(usable_rows(rows, VALUE_COLUMNS), [KEY], settings.model)
+
+
+def observation_model(spark: SparkSession, data_dir: str, settings: RunSettings) -> PipelineModel:
+    """A model trained on the ``training_set`` of the raw observations."""
+    return train(training_set(observations(spark, data_dir), settings), FEATURES)
+
+
 def inspections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """The mixed-type table, and its features as found from the schema."""
     table = read_table(spark, data_dir, "inspections")

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabweave.plans import inputs
-from tabweave.plans.models import train_on_observations
 from tabweave.settings import RunSettings
 from tabweave.sources.output import OutputFolder
 from tabweave.sources.tables import FEATURES, read_table, stream_table
@@ -66,6 +65,6 @@ def stream_scoring(
     """Score each new observation once, with a model that is trained on the first run and reloaded on later ones."""
     return rows.scoring(
         stream_table(spark, data_dir, "new_observations"),
-        lambda: train_on_observations(spark, data_dir, settings),
+        lambda: inputs.observation_model(spark, data_dir, settings),
         OutputFolder(spark, output),
     ).catch_up()

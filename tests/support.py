@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tabweave import Graph
+from tabweave.execution import session_options
 from tabweave.sources.tables import small_table
 
 NAN, INF = math.nan, math.inf
@@ -69,3 +70,8 @@ def graph_of(spark: SparkSession, ids, edges, id_type: str = "bigint") -> Graph:
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan; after an action, the plan that actually ran."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def unmerged_partitions(spark: SparkSession):
+    """A block in which tiny shuffles keep all their partitions, as large ones would."""
+    return session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
