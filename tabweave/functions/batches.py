@@ -1,26 +1,34 @@
-"""Moving numbers between Arrow batches and NumPy inside tasks."""
+"""Moving numbers between Spark, Arrow and NumPy."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+VALUES_PER_BLOCK = 4_000_000
 
-def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Double columns as a rows-by-columns matrix in which null is NaN."""
-    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays of doubles as a rows-by-columns matrix in which null is NaN.
 
-def blocks(batches: Iterable[pa.RecordBatch], max_values: int = 4_000_000) -> Iterator[pa.Table]:
+    Features travel as one array column because renaming many columns after a filter on all of them makes Spark's
+    constraint inference take exponential time.
+    """
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def blocks(batches: Iterable[pa.RecordBatch], max_values: int = VALUES_PER_BLOCK) -> Iterator[pa.Table]:
     """Gather batches into non-empty blocks of bounded size, so task memory is independent of partition size."""
     pending, size = [], 0
     for batch in batches:
-        pending.append(batch)
-        size += batch.num_rows * batch.num_columns
+        if batch.num_rows:
+            pending.append(batch)
+            size += batch.nbytes // 8
         if size >= max_values:
             yield pa.Table.from_batches(pending)
             pending, size = [], 0
-    if size:
+    if pending:
         yield pa.Table.from_batches(pending)

@@ -40,7 +40,7 @@ def unquoted(field: Column) -> Column:
 
 
 def fitting_types(text: Column) -> Column:
-    """The types that a trimmed field fits, as one bit per entry of ``COLUMN_TYPES``."""
+    """The types that a trimmed field fits, as one bit per entry of ``COLUMN_TYPES``; null for an empty one."""
 
     def bits(*names: str) -> int:
         return sum(1 << COLUMN_TYPES.index(name) for name in (*names, "string"))
@@ -56,7 +56,8 @@ def fitting_types(text: Column) -> Column:
         .otherwise(bits("double"))
     )
     return (
-        F.when(text.rlike(r"^[+-]?[0-9]++\z"), whole_number)
+        F.when(text == "", None)
+        .when(~text.contains(".") & text.rlike(r"^[+-]?[0-9]++\z"), whole_number)
         .when(text.rlike(NUMBER_PATTERN), bits("double"))
         .when(text.rlike(r"(?i)^(?:true|false)\z"), bits("boolean"))
         .when(text.rlike(rf"^{day}\z") & casts_to("date"), bits("date", "timestamp"))

@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 
 from tabweave.execution import cached
 from tabweave.functions.batches import as_matrix, blocks
-from tabweave.functions.columns import all_present, double_sql, finite_or_null, number_sql
+from tabweave.functions.columns import all_present, double_sql, doubles_sql, finite_or_null, number_sql
 from tabweave.operators.moments import merge_moments
 
 SIGMAS = 3.0
 MARGIN_IN_SIGMAS = 0.08
 MAX_COLLECTED_VALUES = 1_000_000
 
+# Separate conditions reach the scan, but hundreds of them take longer to plan than they save.
+MAX_PUSHED_BOUNDS = 32
+
 BOUND_SCHEMA = (
     "feature string, step int, rows_in bigint, mean double, std double, "
     "lower_bound double, upper_bound double, rows_removed bigint"
@@ -78,8 +81,14 @@ class LearnedBounds:
 
     def accepts(self) -> Column:
         """True for a row whose features all lie within their bounds."""
+        if len(self.bounds) > MAX_PUSHED_BOUNDS:
+            return self.num_outliers() == 0
         return F.expr(" AND ".join(bound.accepts_sql() for bound in self.bounds))
 
+    def num_outliers(self) -> Column:
+        """How many of a row's features do not lie within their bounds."""
+        return F.expr(f"size(array_remove(array({', '.join(bound.accepts_sql() for bound in self.bounds)}), true))")
+
 
 class _Tally(NamedTuple):
     """The rows that reach a step, and the count, mean and centred sum of squares of their finite values."""
@@ -152,10 +161,7 @@ def surviving_rows(values: np.ndarray, sigmas: float) -> np.ndarray:
 
 
 def _values(table: DataFrame, features: Sequence[str], required: Sequence[str]) -> DataFrame:
-    """The features as doubles, after a column that is null where another required value is missing."""
-    others_present = F.when(all_present(table, [name for name in required if name not in features]), 0.0)
-    doubles = (F.expr(f"{double_sql(name)} AS x{index}") for index, name in enumerate(features))
-    return table.select(others_present.alias("others"), *doubles)
+    return table.select(all_present(table, required).alias("has_required"), F.expr(doubles_sql(features)).alias("vector"))
 
 
 def _pooled(tallies: DataFrame) -> dict[int, _Tally]:
@@ -259,8 +265,9 @@ def _split_blocks(inner: np.ndarray, outer: np.ndarray, batches: Iterable[pa.Rec
 def _complete_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """Per block, its number of rows and the features of those that miss nothing."""
     for block in blocks(batches):
-        columns = as_matrix(block.columns).T
-        yield block.num_rows, columns[1:].compress(~np.isnan(columns).any(axis=0), axis=1).T
+        values = as_matrix(block["vector"])
+        complete = block["has_required"].to_numpy() & ~np.isnan(values).any(axis=1)
+        yield block.num_rows, np.asfortranarray(values[complete])
 
 
 def _tally(values: np.ndarray) -> _Tally:

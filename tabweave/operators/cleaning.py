@@ -16,6 +16,7 @@ from tabweave.functions.batches import as_matrix
 from tabweave.functions.columns import (
     all_present,
     double_sql,
+    doubles_sql,
     feature_columns,
     finite_or_null,
     name_array,
@@ -94,9 +95,8 @@ def count_joint_outliers(
     """The complete rows with ``num_outliers``, judged by bounds that are all taken at once, in any column order."""
     features = feature_columns(table, features)
     required = _other_required(table, features, required)
-    bounds = joint_bounds(table, features, required, sigmas).bounds
-    outliers = f"size(array_remove(array({', '.join(bound.accepts_sql() for bound in bounds)}), true))"
-    return drop_missing(table, [*features, *required]).withColumn("num_outliers", F.expr(outliers))
+    learned = joint_bounds(table, features, required, sigmas)
+    return drop_missing(table, [*features, *required]).withColumn("num_outliers", learned.num_outliers())
 
 
 def screen(table: DataFrame, bounds: Sequence[Bound]) -> DataFrame:
@@ -177,16 +177,14 @@ def _other_required(table: DataFrame, features: Sequence[str], required: Sequenc
 
 
 def _clean_small_groups(rows: DataFrame, by: str, features: Sequence[str], sigmas: float) -> DataFrame:
-    schema, types = to_arrow_schema(rows.schema), dict(rows.dtypes)
-    converted = {name: f"_double_{index}" for index, name in enumerate(features) if types[name] != "double"}
-    screened = [converted.get(name, name) for name in features]
+    schema = to_arrow_schema(rows.schema)
 
     def keep_survivors(group: pa.Table) -> pa.Table:
-        survives = surviving_rows(as_matrix(group.select(screened).columns), sigmas)
+        survives = surviving_rows(as_matrix(group["_vector"]), sigmas)
         return group.select(schema.names).filter(survives).cast(schema)
 
-    with_doubles = rows.selectExpr("*", *(f"{double_sql(name)} AS {alias}" for name, alias in converted.items()))
-    return with_doubles.groupBy(by).applyInArrow(keep_survivors, rows.schema)
+    with_vectors = rows.repartition(by).withColumn("_vector", F.expr(doubles_sql(features)))
+    return with_vectors.groupBy(by).applyInArrow(keep_survivors, rows.schema)
 
 
 def _clean_large_groups(

@@ -56,21 +56,31 @@ def _contract_fully(edges: DataFrame, max_passes: int) -> list[tuple[DataFrame,
     """For each pass, the vertex that each ``id`` was merged into, and the number of ids."""
     id_type = edges.schema["src"].dataType.simpleString()
     levels = []
+    # The first pass takes the edges where they lie. Later ones gather each vertex's edges, which assures progress.
     for _ in range(max_passes):
         sizes = Observation()
         seen = checkpoint(
-            edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+            edges.mapInArrow(partial(_contract_blocks, EDGES_PER_BLOCK), f"id {id_type}, root {id_type}")
+            .selectExpr(
+                "id",
+                "root",
+                "first(root) OVER (PARTITION BY id ORDER BY root ROWS UNBOUNDED PRECEDING) AS component",
+                "row_number() OVER (PARTITION BY id ORDER BY root) = 1 AS is_first",
+            )
+            .where("is_first OR root != component")
+            .observe(sizes, F.expr("count_if(is_first) AS ids"), F.expr("count_if(NOT is_first) AS links"))
+        )
+        levels.append((seen.where("is_first").select("id", "component"), sizes.get["ids"]))
+        if not sizes.get["links"]:
+            return levels
+        edges = (
+            seen.where("NOT is_first")
+            .selectExpr("root AS src", "component AS dst")
+            .distinct()
+            .selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
             .hint("rebalance", "src")
             .sortWithinPartitions("src")
-            .mapInArrow(partial(_contract_blocks, EDGES_PER_BLOCK), f"id {id_type}, root {id_type}")
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_set("root")).alias("roots"))
-            .observe(sizes, F.count("*").alias("ids"), F.count_if(F.size("roots") > 1).alias("shared"))
         )
-        levels.append((seen.selectExpr("id", "roots[0] AS component"), sizes.get["ids"]))
-        if not sizes.get["shared"]:
-            return levels
-        edges = seen.selectExpr("explode(slice(roots, 2, size(roots))) AS src", "roots[0] AS dst").distinct()
     raise NotConverged(f"Component labels were not final after {max_passes} passes.")
 
 

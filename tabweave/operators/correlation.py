@@ -96,8 +96,8 @@ def pair_moments(
     if missing not in ("drop", "zero", "pairwise"):
         raise ValueError(f"Unknown treatment of missing values '{missing}'; choose 'drop', 'zero' or 'pairwise'.")
     template = "coalesce({}, 0D)" if missing == "zero" else "{}"
-    doubles = [f"{template.format(double_sql(name))} AS _x{index}" for index, name in enumerate(features)]
-    values = table.selectExpr(*map(quoted, by), *doubles)
+    vector = f"array({', '.join(template.format(double_sql(name)) for name in features)})"
+    values = table.selectExpr(*map(quoted, by), f"{vector} AS _vector")
     pairs = tuple(index.astype(np.int32) for index in np.triu_indices(len(features), 1))
     if by:
         # Rebalancing brings each small group into one task and splits large ones; split groups merge again below.
@@ -126,7 +126,7 @@ def from_moments(moments: DataFrame, features: Sequence[str], by: Sequence[str]
 
 
 def _task_moments(pairs: _Pairs, pairwise: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (_moments(as_matrix(block.columns), pairs, pairwise) for block in blocks(batches))
+    parts = (_moments(as_matrix(block["_vector"]), pairs, pairwise) for block in blocks(batches))
     total = reduce(_combine, parts, np.zeros((len(_MOMENTS), len(pairs[0]))))
     yield _moment_batch({}, pairs, [total])
 
@@ -137,7 +137,7 @@ def _group_moments(
     """Moments for each run of equal keys in each batch, emitted in pieces of bounded size."""
     groups_per_piece = max(1, 100_000 // max(1, len(pairs[0])))
     for batch in batches:
-        values = as_matrix(batch.columns[len(by) :])
+        values = as_matrix(batch["_vector"])
         keys = pa.Table.from_batches([batch.select(by)]).append_column("_row", [np.arange(batch.num_rows)])
         starts = np.sort(keys.group_by(by, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
         groups = np.split(values, starts[1:])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.execution import checkpoint, concurrently
+from tabweave.execution import checkpoint_counted, concurrently
 from tabweave.functions import graph_measures
 from tabweave.graph import Graph, require_graph
 from tabweave.operators.components import connected_components
@@ -104,13 +104,16 @@ def node_features(
     counts = degrees(require_graph(graph).edges)
     if include_isolated:
         counts = counts.join(graph.vertices.select("id"), "id", "full").fillna(0, DEGREE_COLUMNS)
-    counts = checkpoint(counts)
-    return counts.join(pagerank(graph, iterations, reset), "id", "left").select(
-        "id",
-        *DEGREE_COLUMNS,
-        F.coalesce("pagerank", F.lit(0.0)).alias("pagerank"),
-        F.try_divide("degree", F.lit(counts.count() - 1)).alias("degree_centrality"),
-        F.expr("in_degree / greatest(out_degree, 1) AS in_out_ratio"),
+    return with_degree_ratios(counts.join(pagerank(graph, iterations, reset), "id", "left").fillna(0, ["pagerank"]))
+
+
+def with_degree_ratios(measures: DataFrame) -> DataFrame:
+    """Complete the degrees and ``pagerank`` per ``id`` to the columns of ``node_features``."""
+    stored, num_rows = checkpoint_counted(measures.select("id", *DEGREE_COLUMNS, "pagerank"))
+    return stored.selectExpr(
+        "*",
+        f"try_divide(degree, {num_rows - 1}) AS degree_centrality",
+        "in_degree / greatest(out_degree, 1) AS in_out_ratio",
     )
 
 

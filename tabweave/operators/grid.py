@@ -20,7 +20,7 @@ WIDTHS_IN_RADII = (2, 4, 8, 16, 32)
 MAX_AXES = 20
 
 # Shuffling and sorting one more copy of a row costs about as much as this many distance tests.
-COPY_COST = 50
+COPY_COST = 30
 
 # With fewer pairs than this left together, the sample cannot measure what another axis adds. The axis is then
 # credited with this power of the effect that it has alone, since it may be correlated with the earlier ones.

@@ -12,11 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
-from tabweave.functions import graph_measures
 from tabweave.functions.columns import KEY, TARGET, double_sql, only, quoted
 from tabweave.graph import Graph
-from tabweave.operators.degrees import DEGREE_COLUMNS, degrees
-from tabweave.operators.pagerank import pagerank
 from tabweave.operators.similarity import (
     MIN_SIMILARITY,
     Points,
@@ -25,9 +22,6 @@ from tabweave.operators.similarity import (
     radius_for,
     similarity,
 )
-from tabweave.operators.triangles import triangle_counts
-
-ROW_GRAPH_FEATURES = (*DEGREE_COLUMNS, "pagerank", "clustering_coefficient")
 
 
 def instance_name(key: str) -> Column:
@@ -76,24 +70,6 @@ def bare_instance_graph(points: Points, min_similarity: float = MIN_SIMILARITY)
     return Graph(graph.vertices.select("id"), checkpoint(graph.edges.select("src", "dst")), is_simple=True)
 
 
-def with_row_graph_features(points: Points, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Every row with the ``ROW_GRAPH_FEATURES`` of its own vertex in the instance graph."""
-    graph = bare_instance_graph(points, min_similarity)
-    measures = (
-        pagerank(graph)
-        .join(triangle_counts(graph), "id")
-        .join(degrees(graph.edges), "id", "left")
-        .fillna(0, DEGREE_COLUMNS)
-        .select(
-            F.col("id").alias(points.key),
-            *DEGREE_COLUMNS,
-            "pagerank",
-            graph_measures.local_clustering("triangle_count", "degree"),
-        )
-    )
-    return points.rows.join(measures, points.key)
-
-
 def growable_graph(points: Points, min_similarity: float = MIN_SIMILARITY) -> Graph:
     """A named instance graph whose vertices keep their key and features, so that later rows can be linked to it."""
     return with_names(instance_graph(points, min_similarity, keep=[points.key, *points.features]))

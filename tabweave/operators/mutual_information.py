@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import all_finite, double_sql, feature_columns, name_array, number_sql
-from tabweave.operators.profiling import profile
+from tabweave.functions.batches import as_matrix, blocks
+from tabweave.functions.columns import all_finite, double_sql, doubles_sql, feature_columns, name_array
 
 THRESHOLD = 0.3
 
+_COUNT_SCHEMA = "a bigint, b bigint, bin_a bigint, bin_b bigint, n bigint"
+
 
 def mutual_information(table: DataFrame, features: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
     """One row per pair: ``feature_a`` (the earlier one), ``feature_b`` and ``mutual_info`` in nats.
@@ -23,22 +28,15 @@ def mutual_information(table: DataFrame, features: Sequence[str] | None = None,
         raise ValueError(f"At least one bin is needed, not {bins}.")
     features = feature_columns(table, features)
     rows = table.where(all_finite(features))
-    ranges = {row.feature: row for row in profile(rows, features, statistics=["min", "range"]).collect()}
-
-    def bin_sql(name: str) -> str:
-        if not ranges[name].range:
-            return "0"
-        scaled = f"{bins} * ({double_sql(name)} - {number_sql(ranges[name].min)}) / {number_sql(ranges[name].range)}"
-        return f"CAST(least({bins - 1}, floor({scaled})) AS INT)"
+    extremes = rows.selectExpr(*(f"{end}({double_sql(name)})" for end in ("min", "max") for name in features)).first()
+    lowest, highest = np.array(extremes, dtype=float).reshape(2, -1)
 
     names = name_array(features)
     return (
-        rows.selectExpr(f"array({', '.join(map(bin_sql, features))}) AS bins")
-        .selectExpr("bins", "posexplode(bins) AS (a, bin_a)")
-        .selectExpr("a", "bin_a", "posexplode(bins) AS (b, bin_b)")
-        .where("a < b")
+        rows.selectExpr(f"{doubles_sql(features)} AS vector")
+        .mapInArrow(partial(_count_bin_pairs, lowest, highest, bins), _COUNT_SCHEMA)
         .groupBy("a", "b", "bin_a", "bin_b")
-        .agg(F.count("*").cast("double").alias("joint"))
+        .agg(F.sum("n").cast("double").alias("joint"))
         .repartition("a", "b")
         .selectExpr(
             "a",
@@ -52,3 +50,17 @@ def mutual_information(table: DataFrame, features: Sequence[str] | None = None,
         .agg(F.expr("sum(joint / total * ln(joint * total / (in_bin_a * in_bin_b))) AS mutual_info"))
         .select(names[F.col("a")].alias("feature_a"), names[F.col("b")].alias("feature_b"), "mutual_info")
     )
+
+
+def _count_bin_pairs(
+    lowest: np.ndarray, highest: np.ndarray, bins: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    firsts, seconds = np.triu_indices(len(lowest), 1)
+    ranges = np.where(highest > lowest, highest - lowest, 1.0)
+    counts = np.zeros((len(firsts), bins * bins), dtype=np.int64)
+    for block in blocks(batches):
+        binned = np.fmin(bins - 1, bins * (as_matrix(block["vector"]) - lowest) / ranges).astype(np.int64).T
+        for pair, (a, b) in enumerate(zip(firsts, seconds)):
+            counts[pair] += np.bincount(binned[a] * bins + binned[b], minlength=bins * bins)
+    pair, bin_a, bin_b = np.nonzero(counts.reshape(-1, bins, bins))
+    yield pa.record_batch({"a": firsts[pair], "b": seconds[pair], "bin_a": bin_a, "bin_b": bin_b, "n": counts[counts > 0]})

@@ -33,10 +33,18 @@ from tabweave.operators.subgraphs import edges_within, listed_edges
 RESET_PROBABILITY = 0.15
 ITERATIONS = 20
 
-ITERATIONS_PER_CHECKPOINT = 10
+ITERATIONS_PER_CHECKPOINT = 5
 MIN_EDGES_PER_PARTITION = 30_000
 MAX_EDGES_PER_PARTITION = 2_000_000
 
+# An iteration is the same small stage again and again. Its partitioning is sized here, so re-planning between stages
+# would only undo that, and giving the stages one class name lets the JVM compile their code once.
+_LOOP_OPTIONS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.constraintPropagation.enabled": False,
+}
+
 
 def pagerank(
     graph: Graph, iterations: int = ITERATIONS, reset: float = RESET_PROBABILITY, weight: str | None = None
@@ -144,8 +152,7 @@ def _flow_through(graph: Graph, reset: float, weight: str | None) -> Iterator[_F
     edges, num_edges = checkpoint_counted(_merged_edges(graph, weight))
     partitions = partitions_for(spark, num_edges, MIN_EDGES_PER_PARTITION, MAX_EDGES_PER_PARTITION)
     slicing = _slicing(edges, num_edges, partitions)
-    # The partitioning is sized here, and re-planning after each of the many small stages would only undo it.
-    with session_options(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}):
+    with session_options(spark, {**_LOOP_OPTIONS, "spark.sql.shuffle.partitions": partitions}):
         totals = edges.groupBy("src").agg(F.sum("strength").alias("total"))
         links = slicing.attach(slicing.deal(edges), totals).select(
             *slicing.keys, "dst", ((1 - reset) * (F.col("strength") / F.col("total"))).alias("share")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabweave.execution import broadcast_if_small, checkpoint_counted, fits_broadcast
 from tabweave.functions.batches import as_matrix
-from tabweave.functions.columns import KEY, TARGET, all_finite, double_sql, feature_columns, quoted
+from tabweave.functions.columns import KEY, TARGET, all_finite, double_sql, doubles_sql, feature_columns, quoted
 from tabweave.functions.hashing import uniform
 from tabweave.operators.grid import Grid, choose_grid
 
@@ -120,12 +120,9 @@ def close_pairs_between(left: Points, right: Points, radius: float, carry: Seque
 
 def _grid_for(points: Points, radius: float) -> Grid:
     """Fit the grid to a sample of bounded size."""
-    sample = (
-        points.rows.where(uniform(points.key) * points.num_rows < GRID_SAMPLE_ROWS)
-        .selectExpr(*(f"{double_sql(name)} AS x{index}" for index, name in enumerate(points.features)))
-        .toArrow()
-    )
-    values = as_matrix(sample.columns) if sample.num_rows else np.empty((0, len(points.features)))
+    drawn = points.rows.where(uniform(points.key) * points.num_rows < GRID_SAMPLE_ROWS)
+    sample = drawn.selectExpr(doubles_sql(points.features)).toArrow()
+    values = as_matrix(sample[0]) if sample.num_rows else np.empty((0, len(points.features)))
     return choose_grid(values, points.num_rows, radius)
 
 

@@ -8,7 +8,7 @@ Triangles and the Curse of the Last Reducer* (2011).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
@@ -90,12 +90,15 @@ def _later_neighbours(edges: DataFrame) -> DataFrame:
     hubs, num_hubs = checkpoint_counted(degrees(edges).where(F.col("degree") > HUB_DEGREE).select("id", "degree"))
     for end in ("src", "dst"):
         edges = edges.join(broadcast_if_small(hubs.toDF(end, f"{end}_degree"), num_hubs), end, "left")
-    ends = [F.expr(f"struct(coalesce({end}_degree, 0) AS degree, {end} AS id)") for end in ("src", "dst")]
-    return checkpoint(
-        edges.groupBy(F.least(*ends)["id"].alias("id")).agg(
-            F.sort_array(F.collect_list(F.greatest(*ends)))["id"].alias("later")
-        )
+    src_first = "IF(src_degree = dst_degree, src < dst, src_degree < dst_degree)"
+    oriented = edges.fillna(0, ["src_degree", "dst_degree"]).selectExpr(
+        f"IF({src_first}, src, dst) AS id", f"IF({src_first}, dst, src) AS other", "greatest(src_degree, dst_degree) AS degree"
     )
+    # One sort both groups and orders the lists, which is several times faster than aggregating and sorting each.
+    in_order = Window.partitionBy("id").orderBy("degree", "other")
+    whole_list = F.collect_list("other").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    listed = oriented.select("id", whole_list.alias("later"), F.row_number().over(in_order).alias("place"))
+    return checkpoint(listed.where("place = 1").drop("place"))
 
 
 def _open_fans(later: DataFrame) -> DataFrame:

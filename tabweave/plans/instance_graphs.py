@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabweave.functions.columns import TARGET, only
-from tabweave.operators import display, instance_graph, neighbourhoods
+from tabweave.operators import display, instance_graph, neighbourhoods, row_features
 from tabweave.operators.cleaning import clean
-from tabweave.operators.graph_features import node_features
 from tabweave.operators.instance_graph import instance_name, with_names
 from tabweave.operators.sampling import sample_rows
 from tabweave.operators.similarity import MIN_SIMILARITY, Points, usable_rows
@@ -47,7 +46,7 @@ def instance_node_features(
     spark: SparkSession, data_dir: str, output: str | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Store the degrees, PageRank and ratios of each cleaned observation that has a similar one as ``node_features``."""
-    features = node_features(instance_graph.bare_instance_graph(_cleaned_points(spark, data_dir), min_similarity))
+    features = row_features.linked_row_features(_cleaned_points(spark, data_dir), min_similarity)
     return OutputFolder(spark, output).write("node_features", features.withColumn("id", instance_name("id")))
 
 
@@ -75,7 +74,7 @@ def row_graph_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Store each observation with the degrees, PageRank and clustering of its own vertex as ``row_matrix``."""
-    matrix = instance_graph.with_row_graph_features(inputs.observation_points(spark, data_dir), min_similarity)
+    matrix = row_features.with_row_graph_features(inputs.observation_points(spark, data_dir), min_similarity)
     return OutputFolder(spark, output).write("row_matrix", matrix)
 
 

@@ -56,8 +56,8 @@ def infer_schemas(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     kinds = (
         lines.select("file_id", "line_no", each_field)
         .withColumn("text", F.trim(text))
-        .where("text != ''")
-        .groupBy("file_id", "position", csv_text.fitting_types(F.col("text")).alias("types"))
+        .withColumn("types", csv_text.fitting_types(F.col("text")))
+        .groupBy("file_id", "position", "types")
         .agg(F.max("line_no").alias("last_line"))
     )
     types_of_data = F.when(F.expr("NOT has_header OR last_line > first_line"), F.col("types"))

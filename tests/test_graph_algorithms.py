@@ -172,7 +172,7 @@ def test_the_join_partition_of_a_hub_is_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     }
-    with session_options(spark, as_if_large):
+    with unmerged_partitions(spark), session_options(spark, as_if_large):
         listed = subgraphs.listed_edges(Graph(spark.range(80_000), edges))
         assert listed.toArrow().num_rows == 80_000
     assert "skew=true" in physical_plan(listed)

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabweave import execution
-from tabweave.operators import instance_graph, neighbourhoods, similarity
+from tabweave.operators import instance_graph, neighbourhoods, row_features, similarity
 from tabweave.operators.graph_features import graph_features
 from tabweave.operators.grid import Grid, choose_grid
 from tabweave.operators.similarity import Points, close_pairs, close_pairs_between
 from tabweave.plans import instance_graphs, instance_graphs_sql
 from tabweave.sources.tables import small_table
 from tests import brute_force
-from tests.support import INF, NAN, assert_same_rows, lookup, numeric_table, run_sql
+from tests.support import INF, NAN, assert_same_rows, lookup, numeric_table, run_sql, unmerged_partitions
 
 
 def clumps(num_rows, seed=0):
@@ -99,12 +99,16 @@ def test_summaries_over_distinct_vectors_equal_the_full_graph(spark):
     assert_same_rows(neighbourhoods.instance_graph_features(points), graph_features(instance_graph.instance_graph(points)))
 
 
-def test_row_graph_features_equal_brute_force(spark):
+@pytest.mark.parametrize("max_listed_copies", [row_features.MAX_LISTED_COPIES, 1], ids=["listed edges", "running sums"])
+def test_row_graph_features_equal_brute_force(spark, monkeypatch, max_listed_copies):
+    monkeypatch.setattr(row_features, "MAX_LISTED_COPIES", max_listed_copies)
     values = clumps(400)
     ids, edges = range(400), list(brute_force.close_pairs(values, None, 1.0))
     near, counts = brute_force.neighbours(edges), brute_force.triangles(ids, edges)
 
-    matrix = instance_graph.with_row_graph_features(Points.of(numeric_table(spark, values))).toPandas().set_index("row_id")
+    with unmerged_partitions(spark):
+        rows = row_features.with_row_graph_features(Points.of(numeric_table(spark, values)))
+    matrix = rows.toPandas().set_index("row_id")
 
     assert matrix.in_degree.to_dict() == {key: sum(other < key for other in near[key]) for key in ids}
     assert matrix.out_degree.to_dict() == {key: sum(other > key for other in near[key]) for key in ids}
