@@ -23,3 +23,13 @@ def degrees(edges: DataFrame) -> DataFrame:
             F.count("*").alias("degree"),
         )
     )
+
+
+def in_degrees(edges: DataFrame) -> DataFrame:
+    """``in_degree`` for every ``id`` that an edge leads to. Reads only that one column."""
+    return edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
+
+
+def out_degrees(edges: DataFrame) -> DataFrame:
+    """``out_degree`` for every ``id`` that an edge starts from. Reads only that one column."""
+    return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_degree"))

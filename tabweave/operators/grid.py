@@ -7,8 +7,9 @@ axes and width affects only the cost of the join, never its result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,14 +37,6 @@ class Grid:
     width: float
     reach: float
 
-    def allowing_misses(self, miss_rate: float) -> Grid:
-        """A grid that makes fewer copies, and loses any one close pair with a probability of at most ``miss_rate``.
-
-        A pair is lost only if a border falls into the part of its gap that lies beyond the reach. With a reach of
-        half the radius or more, those parts add up to at most ``radius - reach`` over all axes.
-        """
-        return replace(self, reach=max(self.reach / 2, self.reach - miss_rate * self.width))
-
     def assign(self, points: DataFrame, coordinates: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """One row per point and cell, with ``_cell`` and ``_spilled``, a bit per axis on which it left its own cell.
 
@@ -73,20 +66,27 @@ class Grid:
         )
 
 
-def choose_grid(sample: np.ndarray, num_rows: int, radius: float) -> Grid:
-    """The grid with the lowest estimated cost for a table of ``num_rows`` rows like those of the sample."""
+def choose_grid(sample: np.ndarray, num_rows: int, radius: float, miss_rate: float = 0.0) -> Grid:
+    """The grid with the lowest estimated cost for a table of ``num_rows`` rows like those of the sample.
+
+    A ``miss_rate`` shortens the reach, which saves copies. A pair is then lost only if a border falls into the part
+    of its gap that lies beyond the reach. With a reach of half the radius or more, those parts add up to at most
+    ``radius - reach`` over all axes, so the chance is at most ``(radius - reach) / width``.
+    """
     sample = np.unique(sample, axis=0)
+    best, lowest_cost = Grid((0,), WIDTHS_IN_RADII[-1] * radius, radius), math.inf
     if len(sample) < 2:
-        return Grid((0,), WIDTHS_IN_RADII[-1] * radius, radius)
-    options = []
-    for radii in WIDTHS_IN_RADII:
-        for axes, share_together in _refinements(sample, radii * radius):
-            copies = (1 + 1 / radii) ** len(axes)
-            options.append((copies * (COPY_COST + copies * num_rows * share_together), axes, radii * radius))
-            if copies * COPY_COST > min(options)[0]:
+        return best
+    for width in (radii * radius for radii in reversed(WIDTHS_IN_RADII)):
+        reach = max(radius / 2, radius - miss_rate * width)
+        for axes, share_together in _refinements(sample, width):
+            copies = (1 + reach / width) ** len(axes)
+            cost = copies * (COPY_COST + copies * num_rows * share_together)
+            if cost < lowest_cost:
+                best, lowest_cost = Grid(axes, width, reach), cost
+            if copies * COPY_COST > lowest_cost:
                 break
-    _, axes, width = min(options)
-    return Grid(axes, width, radius)
+    return best
 
 
 def _refinements(sample: np.ndarray, width: float) -> Iterator[tuple[tuple[int, ...], float]]:

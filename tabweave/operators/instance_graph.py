@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
 from tabweave.functions.columns import KEY, TARGET, double_sql, only, quoted
 from tabweave.graph import Graph
+from tabweave.operators.numbering import with_row_ids
+from tabweave.operators.sampling import sample_rows
 from tabweave.operators.similarity import (
     MIN_SIMILARITY,
     Points,
@@ -55,6 +57,18 @@ def instance_graph(
     return Graph(vertices, _as_edges(pairs, by), is_simple=True)
 
 
+def sampled_graph(
+    table: DataFrame,
+    features: Sequence[str] | None = None,
+    key: str = KEY,
+    sample_size: int | None = 100,
+    min_similarity: float = MIN_SIMILARITY,
+) -> Graph:
+    """The named instance graph of a sample of any table, or with no size of all its rows. The key may be absent."""
+    sample = sample_rows(with_row_ids(table, key), sample_size, key)
+    return with_names(instance_graph(Points.of(sample, features, key), min_similarity))
+
+
 def with_names(graph: Graph) -> Graph:
     """The same graph with ``instance_<key>`` ids."""
     return Graph(

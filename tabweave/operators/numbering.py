@@ -1,4 +1,4 @@
-"""Numbering rows in order without bringing them into one task."""
+"""Numbering rows without bringing them into one task."""
 
 from __future__ import annotations
 
@@ -8,9 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.execution import broadcast_if_small, checkpoint
+from tabweave.functions.columns import KEY
 from tabweave.sources.tables import small_table
 
 
+def with_row_ids(table: DataFrame, key: str = KEY) -> DataFrame:
+    """Give a table that lacks the key a unique one, rising in the order of the rows but with gaps.
+
+    The rows are checkpointed with their ids, so a row keeps its id in every later use.
+    """
+    return table if key in table.columns else checkpoint(table.withColumn(key, F.monotonically_increasing_id()))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add a column that counts the rows without gaps in the given order, which must have no ties.
 
@@ -19,8 +28,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     """
     places = {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     placed = checkpoint(rows.orderBy(*order).withColumns(places))
+    partitions = placed.groupBy("_partition").agg(F.count("*"), F.min("_serial")).collect()
     shifts, next_number = [], start
-    for partition, size, first_serial in sorted(placed.groupBy("_partition").agg(F.count("*"), F.min("_serial")).collect()):
+    for partition, size, first_serial in sorted(partitions):
         shifts.append((partition, next_number - first_serial))
         next_number += size
     shift_table = small_table(rows.sparkSession, shifts, "_partition int, _shift bigint")

@@ -28,6 +28,7 @@ from tabweave.execution import (
 )
 from tabweave.functions.columns import finite_or_null
 from tabweave.graph import Graph, NotConverged, require_graph
+from tabweave.operators.degrees import out_degrees
 from tabweave.operators.subgraphs import edges_within, listed_edges
 
 RESET_PROBABILITY = 0.15
@@ -94,10 +95,16 @@ def converged_pagerank(
 def transitions(graph: Graph) -> DataFrame:
     """The edge rows that PageRank uses, each with ``transition``, the share of its source's rank that it carries."""
     edges = checkpoint(listed_edges(graph))
-    shares = checkpoint_counted(edges.groupBy("src").agg((1 / F.count("*")).alias("transition")))
+    shares = checkpoint_counted(out_degrees(edges).selectExpr("id AS src", "1 / out_degree AS transition"))
     return edges.join(broadcast_if_small(*shares), "src")
 
 
+def ranked_graph(graph: Graph, iterations: int = ITERATIONS, reset: float = RESET_PROBABILITY) -> Graph:
+    """The graph with a ``pagerank`` on each vertex and a ``transition`` on each edge."""
+    ranks = pagerank(graph, iterations, reset)
+    return Graph(graph.vertices.join(ranks, "id"), transitions(graph), graph.is_simple)
+
+
 @dataclass(frozen=True)
 class _Slicing:
     """How many slices the edges of each oversized source are dealt into. No more sources than partitions can be."""

@@ -92,7 +92,7 @@ def close_pairs(
         miss_rate: The largest acceptable chance of losing any one pair, in exchange for a smaller shuffle.
             Pairs within half the radius are never lost.
     """
-    grid = _grid_for(points, radius).allowing_misses(miss_rate)
+    grid = _grid_for(points, radius, miss_rate)
     cells = _in_cells(points, grid, by, carry)
     sizes = _cell_sizes(cells).selectExpr("_cell", "_tiles AS src_tiles", "_tiles AS dst_tiles")
     joined = _join_by_tile(_side(cells, "src"), _side(cells, "dst"), sizes if points.num_rows > MAX_TILE_ROWS else None)
@@ -118,12 +118,12 @@ def close_pairs_between(left: Points, right: Points, radius: float, carry: Seque
     return _within(joined, radius, len(left.features), (), (), carry)
 
 
-def _grid_for(points: Points, radius: float) -> Grid:
+def _grid_for(points: Points, radius: float, miss_rate: float = 0.0) -> Grid:
     """Fit the grid to a sample of bounded size."""
     drawn = points.rows.where(uniform(points.key) * points.num_rows < GRID_SAMPLE_ROWS)
     sample = drawn.selectExpr(doubles_sql(points.features)).toArrow()
     values = as_matrix(sample[0]) if sample.num_rows else np.empty((0, len(points.features)))
-    return choose_grid(values, points.num_rows, radius)
+    return choose_grid(values, points.num_rows, radius, miss_rate)
 
 
 def _in_cells(points: Points, grid: Grid, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:

@@ -58,8 +58,14 @@ def cells(source: str, columns: Sequence[str], g: str = "0") -> str:
             FROM (SELECT *, row_number() OVER () AS row_no FROM {source})))"""
 
 
+def never_empty(source: str) -> str:
+    """The source, or one row of nulls if it has none, so that each column still gets its statistics."""
+    return f"(FROM {source} RIGHT JOIN (SELECT 1 AS filler) ON true)"
+
+
 def profiles(source: str, columns: Sequence[str], g: str = "0") -> str:
     """``profiles``: the count and the eight statistics per ``g`` and ``feature``."""
+    source = never_empty(source) if g == "0" else source
     return f"""
         profiles AS (
             SELECT g, feature, count(x) AS count, coalesce({MEAN}, 0) AS mean, {STD} AS std,
@@ -178,6 +184,8 @@ def graph_features(edges: str = "edges") -> str:
                 FROM components c JOIN triangles t ON t.g = c.g AND t.id = c.id GROUP BY c.g))"""
 
 
+ONE_SUMMARY = f"SELECT coalesce(COLUMNS(* EXCLUDE (g, filler)), 0) FROM {never_empty('summaries')}"
+
 NODE_FEATURES = """
     SELECT id, degree, in_degree, out_degree, coalesce(pagerank, 0) AS pagerank,
            degree / nullif(count(*) OVER () - 1, 0) AS degree_centrality,

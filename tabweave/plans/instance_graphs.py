@@ -10,7 +10,6 @@ from tabweave.functions.columns import TARGET, only
 from tabweave.operators import display, instance_graph, neighbourhoods, row_features
 from tabweave.operators.cleaning import clean
 from tabweave.operators.instance_graph import instance_name, with_names
-from tabweave.operators.sampling import sample_rows
 from tabweave.operators.similarity import MIN_SIMILARITY, Points, usable_rows
 from tabweave.plans import inputs
 from tabweave.sources.output import OutputFolder
@@ -28,9 +27,8 @@ def sampled_instance_graph(
 ) -> DataFrame:
     """Store the ``instance_graph`` of a sample of the cleaned inspections, and list its edges with both feature sums."""
     table, features = inputs.inspections(spark, data_dir)
-    key = inputs.INSPECTION_KEY
-    sample = sample_rows(only(clean(table, features).rows, [key, *features]), sample_size, key)
-    graph = with_names(instance_graph.instance_graph(Points.of(sample, features, key)))
+    cleaned = only(clean(table, features).rows, [inputs.INSPECTION_KEY, *features])
+    graph = instance_graph.sampled_graph(cleaned, features, inputs.INSPECTION_KEY, sample_size)
     return display.edges_with(OutputFolder(spark, output).write_graph("instance_graph", graph), "feature_sum")
 
 
@@ -100,7 +98,7 @@ def instance_graph_merge(spark: SparkSession, data_dir: str, output: str | None
 
 
 def approx_similarity_edges(
-    spark: SparkSession, data_dir: str, min_similarity: float = 0.4, miss_rate: float = 0.02
+    spark: SparkSession, data_dir: str, min_similarity: float = 0.4, miss_rate: float = 0.04
 ) -> DataFrame:
     """Nearly all edges of the observations' instance graph at a wide radius, for a smaller shuffle.
 

@@ -34,7 +34,7 @@ NODE_FEATURES = sql.query(
     f"SELECT * REPLACE ('instance_' || id AS id) FROM ({sql.NODE_FEATURES})",
 )
 
-GRAPH_FEATURES = sql.query(_CLEANED_GRAPH, sql.graph_features(), "SELECT * EXCLUDE (g) FROM summaries")
+GRAPH_FEATURES = sql.query(_CLEANED_GRAPH, sql.graph_features(), sql.ONE_SUMMARY)
 
 THRESHOLD_SWEEP = sql.query(
     _WIDE_GRAPH,

@@ -23,7 +23,7 @@ INFORMATION = f"""
 
 COLUMN_SUMMARIES = f"""
     SELECT feature, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max
-    FROM {sql.cells("observations", VALUE_COLUMNS)} GROUP BY feature"""
+    FROM {sql.cells(sql.never_empty("observations"), VALUE_COLUMNS)} GROUP BY feature"""
 
 COLUMN_PROFILES = sql.query(
     sql.profiles("inspections", sql.INSPECTION_FEATURES), "SELECT * EXCLUDE (g, count) FROM profiles"

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.graph_measures import global_clustering
 from tabweave.graph import Graph
-from tabweave.operators import components, display, subgraphs, triangles
+from tabweave.operators import components, degrees, display, subgraphs, triangles
 from tabweave.operators import graph_features as measures
 from tabweave.operators import pagerank as ranking
-from tabweave.operators.degrees import degrees
 from tabweave.sources.output import OutputFolder
 from tabweave.sources.tables import read_graph, read_table
 
@@ -26,7 +25,17 @@ EDGE_COLUMNS = ("src", "dst", "relationship", "weight")
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming, outgoing and total edges of each id that an edge names."""
-    return degrees(read_table(spark, data_dir, "graph_edges"))
+    return degrees.degrees(read_table(spark, data_dir, "graph_edges"))
+
+
+def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incoming edges of each id that has any."""
+    return degrees.in_degrees(read_table(spark, data_dir, "graph_edges"))
+
+
+def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outgoing edges of each id that has any."""
+    return degrees.out_degrees(read_table(spark, data_dir, "graph_edges"))
 
 
 def pagerank(
@@ -56,6 +65,16 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(_graph(spark, data_dir))
 
 
+def component_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of connected components, isolated vertices included."""
+    return measures.component_count(_graph(spark, data_dir))
+
+
+def triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of triangles, each counted once."""
+    return triangles.triangle_total(_graph(spark, data_dir))
+
+
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of triangles through each vertex."""
     return triangles.triangle_counts(_graph(spark, data_dir))

@@ -14,6 +14,10 @@ def _graph(vertex_clause: str = "", edge_condition: str = "true") -> str:
 
 DEGREES = sql.query(sql.degrees(_ALL_EDGES), "SELECT * EXCLUDE (g) FROM degrees")
 
+IN_DEGREES = "SELECT dst AS id, count(*) AS in_degree FROM graph_edges GROUP BY dst"
+
+OUT_DEGREES = "SELECT src AS id, count(*) AS out_degree FROM graph_edges GROUP BY src"
+
 PAGERANK = sql.query(_graph(), sql.pagerank(20), "SELECT id, pagerank FROM ranks")
 
 WEIGHTED_PAGERANK = sql.query(
@@ -26,6 +30,10 @@ COMPONENTS = sql.query(_graph(), sql.NEIGHBOURS, sql.COMPONENTS, "SELECT id, com
 
 TRIANGLE_COUNTS = sql.query(_graph(), sql.NEIGHBOURS, sql.TRIANGLES, "SELECT id, triangle_count FROM triangles")
 
+COMPONENT_COUNT = f"SELECT count(DISTINCT component) AS num_components FROM ({COMPONENTS})"
+
+TRIANGLE_TOTAL = f"SELECT (coalesce(sum(triangle_count), 0) // 3)::BIGINT AS num_triangles FROM ({TRIANGLE_COUNTS})"
+
 LOCAL_CLUSTERING = sql.query(
     _graph(), sql.NEIGHBOURS, sql.TRIANGLES, "SELECT id, num_neighbours, clustering_coefficient FROM triangles"
 )
@@ -34,7 +42,7 @@ GRAPH_METRICS = f"""
     SELECT *, {sql.DENSITY} AS density, {sql.AVG_DEGREE} AS avg_degree
     FROM (SELECT count(*) AS num_vertices, (SELECT count(*) FROM graph_edges) AS num_edges FROM graph_vertices)"""
 
-GRAPH_FEATURES = sql.query(_graph(), sql.graph_features(_ALL_EDGES), "SELECT * EXCLUDE (g) FROM summaries")
+GRAPH_FEATURES = sql.query(_graph(), sql.graph_features(_ALL_EDGES), sql.ONE_SUMMARY)
 
 COMPONENT_METRICS = sql.query(
     _graph(),

@@ -11,13 +11,17 @@ NODE_FEATURES = ("degree", "in_degree", "out_degree", "pagerank", "clustering_co
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Gradient-boosted regression trees with squared error, and their cross-validation."""
+    """Gradient-boosted regression trees with squared error, and their cross-validation.
+
+    MLlib gives its first tree full weight, so noise that it fits stays in the model; ``min_leaf_rows`` limits that.
+    """
 
     max_depth: int = 6
     learning_rate: float = 0.1
     num_trees: int = 100
     row_sampling: float = 0.8
     column_sampling: float = 0.8
+    min_leaf_rows: int = 20
     seed: int = 42
     folds: int = 5
 

@@ -67,12 +67,14 @@ class StoredTable:
         if not writes and self.schema:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.parquet(*[write.path for write in writes] or [self.location()])
-        if not self.key or len(writes) == 1:
-            return rows
-        values = F.struct(*[quoted(name) for name in rows.columns if name not in self.key])
-        latest = rows.groupBy(*self.key).agg(F.max_by(values, F.col("_metadata.file_path")).alias("_latest"))
-        return only(latest.select(*self.key, "_latest.*"), rows.columns)
+        paths = [write.path for write in writes] or [self.location()]
+        if not self.key or len(paths) == 1:
+            return reader.parquet(*paths)
+        # Only the changes are grouped; the bulk of the table is merely filtered by their keys.
+        bulk, changes = reader.parquet(paths[0]), reader.parquet(*paths[1:])
+        newest = F.max_by(F.struct(*map(quoted, bulk.columns)), F.col("_metadata.file_path")).alias("_row")
+        unchanged = only(bulk.join(changes, self.key, "left_anti"), bulk.columns)
+        return unchanged.union(changes.groupBy(*self.key).agg(newest).select("_row.*"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make the rows the whole content of the table, and return them as stored."""

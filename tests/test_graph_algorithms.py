@@ -53,6 +53,12 @@ def test_pagerank_with_a_source_that_is_split_over_partitions(spark, monkeypatch
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_ranked_graph_has_ranks_on_vertices_and_shares_on_edges(spark):
+    ranked = pagerank.ranked_graph(graph_of(spark, [1, 2], [(1, 2), (1, 2), (2, 2), (2, 9)]), iterations=1)
+    assert lookup(ranked.vertices, "id", "pagerank") == pytest.approx({1: 0.15, 2: 1.85})
+    assert sorted(ranked.edges.collect()) == [(1, 2, 0.5), (1, 2, 0.5), (2, 2, 1.0)]
+
+
 def test_weights_act_like_repeats_and_unusable_ones_drop_their_edge(spark):
     weighted = [(1, 2, 0.5), (1, 3, 0.25), (3, 1, 7.0), *((2, 3, weight) for weight in (None, NAN, INF, 0.0, -1.0))]
     graph = Graph(spark.range(1, 4), small_table(spark, weighted, "src bigint, dst bigint, weight double"))

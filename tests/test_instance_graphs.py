@@ -45,6 +45,12 @@ def test_radius_is_strict_and_edges_follow_numeric_key_order(spark):
     assert min(graph.vertices.collect()) == ("instance_10", "data_instance", 0.0, 0.5)
 
 
+def test_a_table_without_a_key_is_numbered_and_sampled(spark):
+    graph = instance_graph.sampled_graph(small_table(spark, [(1.0, 7.0)] * 20, "x double, target double"), sample_size=5)
+    assert len(set(graph.vertices.select("id").collect())) == 5 and graph.edges.count() == comb(5, 2)
+    assert graph.vertices.drop("id").distinct().collect() == [("data_instance", 7.0, 1.0)]
+
+
 @pytest.mark.parametrize("case", ["fitted grid", "every axis cut finely", "crowded cells tiled"])
 def test_close_pairs_equal_brute_force(spark, monkeypatch, case):
     if case == "every axis cut finely":
@@ -99,9 +105,10 @@ def test_summaries_over_distinct_vectors_equal_the_full_graph(spark):
     assert_same_rows(neighbourhoods.instance_graph_features(points), graph_features(instance_graph.instance_graph(points)))
 
 
-@pytest.mark.parametrize("max_listed_copies", [row_features.MAX_LISTED_COPIES, 1], ids=["listed edges", "running sums"])
-def test_row_graph_features_equal_brute_force(spark, monkeypatch, max_listed_copies):
-    monkeypatch.setattr(row_features, "MAX_LISTED_COPIES", max_listed_copies)
+@pytest.mark.parametrize("method", ["listed edges", "running sums"])
+def test_row_graph_features_equal_brute_force(spark, monkeypatch, method):
+    if method == "running sums":
+        monkeypatch.setattr(row_features, "MAX_COPY_TRIANGLES_PER_ROW", 0)
     values = clumps(400)
     ids, edges = range(400), list(brute_force.close_pairs(values, None, 1.0))
     near, counts = brute_force.neighbours(edges), brute_force.triangles(ids, edges)

@@ -61,6 +61,10 @@ JOBS_AND_SQL = {
     instance_graphs.new_row_links: instance_graphs_sql.NEAREST_KNOWN_ROWS,
     instance_graphs.instance_graph_merge: instance_graphs_sql.MERGED_EDGES,
     stored_graph.node_degrees: stored_graph_sql.DEGREES,
+    stored_graph.in_degrees: stored_graph_sql.IN_DEGREES,
+    stored_graph.out_degrees: stored_graph_sql.OUT_DEGREES,
+    stored_graph.component_count: stored_graph_sql.COMPONENT_COUNT,
+    stored_graph.triangle_total: stored_graph_sql.TRIANGLE_TOTAL,
     stored_graph.pagerank: stored_graph_sql.PAGERANK,
     stored_graph.pagerank_transitions: stored_graph_sql.TRANSITIONS,
     stored_graph.weighted_pagerank: stored_graph_sql.WEIGHTED_PAGERANK,
