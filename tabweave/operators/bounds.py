@@ -161,7 +161,8 @@ def surviving_rows(values: np.ndarray, sigmas: float) -> np.ndarray:
 
 
 def _values(table: DataFrame, features: Sequence[str], required: Sequence[str]) -> DataFrame:
-    return table.select(all_present(table, required).alias("has_required"), F.expr(doubles_sql(features)).alias("vector"))
+    vector = F.expr(doubles_sql(features))
+    return table.select(all_present(table, required).alias("has_required"), vector.alias("vector"))
 
 
 def _pooled(tallies: DataFrame) -> dict[int, _Tally]:
@@ -297,4 +298,5 @@ def _tally_batch(num_rows: int, tallies: Sequence[_Tally]) -> pa.RecordBatch:
 def _borderline_batch(values: np.ndarray) -> pa.RecordBatch:
     constants = {"step": _BORDERLINE_ROWS, **_Tally(rows=1)._asdict()}
     rows = pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.float64()))
-    return pa.record_batch({**{name: np.full(len(values), value) for name, value in constants.items()}, "borderline": rows})
+    columns = {name: np.full(len(values), value) for name, value in constants.items()}
+    return pa.record_batch({**columns, "borderline": rows})

@@ -122,7 +122,7 @@ def screen(table: DataFrame, bounds: Sequence[Bound]) -> DataFrame:
     }
     return table.withColumns(causes).selectExpr(
         *map(quoted, table.columns),
-        "CASE WHEN isnotnull(_missing) THEN 'missing' WHEN isnotnull(_outlier) THEN 'outlier' ELSE 'kept' END AS status",
+        "IF(isnotnull(_missing), 'missing', IF(isnotnull(_outlier), 'outlier', 'kept')) AS status",
         "coalesce(_missing, _outlier) AS feature",
     )
 

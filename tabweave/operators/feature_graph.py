@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tabweave.execution import checkpoint
 from tabweave.functions.columns import KEY, TARGET, feature_columns
@@ -24,7 +23,8 @@ def feature_graph(
     """Link the features that correlate. The target, if the table has one, is a vertex that never gets an edge."""
     features = feature_columns(table, features, exclude=(KEY, target))
     columns = [*features, target] if target in table.columns else features
-    return Graph(feature_vertices(table, columns), correlation_edges(correlation.correlations(table, features), threshold))
+    pairs = correlation.correlations(table, features)
+    return Graph(feature_vertices(table, columns), correlation_edges(pairs, threshold))
 
 
 def feature_vertices(table: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:

@@ -51,7 +51,8 @@ def graph_features(graph: Graph) -> DataFrame:
     """One row of eight doubles: the ``graph_metrics``, components, triangles, clustering and connectivity."""
     simple = stored_simple(graph)
     components, triangles = concurrently(
-        graph.edges.sparkSession, [lambda: component_count(simple).first()[0], lambda: triangle_total(simple).first()[0]]
+        graph.edges.sparkSession,
+        [lambda: component_count(simple).first()[0], lambda: triangle_total(simple).first()[0]],
     )
     counts = graph_metrics(graph).withColumns({"num_components": F.lit(components), "num_triangles": F.lit(triangles)})
     return counts.select(graph_measures.graph_feature_columns())

@@ -102,7 +102,8 @@ def additions(known: Points, arrivals: Points, min_similarity: float = MIN_SIMIL
         .where("dst_is_known OR src < dst")
         .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "distance")
     )
-    return with_names(Graph(instance_vertices(arrivals.rows, arrivals.features, arrivals.key, columns), _as_edges(pairs)))
+    vertices = instance_vertices(arrivals.rows, arrivals.features, arrivals.key, columns)
+    return with_names(Graph(vertices, _as_edges(pairs)))
 
 
 def merge_rows(
@@ -116,7 +117,8 @@ def merge_rows(
     touched, num_touched = checkpoint_counted(rows.select(key).distinct().select(instance_name(key).alias("id")))
 
     def untouched(table: DataFrame, column: str) -> DataFrame:
-        return only(table.join(broadcast_if_small(touched.toDF(column), num_touched), column, "left_anti"), table.columns)
+        ids = broadcast_if_small(touched.toDF(column), num_touched)
+        return only(table.join(ids, column, "left_anti"), table.columns)
 
     kept_vertices, num_kept = checkpoint_counted(untouched(stored.vertices, "id"))
     kept_edges = untouched(untouched(stored.edges, "src"), "dst")

@@ -63,4 +63,5 @@ def _count_bin_pairs(
         for pair, (a, b) in enumerate(zip(firsts, seconds)):
             counts[pair] += np.bincount(binned[a] * bins + binned[b], minlength=bins * bins)
     pair, bin_a, bin_b = np.nonzero(counts.reshape(-1, bins, bins))
-    yield pa.record_batch({"a": firsts[pair], "b": seconds[pair], "bin_a": bin_a, "bin_b": bin_b, "n": counts[counts > 0]})
+    cells = {"a": firsts[pair], "b": seconds[pair], "bin_a": bin_a, "bin_b": bin_b}
+    yield pa.record_batch({**cells, "n": counts[counts > 0]})

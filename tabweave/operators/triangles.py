@@ -92,11 +92,14 @@ def _later_neighbours(edges: DataFrame) -> DataFrame:
         edges = edges.join(broadcast_if_small(hubs.toDF(end, f"{end}_degree"), num_hubs), end, "left")
     src_first = "IF(src_degree = dst_degree, src < dst, src_degree < dst_degree)"
     oriented = edges.fillna(0, ["src_degree", "dst_degree"]).selectExpr(
-        f"IF({src_first}, src, dst) AS id", f"IF({src_first}, dst, src) AS other", "greatest(src_degree, dst_degree) AS degree"
+        f"IF({src_first}, src, dst) AS id",
+        f"IF({src_first}, dst, src) AS other",
+        "greatest(src_degree, dst_degree) AS degree",
     )
     # One sort both groups and orders the lists, which is several times faster than aggregating and sorting each.
     in_order = Window.partitionBy("id").orderBy("degree", "other")
-    whole_list = F.collect_list("other").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_list = F.collect_list("other").over(all_rows)
     listed = oriented.select("id", whole_list.alias("later"), F.row_number().over(in_order).alias("place"))
     return checkpoint(listed.where("place = 1").drop("place"))
 

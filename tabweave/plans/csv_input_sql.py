@@ -20,7 +20,8 @@ _NUMBERS = ", ".join(
     for place, name in enumerate(VALUE_COLUMNS, 1)
 )
 
-_LOADED = f"{_DATA_LINES}, loaded AS MATERIALIZED (SELECT file_id, {_NUMBERS} FROM (SELECT *, {_FIELDS} AS f FROM data_lines))"
+_LOADED = f"""{_DATA_LINES},
+    loaded AS MATERIALIZED (SELECT file_id, {_NUMBERS} FROM (SELECT *, {_FIELDS} AS f FROM data_lines))"""
 
 TYPED_ROWS = sql.query(_LOADED, "FROM loaded")
 
@@ -41,7 +42,9 @@ CLEANING_REPORT = sql.query(
     sql.cleaning("loaded"),
     """SELECT 16 AS num_columns, a AS rows_before, a - b AS rows_missing, b - c AS rows_outlying,
               a - c AS rows_removed, c AS rows_after
-       FROM (SELECT (SELECT count(*) FROM loaded) AS a, (SELECT count(*) FROM step_0) AS b, count(*) AS c FROM cleaned)""",
+       FROM (
+           SELECT (SELECT count(*) FROM loaded) AS a, (SELECT count(*) FROM step_0) AS b, count(*) AS c
+           FROM cleaned)""",
 )
 
 FEATURE_IMPORTANCE = sql.query(
@@ -68,7 +71,8 @@ FILE_SCHEMAS = sql.query(
             WHEN bool_and(regexp_full_match(t, '{_NUMBER}')) THEN 'double'
             WHEN bool_and(lower(t) IN ('true', 'false')) THEN 'boolean'
             WHEN bool_and(is_day) THEN 'date'
-            WHEN bool_and(is_day OR length(t) = 19 AND try_strptime(t, '%Y-%m-%d %H:%M:%S') IS NOT NULL) THEN 'timestamp'
+            WHEN bool_and(is_day OR length(t) = 19 AND try_strptime(t, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+                THEN 'timestamp'
             END AS data_type
         FROM (
             SELECT file_id, position, trim(field, ' ') AS t, regexp_full_match(t, '[+-]?[0-9]+') AS whole,

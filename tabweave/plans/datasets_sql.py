@@ -13,7 +13,8 @@ _DRAW = "row_number() OVER (PARTITION BY dataset_id ORDER BY md5('42:' || row_id
 
 CLEANING_COUNTS = sql.query(
     sql.cleaning(_ROWS, g="dataset_id"),
-    f"""SELECT dataset_id, rows_before, rows_missing, rows_before - rows_missing - rows_after AS rows_outlying, rows_after
+    f"""SELECT dataset_id, rows_before, rows_missing, rows_before - rows_missing - rows_after AS rows_outlying,
+               rows_after
         FROM (
             SELECT dataset_id, count(*) AS rows_before,
                    count(*) FILTER (NOT ({sql.present(VALUE_COLUMNS)})) AS rows_missing,
@@ -22,7 +23,8 @@ CLEANING_COUNTS = sql.query(
 )
 
 SAMPLES = f"""
-    SELECT row_id, dataset_id FROM (SELECT DISTINCT row_id, dataset_id FROM {_ROWS}) LEFT JOIN datasets USING (dataset_id)
+    SELECT row_id, dataset_id
+    FROM (SELECT DISTINCT row_id, dataset_id FROM {_ROWS}) LEFT JOIN datasets USING (dataset_id)
     QUALIFY sample_size IS NULL OR {_DRAW} <= sample_size"""
 
 COLUMN_PROFILES = sql.query(
@@ -38,7 +40,9 @@ FEATURE_EDGES = sql.query(
     "SELECT g AS dataset_id, * EXCLUDE (g) FROM edges",
 )
 
-GRAPH_FEATURES = sql.query(_PAIRS, _GRAPHS, sql.graph_features(), "SELECT g AS dataset_id, * EXCLUDE (g) FROM summaries")
+GRAPH_FEATURES = sql.query(
+    _PAIRS, _GRAPHS, sql.graph_features(), "SELECT g AS dataset_id, * EXCLUDE (g) FROM summaries"
+)
 
 FEATURE_IMPORTANCE = sql.query(
     _PAIRS,
@@ -57,7 +61,8 @@ INSTANCE_GRAPH_METRICS = sql.query(
     sql.instance_graph("drawn", g="dataset_id"),
     f"""SELECT *, {sql.DENSITY} AS density, {sql.AVG_DEGREE} AS avg_degree
         FROM (
-            SELECT g AS dataset_id, count(*) AS num_vertices, (SELECT count(*) FROM edges e WHERE e.g = v.g) AS num_edges
+            SELECT g AS dataset_id, count(*) AS num_vertices,
+                   (SELECT count(*) FROM edges e WHERE e.g = v.g) AS num_edges
             FROM vertices v GROUP BY g)""",
 )
 

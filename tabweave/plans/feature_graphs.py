@@ -112,11 +112,10 @@ def feature_graph_display(
 ) -> DataFrame:
     """Store the ``drawing`` of the wide readings' feature graph: node size from degree, edge width from correlation."""
     readings, channels = inputs.wide_readings(spark, data_dir)
+    pairs = correlation.correlations(readings, channels)
     graph = Graph(
         small_table(spark, [(name,) for name in (*channels, TARGET)], "id string"),
-        checkpoint(
-            feature_graph.correlation_edges(correlation.correlations(readings, channels), settings.correlation_threshold)
-        ),
+        checkpoint(feature_graph.correlation_edges(pairs, settings.correlation_threshold)),
     )
     shown = OutputFolder(spark, output).write_graph("drawing", display.drawing(graph, settings.max_nodes))
     return display.as_one_table(shown).selectExpr(

@@ -24,8 +24,7 @@ READING_KEY = "reading_id"
 def clean_measurements(rows: DataFrame) -> Cleaned:
     """Clean rows in the 16-column layout and report the counts. Only the features and the target are looked at."""
     cleaned = clean(rows, FEATURES, required=[TARGET])
-    report = cleaned.report
-    log.info("Cleaning: %d rows before, %d after, %d removed", report.rows_before, report.rows_after, report.rows_removed)
+    log.info("%s", cleaned.report)
     return cleaned
 
 

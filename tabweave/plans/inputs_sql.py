@@ -35,7 +35,9 @@ def present(numbers: Sequence[str], others: Sequence[str] = ()) -> str:
     return " AND ".join(tests + [f"(isfinite({name}::DOUBLE) OR isinf({name}::DOUBLE))" for name in numbers])
 
 
-def cleaning(source: str, features: Sequence[str] = FEATURES, complete: str = present(VALUE_COLUMNS), g: str = "0") -> str:
+def cleaning(
+    source: str, features: Sequence[str] = FEATURES, complete: str = present(VALUE_COLUMNS), g: str = "0"
+) -> str:
     """``cleaned``, with ``limits_<k>`` and ``step_<k>`` for each feature."""
     steps = [f"step_0 AS MATERIALIZED (SELECT *, {g} AS g FROM {source} WHERE {complete})"]
     for step, feature in enumerate(features, 1):
@@ -122,7 +124,8 @@ def degrees(edges: str = "edges") -> str:
     """``degrees`` of the ids that the edges name."""
     return f"""
         degrees AS (
-            SELECT g, id, sum(incoming)::BIGINT AS in_degree, sum(1 - incoming)::BIGINT AS out_degree, count(*) AS degree
+            SELECT g, id, sum(incoming)::BIGINT AS in_degree, sum(1 - incoming)::BIGINT AS out_degree,
+                   count(*) AS degree
             FROM (SELECT g, unnest([src, dst]) AS id, unnest([0, 1]) AS incoming FROM {edges}) GROUP BY g, id)"""
 
 

@@ -25,7 +25,7 @@ def instance_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_instance_graph(
     spark: SparkSession, data_dir: str, output: str | None = None, sample_size: int | None = 100
 ) -> DataFrame:
-    """Store the ``instance_graph`` of a sample of the cleaned inspections, and list its edges with both feature sums."""
+    """Store the ``instance_graph`` of a sample of the cleaned inspections; list its edges with both feature sums."""
     table, features = inputs.inspections(spark, data_dir)
     cleaned = only(clean(table, features).rows, [inputs.INSPECTION_KEY, *features])
     graph = instance_graph.sampled_graph(cleaned, features, inputs.INSPECTION_KEY, sample_size)
@@ -43,7 +43,7 @@ def instance_graph_build(
 def instance_node_features(
     spark: SparkSession, data_dir: str, output: str | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Store the degrees, PageRank and ratios of each cleaned observation that has a similar one as ``node_features``."""
+    """Store the degrees, PageRank and ratios of each linked, cleaned observation as ``node_features``."""
     features = row_features.linked_row_features(_cleaned_points(spark, data_dir), min_similarity)
     return OutputFolder(spark, output).write("node_features", features.withColumn("id", instance_name("id")))
 
@@ -92,7 +92,8 @@ def instance_graph_merge(spark: SparkSession, data_dir: str, output: str | None
     if folder.table("instance_graph").exists():
         stored = folder.read_graph("instance_graph")
     else:
-        stored = folder.write_graph("instance_graph", instance_graph.growable_graph(inputs.observation_points(spark, data_dir)))
+        points = inputs.observation_points(spark, data_dir)
+        stored = folder.write_graph("instance_graph", instance_graph.growable_graph(points))
     merged = instance_graph.merge_rows(stored, inputs.new_observations(spark, data_dir), FEATURES)
     return folder.write_graph("instance_graph", merged).edges.drop("relationship")
 

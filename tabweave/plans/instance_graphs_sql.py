@@ -64,14 +64,16 @@ ROW_MATRIX = sql.query(
     sql.pagerank(20),
     sql.NEIGHBOURS,
     sql.TRIANGLES,
-    f"""SELECT row_id, {", ".join(FEATURES)}, target, coalesce(degree, 0) AS degree, coalesce(in_degree, 0) AS in_degree,
+    f"""SELECT row_id, {", ".join(FEATURES)}, target,
+               coalesce(degree, 0) AS degree, coalesce(in_degree, 0) AS in_degree,
                coalesce(out_degree, 0) AS out_degree, pagerank, clustering_coefficient
         FROM vertices JOIN ranks USING (g, id) JOIN triangles USING (g, id) LEFT JOIN degrees USING (g, id)""",
 )
 
 NEAREST_KNOWN_ROWS = sql.query(
     f"known AS MATERIALIZED (SELECT DISTINCT 0 AS g, row_id AS id, * FROM {sql.FINITE_OBSERVATIONS})",
-    f"arrived AS MATERIALIZED (SELECT DISTINCT 0 AS g, row_id AS id, * FROM new_observations WHERE {sql.finite(FEATURES)})",
+    f"""arrived AS MATERIALIZED (
+        SELECT DISTINCT 0 AS g, row_id AS id, * FROM new_observations WHERE {sql.finite(FEATURES)})""",
     f"links AS ({sql.close_pairs('arrived', 'known', 'true')})",
     """SELECT row_id, count(dst) AS degree, first(dst ORDER BY round(distance, 9), dst) AS nearest_row_id,
               first(weight ORDER BY round(distance, 9), dst) AS weight

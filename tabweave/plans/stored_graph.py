@@ -143,7 +143,9 @@ def simplify_graph(spark: SparkSession, data_dir: str, output: str | None = None
     return simple.edges
 
 
-def visualization_export(spark: SparkSession, data_dir: str, output: str | None = None, max_nodes: int = 100) -> DataFrame:
+def visualization_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_nodes: int = 100
+) -> DataFrame:
     """Store the first vertices by id and the edges among them as ``export``, and list both in one table."""
     shown = subgraphs.first_vertices(_graph(spark, data_dir), max_nodes)
     return display.as_one_table(OutputFolder(spark, output).write_graph("export", shown))

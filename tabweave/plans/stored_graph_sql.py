@@ -21,7 +21,9 @@ OUT_DEGREES = "SELECT src AS id, count(*) AS out_degree FROM graph_edges GROUP B
 PAGERANK = sql.query(_graph(), sql.pagerank(20), "SELECT id, pagerank FROM ranks")
 
 WEIGHTED_PAGERANK = sql.query(
-    _graph(edge_condition="isfinite(weight) AND weight > 0"), sql.pagerank(20, "weight"), "SELECT id, pagerank FROM ranks"
+    _graph(edge_condition="isfinite(weight) AND weight > 0"),
+    sql.pagerank(20, "weight"),
+    "SELECT id, pagerank FROM ranks",
 )
 
 TRANSITIONS = sql.query(_graph(), "SELECT * EXCLUDE (g), 1 / count(*) OVER (PARTITION BY src) AS transition FROM edges")
@@ -50,7 +52,8 @@ COMPONENT_METRICS = sql.query(
     sql.NEIGHBOURS,
     sql.COMPONENTS,
     sql.TRIANGLES,
-    f"""SELECT component, num_vertices, num_edges, {sql.DENSITY} AS density, {sql.AVG_DEGREE} AS avg_degree, num_triangles
+    f"""SELECT component, num_vertices, num_edges, {sql.DENSITY} AS density, {sql.AVG_DEGREE} AS avg_degree,
+               num_triangles
         FROM (
             SELECT component, count(*) AS num_vertices, coalesce(sum(out_degree), 0)::BIGINT AS num_edges,
                    (sum(triangle_count) // 3)::BIGINT AS num_triangles
@@ -81,5 +84,6 @@ SIMPLE_EDGES = sql.query(
 
 EXPORT = sql.query(
     _graph("ORDER BY id LIMIT 100"),
-    "SELECT 'vertex' AS kind, * EXCLUDE (g) FROM vertices UNION ALL BY NAME SELECT 'edge' AS kind, * EXCLUDE (g) FROM edges",
+    """SELECT 'vertex' AS kind, * EXCLUDE (g) FROM vertices
+       UNION ALL BY NAME SELECT 'edge' AS kind, * EXCLUDE (g) FROM edges""",
 )

@@ -28,9 +28,10 @@ VERDICTS = sql.query(
         FROM {sql.cells("new_observations", FEATURES, "row_id")} JOIN bounds USING (feature)
         WHERE x IS NULL OR x NOT BETWEEN lower_bound AND upper_bound GROUP BY g)""",
     f"""SELECT row_id,
-               CASE WHEN absent IS NOT NULL THEN 'missing' WHEN outlying IS NOT NULL THEN 'outlier' ELSE 'kept' END AS status,
+               IF(absent IS NOT NULL, 'missing', IF(outlying IS NOT NULL, 'outlier', 'kept')) AS status,
                coalesce(absent, outlying) AS feature
-        FROM (SELECT row_id, CASE {_FIRST_MISSING} END AS absent FROM new_observations) LEFT JOIN outliers USING (row_id)""",
+        FROM (SELECT row_id, CASE {_FIRST_MISSING} END AS absent FROM new_observations)
+        LEFT JOIN outliers USING (row_id)""",
 )
 
 SIMILARITY_EDGES = sql.query(sql.instance_graph("new_observations"), f"SELECT {NAMED_EDGE} FROM edges")

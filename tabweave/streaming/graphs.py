@@ -46,7 +46,8 @@ def running_components(vertices: DataFrame, edges: DataFrame, output: OutputFold
             links = links.join(labels.toDF(end, f"{end}_component"), end)
         merged = label_linked(links.selectExpr("src_component AS src", "dst_component AS dst"))
         moves = checkpoint_counted(merged.where("id != component").toDF("component", "merged_into"))
-        table.upsert(labels.join(broadcast_if_small(*moves), "component").selectExpr("id", "merged_into AS component"), version)
+        moved = labels.join(broadcast_if_small(*moves), "component")
+        table.upsert(moved.selectExpr("id", "merged_into AS component"), version)
 
     return StreamingJob("components", output, edges.select("src", "dst"), store_batch, table.read)
 

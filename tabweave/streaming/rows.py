@@ -26,7 +26,9 @@ def ingest(typed_rows: DataFrame, output: OutputFolder) -> StreamingJob:
     complete = all_present(typed_rows, [name for name in typed_rows.columns if name != "file_id"])
 
     def count_per_file(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("file_id").agg(F.count("*").alias("rows_loaded"), F.count_if(complete).alias("rows_complete"))
+        return rows.groupBy("file_id").agg(
+            F.count("*").alias("rows_loaded"), F.count_if(complete).alias("rows_complete")
+        )
 
     table, counts = output.table("rows"), output.table("file_counts", count_per_file(typed_rows).schema)
 

@@ -13,7 +13,11 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("tabweave tests", "local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session

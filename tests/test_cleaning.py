@@ -59,7 +59,12 @@ def test_clean_equals_literal_screening(spark, monkeypatch, layout):
 
 @pytest.mark.parametrize(
     ("rows", "survivors"),
-    [([], []), ([(1, 3.0, 3.0)], [1]), ([(1, INF, 1.0), (2, -INF, 2.0)], []), ([(1, 1e300, 1.0), (2, -1e300, 1.0)], [1, 2])],
+    [
+        ([], []),
+        ([(1, 3.0, 3.0)], [1]),
+        ([(1, INF, 1.0), (2, -INF, 2.0)], []),
+        ([(1, 1e300, 1.0), (2, -1e300, 1.0)], [1, 2]),
+    ],
     ids=["no rows", "one row", "no finite value", "overflowing spread"],
 )
 def test_clean_degenerate_tables(spark, rows, survivors):

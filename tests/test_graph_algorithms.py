@@ -26,7 +26,8 @@ def hub_graph(num_vertices=400, seed=0):
     """Random edges, and two hubs that are the source and the destination of a third of all edges each."""
     random_edges = np.random.default_rng(seed).integers(0, num_vertices, (num_vertices, 2)).tolist()
     others = range(20, num_vertices)
-    return range(num_vertices), [*map(tuple, random_edges), *((7, other) for other in others), *((other, 3) for other in others)]
+    hub_edges = [edge for other in others for edge in ((7, other), (other, 3))]
+    return range(num_vertices), [*map(tuple, random_edges), *hub_edges]
 
 
 @pytest.mark.parametrize(
@@ -154,13 +155,15 @@ def test_node_features_of_isolated_unlisted_and_lone_vertices(spark):
     linked = {row.id: row for row in graph_features.node_features(graph, 2).collect()}
     assert {vertex: row.degree_centrality for vertex, row in linked.items()} == {1: 1.5, 2: 1.0, 9: 0.5}
     assert (linked[2].in_out_ratio, linked[9].pagerank) == (2.0, 0.0)
-    assert lookup(graph_features.node_features(graph, 2, include_isolated=True), "id", "degree") == {1: 3, 2: 2, 3: 0, 9: 1}
+    everything = graph_features.node_features(graph, 2, include_isolated=True)
+    assert lookup(everything, "id", "degree") == {1: 3, 2: 2, 3: 0, 9: 1}
     assert graph_features.node_features(graph_of(spark, [1], [(1, 1)]), 2).first().degree_centrality is None
 
 
 def test_importance_breaks_ties_by_id(spark):
     ranking = graph_features.importance(graph_of(spark, range(1, 8), DIRECTED), "degree").orderBy("position")
-    assert [(row.id, row.importance * 3) for row in ranking.collect()] == [(3, 3), (1, 2), (2, 2), (4, 1), (5, 1), (6, 1)]
+    expected = [(3, 3), (1, 2), (2, 2), (4, 1), (5, 1), (6, 1)]
+    assert [(row.id, row.importance * 3) for row in ranking.collect()] == expected
 
 
 def test_simplifying_accounts_for_every_edge_row(spark):

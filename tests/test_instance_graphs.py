@@ -46,7 +46,8 @@ def test_radius_is_strict_and_edges_follow_numeric_key_order(spark):
 
 
 def test_a_table_without_a_key_is_numbered_and_sampled(spark):
-    graph = instance_graph.sampled_graph(small_table(spark, [(1.0, 7.0)] * 20, "x double, target double"), sample_size=5)
+    table = small_table(spark, [(1.0, 7.0)] * 20, "x double, target double")
+    graph = instance_graph.sampled_graph(table, sample_size=5)
     assert len(set(graph.vertices.select("id").collect())) == 5 and graph.edges.count() == comb(5, 2)
     assert graph.vertices.drop("id").distinct().collect() == [("data_instance", 7.0, 1.0)]
 
@@ -102,7 +103,8 @@ def test_summaries_over_distinct_vectors_equal_the_full_graph(spark):
     assert neighbourhoods.threshold_sweep(points, [0.5, 0.4]).first() == pytest.approx(
         (0.5, 400, len(edges), 400 - len(degree), max(degree.values()), len(edges) / 200)
     )
-    assert_same_rows(neighbourhoods.instance_graph_features(points), graph_features(instance_graph.instance_graph(points)))
+    full_graph = instance_graph.instance_graph(points)
+    assert_same_rows(neighbourhoods.instance_graph_features(points), graph_features(full_graph))
 
 
 @pytest.mark.parametrize("method", ["listed edges", "running sums"])
