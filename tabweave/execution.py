@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
-MAX_BROADCAST_VALUES = 2_000_000
+MAX_BROADCAST_VALUES = 4_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,9 +89,9 @@ def broadcast_if_small(frame: DataFrame, num_rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, num_rows) else frame.hint("merge")
 
 
-def partitions_for(spark: SparkSession, num_rows: int, min_rows: int, max_rows: int) -> int:
-    """One partition per core, as far as that keeps partitions between ``min_rows`` and ``max_rows``."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(num_rows / min_rows))
+def partitions_for(spark: SparkSession, num_rows: int, min_rows: int, max_rows: int, num_jobs: int = 1) -> int:
+    """Enough partitions for ``num_jobs`` jobs to fill the cores, as far as each has ``min_rows`` to ``max_rows``."""
+    worthwhile = math.ceil(min(spark.sparkContext.defaultParallelism / num_jobs, num_rows / min_rows))
     return max(1, worthwhile, math.ceil(num_rows / max_rows))
 
 

@@ -57,10 +57,12 @@ def _contract_fully(edges: DataFrame, max_passes: int) -> list[tuple[DataFrame,
     id_type = edges.schema["src"].dataType.simpleString()
     levels = []
     # The first pass takes the edges where they lie. Later ones gather each vertex's edges, which assures progress.
+    # Sorting also makes a retried task cut the very same blocks, so its output fits with that of the first attempt.
     for _ in range(max_passes):
         sizes = Observation()
         seen = checkpoint(
-            edges.mapInArrow(partial(_contract_blocks, EDGES_PER_BLOCK), f"id {id_type}, root {id_type}")
+            edges.sortWithinPartitions("src", "dst")
+            .mapInArrow(partial(_contract_blocks, EDGES_PER_BLOCK), f"id {id_type}, root {id_type}")
             .selectExpr(
                 "id",
                 "root",
@@ -79,7 +81,6 @@ def _contract_fully(edges: DataFrame, max_passes: int) -> list[tuple[DataFrame,
             .distinct()
             .selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
             .hint("rebalance", "src")
-            .sortWithinPartitions("src")
         )
     raise NotConverged(f"Component labels were not final after {max_passes} passes.")
 

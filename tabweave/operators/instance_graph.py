@@ -120,9 +120,10 @@ def merge_rows(
         ids = broadcast_if_small(touched.toDF(column), num_touched)
         return only(table.join(ids, column, "left_anti"), table.columns)
 
-    kept_vertices, num_kept = checkpoint_counted(untouched(stored.vertices, "id"))
+    kept_vertices = untouched(stored.vertices, "id")
     kept_edges = untouched(untouched(stored.edges, "src"), "dst")
-    added = additions(Points(kept_vertices, num_kept, features, key), Points.of(rows, features, key), min_similarity)
+    known = Points(kept_vertices, kept_vertices.count(), features, key)
+    added = additions(known, Points.of(rows, features, key), min_similarity)
     return Graph(
         kept_vertices.unionByName(added.vertices),
         kept_edges.withColumn("is_new", F.lit(False)).unionByName(added.edges.withColumn("is_new", F.lit(True))),

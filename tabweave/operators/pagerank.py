@@ -73,19 +73,17 @@ def converged_pagerank(
 ) -> DataFrame:
     """``id`` and ``pagerank``, with every rank within the relative ``tolerance`` of its limit.
 
-    The error solves the same equation as the ranks, with the latest change in the place of ``reset``. So once no
-    rank changes by more than ``e * reset`` between two checkpoints, each is within a relative ``e`` of its limit,
-    hubs and long chains included. The final scaling can double that.
-
     Raises:
-        NotConverged: If that does not happen within ``max_iterations``.
+        NotConverged: If that cannot be shown within ``max_iterations``.
     """
-    allowed_change = reset * tolerance / (2 + tolerance)
+    num_vertices = require_graph(graph).vertices.count()
     with _flow_through(graph, reset, weight) as flow:
         inflow = None
         for done in range(0, max_iterations, ITERATIONS_PER_CHECKPOINT):
-            before, inflow = inflow, flow.advance(inflow, min(ITERATIONS_PER_CHECKPOINT, max_iterations - done))
-            if before is not None and _largest_change(before, inflow) <= allowed_change:
+            iterations = min(ITERATIONS_PER_CHECKPOINT, max_iterations - done)
+            before, inflow = inflow, flow.advance(inflow, iterations)
+            allowed_change = tolerance / _error_per_change(num_vertices, reset, iterations)
+            if before is not None and _largest_relative_change(before, inflow, reset) <= allowed_change:
                 break
         else:
             raise NotConverged(f"PageRank did not settle to a tolerance of {tolerance} in {max_iterations} iterations.")
@@ -185,9 +183,21 @@ def _slicing(edges: DataFrame, num_edges: int, partitions: int) -> _Slicing:
     return _Slicing({source: math.ceil(4 * size / fair_share) for source, size in oversized.collect()})
 
 
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
+def _largest_relative_change(before: DataFrame, after: DataFrame, reset: float) -> float:
     both = before.toDF("src", "before").join(after.hint("shuffle_hash"), "src")
-    return both.selectExpr("coalesce(max(abs(inflow - before)), 0D)").first()[0]
+    return both.selectExpr(f"coalesce(max(abs(inflow - before) / ({reset}D + inflow)), 0D)").first()[0]
+
+
+def _error_per_change(num_vertices: int, reset: float, iterations: int) -> float:
+    """A bound on any rank's relative error, as a multiple of the largest relative change in the last iterations.
+
+    Each further run of as many iterations can move a rank by at most that change again. It can do so only until the
+    total rank of the graph, damped by every run, falls below the least rank of one vertex; a geometric tail follows.
+    The final scaling adds a second such tail.
+    """
+    damping = (1 - reset) ** iterations
+    full_runs = math.log(max(num_vertices, 1) / reset) / -math.log(damping) if damping else 0.0
+    return full_runs + 2 / (1 - damping)
 
 
 def _scaled_ranks(graph: Graph, inflow: DataFrame, reset: float) -> DataFrame:

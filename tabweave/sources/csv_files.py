@@ -27,7 +27,7 @@ DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 SUBFOLDER_HAS_HEADER = {"with_header": True, "no_header": False}
 
-_FILE_ID = "try_cast(regexp_extract(_metadata.file_name, '^[0-9]+', 0) AS BIGINT) AS file_id"
+_FILE_ID = "try_cast(regexp_extract(_metadata.file_name, '^-?[0-9]+', 0) AS BIGINT) AS file_id"
 
 
 class UnreadableInput(OSError):
