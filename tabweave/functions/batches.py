@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,3 +32,22 @@ def blocks(batches: Iterable[pa.RecordBatch], max_values: int = VALUES_PER_BLOCK
             pending, size = [], 0
     if pending:
         yield pa.Table.from_batches(pending)
+
+
+def first_rows(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The position at which each key first occurs, in rising order."""
+    numbered = pa.table(rows.select(keys)).append_column("_row", [np.arange(rows.num_rows)])
+    return np.sort(numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by the key, so that no group straddles two of them."""
+    pending = None
+    for batch in batches:
+        rows = pa.table(batch) if pending is None else pa.concat_tables([pending, pa.table(batch)])
+        last_group = pc.index(rows[key], rows[key][-1]).as_py()
+        if last_group:
+            yield rows[:last_group]
+        pending = rows[last_group:]
+    if pending is not None:
+        yield pending

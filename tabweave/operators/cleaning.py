@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
-from tabweave.functions.batches import as_matrix
+from tabweave.functions.batches import as_matrix, first_rows, whole_groups
 from tabweave.functions.columns import (
     all_present,
     double_sql,
@@ -177,14 +177,14 @@ def _other_required(table: DataFrame, features: Sequence[str], required: Sequenc
 
 
 def _clean_small_groups(rows: DataFrame, by: str, features: Sequence[str], sigmas: float) -> DataFrame:
-    schema = to_arrow_schema(rows.schema)
-
-    def keep_survivors(group: pa.Table) -> pa.Table:
-        survives = surviving_rows(as_matrix(group["_vector"]), sigmas)
-        return group.select(schema.names).filter(survives).cast(schema)
-
-    with_vectors = rows.repartition(by).withColumn("_vector", F.expr(doubles_sql(features)))
-    return with_vectors.groupBy(by).applyInArrow(keep_survivors, rows.schema)
+    def keep_survivors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, by):
+            groups = np.split(as_matrix(block["_vector"]), first_rows(block, [by])[1:])
+            survives = np.concatenate([surviving_rows(group, sigmas) for group in groups])
+            yield from block.drop_columns("_vector").filter(survives).to_batches()
+
+    in_groups = rows.repartition(by).sortWithinPartitions(by)
+    return in_groups.withColumn("_vector", F.expr(doubles_sql(features))).mapInArrow(keep_survivors, rows.schema)
 
 
 def _clean_large_groups(

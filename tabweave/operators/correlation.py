@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabweave.functions.batches import as_matrix, blocks
+from tabweave.functions.batches import as_matrix, blocks, first_rows
 from tabweave.functions.columns import double_sql, feature_columns, name_array, quoted
 from tabweave.operators.moments import merge_moments
 
@@ -138,8 +138,7 @@ def _group_moments(
     groups_per_piece = max(1, 100_000 // max(1, len(pairs[0])))
     for batch in batches:
         values = as_matrix(batch["_vector"])
-        keys = pa.Table.from_batches([batch.select(by)]).append_column("_row", [np.arange(batch.num_rows)])
-        starts = np.sort(keys.group_by(by, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
+        starts = first_rows(batch, by)
         groups = np.split(values, starts[1:])
         for first in range(0, len(starts), groups_per_piece):
             piece = slice(first, first + groups_per_piece)

@@ -36,7 +36,7 @@ ITERATIONS = 20
 
 ITERATIONS_PER_CHECKPOINT = 5
 MIN_EDGES_PER_PARTITION = 30_000
-MAX_EDGES_PER_PARTITION = 2_000_000
+MAX_EDGES_PER_PARTITION = 8_000_000
 
 # An iteration is the same small stage again and again. Its partitioning is sized here, so re-planning between stages
 # would only undo that, and giving the stages one class name lets the JVM compile their code once.

@@ -23,7 +23,7 @@ from tabweave.sources.tables import VALUE_COLUMNS
 log = logging.getLogger(__name__)
 
 # Inner quotes are doubled, and a line with too few or far too many fields keeps those that it has.
-DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
+DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "100000"}
 
 SUBFOLDER_HAS_HEADER = {"with_header": True, "no_header": False}
 

@@ -15,6 +15,7 @@ from tabweave.operators.bounds import BOUND_SCHEMA, Bound
 from tabweave.operators.cleaning import screen
 from tabweave.sources.output import OutputFolder
 from tabweave.sources.tables import small_table
+from tabweave.streaming.deliveries import first_deliveries
 from tabweave.streaming.job import StreamingJob
 
 
@@ -79,6 +80,6 @@ def scoring(
     if not output.table("model").exists():
         output.write_model("model", train_model())
     # Scoring comes first so that only three narrow columns are shuffled to the state store.
-    predictions = score(output.read_model("model"), rows).select(key, "scored", "prediction").dropDuplicates([key])
+    predictions = first_deliveries(score(output.read_model("model"), rows).select(key, "scored", "prediction"), key)
     table = output.table("predictions", predictions.schema)
     return StreamingJob("scoring", output, predictions, table.append, table.read, state_grows=True)

@@ -14,6 +14,7 @@ from tabweave.operators.feature_graph import correlation_edges
 from tabweave.operators.profiling import describe, profile
 from tabweave.sources.output import OutputFolder
 from tabweave.sources.tables import small_table
+from tabweave.streaming.deliveries import first_deliveries
 from tabweave.streaming.job import StreamingJob
 
 SECONDS_PER_DAY = 86_400
@@ -36,16 +37,11 @@ def daily_statistics(
 ) -> StreamingJob:
     """Upsert each feature's summary per UTC day into ``daily_statistics``, counting a redelivered key once.
 
-    There is no watermark on purpose: a row counts however late it comes, so no day is ever closed. The price is one
-    remembered key per row.
+    No day is ever closed: a late row updates its day whenever it comes.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
-    first_deliveries = (
-        rows.where(F.col(time).isNotNull())
-        .select(key, day.alias("observed_on"), *map(quoted, features))
-        .dropDuplicates([key])
-    )
-    days = describe(first_deliveries, features, by=["observed_on"]).where("count > 0")
+    dated = rows.where(F.col(time).isNotNull()).select(key, day.alias("observed_on"), *map(quoted, features))
+    days = describe(first_deliveries(dated, key), features, by=["observed_on"]).where("count > 0")
     table = output.table("daily_statistics", days.schema, key=["observed_on", "feature"])
     return StreamingJob("daily_statistics", output, days, table.upsert, table.read, "update", state_grows=True)
 

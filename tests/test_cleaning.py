@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabweave.execution import session_options
 from tabweave.operators import bounds, cleaning
 from tabweave.operators.bounds import Bound
 from tabweave.plans import preparation
@@ -105,7 +106,8 @@ def test_each_group_is_cleaned_as_its_own_table(spark, max_values_per_task):
     cleaned = cleaning.clean_each(table, "dataset", max_values_per_task=max_values_per_task)
 
     members = [np.flatnonzero(groups == group) for group in range(4)]
-    assert kept_ids(cleaned) == [key for rows in members for key in rows[brute_force.clean(values[rows])]]
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 200}):
+        assert kept_ids(cleaned) == [key for rows in members for key in rows[brute_force.clean(values[rows])]]
     assert cleaned.columns == table.columns
 
 
