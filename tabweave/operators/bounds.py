@@ -30,10 +30,11 @@ from tabweave.execution import cached
 from tabweave.functions.batches import as_matrix, blocks
 from tabweave.functions.columns import all_present, double_sql, doubles_sql, finite_or_null, number_sql
 from tabweave.operators.moments import merge_moments
+from tabweave.operators.profiling import MEAN_SQL, STD_SQL
 
 SIGMAS = 3.0
 MARGIN_IN_SIGMAS = 0.08
-MAX_COLLECTED_VALUES = 1_000_000
+MAX_COLLECTED_VALUES = 2_000_000
 
 # Separate conditions reach the scan, but hundreds of them take longer to plan than they save.
 MAX_PUSHED_BOUNDS = 32
@@ -207,8 +208,8 @@ def _read_step_on_cluster(rows: DataFrame, step: int, limits: Sequence[tuple[flo
         .selectExpr(
             "count(*)",
             "count(value)",
-            "IF(min(value) < max(value), avg(value), coalesce(min(value), 0D))",
-            "IF(min(value) < max(value), var_pop(value) * count(value), 0D)",
+            f"coalesce({MEAN_SQL}, 0D)",
+            f"coalesce(pow({STD_SQL}, 2) * (count(value) - 1), 0D)",
         )
     )
     return _Tally(*tally.first())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
+from tabweave.execution import broadcast_if_small, cached, checkpoint, checkpoint_counted
 from tabweave.functions.batches import as_matrix, first_rows, whole_groups
 from tabweave.functions.columns import (
     all_present,
@@ -20,12 +21,15 @@ from tabweave.functions.columns import (
     feature_columns,
     finite_or_null,
     name_array,
+    number_sql,
     only,
     quoted,
 )
 from tabweave.operators.bounds import SIGMAS, Bound, joint_bounds, sequential_bounds, surviving_rows
+from tabweave.operators.profiling import MEAN_SQL, STD_SQL
 
-MAX_VALUES_PER_TASK = 4_000_000
+# About 100 MB, the size of an ordinary input partition.
+MAX_VALUES_PER_TASK = 12_000_000
 
 REPORT_SCHEMA = (
     "num_columns int, rows_before bigint, rows_missing bigint, rows_outlying bigint, "
@@ -151,7 +155,7 @@ def clean_each(
     large_keys = broadcast_if_small(large, num_large)
     small_rows, large_rows = (complete.join(large_keys, by, how) for how in ("left_anti", "left_semi"))
     cleaned = _clean_small_groups(small_rows, by, features, sigmas).unionByName(
-        _clean_large_groups(checkpoint(large_rows), large, num_large, features, sigmas)
+        _clean_large_groups(large_rows, large, num_large, features, sigmas)
     )
     return only(cleaned, table.columns)
 
@@ -190,20 +194,26 @@ def _clean_small_groups(rows: DataFrame, by: str, features: Sequence[str], sigma
 def _clean_large_groups(
     rows: DataFrame, groups: DataFrame, num_groups: int, features: Sequence[str], sigmas: float
 ) -> DataFrame:
-    """Grow a table of limits, one row per group, by one feature per aggregate."""
-    by, limits, tests = groups.columns, groups, ["true"]
-
-    def survivors() -> DataFrame:
-        return rows.join(broadcast_if_small(limits, num_groups), by).where(" AND ".join(tests))
-
-    for step, feature in enumerate(features):
-        value = finite_or_null(feature)
-        varies = F.min(value) < F.max(value)
-        mean = F.when(varies, F.avg(value)).otherwise(F.min(value))
-        reach = F.when(varies, sigmas * F.stddev_samp(value)).otherwise(0.0)
-        lower, upper = f"_lower_{step}", f"_upper_{step}"
-        limits = checkpoint(
-            survivors().groupBy(*limits.columns).agg((mean - reach).alias(lower), (mean + reach).alias(upper))
-        )
-        tests.append(f"{double_sql(feature)} >= {lower} AND {double_sql(feature)} <= {upper}")
-    return only(survivors(), rows.columns)
+    """Grow arrays of limits, one row per group, by one feature per aggregate. Every step runs the same code."""
+    by, values = groups.columns, [double_sql(name) for name in features]
+    beyond = (f"{value} < get(_lower, {step}) OR {value} > get(_upper, {step})" for step, value in enumerate(values))
+    is_alive = f"array_contains(array({', '.join(beyond)}), true) IS NOT TRUE"
+    # Without a finite value the limits are NaN, which Spark orders above every number.
+    centre, reach = f"coalesce({MEAN_SQL}, {number_sql(math.nan)})", f"coalesce({number_sql(sigmas)} * {STD_SQL}, 0D)"
+
+    def survivors(table: DataFrame, limits: DataFrame) -> DataFrame:
+        return table.join(broadcast_if_small(limits, num_groups), by).where(is_alive)
+
+    limits = groups.selectExpr("*", "array_repeat(0D, 0) AS _lower", "array_repeat(0D, 0) AS _upper")
+    with cached(only(rows, [*by, *features])) as narrow:
+        for _ in features:
+            step = (
+                survivors(narrow, limits)
+                .selectExpr(*by, f"{doubles_sql(features)}[size(_lower)] AS value")
+                .withColumn("value", finite_or_null("value"))
+                .groupBy(by)
+                .agg(F.expr(f"{centre} - {reach} AS lower"), F.expr(f"{centre} + {reach} AS upper"))
+            )
+            grown = (f"array_append(_{side}, {side}) AS _{side}" for side in ("lower", "upper"))
+            limits = checkpoint(step.join(broadcast_if_small(limits, num_groups), by).selectExpr(*by, *grown))
+    return only(survivors(rows, limits), rows.columns)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabweave.execution import (
@@ -27,6 +27,7 @@ from tabweave.execution import (
     session_options,
 )
 from tabweave.functions.columns import finite_or_null
+from tabweave.functions.hashing import SEED
 from tabweave.graph import Graph, NotConverged, require_graph
 from tabweave.operators.degrees import out_degrees
 from tabweave.operators.subgraphs import edges_within, listed_edges
@@ -37,6 +38,7 @@ ITERATIONS = 20
 ITERATIONS_PER_CHECKPOINT = 5
 MIN_EDGES_PER_PARTITION = 30_000
 MAX_EDGES_PER_PARTITION = 8_000_000
+EDGES_COUNTED_PER_PARTITION = 1000
 
 # An iteration is the same small stage again and again. Its partitioning is sized here, so re-planning between stages
 # would only undo that, and giving the stages one class name lets the JVM compile their code once.
@@ -105,7 +107,7 @@ def ranked_graph(graph: Graph, iterations: int = ITERATIONS, reset: float = RESE
 
 @dataclass(frozen=True)
 class _Slicing:
-    """How many slices the edges of each oversized source are dealt into. No more sources than partitions can be."""
+    """The number of slices for each source with over a partition's share of the edges; such sources are few."""
 
     hubs: dict[object, int]
 
@@ -113,10 +115,15 @@ class _Slicing:
     def keys(self) -> list[str]:
         return ["src", "slice"] if self.hubs else ["src"]
 
-    def deal(self, edges: DataFrame) -> DataFrame:
-        return edges.withColumn("slice", F.pmod(F.hash("dst"), self._num_slices())) if self.hubs else edges
+    def with_totals(self, edges: DataFrame) -> DataFrame:
+        """The edges partitioned by the ``keys``, each with the ``total`` strength of its source."""
+        if not self.hubs:
+            return edges.withColumn("total", F.sum("strength").over(Window.partitionBy("src")))
+        dealt = edges.withColumn("slice", F.pmod(F.xxhash64("dst"), self._num_slices()).cast("int"))
+        return self.attach(dealt, edges.groupBy("src").agg(F.sum("strength").alias("total")))
 
     def attach(self, dealt_edges: DataFrame, per_source: DataFrame) -> DataFrame:
+        """Join one row per source to its edges, in whichever slices they lie."""
         if self.hubs:
             per_source = per_source.withColumn("slice", F.explode(F.sequence(F.lit(0), self._num_slices() - 1)))
         return dealt_edges.join(per_source.hint("shuffle_hash"), self.keys, "left")
@@ -158,10 +165,8 @@ def _flow_through(graph: Graph, reset: float, weight: str | None) -> Iterator[_F
     partitions = partitions_for(spark, num_edges, MIN_EDGES_PER_PARTITION, MAX_EDGES_PER_PARTITION)
     slicing = _slicing(edges, num_edges, partitions)
     with session_options(spark, {**_LOOP_OPTIONS, "spark.sql.shuffle.partitions": partitions}):
-        totals = edges.groupBy("src").agg(F.sum("strength").alias("total"))
-        links = slicing.attach(slicing.deal(edges), totals).select(
-            *slicing.keys, "dst", ((1 - reset) * (F.col("strength") / F.col("total"))).alias("share")
-        )
+        share = (1 - reset) * (F.col("strength") / F.col("total"))
+        links = slicing.with_totals(edges).select(*slicing.keys, "dst", share.alias("share"))
         with cached(checkpoint(links)) as stored_links:
             yield _Flow(stored_links, slicing, reset)
 
@@ -178,8 +183,10 @@ def _merged_edges(graph: Graph, weight: str | None) -> DataFrame:
 def _slicing(edges: DataFrame, num_edges: int, partitions: int) -> _Slicing:
     if partitions == 1:
         return _Slicing({})
-    fair_share = num_edges / partitions
-    oversized = edges.groupBy("src").count().where(F.col("count") > fair_share)
+    # Hubs stand out in a thin sample, and any slicing gives the same ranks.
+    fraction = min(1.0, EDGES_COUNTED_PER_PARTITION * partitions / num_edges)
+    fair_share = fraction * num_edges / partitions
+    oversized = edges.sample(fraction, SEED).groupBy("src").count().where(F.col("count") > fair_share)
     return _Slicing({source: math.ceil(4 * size / fair_share) for source, size in oversized.collect()})
 
 

@@ -13,27 +13,29 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.columns import KEY, doubles_sql, feature_columns, finite_or_null, name_array, quoted
 
-# Rounding would give a constant column a slightly wrong mean and a spurious shape, so it is told by its range.
+# Aggregates over a column ``value``. Rounding would give a constant a slightly wrong mean and a spurious spread and
+# shape, so a constant is recognised by its range.
 _VARIES = "min(value) < max(value)"
-_MEAN = f"IF({_VARIES}, avg(value), min(value))"
-_STD = f"IF({_VARIES}, stddev_samp(value), IF(count(value) > 1, 0D, NULL))"
+MEAN_SQL = f"IF({_VARIES}, avg(value), min(value))"
+STD_SQL = f"IF({_VARIES}, stddev_samp(value), IF(count(value) > 1, 0D, NULL))"
+
+_SUMMARY = {"count": "count(value)", "mean": MEAN_SQL, "stddev": STD_SQL, "min": "min(value)", "max": "max(value)"}
 
 PROFILE_STATISTICS = {
-    "mean": _MEAN,
-    "std": _STD,
+    "mean": MEAN_SQL,
+    "std": STD_SQL,
     "min": "min(value)",
     "max": "max(value)",
     "range": "max(value) - min(value)",
     "skewness": f"IF({_VARIES}, skewness(value), NULL)",
     "kurtosis": f"IF({_VARIES}, kurtosis(value), NULL)",
-    "cv": f"try_divide({_STD}, abs({_MEAN}))",
+    "cv": f"try_divide({STD_SQL}, abs({MEAN_SQL}))",
 }
 
 
 def describe(table: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """``count``, ``mean``, sample ``stddev``, ``min`` and ``max`` per column, the label included; null if undefined."""
-    statistics = {"count": "count(value)", "mean": _MEAN, "stddev": _STD, "min": "min(value)", "max": "max(value)"}
-    return _per_column(table, feature_columns(table, columns, exclude=(KEY, *by)), by, statistics)
+    return _per_column(table, feature_columns(table, columns, exclude=(KEY, *by)), by, _SUMMARY)
 
 
 def profile(
@@ -64,10 +66,8 @@ def quantiles(
     wanted = f"array({', '.join(f'{float(probability)!r}D' for probability in probabilities)})"
     # Merging the sketches of many tasks adds error of its own, so each is kept tighter than asked.
     sketch = f"percentile_approx(value, {wanted}, {int(4 / rank_error)})"
-    return (
-        _per_column(table, feature_columns(table, columns, exclude=(KEY,)), (), {"quantiles": sketch})
-        .selectExpr("feature", f"inline(arrays_zip({wanted}, quantiles)) AS (probability, quantile)")
-    )
+    per_column = _per_column(table, feature_columns(table, columns, exclude=(KEY,)), (), {"quantiles": sketch})
+    return per_column.selectExpr("feature", f"inline(arrays_zip({wanted}, quantiles)) AS (probability, quantile)")
 
 
 def _per_column(table: DataFrame, columns: Sequence[str], by: Sequence[str], statistics: dict[str, str]) -> DataFrame:
