@@ -1,8 +1,8 @@
 """PageRank as joins and aggregates.
 
-All vertices start at 1. In each iteration a rank becomes ``reset + (1 - reset) * inflow``, where every edge carries
-its share of its source's previous rank. A vertex without outgoing edges passes nothing on, and the ranks are scaled
-to average 1 at the end. Edges with an unlisted end are ignored; repeats and self-loops count.
+All vertices start at 1. In each iteration a rank becomes ``reset + inflow``, where every edge carries its share of
+``1 - reset`` times its source's previous rank. A vertex without outgoing edges passes nothing on, and the ranks are
+scaled to average 1 at the end. Edges with an unlisted end are ignored; repeats and self-loops count.
 
 The edges are partitioned by source once and never move again, so an iteration shuffles only per-vertex sums. The
 edges of a source that would overfill a partition are dealt into slices, each of which gets a copy of its rank.

@@ -23,6 +23,8 @@ GRID_SAMPLE_ROWS = 3000
 MAX_TILE_ROWS = 2000
 ROWS_COUNTED_PER_TILE = 100
 
+_SIDES = ("src", "dst")
+
 
 @dataclass(frozen=True)
 class Points:
@@ -93,10 +95,16 @@ def close_pairs(
             Pairs within half the radius are never lost.
     """
     grid = _grid_for(points, radius, miss_rate)
-    cells = _in_cells(points, grid, by, carry)
-    sizes = _cell_sizes(cells).selectExpr("_cell", "_tiles AS src_tiles", "_tiles AS dst_tiles")
-    joined = _join_by_tile(_side(cells, "src"), _side(cells, "dst"), sizes if points.num_rows > MAX_TILE_ROWS else None)
-    return _within(joined.where("src_key < dst_key"), radius, len(points.features), by, carry, carry)
+    src, dst = (_in_cells(points, grid, side, by, carry) for side in _SIDES)
+    tiles = _tiles_per_cell(src, "src").withColumn("dst_stripes", F.col("src_stripes"))
+    joined = _join_by_tile(src, dst, tiles) if points.num_rows > MAX_TILE_ROWS else src.join(dst, "_cell")
+    same_group = [f"{quoted('src_' + name)} <=> {quoted('dst_' + name)}" for name in by]
+    return _within(joined.where(" AND ".join(["src < dst", *same_group])), radius, len(points.features)).selectExpr(
+        *(f"{quoted('src_' + name)} AS {quoted(name)}" for name in by),
+        *_SIDES,
+        "distance",
+        *(quoted(f"{side}_{name}") for side in _SIDES for name in carry),
+    )
 
 
 def close_pairs_between(left: Points, right: Points, radius: float, carry: Sequence[str] = ()) -> DataFrame:
@@ -106,16 +114,15 @@ def close_pairs_between(left: Points, right: Points, radius: float, carry: Seque
     new rows usually is, it is broadcast and the right side is not shuffled at all.
     """
     grid = _grid_for(right, radius)
-    left_cells, num_left_cells = checkpoint_counted(_in_cells(left, grid))
-    right_cells = _in_cells(right, grid, carry=carry)
-    if fits_broadcast(left_cells, num_left_cells):
-        joined = _side(right_cells, "dst").join(F.broadcast(_side(left_cells, "src")), "_cell")
+    src, num_src = checkpoint_counted(_in_cells(left, grid, "src"))
+    dst = _in_cells(right, grid, "dst", carry=carry)
+    if fits_broadcast(src, num_src):
+        joined = dst.join(F.broadcast(src), "_cell")
     else:
-        left_sizes = _cell_sizes(left_cells).withColumnRenamed("_tiles", "src_tiles")
-        right_sizes = _cell_sizes(right_cells).withColumnRenamed("_tiles", "dst_tiles")
-        sizes = left_sizes.join(right_sizes, "_cell", "full").fillna(1)
-        joined = _join_by_tile(_side(left_cells, "src"), _side(right_cells, "dst"), sizes)
-    return _within(joined, radius, len(left.features), (), (), carry)
+        tiles = _tiles_per_cell(src, "src").join(_tiles_per_cell(dst, "dst"), "_cell", "full")
+        joined = _join_by_tile(src, dst, tiles)
+    carried = (quoted(f"dst_{name}") for name in carry)
+    return _within(joined, radius, len(left.features)).select(*_SIDES, "distance", *carried)
 
 
 def _grid_for(points: Points, radius: float, miss_rate: float = 0.0) -> Grid:
@@ -126,32 +133,29 @@ def _grid_for(points: Points, radius: float, miss_rate: float = 0.0) -> Grid:
     return choose_grid(values, points.num_rows, radius, miss_rate)
 
 
-def _in_cells(points: Points, grid: Grid, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    coordinates = [f"_x{index}" for index in range(len(points.features))]
+def _in_cells(points: Points, grid: Grid, side: str, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """One side of the join. Its key is named ``side``, and all other columns but ``_cell`` start with that name."""
+    coordinates = [f"{side}_x{index}" for index in range(len(points.features))]
     rows = points.rows.selectExpr(
-        f"{quoted(points.key)} AS _key",
-        *(f"{quoted(name)} AS {quoted('_' + name)}" for name in (*by, *carry)),
+        f"{quoted(points.key)} AS {side}",
+        *(f"{quoted(name)} AS {quoted(f'{side}_{name}')}" for name in (*by, *carry)),
         *(f"{double_sql(name)} AS {alias}" for name, alias in zip(points.features, coordinates)),
     )
-    return grid.assign(rows, coordinates, ["_" + name for name in by])
-
+    cells = grid.assign(rows, coordinates, [f"{side}_{name}" for name in by])
+    return cells.withColumnRenamed("_spilled", f"{side}_spilled")
 
-def _side(cells: DataFrame, side: str) -> DataFrame:
-    return cells.toDF(*(name if name == "_cell" else side + name for name in cells.columns))
 
-
-def _cell_sizes(cells: DataFrame) -> DataFrame:
-    """How many tiles each cell needs. A share of the rows tells that well enough, and any answer is correct."""
+def _tiles_per_cell(cells: DataFrame, side: str) -> DataFrame:
+    """Into how many stripes to deal each cell. A share of the rows tells that well enough; any answer is correct."""
     share = min(1.0, ROWS_COUNTED_PER_TILE / MAX_TILE_ROWS)
-    counted = cells.where(uniform("_key") < share).groupBy("_cell")
-    return counted.agg(F.ceil(F.count("*") / (share * MAX_TILE_ROWS)).alias("_tiles"))
+    counted = cells.where(uniform(side) < share).groupBy("_cell")
+    return counted.agg(F.ceil(F.count("*") / (share * MAX_TILE_ROWS)).alias(f"{side}_stripes"))
 
 
-def _join_by_tile(src: DataFrame, dst: DataFrame, sizes: DataFrame | None) -> DataFrame:
+def _join_by_tile(src: DataFrame, dst: DataFrame, tiles: DataFrame) -> DataFrame:
     """Join on the cell. In a crowded cell each side is dealt into stripes, and every two stripes meet in one tile."""
-    if sizes is not None:
-        crowded, num_crowded = checkpoint_counted(sizes.where("src_tiles > 1 OR dst_tiles > 1"))
-    if sizes is None or not num_crowded:
+    crowded, num_crowded = checkpoint_counted(tiles.where("src_stripes > 1 OR dst_stripes > 1"))
+    if not num_crowded:
         return src.join(dst.hint("merge"), "_cell")
 
     tile = ["_cell", "src_stripe", "dst_stripe"]
@@ -163,8 +167,8 @@ def _join_by_tile(src: DataFrame, dst: DataFrame, sizes: DataFrame | None) -> Da
             rows.join(broadcast_if_small(crowded, num_crowded), "_cell", "left")
             .selectExpr(
                 *map(quoted, rows.columns),
-                f"pmod(xxhash64({side}_key), coalesce({side}_tiles, 1)) AS {side}_stripe",
-                f"explode(sequence(0L, coalesce({other}_tiles, 1) - 1)) AS {other}_stripe",
+                f"pmod(xxhash64({side}), coalesce({side}_stripes, 1)) AS {side}_stripe",
+                f"explode(sequence(0L, coalesce({other}_stripes, 1) - 1)) AS {other}_stripe",
             )
             .repartition(partitions, *tile)
         )
@@ -172,26 +176,11 @@ def _join_by_tile(src: DataFrame, dst: DataFrame, sizes: DataFrame | None) -> Da
     return tiled(src, "src", "dst").join(tiled(dst, "dst", "src").hint("merge"), tile)
 
 
-def _within(
-    joined: DataFrame,
-    radius: float,
-    num_features: int,
-    by: Sequence[str],
-    src_carry: Sequence[str],
-    dst_carry: Sequence[str],
-) -> DataFrame:
+def _within(joined: DataFrame, radius: float, num_features: int) -> DataFrame:
+    """The joined rows that are close, each pair from only one of the cells that it shares."""
     gaps = (f"(src_x{index} - dst_x{index})" for index in range(num_features))
-    distance = f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
-    same_group = (f"{quoted('src_' + name)} <=> {quoted('dst_' + name)}" for name in by)
     return (
-        joined.where(" AND ".join(["(src_spilled & dst_spilled) = 0", *same_group]))
-        .selectExpr(
-            *(f"{quoted('src_' + name)} AS {quoted(name)}" for name in by),
-            "src_key AS src",
-            "dst_key AS dst",
-            f"{distance} AS distance",
-            *(quoted(f"src_{name}") for name in src_carry),
-            *(quoted(f"dst_{name}") for name in dst_carry),
-        )
+        joined.where("(src_spilled & dst_spilled) = 0")
+        .withColumn("distance", F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"))
         .where(F.col("distance") < radius)
     )

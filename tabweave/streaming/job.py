@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tabweave.execution import session_options
 from tabweave.sources.output import OutputFolder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
@@ -39,15 +39,22 @@ class StreamingJob:
     state_grows: bool = False
 
     def start(self, **trigger: object) -> StreamingQuery:
-        """Start in the background, with the arguments of ``DataStreamWriter.trigger`` if any."""
+        """Start in the background, with the arguments of ``DataStreamWriter.trigger`` if any.
+
+        The first start fixes the number of state partitions: ``spark.sql.shuffle.partitions``, or one per core.
+        """
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output.path}/progress/{self.name}")
             .foreachBatch(self.store_batch)
         )
         spark = self.stream.sparkSession
-        on_disk = self.state_grows and spark.conf.get(_STATE_STORE, None) is None
-        with session_options(spark, _STATE_ON_DISK if on_disk else {}):
+        defaults = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            **(_STATE_ON_DISK if self.state_grows else {}),
+        }
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        with session_options(spark, unset):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

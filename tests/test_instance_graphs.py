@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabweave import execution
 from tabweave.operators import instance_graph, neighbourhoods, row_features, similarity
 from tabweave.operators.graph_features import graph_features
-from tabweave.operators.grid import Grid, choose_grid
+from tabweave.operators.grid import MAX_AXES, Grid, choose_grid
 from tabweave.operators.similarity import Points, close_pairs, close_pairs_between
 from tabweave.plans import instance_graphs, instance_graphs_sql
 from tabweave.sources.tables import small_table
@@ -63,6 +63,13 @@ def test_close_pairs_equal_brute_force(spark, monkeypatch, case):
     assert found == pytest.approx(brute_force.close_pairs(values, None, 1.0))
 
 
+def test_the_many_axes_of_a_huge_table_give_the_same_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "choose_grid", lambda *_: Grid(tuple(range(MAX_AXES)), 16.0, 1.0))
+    values = np.tile(clumps(300), 4) / 2
+    found = distances(close_pairs(Points.of(numeric_table(spark, values)), 1.0))
+    assert found == pytest.approx(brute_force.close_pairs(values, None, 1.0))
+
+
 @pytest.mark.parametrize("left_is_small", [True, False])
 def test_close_pairs_between_two_tables_equal_brute_force(spark, monkeypatch, left_is_small):
     if not left_is_small:
