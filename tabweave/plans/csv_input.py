@@ -15,7 +15,7 @@ from tabweave.operators.graph_features import check_importance_method
 from tabweave.operators.instance_graph import instance_name
 from tabweave.operators.numbering import number_rows
 from tabweave.operators.packed_graphs import PackedGraphs
-from tabweave.plans.inputs import clean_measurements
+from tabweave.plans.inputs import clean_measurements, sampled
 from tabweave.settings import RunSettings
 from tabweave.sources import uploads
 from tabweave.sources.csv_files import read_landing_folder, stream_landing_folder
@@ -47,7 +47,7 @@ def csv_to_feature_importance(
     """
     check_importance_method(method)
     folder = OutputFolder(spark, output)
-    _, graph = _load_clean_and_link(spark, input_path, folder, threshold)
+    _, graph = _clean_and_link(csv_load(spark, input_path, folder.path), folder, threshold)
     return folder.write("importance", graph.importance(method).drop("score"))
 
 
@@ -59,7 +59,8 @@ def csv_to_model(
     Stores ``rows``, ``feature_graph``, ``feature_matrix``, ``fold_errors`` and ``model``.
     """
     folder = OutputFolder(spark, output)
-    cleaned, graph = _load_clean_and_link(spark, input_path, folder, settings.correlation_threshold)
+    rows = sampled(csv_load(spark, input_path, folder.path), settings.sample_size)
+    cleaned, graph = _clean_and_link(rows, folder, settings.correlation_threshold)
     matrix = folder.write("feature_matrix", feature_matrix(cleaned.rows, graph.graph_features(), FEATURES))
 
     # The matrix's added columns are constant within one table, so no tree could split on them.
@@ -104,9 +105,7 @@ def _upload_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines")
 
 
-def _load_clean_and_link(
-    spark: SparkSession, input_path: str, folder: OutputFolder, threshold: float
-) -> tuple[Cleaned, PackedGraphs]:
-    cleaned = clean_measurements(csv_load(spark, input_path, folder.path).select(*VALUE_COLUMNS))
+def _clean_and_link(rows: DataFrame, folder: OutputFolder, threshold: float) -> tuple[Cleaned, PackedGraphs]:
+    cleaned = clean_measurements(rows.select(*VALUE_COLUMNS))
     stored = folder.write_graph("feature_graph", feature_graph(cleaned.rows, FEATURES, threshold))
     return cleaned, PackedGraphs.from_edges(stored.edges, VALUE_COLUMNS)

@@ -15,7 +15,6 @@ from tabweave.operators import feature_matrix as matrices
 from tabweave.operators.graph_features import check_importance_method
 from tabweave.operators.mutual_information import mutual_information
 from tabweave.operators.packed_graphs import PackedGraphs
-from tabweave.operators.sampling import sample_rows
 from tabweave.plans import inputs
 from tabweave.settings import RunSettings
 from tabweave.sources.output import OutputFolder
@@ -67,8 +66,7 @@ def configured_feature_run(
     a vertex but has no statistics.
     """
     folder = OutputFolder(spark, output)
-    rows = sample_rows(inputs.observations(spark, data_dir), settings.sample_size)
-    rows = inputs.clean_measurements(rows if settings.sample_size is None else checkpoint(rows)).rows
+    rows = inputs.cleaned_observations(spark, data_dir, settings.sample_size)
     stored = folder.write_graph(
         "feature_graph", feature_graph.feature_graph(rows, FEATURES, settings.correlation_threshold)
     )
@@ -92,7 +90,7 @@ def dependency_groups(spark: SparkSession, data_dir: str, settings: RunSettings
 
     A link is linear if the pair correlates strongly, and nonlinear if only its mutual information shows it.
     """
-    rows = inputs.cleaned_observations(spark, data_dir)
+    rows = inputs.cleaned_observations(spark, data_dir, settings.sample_size)
     linear = F.coalesce(correlation.reaches(settings.correlation_threshold), F.lit(False))
     links = checkpoint(
         correlation.correlations(rows, FEATURES)
@@ -111,7 +109,7 @@ def feature_graph_display(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
     """Store the ``drawing`` of the wide readings' feature graph: node size from degree, edge width from correlation."""
-    readings, channels = inputs.wide_readings(spark, data_dir)
+    readings, channels = inputs.wide_readings(spark, data_dir, settings.sample_size)
     pairs = correlation.correlations(readings, channels)
     graph = Graph(
         small_table(spark, [(name,) for name in (*channels, TARGET)], "id string"),

@@ -7,9 +7,12 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabweave.functions.columns import KEY, TARGET, feature_columns
+from tabweave.execution import checkpoint
+from tabweave.functions.columns import KEY, TARGET, feature_columns, only
 from tabweave.operators.boosting import TrainingSet, train
 from tabweave.operators.cleaning import Cleaned, clean
+from tabweave.operators.numbering import with_row_ids
+from tabweave.operators.sampling import sample_rows
 from tabweave.operators.similarity import Points, usable_rows
 from tabweave.settings import RunSettings
 from tabweave.sources.tables import FEATURES, VALUE_COLUMNS, read_table
@@ -28,9 +31,16 @@ def clean_measurements(rows: DataFrame) -> Cleaned:
     return cleaned
 
 
-def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled(table: DataFrame, sample_size: int | None, key: str = KEY) -> DataFrame:
+    """The table as it is, or a sample that is drawn once if the settings ask for one. The key may be absent."""
+    if sample_size is None:
+        return table
+    return checkpoint(only(sample_rows(with_row_ids(table, key), sample_size, key), table.columns))
+
+
+def observations(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
     """The key, features and target of the labelled rows."""
-    return read_table(spark, data_dir, "observations").select(KEY, *VALUE_COLUMNS)
+    return sampled(read_table(spark, data_dir, "observations").select(KEY, *VALUE_COLUMNS), sample_size)
 
 
 def new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +48,9 @@ def new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "new_observations").select(KEY, *FEATURES)
 
 
-def cleaned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_observations(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
     """The ``observations`` that survive cleaning, repeats included."""
-    return clean_measurements(observations(spark, data_dir)).rows
+    return clean_measurements(observations(spark, data_dir, sample_size)).rows
 
 
 def observation_points(spark: SparkSession, data_dir: str) -> Points:
@@ -55,7 +65,7 @@ def training_set(rows: DataFrame, settings: RunSettings) -> TrainingSet:
 
 def observation_model(spark: SparkSession, data_dir: str, settings: RunSettings) -> PipelineModel:
     """A model trained on the ``training_set`` of the raw observations."""
-    return train(training_set(observations(spark, data_dir), settings), FEATURES)
+    return train(training_set(observations(spark, data_dir, settings.sample_size), settings), FEATURES)
 
 
 def inspections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -64,7 +74,7 @@ def inspections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str
     return table, feature_columns(table, exclude=[INSPECTION_KEY])
 
 
-def wide_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def wide_readings(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> tuple[DataFrame, list[str]]:
     """The wide table, and its channels as found from the schema."""
-    table = read_table(spark, data_dir, "wide_readings")
+    table = sampled(read_table(spark, data_dir, "wide_readings"), sample_size, READING_KEY)
     return table, feature_columns(table, exclude=[READING_KEY, TARGET])

@@ -6,6 +6,9 @@ import tomllib
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from tabweave.functions.graph_measures import GRAPH_FEATURES
+from tabweave.operators.profiling import PROFILE_STATISTICS
+
 NODE_FEATURES = ("degree", "in_degree", "out_degree", "pagerank", "clustering_coefficient")
 
 
@@ -61,6 +64,15 @@ class RunSettings:
     max_nodes: int = 1000
     model: ModelSettings = field(default_factory=ModelSettings)
 
+    def __post_init__(self) -> None:
+        for chosen, offered in (
+            (self.node_features, NODE_FEATURES),
+            (self.graph_features, GRAPH_FEATURES),
+            (self.statistical_features, PROFILE_STATISTICS),
+        ):
+            if unknown := [name for name in chosen if name not in offered]:
+                raise ValueError(f"Unknown features {unknown}; choose from {list(offered)}.")
+
     @classmethod
     def from_file(cls, path: str | Path) -> RunSettings:
         """Read a TOML file whose keys are these attributes, with the model's in a ``[model]`` table."""

@@ -139,6 +139,8 @@ def test_a_huge_group_of_equal_rows_is_never_paired_up(spark):
     features = neighbourhoods.instance_graph_features(Points.of(table)).first()
     assert (features.num_edges, features.num_triangles) == (comb(30_000, 2), comb(30_000, 3))
     assert features.num_components == 60_001
+    linked = row_features.linked_row_features(Points.of(table))
+    assert lookup(linked, "id", "in_degree") == {key: key for key in range(30_000)}
 
 
 def test_nearest_known_row_breaks_ties_by_key(spark):

@@ -75,6 +75,8 @@ def test_settings_file(tmp_path):
     (tmp_path / "typo.toml").write_text("treshold = 1")
     with pytest.raises(ValueError, match="treshold"):
         RunSettings.from_file(tmp_path / "typo.toml")
+    with pytest.raises(ValueError, match="betweenness"):
+        RunSettings(node_features=("degree", "betweenness"))
 
 
 def test_command_line_runs_a_job_and_stores_its_result(spark, tiny_data_dir, output):

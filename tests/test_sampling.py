@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tabweave.operators import sampling
 from tabweave.operators.numbering import number_rows
-from tabweave.plans import preparation
+from tabweave.plans import inputs, preparation
 from tabweave.sources.synthetic import demo_table
 from tabweave.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, lookup, physical_plan, unmerged_partitions
@@ -29,6 +29,11 @@ def test_no_size_passes_the_input_through(spark):
     assert sampling.sample_rows(table, None) is table
 
 
+def test_a_configured_sample_also_works_without_a_key(spark):
+    sample = inputs.sampled(small_table(spark, [(1.0,)] * 30, "x double"), 12)
+    assert sample.collect() == [(1.0,)] * 12
+
+
 @pytest.mark.parametrize("largest", [25, 1200], ids=["top rows per task", "distributed sort"])
 def test_each_group_is_sampled_to_its_own_size(spark, largest):
     members = {group: range(3000 * group, 3000 * group + (2000 if group == 1 else 30)) for group in range(1, 8)}
