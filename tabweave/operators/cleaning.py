@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,9 @@ from tabweave.operators.profiling import MEAN_SQL, STD_SQL
 # About 100 MB, the size of an ordinary input partition.
 MAX_VALUES_PER_TASK = 12_000_000
 
+# A large group takes two scans of its own. Beyond a few, sharing one pass per feature among all is cheaper.
+MAX_GROUPS_CLEANED_SINGLY = 3
+
 REPORT_SCHEMA = (
     "num_columns int, rows_before bigint, rows_missing bigint, rows_outlying bigint, "
     "rows_removed bigint, rows_after bigint"
@@ -154,10 +158,12 @@ def clean_each(
         return _clean_small_groups(complete, by, features, sigmas)
     large_keys = broadcast_if_small(large, num_large)
     small_rows, large_rows = (complete.join(large_keys, by, how) for how in ("left_anti", "left_semi"))
-    cleaned = _clean_small_groups(small_rows, by, features, sigmas).unionByName(
-        _clean_large_groups(large_rows, large, num_large, features, sigmas)
-    )
-    return only(cleaned, table.columns)
+    parts = [_clean_small_groups(small_rows, by, features, sigmas)]
+    if num_large <= MAX_GROUPS_CLEANED_SINGLY:
+        parts += [clean(complete.where(F.col(by) == key), features, [], sigmas).rows for (key,) in large.collect()]
+    else:
+        parts.append(_clean_large_groups(large_rows, large, num_large, features, sigmas))
+    return only(reduce(DataFrame.unionByName, parts), table.columns)
 
 
 def group_report(table: DataFrame, cleaned: DataFrame, by: str, required: Sequence[str]) -> DataFrame:

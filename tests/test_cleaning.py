@@ -95,17 +95,20 @@ def test_bounds_reach_the_parquet_scan(spark, tiny_data_dir):
     assert "PushedFilters: [IsNotNull" in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("max_values_per_task", [cleaning.MAX_VALUES_PER_TASK, 3000], ids=["all small", "one large"])
+@pytest.mark.parametrize(
+    "max_values_per_task", [cleaning.MAX_VALUES_PER_TASK, 3000, 100], ids=["all small", "one large", "many large"]
+)
 def test_each_group_is_cleaned_as_its_own_table(spark, max_values_per_task):
     values = dirty_values(1500, seed=1)
-    groups = np.array([0] * 900 + [1] * 300 + [2] * 249 + [3] + [NAN] * 50)
+    groups = np.array([0] * 900 + [1] * 300 + [2] * 219 + [3] + [4] * 30 + [NAN] * 50)
     values[groups == 1] *= 50
+    values[groups == 4, 1] = INF
     table = numeric_table(spark, np.column_stack([groups, values]), ["dataset", *"abcde"])
     table = table.withColumn("dataset", F.col("dataset").try_cast("bigint"))
 
     cleaned = cleaning.clean_each(table, "dataset", max_values_per_task=max_values_per_task)
 
-    members = [np.flatnonzero(groups == group) for group in range(4)]
+    members = [np.flatnonzero(groups == group) for group in range(5)]
     with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 200}):
         assert kept_ids(cleaned) == [key for rows in members for key in rows[brute_force.clean(values[rows])]]
     assert cleaned.columns == table.columns
