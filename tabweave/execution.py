@@ -53,6 +53,19 @@ def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def stored_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpoint_counted`` as a Parquet table: far smaller, of a size that Spark knows, and read column by column."""
+    spark, written = frame.sparkSession, Observation()
+    path = new_shared_path(spark, "table")
+    frame.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), written.get["rows"]
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """``stored_counted`` without the count."""
+    return stored_counted(frame)[0]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in executor memory, spilling to disk, for the length of the block."""

@@ -89,12 +89,15 @@ def _contract_blocks(edges_per_block: int, batches: Iterable[pa.RecordBatch]) ->
     for block in blocks(batches, max_values=2 * edges_per_block):
         ends = pa.chunked_array(block["src"].chunks + block["dst"].chunks)
         ids = pc.unique(ends).sort()
-        roots = _smallest_reachable(len(ids), *pc.index_in(ends, ids).to_numpy().reshape(2, -1))
+        roots = smallest_reachable(len(ids), *pc.index_in(ends, ids).to_numpy().reshape(2, -1))
         yield pa.record_batch({"id": ids, "root": ids.take(roots)})
 
 
-def _smallest_reachable(num_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hook each tree under its smallest neighbouring tree and flatten, until no edge joins two trees."""
+def smallest_reachable(num_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task, the component of each vertex from 0 up, given edges between ``a`` and ``b``.
+
+    Each tree is hooked under its smallest neighbouring tree and flattened, until no edge joins two trees.
+    """
     root = np.arange(num_vertices, dtype=a.dtype)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

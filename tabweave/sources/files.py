@@ -33,6 +33,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name in the same store."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, so that it means the same place in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
