@@ -6,7 +6,7 @@ so the suffixes there, about one in twenty, are enough to find every repeat. The
 neighbour, and the matches are extended to the left and right as far as the windows that selected them reach.
 
 Only suffixes whose seed occurs again are given their text. The suffixes of a very common seed are sorted in slices;
-each slice passes one fingerprint for each distinct window on, and those are matched across the slices.
+each slice passes on fingerprints of its distinct windows, and those are matched across the slices.
 """
 
 from __future__ import annotations
@@ -161,11 +161,11 @@ def _compare(rows: pa.Table, matching: Matching) -> pa.Table:
     windows = np.empty(len(row), _WINDOW)
     windows["key"], windows["doc_id"] = keys, rows["doc_id"].to_numpy()[row]
     windows["start"] = rows["position"].to_numpy()[row] - offset
-    runs, earliest = _repeats(windows, matching)
+    runs, telling = _repeats(windows, matching)
     runs = runs.append_column("bucket", runs["doc_id"]).append_column("windows", pa.nulls(len(runs), pa.binary()))
 
     slices = rows["slices"].to_numpy()[row]
-    unsettled = earliest[slices[earliest] > 1]
+    unsettled = telling[slices[telling] > 1]
     if not len(unsettled):
         return runs
     row, offset, windows = row[unsettled], offset[unsettled], windows[unsettled]
@@ -208,19 +208,21 @@ def _match_across_slices(rows: pa.Table, matching: Matching) -> pa.Table:
 
 
 def _repeats(windows: np.ndarray, matching: Matching) -> tuple[pa.Table, np.ndarray]:
-    """The runs of neighbouring windows whose key recurs, and the index of each key's earliest window."""
+    """The runs of neighbouring windows whose key recurs, and the indices of each key's originals and of one copy."""
     windows = windows[by_place := np.lexsort((windows["start"], windows["doc_id"]))]
     doc_id, start, group = windows["doc_id"], windows["start"], dense_ids(np.ascontiguousarray(windows["key"]))
     earliest = np.flatnonzero(begins_run(np.maximum.accumulate(group)))
     is_copy = doc_id != doc_id[earliest][group]
     if matching.within_documents:
         is_copy |= start != start[earliest][group]
+    one_copy = np.flatnonzero(is_copy)[np.unique(group[is_copy], return_index=True)[1]]
+    telling = np.append(by_place[~is_copy], by_place[one_copy])
     recurs = np.bincount(group[is_copy], minlength=len(earliest))[group] > 0
     doc_id, start, is_copy = doc_id[recurs], start[recurs], is_copy[recurs]
     opens = begins_run(doc_id, start - np.arange(len(start)), is_copy)
     stop = start[np.roll(opens, -1)] + matching.min_words
     runs = pa.table({"doc_id": doc_id[opens], "start": start[opens], "stop": stop, "is_copy": is_copy[opens]})
-    return runs, by_place[earliest]
+    return runs, telling
 
 
 def _cut(texts: Texts, runs: pa.Array, is_null: pa.Array) -> list[np.ndarray | pa.Array]:
