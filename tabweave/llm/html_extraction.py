@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -21,6 +21,7 @@ from tabweave.llm.tasks import with_text_columns
 SMOOTHING_SIGMA = 1.0
 MAX_LINK_SHARE = 0.7
 MIN_PROSE_CHARS = 200
+MAX_LEAD_LINES = 6
 DECLARED_WEIGHT = 4
 FEED_CHARS = 1 << 20
 
@@ -117,9 +118,9 @@ class _Line:
     link_chars: int
     tags: int
     block: _Element
+    weight: int = 0
 
-    @property
-    def weight(self) -> int:
+    def content_chars(self) -> int:
         """The characters that speak for content: none in furniture and menus, more in a declared article."""
         in_prose = self.block.tag == "p" or self.block.tag in HEADINGS
         if self.block.is_furniture or (self.link_chars > MAX_LINK_SHARE * len(self.text) and not in_prose):
@@ -129,36 +130,58 @@ class _Line:
 
 def _content_region(lines: Sequence[_Line], is_dense: np.ndarray) -> list[_Line]:
     """Widen the dense lines of the strongest container to the whole article."""
-    dense = {index for index, line in enumerate(lines) if is_dense[index] and line.weight}
     usable = {index: line for index, line in enumerate(lines) if line.weight}
-    strength = Counter()
-    for index, line in usable.items():
-        holder = line.block.holder
-        # Under the headline, even sparse lines count: a brief article must not lose to a long text beside it.
-        if holder.has_headline and holder.tag != "body":
-            strength[holder] += DECLARED_WEIGHT * line.weight
-        elif index in dense or not dense:
-            strength[holder] += line.weight
-    core = max(strength, key=strength.get)
+    dense = {index for index in usable if is_dense[index]} or set(usable)
+    titles = [index for index, line in usable.items() if line.block.tag == "h1"]
+    headline = max(titles, key=lambda index: lines[index].weight, default=None)
+    core = _strongest_container(usable, dense, headline)
     if core.article:
         return [line for line in usable.values() if line.block.article is core.article]
 
-    # An article may be spread over containers that are built alike, down to one for each paragraph.
     with_dense = {lines[index].block.holder for index in dense}
-    chosen = [
-        index
-        for index, line in usable.items()
-        if (holder := line.block.holder) is core
-        or holder.shape == core.shape
-        and (holder in with_dense or (holder.parent is core.parent and core.parent.tag != "body"))
-    ]
-    first, last = chosen[0], chosen[-1]
-    headlines = [index for index, line in usable.items() if line.block.tag == "h1" and index <= last]
-    if headlines and headlines[-1] < first and not any(index in dense for index in range(headlines[-1] + 1, first - 1)):
-        first = headlines[-1]
+    own = [index for index, line in usable.items() if line.block.holder is core]
+
+    def continues_core(holder: _Element) -> bool:
+        """An article may go on in a container within the core, or in ones built like it, down to one per paragraph."""
+        if holder is core or (holder.parent is core and holder in with_dense and core.tag != "body"):
+            return True
+        if holder.shape != core.shape or (core.has_headline and core.tag != "section"):
+            return False
+        return holder in with_dense or (holder.parent is core.parent and (len(own) == 1 or core.tag == "section"))
+
+    def widened(edge: int, step: int) -> int:
+        for index in range(edge + step, len(lines) if step > 0 else -1, step):
+            if index in usable and continues_core(lines[index].block.holder):
+                edge = index
+            elif not (lines[index].block.is_furniture or lines[index].block.tag in HEADINGS):
+                break
+        return edge
+
+    first, last = widened(own[0], -1), widened(own[-1], 1)
+    if headline is not None and 0 < sum(headline <= index < first for index in usable) <= MAX_LEAD_LINES:
+        if all(line.weight or line.block.is_furniture for line in lines[headline:first]):
+            first = headline
     return [line for index, line in usable.items() if first <= index <= last]
 
 
+def _strongest_container(usable: Mapping[int, _Line], dense: set[int], headline: int | None) -> _Element:
+    """The container with the most dense text.
+
+    In that of the first paragraph after the headline every line counts, and counts more, so that a brief article does
+    not lose to a long text beside it.
+    """
+    following = () if headline is None else (line for index, line in usable.items() if index > headline)
+    paragraphs = (line for line in following if line.block.tag == "p" or len(line.text) >= MIN_PROSE_CHARS)
+    leading = next((line.block.holder for line in paragraphs), None)
+    if headline is not None and usable[headline].block.article:
+        leading = usable[headline].block.holder
+    strength = Counter()
+    for index, line in usable.items():
+        holder = line.block.holder
+        strength[holder] += line.weight * (DECLARED_WEIGHT if holder is leading else index in dense)
+    return max(strength, key=strength.get)
+
+
 class _LineReader(HTMLParser):
     """Collects lines from parser events. Only the open elements are tracked, and unclosed ones end as in a browser."""
 
@@ -216,6 +239,8 @@ class _LineReader(HTMLParser):
                 block.parent.has_prose |= block.has_prose
         for block in blocks:
             block.is_furniture |= block.parent.is_furniture
+        for line in self.lines:
+            line.weight = line.content_chars()
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         outer, parent = self._open[-1], self._blocks[-1]
