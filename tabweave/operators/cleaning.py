@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -201,14 +201,16 @@ def _clean_large_groups(
     rows: DataFrame, groups: DataFrame, num_groups: int, features: Sequence[str], sigmas: float
 ) -> DataFrame:
     """Grow arrays of limits, one row per group, by one feature per aggregate. Every step runs the same code."""
-    by, values = groups.columns, [double_sql(name) for name in features]
+    by, values, num_limits = groups.columns, [double_sql(name) for name in features], num_groups * len(features)
     beyond = (f"{value} < get(_lower, {step}) OR {value} > get(_upper, {step})" for step, value in enumerate(values))
     is_alive = f"array_contains(array({', '.join(beyond)}), true) IS NOT TRUE"
-    # Without a finite value the limits are NaN, which Spark orders above every number.
-    centre, reach = f"coalesce({MEAN_SQL}, {number_sql(math.nan)})", f"coalesce({number_sql(sigmas)} * {STD_SQL}, 0D)"
+    # Limits stay finite even if the deviation overflows or there is no finite value, so infinities always fall outside.
+    reach, most = f"{number_sql(sigmas)} * coalesce({STD_SQL}, 0D)", number_sql(sys.float_info.max)
+    lower = F.expr(f"greatest(nanvl({MEAN_SQL} - {reach}, NULL), -{most}) AS lower")
+    upper = F.expr(f"least(nanvl({MEAN_SQL} + {reach}, NULL), {most}) AS upper")
 
     def survivors(table: DataFrame, limits: DataFrame) -> DataFrame:
-        return table.join(broadcast_if_small(limits, num_groups), by).where(is_alive)
+        return table.join(broadcast_if_small(limits, num_limits), by).where(is_alive)
 
     limits = groups.selectExpr("*", "array_repeat(0D, 0) AS _lower", "array_repeat(0D, 0) AS _upper")
     with cached(only(rows, [*by, *features])) as narrow:
@@ -218,8 +220,8 @@ def _clean_large_groups(
                 .selectExpr(*by, f"{doubles_sql(features)}[size(_lower)] AS value")
                 .withColumn("value", finite_or_null("value"))
                 .groupBy(by)
-                .agg(F.expr(f"{centre} - {reach} AS lower"), F.expr(f"{centre} + {reach} AS upper"))
+                .agg(lower, upper)
             )
             grown = (f"array_append(_{side}, {side}) AS _{side}" for side in ("lower", "upper"))
-            limits = checkpoint(step.join(broadcast_if_small(limits, num_groups), by).selectExpr(*by, *grown))
+            limits = checkpoint(step.join(broadcast_if_small(limits, num_limits), by).selectExpr(*by, *grown))
     return only(survivors(rows, limits), rows.columns)

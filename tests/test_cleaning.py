@@ -114,6 +114,14 @@ def test_each_group_is_cleaned_as_its_own_table(spark, max_values_per_task):
     assert cleaned.columns == table.columns
 
 
+@pytest.mark.parametrize("max_values_per_task, singly", [(10**6, 3), (1, 3), (1, 0)], ids=["small", "singly", "shared"])
+def test_every_way_to_clean_groups_drops_infinities_despite_overflow(spark, monkeypatch, max_values_per_task, singly):
+    monkeypatch.setattr(cleaning, "MAX_GROUPS_CLEANED_SINGLY", singly)
+    rows = [(0, 1, 1e200), (1, 1, -1e200), (2, 1, 0.0), (3, 1, INF), (4, 2, 1.7e308), (5, 2, 1.6e308), (6, 2, -INF)]
+    table = small_table(spark, rows, "row_id int, dataset int, x double")
+    assert kept_ids(cleaning.clean_each(table, "dataset", max_values_per_task=max_values_per_task)) == [0, 1, 2, 4, 5]
+
+
 def test_screen_names_the_first_cause(spark):
     learned = [Bound("a", 1, 9, 0.0, 1.0, -3.0, 3.0, 0), Bound("b", 2, 0, None, None, None, None, 0)]
     rows = [(1, 3.0, 1e9), (2, 3.1, INF), (3, 0.0, -INF), (4, 9.0, None), (5, NAN, NAN)]
