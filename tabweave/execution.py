@@ -92,6 +92,26 @@ def session_options(spark: SparkSession, options: Mapping[str, object]) -> Itera
                 spark.conf.set(name, value)
 
 
+def side_session(spark: SparkSession, options: Mapping[str, object]) -> SparkSession:
+    """A session with the same SQL settings but for the given ones, which the caller's other jobs never see."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **options}.items():
+        if initial.get(name) != value:
+            session.conf.set(name, str(value))
+    return session
+
+
+def in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application."""
+    name = f"tabweave_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def fits_broadcast(frame: DataFrame, num_rows: int) -> bool:
     """Whether a table of ids and numbers with that many rows is small enough to send to every executor."""
     return num_rows * len(frame.columns) <= MAX_BROADCAST_VALUES

@@ -23,8 +23,9 @@ from tabweave.execution import (
     cached,
     checkpoint,
     checkpoint_counted,
+    in_session,
     partitions_for,
-    session_options,
+    side_session,
 )
 from tabweave.functions.columns import finite_or_null
 from tabweave.functions.hashing import SEED
@@ -41,7 +42,8 @@ MAX_EDGES_PER_PARTITION = 8_000_000
 EDGES_COUNTED_PER_PARTITION = 1000
 
 # An iteration is the same small stage again and again. Its partitioning is sized here, so re-planning between stages
-# would only undo that, and giving the stages one class name lets the JVM compile their code once.
+# would only undo that, and giving the stages one class name lets the JVM compile their code once. The loop therefore
+# runs in a session of its own.
 _LOOP_OPTIONS = {
     "spark.sql.adaptive.enabled": False,
     "spark.sql.codegen.useIdInClassName": False,
@@ -96,13 +98,13 @@ def transitions(graph: Graph) -> DataFrame:
     """The edge rows that PageRank uses, each with ``transition``, the share of its source's rank that it carries."""
     edges = checkpoint(listed_edges(graph))
     shares = checkpoint_counted(out_degrees(edges).selectExpr("id AS src", "1 / out_degree AS transition"))
-    return edges.join(broadcast_if_small(*shares), "src")
+    return edges.drop("transition").join(broadcast_if_small(*shares), "src")
 
 
 def ranked_graph(graph: Graph, iterations: int = ITERATIONS, reset: float = RESET_PROBABILITY) -> Graph:
-    """The graph with a ``pagerank`` on each vertex and a ``transition`` on each edge."""
+    """The graph with a ``pagerank`` on each vertex and a ``transition`` on each edge, replacing earlier ones."""
     ranks = pagerank(graph, iterations, reset)
-    return Graph(graph.vertices.join(ranks, "id"), transitions(graph), graph.is_simple)
+    return Graph(graph.vertices.drop("pagerank").join(ranks, "id"), transitions(graph), graph.is_simple)
 
 
 @dataclass(frozen=True)
@@ -164,11 +166,11 @@ def _flow_through(graph: Graph, reset: float, weight: str | None) -> Iterator[_F
     edges, num_edges = checkpoint_counted(_merged_edges(graph, weight))
     partitions = partitions_for(spark, num_edges, MIN_EDGES_PER_PARTITION, MAX_EDGES_PER_PARTITION)
     slicing = _slicing(edges, num_edges, partitions)
-    with session_options(spark, {**_LOOP_OPTIONS, "spark.sql.shuffle.partitions": partitions}):
-        share = (1 - reset) * (F.col("strength") / F.col("total"))
-        links = slicing.with_totals(edges).select(*slicing.keys, "dst", share.alias("share"))
-        with cached(checkpoint(links)) as stored_links:
-            yield _Flow(stored_links, slicing, reset)
+    edges = in_session(edges, side_session(spark, {**_LOOP_OPTIONS, "spark.sql.shuffle.partitions": partitions}))
+    share = (1 - reset) * (F.col("strength") / F.col("total"))
+    links = slicing.with_totals(edges).select(*slicing.keys, "dst", share.alias("share"))
+    with cached(checkpoint(links)) as stored_links:
+        yield _Flow(stored_links, slicing, reset)
 
 
 def _merged_edges(graph: Graph, weight: str | None) -> DataFrame:
@@ -208,6 +210,7 @@ def _error_per_change(num_vertices: int, reset: float, iterations: int) -> float
 
 
 def _scaled_ranks(graph: Graph, inflow: DataFrame, reset: float) -> DataFrame:
+    inflow = in_session(inflow, graph.edges.sparkSession)
     total_inflow = inflow.agg(F.coalesce(F.sum("inflow"), F.lit(0.0))).scalar()
     average = reset + F.try_divide(total_inflow, graph.vertices.agg(F.count("*")).scalar())
     return (
