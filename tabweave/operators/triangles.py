@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
 from tabweave.functions import graph_measures
 from tabweave.functions.hashing import uniform
-from tabweave.graph import Graph
+from tabweave.graph import Graph, require_graph
 from tabweave.operators.degrees import degrees
-from tabweave.operators.subgraphs import stored_simple
+from tabweave.operators.subgraphs import edges_within, stored_simple
 
 # Vertices above this degree are ordered by it. The many others just go by id, which spares joining their degrees.
 HUB_DEGREE = 64
 
+COLOURS = 8
+MIN_ESTIMATED_DEGREE = 32
+EDGES_COUNTED_PER_HUB = 8
+
 
 def triangle_counts(graph: Graph) -> DataFrame:
     """``id`` and ``triangle_count``, the triangles through it, for every vertex."""
@@ -49,27 +53,55 @@ def triangle_total(graph: Graph) -> DataFrame:
     return triangle_fans(graph).selectExpr("coalesce(sum(size(thirds)), 0) AS num_triangles")
 
 
-def estimate_triangle_total(graph: Graph, relative_error: float = 0.02) -> float:
+def estimate_triangle_total(graph: Graph, relative_error: float = 0.03) -> float:
     """The number of triangles with a standard error of at most about ``relative_error``; the same on every run.
 
-    An open fan is checked with a probability of ``rate`` per candidate in it. No fan can then add more than
-    ``1 / rate`` to the estimate, which bounds the variance by ``total / rate`` however the triangles cluster. The rate
-    is raised until that is small enough; a graph with few triangles ends up counted exactly.
+    Each vertex gets one of c colours, and only edges within a colour go on to the first shuffle, which keeps one
+    triangle in c² (Pagh and Tsourakakis, *Colorful Triangle Counting*, 2012). The triangles on one edge are kept or
+    lost together, so those on an edge between two hubs are counted apart. If every other vertex has at most d
+    neighbours, the variance is below ``total * (c² + 3cd)``. A graph with too few triangles is counted exactly.
     """
-    later = _later_neighbours(stored_simple(graph).edges)
-    candidates = later.selectExpr("sum(size(later) * (size(later) - 1D) / 2)").first()[0]
-    if not candidates:
-        return 0.0
-    hits_needed = relative_error**-2
-    rate = min(1.0, 8 * hits_needed / candidates)
+    num_edges = require_graph(graph).edges.count()
+    assumed = num_edges / 2
     while True:
-        chance = F.least(F.lit(1.0), rate * F.col("num_candidates"))
-        checked = _close(_open_fans(later).where(uniform("first", "second") < chance), later)
-        # A decimal sum does not depend on the order of its terms.
-        estimate = float(checked.agg(F.sum((F.size("thirds") / chance).cast("decimal(28, 6)"))).first()[0] or 0)
-        if rate == 1.0 or estimate * rate >= hits_needed:
+        max_degree = (assumed * relative_error**2 - COLOURS**2) / (3 * COLOURS)
+        if max_degree < MIN_ESTIMATED_DEGREE:
+            return float(triangle_total(graph).first()[0])
+        estimate = _colourful_total(graph, max_degree)
+        if estimate >= assumed:
             return estimate
-        rate = min(1.0, rate * 2 * hits_needed / max(estimate * rate, hits_needed / 50))
+        assumed = estimate / 2
+
+
+def _colourful_total(graph: Graph, max_degree: float) -> float:
+    """Count three sparse layers of the graph side by side, and weight each by what it stands for."""
+    edges = graph.edges.select("src", "dst").where("src != dst")
+    share = min(1.0, EDGES_COUNTED_PER_HUB / max_degree)
+    counted = degrees(edges.where(uniform("src", "dst") < share))
+    hubs, num_hubs = checkpoint_counted(counted.where(F.col("degree") > share * max_degree).select("id", F.lit(1)))
+    for end in ("src", "dst"):
+        edges = edges.join(broadcast_if_small(hubs.toDF(end, f"{end}_hub"), num_hubs), end, "left")
+        edges = edges.fillna(0, [f"{end}_hub"]).withColumn(f"{end}_colour", F.floor(uniform(end) * COLOURS))
+    layers = {
+        # Triangles with at most one hub.
+        "src_hub + dst_hub < 2 AND src_colour = dst_colour": COLOURS**2,
+        # Triangles of two hubs and a vertex of the first colour, and with them all those of three hubs.
+        "src_hub + dst_hub > 0 AND (src_hub = 1 OR src_colour = 0) AND (dst_hub = 1 OR dst_colour = 0)": COLOURS,
+        # Triangles of three hubs again, to bring their weight back to 1.
+        "src_hub + dst_hub = 2": 1 - COLOURS,
+    }
+    kept = edges.where(" OR ".join(layers)).selectExpr("src", "dst", f"array({', '.join(layers)}) AS in_layer")
+    # The two lowest bits of an id tell its layer.
+    ends = (f"shiftleft(xxhash64({end}), 2) + layer AS {end}" for end in ("src", "dst"))
+    layered = (
+        edges_within(kept, graph.vertices)
+        .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "posexplode(in_layer) AS (layer, is_in)")
+        .where("is_in")
+        .selectExpr(*ends)
+    )
+    later = _later_neighbours(checkpoint(layered.distinct()))
+    weight = F.get(F.lit(list(layers.values())), F.col("first").bitwiseAND(3).cast("int"))
+    return float(_close(_open_fans(later), later).agg(F.sum(F.size("thirds") * weight)).first()[0] or 0)
 
 
 def _per_vertex(simple: Graph) -> DataFrame:
@@ -110,11 +142,11 @@ def _open_fans(later: DataFrame) -> DataFrame:
         later.selectExpr("id AS first", "later", "posexplode(later) AS (position, second)")
         .withColumn("num_candidates", F.expr("size(later) - position - 1"))
         .where("num_candidates > 0")
-        .selectExpr("first", "second", "num_candidates", "slice(later, position + 2, num_candidates) AS candidates")
+        .selectExpr("first", "second", "slice(later, position + 2, num_candidates) AS candidates")
     )
 
 
 def _close(fans: DataFrame, later: DataFrame) -> DataFrame:
     return fans.join(later.withColumnRenamed("id", "second"), "second").select(
-        "first", "second", "num_candidates", F.array_intersect("candidates", "later").alias("thirds")
+        "first", "second", F.array_intersect("candidates", "later").alias("thirds")
     )
