@@ -20,6 +20,16 @@ GRAPH_FEATURES = (
     "connectivity",
 )
 
+NODE_FEATURES = (
+    "degree",
+    "in_degree",
+    "out_degree",
+    "pagerank",
+    "degree_centrality",
+    "in_out_ratio",
+    "clustering_coefficient",
+)
+
 _AVG_DEGREE = "IF(num_vertices > 0, 2D * num_edges / num_vertices, 0D)"
 
 

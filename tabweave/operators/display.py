@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.functions.columns import only
+from tabweave.functions.columns import only, quoted
 from tabweave.graph import Graph, require_graph
-from tabweave.operators.degrees import degrees
+from tabweave.operators.graph_features import node_features
 from tabweave.operators.subgraphs import first_vertices
 
 
-def drawing(graph: Graph, max_nodes: int = 1000, node_size: str = "degree", edge_width: str = "correlation") -> Graph:
+def drawing(graph: Graph, max_nodes: int = 1000, node_size: str = "degree", edge_width: str | None = None) -> Graph:
     """The first vertices by id with a ``node_size``, and the edges among them with an ``edge_width``.
 
-    ``node_size`` names one of the degrees, taken over the whole graph, and ``edge_width`` an edge column.
+    ``node_size`` names a vertex column, or else a node feature, which is taken over the whole graph. ``edge_width``
+    names an edge column: by default ``correlation`` if there is one, or else ``weight``.
     """
     shown = first_vertices(graph, max_nodes)
-    sizes = degrees(graph.edges).select("id", F.col(node_size).alias("node_size"))
-    return Graph(
-        shown.vertices.join(sizes, "id", "left").fillna(0, ["node_size"]),
-        shown.edges.select("src", "dst", F.col(edge_width).alias("edge_width")),
-    )
+    if node_size in graph.vertices.columns:
+        vertices = shown.vertices.withColumn("node_size", F.col(quoted(node_size)))
+    else:
+        sizes = node_features(graph, include_isolated=True, features=[node_size])
+        vertices = shown.vertices.join(sizes.toDF("id", "node_size"), "id")
+    width = edge_width or ("correlation" if "correlation" in graph.edges.columns else "weight")
+    return Graph(vertices, shown.edges.select("src", "dst", F.col(quoted(width)).alias("edge_width")))
 
 
 def as_one_table(graph: Graph) -> DataFrame:

@@ -15,7 +15,7 @@ from tabweave.operators.degrees import DEGREE_COLUMNS, degrees
 from tabweave.operators.numbering import number_rows
 from tabweave.operators.pagerank import RESET_PROBABILITY, pagerank
 from tabweave.operators.subgraphs import listed_edges, stored_simple
-from tabweave.operators.triangles import triangle_fans, triangle_total
+from tabweave.operators.triangles import local_clustering, triangle_fans, triangle_total
 
 IMPORTANCE_METHODS = ("pagerank", "degree")
 
@@ -25,6 +25,8 @@ FEATURE_ITERATIONS = 10
 # Scores are compared to this many decimals, so that the order of floating-point sums cannot decide a tie.
 SCORE_DECIMALS = 6
 
+_RATIOS = ("degree_centrality", "in_out_ratio")
+
 
 def graph_metrics(graph: Graph, by: Sequence[str] = ()) -> DataFrame:
     """``num_vertices``, ``num_edges``, ``density`` and ``avg_degree``, counting all rows of both tables.
@@ -47,15 +49,33 @@ def component_count(graph: Graph) -> DataFrame:
     return connected_components(graph).selectExpr("count_if(id = component) AS num_components")
 
 
-def graph_features(graph: Graph) -> DataFrame:
-    """One row of eight doubles: the ``graph_metrics``, components, triangles, clustering and connectivity."""
-    simple = stored_simple(graph)
-    components, triangles = concurrently(
-        graph.edges.sparkSession,
-        [lambda: component_count(simple).first()[0], lambda: triangle_total(simple).first()[0]],
-    )
-    counts = graph_metrics(graph).withColumns({"num_components": F.lit(components), "num_triangles": F.lit(triangles)})
-    return counts.select(graph_measures.graph_feature_columns())
+def graph_features(graph: Graph, features: Sequence[str] = graph_measures.GRAPH_FEATURES) -> DataFrame:
+    """One row of doubles: the ``graph_metrics``, components, triangles, clustering and connectivity, or a choice.
+
+    Components and triangles are counted only if one of the ``features`` needs them.
+    """
+    counters = {
+        count: counter
+        for count, counter, derived in (
+            ("num_components", component_count, "connectivity"),
+            ("num_triangles", triangle_total, "clustering_coefficient"),
+        )
+        if {count, derived} & _chosen(features, graph_measures.GRAPH_FEATURES)
+    }
+    simple = stored_simple(graph) if counters else require_graph(graph)
+    runs = [lambda counter=counter: counter(simple).first()[0] for counter in counters.values()]
+    counted = dict(zip(counters, concurrently(graph.edges.sparkSession, runs)))
+    counts = {name: F.lit(counted.get(name)).cast("bigint") for name in ("num_components", "num_triangles")}
+    return graph_metrics(graph).withColumns(counts).select(graph_measures.graph_feature_columns()).select(*features)
+
+
+def with_graph_features(vertices: DataFrame, graph_wide: DataFrame) -> DataFrame:
+    """Repeat one row of graph features on every vertex, counts as integers. A name that is taken gets ``graph_``."""
+    constants = {}
+    for name, value in graph_wide.first().asDict().items():
+        column = f"graph_{name}" if name in vertices.columns else name
+        constants[column] = F.lit(value).cast("bigint" if name.startswith("num_") else "double")
+    return vertices.withColumns(constants)
 
 
 def component_metrics(graph: Graph) -> DataFrame:
@@ -96,21 +116,30 @@ def node_features(
     iterations: int = FEATURE_ITERATIONS,
     reset: float = RESET_PROBABILITY,
     include_isolated: bool = False,
+    features: Sequence[str] = (*DEGREE_COLUMNS, "pagerank", *_RATIOS),
 ) -> DataFrame:
-    """Degrees, ``pagerank``, ``degree_centrality`` and ``in_out_ratio`` for every id that an edge names.
+    """The chosen ``features``, any of ``NODE_FEATURES``, for every id that an edge names. Only their algorithms run.
 
     Centrality is the degree over the number of other result rows, so it can exceed 1. The ratio is the in-degree
-    where nothing goes out. An id that is no listed vertex has rank 0.
+    where nothing goes out. An id that is no listed vertex has rank and clustering 0.
     """
-    counts = degrees(require_graph(graph).edges)
+    chosen = _chosen(features, graph_measures.NODE_FEATURES)
+    rows = degrees(require_graph(graph).edges)
     if include_isolated:
-        counts = counts.join(graph.vertices.select("id"), "id", "full").fillna(0, DEGREE_COLUMNS)
-    return with_degree_ratios(counts.join(pagerank(graph, iterations, reset), "id", "left").fillna(0, ["pagerank"]))
+        rows = rows.join(graph.vertices.select("id"), "id", "full").fillna(0, DEGREE_COLUMNS)
+    algorithms = {
+        "pagerank": lambda: pagerank(graph, iterations, reset),
+        "clustering_coefficient": lambda: local_clustering(graph),
+    }
+    needed = [name for name in algorithms if name in chosen]
+    for name, values in zip(needed, concurrently(graph.edges.sparkSession, [algorithms[name] for name in needed])):
+        rows = rows.join(values.select("id", name), "id", "left").fillna(0, [name])
+    return (with_degree_ratios(rows) if chosen & set(_RATIOS) else rows).select("id", *features)
 
 
 def with_degree_ratios(measures: DataFrame) -> DataFrame:
-    """Complete the degrees and ``pagerank`` per ``id`` to the columns of ``node_features``."""
-    stored, num_rows = checkpoint_counted(measures.select("id", *DEGREE_COLUMNS, "pagerank"))
+    """Add ``degree_centrality`` and ``in_out_ratio`` to a table of degrees."""
+    stored, num_rows = checkpoint_counted(measures)
     return stored.selectExpr(
         "*",
         f"try_divide(degree, {num_rows - 1}) AS degree_centrality",
@@ -137,3 +166,9 @@ def check_importance_method(method: str) -> str:
     if method not in IMPORTANCE_METHODS:
         raise ValueError(f"Unknown importance method {method!r}; choose from {list(IMPORTANCE_METHODS)}.")
     return method
+
+
+def _chosen(features: Sequence[str], offered: Sequence[str]) -> set[str]:
+    if unknown := [name for name in features if name not in offered]:
+        raise ValueError(f"Unknown features {unknown}; choose from {list(offered)}.")
+    return set(features)

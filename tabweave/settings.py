@@ -6,25 +6,20 @@ import tomllib
 from dataclasses import dataclass, field
 from pathlib import Path
 
-from tabweave.functions.graph_measures import GRAPH_FEATURES
+from tabweave.functions.graph_measures import GRAPH_FEATURES, NODE_FEATURES
 from tabweave.operators.profiling import PROFILE_STATISTICS
 
-NODE_FEATURES = ("degree", "in_degree", "out_degree", "pagerank", "clustering_coefficient")
-
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Gradient-boosted regression trees with squared error, and their cross-validation.
-
-    MLlib gives its first tree full weight, so noise that it fits stays in the model; ``min_leaf_rows`` limits that.
-    """
+    """Gradient-boosted regression trees with squared error, and their cross-validation."""
 
     max_depth: int = 6
     learning_rate: float = 0.1
     num_trees: int = 100
     row_sampling: float = 0.8
     column_sampling: float = 0.8
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 1
     seed: int = 42
     folds: int = 5
 
@@ -35,9 +30,13 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class RunSettings:
-    """What to sample, link, compute and train.
+    """What to read, sample, link, compute, draw and train.
 
     Attributes:
+        input: The input folder, where the command line or the caller names none.
+        output: The output folder, likewise.
+        vertex_table: The Parquet table of a stored graph's vertices: a path within the input folder, or a full one.
+        edge_table: The same for its edges.
         sample_size: Rows to sample from the input before anything else; None for all.
         correlation_threshold: The least absolute correlation that makes an edge.
         mutual_info_threshold: The least mutual information, in nats, that makes an edge.
@@ -48,8 +47,15 @@ class RunSettings:
         graph_features: The graph-wide features to deliver.
         statistical_features: The column statistics to deliver.
         max_nodes: The most vertices to prepare for drawing.
+        node_size: The node feature or vertex column that sizes a drawn vertex.
+        edge_width: The edge column that gives a drawn edge its width. By default ``correlation`` in a feature graph and
+            ``weight`` in any other.
     """
 
+    input: str | None = None
+    output: str | None = None
+    vertex_table: str | None = None
+    edge_table: str | None = None
     sample_size: int | None = None
     correlation_threshold: float = 0.7
     mutual_info_threshold: float = 0.3
@@ -58,10 +64,12 @@ class RunSettings:
     reset_probability: float = 0.15
     connected_components: bool = True
     triangle_count: bool = True
-    node_features: tuple[str, ...] = NODE_FEATURES
+    node_features: tuple[str, ...] = ("degree", "in_degree", "out_degree", "pagerank", "clustering_coefficient")
     graph_features: tuple[str, ...] = ("num_components", "num_triangles", "density")
     statistical_features: tuple[str, ...] = ("mean", "std", "skewness", "kurtosis")
     max_nodes: int = 1000
+    node_size: str = "degree"
+    edge_width: str | None = None
     model: ModelSettings = field(default_factory=ModelSettings)
 
     def __post_init__(self) -> None:
