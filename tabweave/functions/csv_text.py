@@ -39,6 +39,13 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def field_texts(line: Column, most: int | Column | None = None) -> Column:
+    """The unquoted fields of a line, or at most that many from its start, however many more it has."""
+    most = F.lit(2**31 - 2 if most is None else most)
+    plain = F.split(line, ",", most + 1)
+    return F.slice(F.when(line.contains('"'), F.transform(split_fields(line), unquoted)).otherwise(plain), 1, most)
+
+
 def fitting_types(text: Column) -> Column:
     """The types that a trimmed field fits, as one bit per entry of ``COLUMN_TYPES``; null for an empty one."""
 

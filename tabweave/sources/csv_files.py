@@ -1,84 +1,131 @@
-"""CSV files as typed tables.
+"""CSV files as lines and as typed tables.
 
-A *landing folder* holds measurement files laid out as ``feature_1`` .. ``feature_15``, ``target``. Files that start
-with a header go in its subfolder ``with_header`` and all others in ``no_header``. A number at the start of a file's
-name, as in ``17-march.csv``, becomes the ``file_id`` of its rows.
+A *landing folder* holds CSV files at any depth, and nothing else. Those under a subfolder ``no_header`` have no header;
+all others have one. A number at the start of a file's name, as in ``17-march.csv``, is the file's ``file_id``. Any
+other file gets a hash of its path.
+
+A line is a record, so large files are read in parallel pieces and no line, however long or broken, affects another.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tabweave.functions.columns import quoted
-from tabweave.functions.csv_text import parsed_number_sql
-from tabweave.sources import files
+from tabweave.functions import csv_text
+from tabweave.functions.batches import first_rows
+from tabweave.sources import files, uploads
 from tabweave.sources.tables import VALUE_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# Inner quotes are doubled, and a line with too few or far too many fields keeps those that it has.
-DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "100000"}
-
-SUBFOLDER_HAS_HEADER = {"with_header": True, "no_header": False}
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-_FILE_ID = "try_cast(regexp_extract(_metadata.file_name, '^-?[0-9]+', 0) AS BIGINT) AS file_id"
+_PATH = "_metadata.file_path"
+_NUMBER_IN_NAME = "try_cast(regexp_extract(_metadata.file_name, '^-?[0-9]+', 0) AS BIGINT)"
+_FILE_COLUMNS = (f"coalesce({_NUMBER_IN_NAME}, xxhash64({_PATH})) AS file_id", f"xxhash64({_PATH}) AS file_key")
 
 
 class UnreadableInput(OSError):
     """The CSV input cannot be read; the message gives the cause."""
 
 
-def read_csv(spark: SparkSession, path: str, header: bool = True, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files of any layout. Without a schema, the types are inferred in one extra scan."""
-    try:
-        table = spark.read.options(**DIALECT).csv(path, schema=schema, header=header, inferSchema=schema is None)
-    except AnalysisException as cause:
-        raise UnreadableInput(f"Cannot read CSV input {path}: {cause}") from cause
-    log.info("Opened %s with %d columns: %s", path, len(table.columns), table.columns)
-    return table
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a file or a landing folder: ``file_id``, ``has_header``, ``line_no`` and ``line_text``.
 
+    ``line_no`` is 1 for a file's first line and rises from there, with gaps between the pieces of a large file.
+    ``file_key`` tells apart files that have the same id.
+    """
+    return _numbered(_text(spark, path))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """A unique ``file_id``, ``file_key`` and ``path`` of each file with a line. A shared id gives way to the key."""
+    found = _text(spark, path).selectExpr(*_FILE_COLUMNS, f"{_PATH} AS path")
+    is_shared = "count(*) OVER (PARTITION BY file_id) > 1"
+    return found.distinct().withColumn("file_id", F.expr(f"IF({is_shared}, file_key, file_id)"))
 
-def read_landing_folder(spark: SparkSession, path: str, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """One row per data line: ``file_id`` and the columns as doubles, null where a field is no number.
 
-    A path without the two subfolders is read as a file, or a folder of files, with headers.
+def read_csv(spark: SparkSession, path: str, header: bool = True, schema: StructType | str | None = None) -> DataFrame:
+    """Read CSV files that share a layout, any layout, as one table.
+
+    Without a schema, the first line that is not blank fixes the columns, and their types are inferred from all lines.
+    Surplus fields are ignored. A field that is absent, empty or not of its column's type is null.
     """
-    if not path:
-        raise ValueError("No input was given. Name a CSV file or folder.")
-    folders = {f"{path}/{name}": header for name, header in SUBFOLDER_HAS_HEADER.items()}
-    present = {folder: header for folder, header in folders.items() if files.exists(spark, folder)}
-    parts = [
-        _typed(read_csv(spark, folder, header, text_schema(columns)), columns)
-        for folder, header in (present or {str(path): True}).items()
-    ]
-    return reduce(DataFrame.union, parts)
+    lines = read_lines(spark, path).selectExpr("file_key AS file_id", "line_no", "line_text")
+    heads, data = uploads.split_headers(lines.withColumn("has_header", F.lit(header)))
+    if schema is None:
+        if (head := heads.orderBy("file_id").first()) is None:
+            raise UnreadableInput(f"Cannot read CSV input {path}: it has no line to take the columns from.")
+        found = uploads.column_types(data.withColumns({"file_id": F.lit(0), "width": F.lit(len(head.names))}))
+        types = {row.position: row.data_type.replace("decimal", "decimal(38, 0)") for row in found.collect()}
+        fields = [StructField(name, StructType.fromDDL(types.get(at, "string"))) for at, name in enumerate(head.names)]
+    else:
+        fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+
+    def typed(position: int, field: StructField) -> Column:
+        text = F.get("fields", position)
+        value = F.nullif(text, F.lit("")) if field.dataType == StringType() else F.trim(text).try_cast(field.dataType)
+        return value.alias(field.name)
+
+    log.info("Opened %s with %d columns: %s", path, len(fields), [field.name for field in fields])
+    split = data.select(csv_text.field_texts(F.col("line_text"), len(fields)).alias("fields"))
+    return split.select([typed(*entry) for entry in enumerate(fields)])
+
+
+def read_landing_folder(spark: SparkSession, path: str, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """One row per line that is neither blank nor a header: ``file_id`` and the columns, by position, as doubles."""
+    return _typed(read_lines(spark, path), columns)
 
 
 def stream_landing_folder(
     spark: SparkSession, path: str, columns: Sequence[str] = VALUE_COLUMNS, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The rows of ``read_landing_folder`` as a stream. Either subfolder may appear later."""
+    """The rows of ``read_landing_folder`` as a stream. Files and subfolders may appear later."""
     if not files.exists(spark, str(path)):
         raise UnreadableInput(f"Cannot read CSV input {path}: the folder does not exist.")
-    parts = [
-        spark.readStream.options(**DIALECT, header=header, maxFilesPerTrigger=files_per_batch)
-        .schema(text_schema(columns))
-        .csv(f"{path}/{{{name}}}")
-        for name, header in SUBFOLDER_HAS_HEADER.items()
-    ]
-    return reduce(DataFrame.union, (_typed(part, columns) for part in parts))
+    text = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch).text(str(path))
+    return _typed(_numbered(text), columns)
+
+
+def _text(spark: SparkSession, path: str) -> DataFrame:
+    if not path:
+        raise ValueError("No input was given. Name a CSV file or folder.")
+    try:
+        return spark.read.options(**_TEXT_OPTIONS).text(str(path))
+    except AnalysisException as cause:
+        raise UnreadableInput(f"Cannot read CSV input {path}: {cause}") from cause
+
+
+def _typed(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return uploads.typed_rows(lines.where(uploads.holds_data()), columns)
 
 
-def text_schema(columns: Sequence[str]) -> str:
-    """The columns as strings, so that one bad field does not spoil the rest of its line."""
-    return ", ".join(f"{quoted(name)} string" for name in columns)
+def _numbered(text: DataFrame) -> DataFrame:
+    """Spark's text reader does not number lines. Each piece of a file counts on from its first byte's offset."""
+    lines = text.selectExpr(
+        *_FILE_COLUMNS,
+        f"NOT contains({_PATH}, '/no_header/') AS has_header",
+        "_metadata.file_block_start + 1 AS line_no",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    )
+    return lines.mapInArrow(_count_lines, lines.schema)
 
 
-def _typed(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return fields.selectExpr(_FILE_ID, *(f"{parsed_number_sql(quoted(name))} AS {quoted(name)}" for name in columns))
+def _count_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    piece, counted = None, 0
+    for batch in batches:
+        keys, numbers = batch["file_key"].to_numpy(), batch["line_no"].to_numpy().copy()
+        starts = first_rows(batch, ["file_key", "line_no"]).tolist()
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            if piece != (keys[start], numbers[start]):
+                piece, counted = (keys[start], numbers[start]), 0
+            numbers[start:stop] += np.arange(counted, counted := counted + stop - start)
+        yield batch.set_column(batch.schema.get_field_index("line_no"), "line_no", pa.array(numbers))

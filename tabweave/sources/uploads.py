@@ -9,60 +9,70 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabweave.execution import broadcast_if_small, checkpoint_counted
 from tabweave.functions import csv_text
-from tabweave.functions.columns import quoted
-from tabweave.sources.csv_files import DIALECT, text_schema
 from tabweave.sources.tables import VALUE_COLUMNS
 
 
+def holds_data() -> Column:
+    """True for a line in a fixed layout that is neither blank nor line 1 of a file with a header."""
+    return ~csv_text.is_blank(F.col("line_text")) & F.expr("NOT (has_header AND line_no = 1)")
+
+
 def data_lines(uploads: DataFrame, lines: DataFrame, folder: str = "input") -> DataFrame:
-    """The lines of one folder's files that hold data: all but headers and blank lines."""
+    """The lines of one folder's files that hold data."""
     listed = uploads.where(F.col("folder") == folder).select("file_id", "has_header")
-    return (
-        lines.where(~csv_text.is_blank(F.col("line_text")))
-        .join(listed, "file_id")
-        .where("NOT (has_header AND line_no = 1)")
-        .select("file_id", "line_no", "line_text")
-    )
+    return lines.join(listed, "file_id").where(holds_data()).select("file_id", "line_no", "line_text")
 
 
 def typed_rows(lines: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """One row per data line: ``file_id`` and the columns as doubles, null where a field is no number."""
-    fields = lines.select("file_id", F.from_csv("line_text", text_schema(columns), DIALECT).alias("fields"))
-    numbers = (f"{csv_text.parsed_number_sql(f'fields.{quoted(name)}')} AS {quoted(name)}" for name in columns)
-    return fields.selectExpr("file_id", *numbers)
+    fields = lines.select("file_id", csv_text.field_texts(F.col("line_text"), len(columns)).alias("fields"))
+    numbers = (csv_text.parsed_number_sql(f"get(fields, {position})") for position in range(len(columns)))
+    return fields.selectExpr("file_id", *numbers).toDF("file_id", *columns)
 
 
-def infer_schemas(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``position``, ``column_name`` and ``data_type`` of every column of every file, judged from all its lines.
+def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For files of any layout, the column ``names`` of each, and their data lines with the file's ``width``.
 
-    A file's first non-blank line fixes its columns, and names them if the file has a header.
+    The lines must carry ``has_header``. A file's first non-blank line fixes its columns, and names them if the file has
+    a header.
     """
     lines = lines.where(~csv_text.is_blank(F.col("line_text")))
-    each_field = F.posexplode(csv_text.split_fields(F.col("line_text"))).alias("position", "field")
-    text = csv_text.unquoted(F.col("field"))
-
-    columns = (
-        lines.groupBy("file_id")
+    names = F.expr("IF(has_header, fields, transform(fields, (field, position) -> concat('_c', position)))")
+    heads, num_files = checkpoint_counted(
+        lines.groupBy("file_id", "has_header")
         .agg(F.min("line_no").alias("first_line"), F.min_by("line_text", "line_no").alias("line_text"))
-        .join(uploads.select("file_id", "has_header"), "file_id")
-        .select("file_id", "has_header", "first_line", each_field)
-        .withColumn("column_name", F.when(F.col("has_header"), text).otherwise(F.expr("concat('_c', position)")))
-    )
-    # Fields shrink to a few kinds per column before any shuffle. A kind counts if it occurs after the header.
-    kinds = (
-        lines.select("file_id", "line_no", each_field)
-        .withColumn("text", F.trim(text))
-        .withColumn("types", csv_text.fitting_types(F.col("text")))
-        .groupBy("file_id", "position", "types")
-        .agg(F.max("line_no").alias("last_line"))
+        .withColumn("fields", csv_text.field_texts(F.col("line_text")))
+        .select("file_id", "first_line", names.alias("names"))
     )
-    types_of_data = F.when(F.expr("NOT has_header OR last_line > first_line"), F.col("types"))
+    widths = broadcast_if_small(heads.select("file_id", "first_line", F.size("names").alias("width")), num_files)
+    data = lines.join(widths, "file_id").where("NOT has_header OR line_no > first_line")
+    return heads.drop("first_line"), data.select("file_id", "width", "line_text")
+
+
+def column_types(data: DataFrame) -> DataFrame:
+    """The ``data_type`` of each ``position`` of each file at which some data line has a value."""
+    each_field = F.posexplode_outer(csv_text.field_texts(F.col("line_text"), F.col("width"))).alias("position", "field")
     return (
-        columns.join(kinds, ["file_id", "position"], "left")
-        .groupBy("file_id", "position", "column_name")
-        .agg(csv_text.narrowest_type(F.bit_and(types_of_data)).alias("data_type"))
+        data.select("file_id", each_field)
+        .withColumn("text", F.trim("field"))
+        .where("text != ''")
+        .groupBy("file_id", "position")
+        .agg(csv_text.narrowest_type(F.bit_and(csv_text.fitting_types(F.col("text")))).alias("data_type"))
     )
+
+
+def describe_columns(heads: DataFrame, data: DataFrame) -> DataFrame:
+    """From ``split_headers``, each column's ``position``, ``column_name`` and ``data_type``: null if it is empty."""
+    named = heads.select("file_id", F.posexplode("names").alias("position", "column_name"))
+    return named.join(column_types(data), ["file_id", "position"], "left")
+
+
+def infer_schemas(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``position``, ``column_name`` and ``data_type`` of every column of every file, judged from all its lines."""
+    listed = lines.join(uploads.select("file_id", "has_header"), "file_id")
+    return describe_columns(*split_headers(listed)).fillna("string", ["data_type"])

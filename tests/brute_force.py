@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -66,3 +68,40 @@ def components(ids, edges) -> dict:
 def triangles(ids, edges) -> dict:
     near = neighbours(edges)
     return {vertex: sum(b in near[a] for a, b in combinations(near[vertex], 2)) for vertex in ids}
+
+
+def correlations(values: np.ndarray) -> dict[tuple[int, int], float]:
+    """The correlation of each pair of columns that both vary, the earlier one first."""
+    varying = [index for index, column in enumerate(values.T) if len(set(column)) > 1]
+    return {(a, b): np.corrcoef(values[:, a], values[:, b])[0, 1] for a, b in combinations(varying, 2)}
+
+
+def strong_edges(values: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Both directions of each pair of columns that reaches the threshold."""
+    return [edge for (a, b), r in correlations(values).items() if abs(r) >= threshold for edge in ((a, b), (b, a))]
+
+
+def graph_features(ids, edges) -> tuple:
+    size, degree = len(ids), 2 * len(edges) / len(ids)
+    parts, total = len(set(components(ids, edges).values())), sum(triangles(ids, edges).values()) / 3
+    clustering = 3 * total / (len(edges) * (degree - 1)) if degree > 1 else 0
+    return size, len(edges), degree / max(size - 1, 1), degree, parts, total, clustering, 1 - parts / size
+
+
+def csv_importance(has_header: bool, lines: list[str]) -> list[tuple]:
+    """Position, name, surviving rows, links and importance of each numeric column of a file."""
+    records = [next(csv.reader([line])) for line in lines if line.strip(" ")]
+    if not records:
+        return []
+    names = records.pop(0) if has_header else [f"_c{position}" for position in range(len(records[0]))]
+    rows = [[field.strip(" ") for field in record + [""] * len(names)] for record in records]
+    used = [position for position in range(len(names)) if any(row[position] for row in rows)]
+    number = re.compile(r"|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Inf")
+    numeric = [position for position in used if all(number.fullmatch(row[position]) for row in rows)]
+    features = [position for position in numeric if names[position] != "target"]
+    rows = [row for row in rows if all(row[at] for at in used) and all(row[at] != "NaN" for at in numeric)]
+    values = np.array([[float(row[at]) for at in features] for row in rows]).reshape(len(rows), len(features))
+    values = values[clean(values)]
+    edges = [(features[a], features[b]) for a, b in strong_edges(values, 0.5)]
+    ranks, near = pagerank(numeric, edges, 10) if numeric else {}, neighbours(edges)
+    return [(at, names[at], len(values), len(near[at]), ranks[at] / max(ranks.values())) for at in numeric]
