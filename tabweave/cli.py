@@ -6,7 +6,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,43 +38,53 @@ _JOB_MODULES = (
     models,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Job = Callable[..., DataFrame]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job, store its result as the table ``result`` of the output folder, and show the first rows."""
-    parser = _parser()
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "tabweave") -> None:
+    """Run the job, store its result as the table ``<job>/result`` of the output folder, and show the first rows."""
+    parser = _parser(jobs, program)
     request = parser.parse_args(arguments)
-    job, options = JOBS[request.job], dict(request.set)
+    job, options = jobs[request.job], dict(request.set)
     accepted = list(inspect.signature(job).parameters)[2:]
-    if request.settings:
-        options["settings"] = RunSettings.from_file(request.settings)
     if unknown := [name for name in options if name not in accepted]:
         parser.error(f"{request.job} does not take {unknown}; it takes {accepted}")
+    settings = RunSettings.from_file(request.settings) if request.settings else RunSettings()
+    if "settings" not in accepted and settings != RunSettings(settings.input, settings.output):
+        parser.error(f"{request.job} takes only its input and output from a settings file; it takes {accepted}")
+    if not (source := request.input or settings.input):
+        parser.error("name the input, here or in the settings file")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabweave").setLevel(logging.INFO)
-    spark = build_session(f"tabweave {request.job}", request.master)
-    output = OutputFolder(spark, request.output)
-    if "output" in accepted:
-        options["output"] = output.path
-    output.write("result", job(spark, request.input, **options)).show(truncate=40)
+    spark = build_session(f"{program} {request.job}", request.master)
+    output = OutputFolder(spark, request.output or settings.output)
+    options |= {name: value for name, value in (("output", output.path), ("settings", settings)) if name in accepted}
+    output.write(f"{request.job}/result", job(spark, source, **options)).show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
+    summaries = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
-        prog="tabweave", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
+        prog=program, epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
-    parser.add_argument("input", help="the folder of Parquet tables, or for CSV jobs the landing folder")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("input", nargs="?", help="the folder of Parquet tables, or for CSV jobs the landing folder")
     parser.add_argument("--output", help="where to store results; by default a new folder under spark.checkpoint.dir")
-    parser.add_argument("--settings", help="a TOML file of run settings, for the jobs that take them")
+    parser.add_argument("--settings", help="a TOML file with the input, the output, and run settings")
     parser.add_argument(
         "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="an argument of the job"
     )

@@ -42,7 +42,7 @@ class Grid:
 
         Of the cells that two points share, exactly one has no bit set for both.
         """
-        offsets = _offsets(len(coordinates))
+        offsets = border_offsets(len(coordinates))
 
         def index(axis: int, ahead: float) -> str:
             position = f"({coordinates[axis]} + {number_sql(ahead)}) / {number_sql(self.width)}"
@@ -66,24 +66,18 @@ class Grid:
         )
 
 
-def choose_grid(sample: np.ndarray, num_rows: int, radius: float, miss_rate: float = 0.0) -> Grid:
-    """The grid with the lowest estimated cost for a table of ``num_rows`` rows like those of the sample.
-
-    A ``miss_rate`` shortens the reach, which saves copies. A pair is then lost only if a border falls into the part
-    of its gap that lies beyond the reach. With a reach of half the radius or more, those parts add up to at most
-    ``radius - reach`` over all axes, so the chance is at most ``(radius - reach) / width``.
-    """
+def choose_grid(sample: np.ndarray, num_rows: int, radius: float) -> Grid:
+    """The grid with the lowest estimated cost for a table of ``num_rows`` rows like those of the sample."""
     sample = np.unique(sample, axis=0)
     best, lowest_cost = Grid((0,), WIDTHS_IN_RADII[-1] * radius, radius), math.inf
     if len(sample) < 2:
         return best
     for width in (radii * radius for radii in reversed(WIDTHS_IN_RADII)):
-        reach = max(radius / 2, radius - miss_rate * width)
         for axes, share_together in _refinements(sample, width):
-            copies = (1 + reach / width) ** len(axes)
+            copies = (1 + radius / width) ** len(axes)
             cost = copies * (COPY_COST + copies * num_rows * share_together)
             if cost < lowest_cost:
-                best, lowest_cost = Grid(axes, width, reach), cost
+                best, lowest_cost = Grid(axes, width, radius), cost
             if copies * COPY_COST > lowest_cost:
                 break
     return best
@@ -93,7 +87,7 @@ def _refinements(sample: np.ndarray, width: float) -> Iterator[tuple[tuple[int,
     """Add the most separating axis time after time, yielding the axes and the share of pairs that share a cell."""
     size, num_features = sample.shape
     all_pairs = size * (size - 1) / 2
-    indexes = np.floor(sample / width + _offsets(num_features))
+    indexes = np.floor(sample / width + border_offsets(num_features))
     unused = {axis: np.unique(indexes[:, axis], return_inverse=True)[1] for axis in range(num_features)}
     alone = {axis: max(_pairs_together(codes), 1) / all_pairs for axis, codes in unused.items()}
     axes, cells, share = (), np.zeros(size, dtype=np.int64), 1.0
@@ -115,6 +109,6 @@ def _pairs_together(cells: np.ndarray) -> int:
     return int((sizes * (sizes - 1)).sum() // 2)
 
 
-def _offsets(num_features: int) -> np.ndarray:
+def border_offsets(num_features: int) -> np.ndarray:
     """Borders are shifted at random, so that common values like 0 do not sit on them."""
     return np.random.default_rng(SEED).random(num_features)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
+from tabweave.execution import broadcast_if_small, checkpoint
 from tabweave.functions.columns import KEY, TARGET, double_sql, only, quoted
 from tabweave.graph import Graph
 from tabweave.operators.numbering import with_row_ids
@@ -45,14 +45,10 @@ def instance_vertices(
 
 
 def instance_graph(
-    points: Points,
-    min_similarity: float = MIN_SIMILARITY,
-    by: Sequence[str] = (),
-    keep: Sequence[str] = (),
-    miss_rate: float = 0.0,
+    points: Points, min_similarity: float = MIN_SIMILARITY, by: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> Graph:
     """Link every two rows, of the same ``by`` group, whose similarity ``1 / (1 + distance)`` is above the least."""
-    pairs = close_pairs(points, radius_for(min_similarity), by, miss_rate=miss_rate)
+    pairs = close_pairs(points, radius_for(min_similarity), by)
     vertices = instance_vertices(points.rows, points.features, points.key, [*by, *keep])
     return Graph(vertices, _as_edges(pairs, by), is_simple=True)
 
@@ -106,29 +102,12 @@ def additions(known: Points, arrivals: Points, min_similarity: float = MIN_SIMIL
     return with_names(Graph(vertices, _as_edges(pairs)))
 
 
-def merge_rows(
-    stored: Graph, rows: DataFrame, features: Sequence[str], key: str = KEY, min_similarity: float = MIN_SIMILARITY
-) -> Graph:
-    """Merge new and corrected rows into a stored ``growable_graph``; the result equals a fresh build.
-
-    A row replaces the vertex with its key, or removes it if its features are not all finite. Edges that touch a
-    merged row have ``is_new`` set. Merging the same rows again changes nothing.
-    """
-    touched, num_touched = checkpoint_counted(rows.select(key).distinct().select(instance_name(key).alias("id")))
-
-    def untouched(table: DataFrame, column: str) -> DataFrame:
-        ids = broadcast_if_small(touched.toDF(column), num_touched)
-        return only(table.join(ids, column, "left_anti"), table.columns)
-
-    kept_vertices = untouched(stored.vertices, "id")
-    kept_edges = untouched(untouched(stored.edges, "src"), "dst")
-    known = Points(kept_vertices, kept_vertices.count(), features, key)
-    added = additions(known, Points.of(rows, features, key), min_similarity)
-    return Graph(
-        kept_vertices.unionByName(added.vertices),
-        kept_edges.withColumn("is_new", F.lit(False)).unionByName(added.edges.withColumn("is_new", F.lit(True))),
-        is_simple=True,
-    )
+def with_novelty(edges: DataFrame, added: Graph) -> DataFrame:
+    """The edges of a graph that has just gained ``additions``, with ``is_new`` set where they touch a new vertex."""
+    num_added, older = added.vertices.count(), edges
+    for end in ("src", "dst"):
+        older = older.join(broadcast_if_small(added.vertices.select("id").toDF(end), num_added), end, "left_anti")
+    return added.edges.withColumn("is_new", F.lit(True)).unionByName(older.withColumn("is_new", F.lit(False)))
 
 
 def _as_edges(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

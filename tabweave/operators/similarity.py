@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabweave.execution import broadcast_if_small, checkpoint_counted, fits_broadcast
 from tabweave.functions.batches import as_matrix
-from tabweave.functions.columns import KEY, TARGET, all_finite, double_sql, doubles_sql, feature_columns, quoted
+from tabweave.functions.columns import KEY, TARGET, all_finite, double_sql, doubles_sql, feature_columns, only, quoted
 from tabweave.functions.hashing import uniform
 from tabweave.operators.grid import Grid, choose_grid
 
@@ -55,13 +55,12 @@ class Points:
         merged = grouped.agg(F.min(self.key).alias(self.key), F.count("*").alias("copies"))
         return Points.store(merged, self.features, self.key)
 
-    def without(self, known: Points) -> Points:
-        """The points whose key is not among the known ones. If these are few, the known ones are not shuffled."""
-        if not known.num_rows:
+    def without(self, keys: DataFrame, num_keys: int) -> Points:
+        """The points whose key is not among the given ones."""
+        if not num_keys:
             return self
-        keys = broadcast_if_small(self.rows.select(self.key), self.num_rows)
-        repeated = broadcast_if_small(known.rows.select(self.key).join(keys, self.key, "left_semi"), self.num_rows)
-        return Points.store(self.rows.join(repeated, self.key, "left_anti"), self.features, self.key)
+        rest = self.rows.join(broadcast_if_small(keys, num_keys), self.key, "left_anti")
+        return Points.store(only(rest, self.rows.columns), self.features, self.key)
 
 
 def usable_rows(table: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
@@ -81,9 +80,7 @@ def similarity() -> Column:
     return 1 / (1 + F.col("distance"))
 
 
-def close_pairs(
-    points: Points, radius: float, by: Sequence[str] = (), carry: Sequence[str] = (), miss_rate: float = 0.0
-) -> DataFrame:
+def close_pairs(points: Points, radius: float, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Every pair of points less than ``radius`` apart, once: ``src`` (the smaller key), ``dst`` and ``distance``.
 
     Args:
@@ -91,13 +88,11 @@ def close_pairs(
         radius: The unscaled Euclidean distance to stay below.
         by: Columns in which both points must agree; they are part of the result.
         carry: Columns to return for both ends, as ``src_<name>`` and ``dst_<name>``.
-        miss_rate: The largest acceptable chance of losing any one pair, in exchange for a smaller shuffle.
-            Pairs within half the radius are never lost.
     """
-    grid = _grid_for(points, radius, miss_rate)
+    grid = fit_grid(points, radius)
     src, dst = (_in_cells(points, grid, side, by, carry) for side in _SIDES)
     tiles = _tiles_per_cell(src, "src").withColumn("dst_stripes", F.col("src_stripes"))
-    joined = _join_by_tile(src, dst, tiles) if points.num_rows > MAX_TILE_ROWS else src.join(dst, "_cell")
+    joined = _join_by_tile(src, dst, *_crowded(tiles)) if points.num_rows > MAX_TILE_ROWS else src.join(dst, "_cell")
     same_group = [f"{quoted('src_' + name)} <=> {quoted('dst_' + name)}" for name in by]
     return _within(joined.where(" AND ".join(["src < dst", *same_group])), radius, len(points.features)).selectExpr(
         *(f"{quoted('src_' + name)} AS {quoted(name)}" for name in by),
@@ -111,40 +106,61 @@ def close_pairs_between(left: Points, right: Points, radius: float, carry: Seque
     """Every left point (``src``) with every right point (``dst``) less than ``radius`` away, and the ``distance``.
 
     ``carry`` names columns of the right points to return as ``dst_<name>``. If the left side is small, as a batch of
-    new rows usually is, it is broadcast and the right side is not shuffled at all.
+    new rows usually is, it is broadcast, and the right side is shuffled only where it is crowded.
     """
-    grid = _grid_for(right, radius)
-    src, num_src = checkpoint_counted(_in_cells(left, grid, "src"))
-    dst = _in_cells(right, grid, "dst", carry=carry)
-    if fits_broadcast(src, num_src):
-        joined = dst.join(F.broadcast(src), "_cell")
-    else:
-        tiles = _tiles_per_cell(src, "src").join(_tiles_per_cell(dst, "dst"), "_cell", "full")
-        joined = _join_by_tile(src, dst, tiles)
+    grid = fit_grid(right, radius)
+    joined = _join_sides(_in_cells(left, grid, "src"), _in_cells(right, grid, "dst", carry=carry))
     carried = (quoted(f"dst_{name}") for name in carry)
     return _within(joined, radius, len(left.features)).select(*_SIDES, "distance", *carried)
 
 
-def _grid_for(points: Points, radius: float, miss_rate: float = 0.0) -> Grid:
+def close_pairs_in_cells(
+    left: DataFrame, right: DataFrame, features: Sequence[str], key: str, radius: float
+) -> DataFrame:
+    """``close_pairs_between`` for rows that are in cells already: only those with the same ``_cell`` are compared."""
+    src, dst = (
+        rows.selectExpr(*_side_columns(side, key, features), "_cell", f"0 AS {side}_spilled")
+        for side, rows in zip(_SIDES, (left, right))
+    )
+    return _within(_join_sides(src, dst), radius, len(features)).select(*_SIDES, "distance")
+
+
+def fit_grid(points: Points, radius: float) -> Grid:
     """Fit the grid to a sample of bounded size."""
     drawn = points.rows.where(uniform(points.key) * points.num_rows < GRID_SAMPLE_ROWS)
     sample = drawn.selectExpr(doubles_sql(points.features)).toArrow()
     values = as_matrix(sample[0]) if sample.num_rows else np.empty((0, len(points.features)))
-    return choose_grid(values, points.num_rows, radius, miss_rate)
+    return choose_grid(values, points.num_rows, radius)
 
 
 def _in_cells(points: Points, grid: Grid, side: str, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """One side of the join. Its key is named ``side``, and all other columns but ``_cell`` start with that name."""
+    carried = (f"{quoted(name)} AS {quoted(f'{side}_{name}')}" for name in (*by, *carry))
+    rows = points.rows.selectExpr(*_side_columns(side, points.key, points.features), *carried)
     coordinates = [f"{side}_x{index}" for index in range(len(points.features))]
-    rows = points.rows.selectExpr(
-        f"{quoted(points.key)} AS {side}",
-        *(f"{quoted(name)} AS {quoted(f'{side}_{name}')}" for name in (*by, *carry)),
-        *(f"{double_sql(name)} AS {alias}" for name, alias in zip(points.features, coordinates)),
-    )
     cells = grid.assign(rows, coordinates, [f"{side}_{name}" for name in by])
     return cells.withColumnRenamed("_spilled", f"{side}_spilled")
 
 
+def _side_columns(side: str, key: str, features: Sequence[str]) -> list[str]:
+    return [f"{quoted(key)} AS {side}", *(f"{double_sql(name)} AS {side}_x{at}" for at, name in enumerate(features))]
+
+
+def _join_sides(src: DataFrame, dst: DataFrame) -> DataFrame:
+    """Join on the cell. A small ``src`` is broadcast, but a cell that is crowded on either side is always tiled."""
+    src, num_src = checkpoint_counted(src)
+    if is_small := fits_broadcast(src, num_src):
+        dst = dst.join(F.broadcast(src.select("_cell")), "_cell", "left_semi")
+    crowded, num_crowded = _crowded(_tiles_per_cell(src, "src").join(_tiles_per_cell(dst, "dst"), "_cell", "full"))
+    if is_small and not num_crowded:
+        return dst.join(F.broadcast(src), "_cell")
+    return _join_by_tile(src, dst, crowded, num_crowded)
+
+
+def _crowded(tiles: DataFrame) -> tuple[DataFrame, int]:
+    return checkpoint_counted(tiles.where("src_stripes > 1 OR dst_stripes > 1"))
+
+
 def _tiles_per_cell(cells: DataFrame, side: str) -> DataFrame:
     """Into how many stripes to deal each cell. A share of the rows tells that well enough; any answer is correct."""
     share = min(1.0, ROWS_COUNTED_PER_TILE / MAX_TILE_ROWS)
@@ -152,9 +168,8 @@ def _tiles_per_cell(cells: DataFrame, side: str) -> DataFrame:
     return counted.agg(F.ceil(F.count("*") / (share * MAX_TILE_ROWS)).alias(f"{side}_stripes"))
 
 
-def _join_by_tile(src: DataFrame, dst: DataFrame, tiles: DataFrame) -> DataFrame:
+def _join_by_tile(src: DataFrame, dst: DataFrame, crowded: DataFrame, num_crowded: int) -> DataFrame:
     """Join on the cell. In a crowded cell each side is dealt into stripes, and every two stripes meet in one tile."""
-    crowded, num_crowded = checkpoint_counted(tiles.where("src_stripes > 1 OR dst_stripes > 1"))
     if not num_crowded:
         return src.join(dst.hint("merge"), "_cell")
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweave.execution import concurrently
-from tabweave.functions.columns import KEY, TARGET, all_finite
+from tabweave.execution import broadcast_if_small, concurrently, stored
+from tabweave.functions.columns import KEY, TARGET, all_finite, finite_or_null
 from tabweave.operators import boosting, correlation
 from tabweave.operators.cleaning import REPORT_SCHEMA, Cleaned
 from tabweave.operators.feature_graph import feature_graph
 from tabweave.operators.feature_matrix import feature_matrix
+from tabweave.operators.file_graphs import FileGraphs
 from tabweave.operators.graph_features import check_importance_method
 from tabweave.operators.instance_graph import instance_name
 from tabweave.operators.numbering import number_rows
@@ -18,7 +19,7 @@ from tabweave.operators.packed_graphs import PackedGraphs
 from tabweave.plans.inputs import clean_measurements, sampled
 from tabweave.settings import RunSettings
 from tabweave.sources import uploads
-from tabweave.sources.csv_files import read_landing_folder, stream_landing_folder
+from tabweave.sources.csv_files import list_files, read_csv, read_landing_folder, read_lines, stream_landing_folder
 from tabweave.sources.output import OutputFolder
 from tabweave.sources.tables import FEATURES, VALUE_COLUMNS, read_table, small_table
 from tabweave.streaming.rows import ingest
@@ -26,12 +27,12 @@ from tabweave.streaming.rows import ingest
 
 def csv_load(spark: SparkSession, input_path: str, output: str | None = None) -> DataFrame:
     """Load a landing folder of CSV files, with or without headers, into the typed table ``rows``."""
-    return OutputFolder(spark, output).write("rows", read_landing_folder(spark, input_path))
+    return OutputFolder(spark, output, "csv_load").write("rows", read_landing_folder(spark, input_path))
 
 
 def stream_csv_ingest(spark: SparkSession, input_path: str, output: str | None = None) -> DataFrame:
     """Append the files that have reached a landing folder since the last run, and count each file's usable rows."""
-    return ingest(stream_landing_folder(spark, input_path), OutputFolder(spark, output)).catch_up()
+    return ingest(stream_landing_folder(spark, input_path), OutputFolder(spark, output, "stream_csv_ingest")).catch_up()
 
 
 def csv_to_feature_importance(
@@ -46,11 +47,32 @@ def csv_to_feature_importance(
     Stores ``rows``, ``feature_graph`` and ``importance``.
     """
     check_importance_method(method)
-    folder = OutputFolder(spark, output)
-    _, graph = _clean_and_link(csv_load(spark, input_path, folder.path), folder, threshold)
+    folder = OutputFolder(spark, output, "csv_to_feature_importance")
+    _, graph = _clean_and_link(folder.write("rows", read_landing_folder(spark, input_path)), folder, threshold)
     return folder.write("importance", graph.importance(method).drop("score"))
 
 
+def csv_upload_importance(
+    spark: SparkSession, input_path: str, output: str | None = None, threshold: float = correlation.THRESHOLD
+) -> DataFrame:
+    """Rank the numeric columns of each CSV file, whatever its layout, under their own names.
+
+    Stores ``cleaning_report``, ``feature_graphs`` and ``importance``, and lists each file's id and path in ``files``.
+    Files whose names start with the same number are told apart by hashes of their paths.
+    """
+    folder = OutputFolder(spark, output, "csv_upload_importance")
+    listed = folder.write("files", list_files(spark, input_path))
+    ids = broadcast_if_small(listed.select("file_key", "file_id"), listed.count())
+    found = FileGraphs.of(stored(read_lines(spark, input_path).drop("file_id").join(ids, "file_key")), threshold)
+    graph, report = folder.write_graph("feature_graphs", found.graph), folder.write("cleaning_report", found.report)
+    return folder.write("importance", FileGraphs(graph, report).importance())
+
+
+def csv_scan(spark: SparkSession, input_path: str, output: str | None = None, header: bool = True) -> DataFrame:
+    """Load CSV files of one layout, under their own column names and with inferred types, into the table ``rows``."""
+    return OutputFolder(spark, output, "csv_scan").write("rows", read_csv(spark, input_path, header))
+
+
 def csv_to_model(
     spark: SparkSession, input_path: str, output: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
@@ -58,18 +80,25 @@ def csv_to_model(
 
     Stores ``rows``, ``feature_graph``, ``feature_matrix``, ``fold_errors`` and ``model``.
     """
-    folder = OutputFolder(spark, output)
-    rows = sampled(csv_load(spark, input_path, folder.path), settings.sample_size)
+    folder = OutputFolder(spark, output, "csv_to_model")
+    rows = sampled(folder.write("rows", read_landing_folder(spark, input_path)), settings.sample_size)
     cleaned, graph = _clean_and_link(rows, folder, settings.correlation_threshold)
     matrix = folder.write("feature_matrix", feature_matrix(cleaned.rows, graph.graph_features(), FEATURES))
 
-    # The matrix's added columns are constant within one table, so no tree could split on them.
-    labelled = matrix.where(all_finite([TARGET])).select(*VALUE_COLUMNS)
+    # A statistic that overflowed is as constant as any other, but a model takes only finite input.
+    inputs = [name for name in matrix.columns if name != TARGET]
+    finite = [F.coalesce(finite_or_null(name), F.lit(0.0)).alias(name) for name in inputs]
+    labelled = matrix.where(all_finite([TARGET])).select(*finite, TARGET)
     data = boosting.TrainingSet.of(labelled, fold_by=FEATURES, settings=settings.model)
-    steps = [lambda: boosting.out_of_fold(data, {"prediction": FEATURES})]
-    if data.num_rows:
-        steps.append(lambda: folder.write_model("model", boosting.train(data, FEATURES)))
-    errors = folder.write("fold_errors", boosting.fold_errors(concurrently(spark, steps)[0]))
+
+    def save_model() -> None:
+        if data.num_rows:
+            folder.write_model("model", boosting.train(data, inputs))
+        else:
+            folder.withdraw_model("model", "no row survived cleaning with a finite target")
+
+    predictions, _ = concurrently(spark, [lambda: boosting.out_of_fold(data, {"prediction": inputs}), save_model])
+    errors = folder.write("fold_errors", boosting.fold_errors(predictions))
 
     return errors.select(
         F.lit(cleaned.report.rows_before).cast("bigint").alias("rows_loaded"),
@@ -91,7 +120,7 @@ def cleaning_report(spark: SparkSession, data_dir: str, output: str | None = Non
     The text is parsed once, into the table ``rows``.
     """
     typed = uploads.typed_rows(uploads.data_lines(*_upload_tables(spark, data_dir)))
-    rows = OutputFolder(spark, output).write("rows", typed)
+    rows = OutputFolder(spark, output, "cleaning_report").write("rows", typed)
     return small_table(spark, [clean_measurements(rows.select(*VALUE_COLUMNS)).report], REPORT_SCHEMA)
 
 
@@ -107,5 +136,5 @@ def _upload_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def _clean_and_link(rows: DataFrame, folder: OutputFolder, threshold: float) -> tuple[Cleaned, PackedGraphs]:
     cleaned = clean_measurements(rows.select(*VALUE_COLUMNS))
-    stored = folder.write_graph("feature_graph", feature_graph(cleaned.rows, FEATURES, threshold))
-    return cleaned, PackedGraphs.from_edges(stored.edges, VALUE_COLUMNS)
+    graph = folder.write_graph("feature_graph", feature_graph(cleaned.rows, FEATURES, threshold))
+    return cleaned, PackedGraphs.from_edges(graph.edges, VALUE_COLUMNS)

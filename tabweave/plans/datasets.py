@@ -22,14 +22,15 @@ from tabweave.sources.tables import FEATURES, VALUE_COLUMNS, read_table
 def dataset_cleaning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every dataset ``cleaned`` by its own bounds, and count what each lost and why."""
     rows = _rows(spark, data_dir)
-    cleaned = OutputFolder(spark, output).write("cleaned", cleaning.clean_each(rows, DATASET, FEATURES, [TARGET]))
+    folder = OutputFolder(spark, output, "dataset_cleaning")
+    cleaned = folder.write("cleaned", cleaning.clean_each(rows, DATASET, FEATURES, [TARGET]))
     return cleaning.group_report(rows, cleaned, DATASET, VALUE_COLUMNS)
 
 
 def dataset_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store ``samples`` of the size that each dataset's settings ask for, and list the sampled keys."""
     sampled = sampling.sample_to_sizes(_rows(spark, data_dir), DATASET, read_table(spark, data_dir, "datasets"))
-    return OutputFolder(spark, output).write("samples", sampled).select(KEY, DATASET)
+    return OutputFolder(spark, output, "dataset_samples").write("samples", sampled).select(KEY, DATASET)
 
 
 def dataset_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def dataset_feature_graphs(spark: SparkSession, data_dir: str, output: str | Non
         feature_vertices(rows.where(all_finite(FEATURES)), VALUE_COLUMNS, by=[DATASET]),
         correlation_edges(_correlations(rows).join(thresholds, DATASET, "left"), threshold, by=[DATASET]),
     )
-    return OutputFolder(spark, output).write_graph("feature_graphs", graphs).edges
+    return OutputFolder(spark, output, "dataset_feature_graphs").write_graph("feature_graphs", graphs).edges
 
 
 def dataset_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def dataset_feature_importance(spark: SparkSession, data_dir: str, output: str |
     """
     methods = read_table(spark, data_dir, "datasets").select(DATASET, F.col("importance_method").alias("method"))
     is_known = F.col("method").isin(*IMPORTANCE_METHODS)
-    OutputFolder(spark, output).write("rejected_datasets", methods.where(~is_known))
+    OutputFolder(spark, output, "dataset_feature_importance").write("rejected_datasets", methods.where(~is_known))
 
     graphs = _packed_graphs(_rows(spark, data_dir))
     accepted = graphs.rows.join(methods, DATASET, "left").fillna("pagerank", ["method"]).where(is_known)
@@ -76,7 +77,8 @@ def dataset_instance_graphs(
     rows = _rows(spark, data_dir).where(all_finite(FEATURES)).select(KEY, DATASET, *VALUE_COLUMNS)
     points = Points.store(sampling.sample_each(rows, DATASET, sample_size), FEATURES)
     graphs = with_names(instance_graph(points, by=[DATASET]))
-    return graph_metrics(OutputFolder(spark, output).write_graph("instance_graphs", graphs), by=[DATASET])
+    folder = OutputFolder(spark, output, "dataset_instance_graphs")
+    return graph_metrics(folder.write_graph("instance_graphs", graphs), by=[DATASET])
 
 
 def edge_stability(spark: SparkSession, data_dir: str, threshold: float = correlation.THRESHOLD) -> DataFrame:

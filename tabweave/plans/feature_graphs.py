@@ -12,7 +12,7 @@ from tabweave.functions.columns import TARGET, only
 from tabweave.graph import Graph
 from tabweave.operators import correlation, display, feature_graph, profiling
 from tabweave.operators import feature_matrix as matrices
-from tabweave.operators.graph_features import check_importance_method
+from tabweave.operators.graph_features import check_importance_method, with_graph_features
 from tabweave.operators.mutual_information import mutual_information
 from tabweave.operators.packed_graphs import PackedGraphs
 from tabweave.plans import inputs
@@ -31,7 +31,8 @@ def feature_graph_build(
 ) -> DataFrame:
     """Store the ``feature_graph`` of the cleaned observations, and list its edges with the importance of both ends."""
     graph = feature_graph.feature_graph(inputs.cleaned_observations(spark, data_dir), FEATURES, threshold)
-    return display.edges_with(OutputFolder(spark, output).write_graph("feature_graph", graph), "importance")
+    folder = OutputFolder(spark, output, "feature_graph_build")
+    return display.edges_with(folder.write_graph("feature_graph", graph), "importance")
 
 
 def feature_importance(
@@ -54,7 +55,7 @@ def feature_matrix(
     """Store the cleaned observations, widened by their graph's features and their statistics, as ``feature_matrix``."""
     rows = inputs.cleaned_observations(spark, data_dir)
     matrix = matrices.feature_matrix(rows, _packed(rows, threshold).graph_features(), FEATURES)
-    return OutputFolder(spark, output).write("feature_matrix", matrix)
+    return OutputFolder(spark, output, "feature_matrix").write("feature_matrix", matrix)
 
 
 def configured_feature_run(
@@ -65,7 +66,7 @@ def configured_feature_run(
     Stores ``feature_graph`` and ``features``. An algorithm that no selected feature needs is not run. The target is
     a vertex but has no statistics.
     """
-    folder = OutputFolder(spark, output)
+    folder = OutputFolder(spark, output, "configured_feature_run")
     rows = inputs.cleaned_observations(spark, data_dir, settings.sample_size)
     stored = folder.write_graph(
         "feature_graph", feature_graph.feature_graph(rows, FEATURES, settings.correlation_threshold)
@@ -78,10 +79,7 @@ def configured_feature_run(
         statistics = profiling.profile(rows, FEATURES, statistics=settings.statistical_features)
         features = features.join(statistics.drop("count").withColumnRenamed("feature", "id"), "id", "left")
     if graph_wide := settings.enabled(settings.graph_features):
-        values = graph.graph_features().select(graph_wide).first().asDict()
-        types = {name: "bigint" if name.startswith("num_") else "double" for name in values}
-        names = {name: f"graph_{name}" if name in features.columns else name for name in values}
-        features = features.withColumns({names[name]: F.lit(value).cast(types[name]) for name, value in values.items()})
+        features = with_graph_features(features, graph.graph_features().select(graph_wide))
     return folder.write("features", features)
 
 
@@ -115,7 +113,8 @@ def feature_graph_display(
         small_table(spark, [(name,) for name in (*channels, TARGET)], "id string"),
         checkpoint(feature_graph.correlation_edges(pairs, settings.correlation_threshold)),
     )
-    shown = OutputFolder(spark, output).write_graph("drawing", display.drawing(graph, settings.max_nodes))
+    drawing = display.drawing(graph, settings.max_nodes, settings.node_size, settings.edge_width)
+    shown = OutputFolder(spark, output, "feature_graph_display").write_graph("drawing", drawing)
     return display.as_one_table(shown).selectExpr(
         "kind", "coalesce(src, id) AS src", "coalesce(dst, id) AS dst", "node_size", "edge_width"
     )
@@ -145,7 +144,7 @@ def redundant_feature_groups(
     readings, channels = inputs.wide_readings(spark, data_dir)
     groups = feature_graph.redundancy_groups(readings, channels, threshold)
     reduced = only(readings, [inputs.READING_KEY, *feature_graph.selected_features(groups), TARGET])
-    OutputFolder(spark, output).write("reduced", reduced)
+    OutputFolder(spark, output, "redundant_feature_groups").write("reduced", reduced)
     return groups
 
 

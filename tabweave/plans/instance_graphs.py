@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabweave.functions.columns import TARGET, only
+from tabweave.functions.columns import KEY, TARGET, only
 from tabweave.operators import display, instance_graph, neighbourhoods, row_features
 from tabweave.operators.cleaning import clean
+from tabweave.operators.incremental import GrowingGraph, RowIndex
 from tabweave.operators.instance_graph import instance_name, with_names
 from tabweave.operators.similarity import MIN_SIMILARITY, Points, usable_rows
 from tabweave.plans import inputs
@@ -29,15 +30,15 @@ def sampled_instance_graph(
     table, features = inputs.inspections(spark, data_dir)
     cleaned = only(clean(table, features).rows, [inputs.INSPECTION_KEY, *features])
     graph = instance_graph.sampled_graph(cleaned, features, inputs.INSPECTION_KEY, sample_size)
-    return display.edges_with(OutputFolder(spark, output).write_graph("instance_graph", graph), "feature_sum")
+    folder = OutputFolder(spark, output, "sampled_instance_graph")
+    return display.edges_with(folder.write_graph("instance_graph", graph), "feature_sum")
 
 
 def instance_graph_build(
     spark: SparkSession, data_dir: str, output: str | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Store the ``instance_graph`` of all cleaned observations, and list its edges."""
-    graph = with_names(instance_graph.instance_graph(_cleaned_points(spark, data_dir), min_similarity))
-    return OutputFolder(spark, output).write_graph("instance_graph", graph).edges
+    """Store the ``instance_graph`` of all cleaned observations, and list its edges. Rows can be merged into it."""
+    return _stored_graph(spark, output, min_similarity).build(_cleaned_points(spark, data_dir)).edges
 
 
 def instance_node_features(
@@ -45,7 +46,8 @@ def instance_node_features(
 ) -> DataFrame:
     """Store the degrees, PageRank and ratios of each linked, cleaned observation as ``node_features``."""
     features = row_features.linked_row_features(_cleaned_points(spark, data_dir), min_similarity)
-    return OutputFolder(spark, output).write("node_features", features.withColumn("id", instance_name("id")))
+    folder = OutputFolder(spark, output, "instance_node_features")
+    return folder.write("node_features", features.withColumn("id", instance_name("id")))
 
 
 def instance_graph_features(spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -65,7 +67,7 @@ def instance_clusters(
 ) -> DataFrame:
     """Cluster the observations by chains of similarity, store the ``members``, and sum up each cluster's label."""
     members = neighbourhoods.cluster_rows(inputs.observation_points(spark, data_dir), min_similarity, keep=[TARGET])
-    return neighbourhoods.summarise_clusters(OutputFolder(spark, output).write("members", members))
+    return neighbourhoods.summarise_clusters(OutputFolder(spark, output, "instance_clusters").write("members", members))
 
 
 def row_graph_matrix(
@@ -73,7 +75,7 @@ def row_graph_matrix(
 ) -> DataFrame:
     """Store each observation with the degrees, PageRank and clustering of its own vertex as ``row_matrix``."""
     matrix = row_features.with_row_graph_features(inputs.observation_points(spark, data_dir), min_similarity)
-    return OutputFolder(spark, output).write("row_matrix", matrix)
+    return OutputFolder(spark, output, "row_graph_matrix").write("row_matrix", matrix)
 
 
 def new_row_links(spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -82,33 +84,34 @@ def new_row_links(spark: SparkSession, data_dir: str, min_similarity: float = MI
     return neighbourhoods.nearest_known(arrivals, inputs.observation_points(spark, data_dir), min_similarity)
 
 
-def instance_graph_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the new observations into the stored ``instance_graph``, and list the merged edges.
+def instance_graph_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """Merge the new observations into the graph that ``instance_graph_build`` stored, and list the merged edges.
 
-    The graph of the observations is built only if the output folder has none yet. The merged graph replaces it in
-    one step, so a merge that was stopped can simply be run again.
+    If the output folder has no such graph yet, that of all usable observations is stored first. A merge that was
+    stopped can simply be run again.
     """
-    folder = OutputFolder(spark, output)
-    if folder.table("instance_graph").exists():
-        stored = folder.read_graph("instance_graph")
-    else:
-        points = inputs.observation_points(spark, data_dir)
-        stored = folder.write_graph("instance_graph", instance_graph.growable_graph(points))
-    merged = instance_graph.merge_rows(stored, inputs.new_observations(spark, data_dir), FEATURES)
-    return folder.write_graph("instance_graph", merged).edges.drop("relationship")
-
-
-def approx_similarity_edges(
-    spark: SparkSession, data_dir: str, min_similarity: float = 0.4, miss_rate: float = 0.04
-) -> DataFrame:
-    """Nearly all edges of the observations' instance graph at a wide radius, for a smaller shuffle.
+    graph = _stored_graph(spark, output, min_similarity)
+    if not graph.exists():
+        graph.build(inputs.observation_points(spark, data_dir))
+    added = graph.merge(inputs.new_observations(spark, data_dir))
+    return instance_graph.with_novelty(graph.read().edges, added).drop("relationship")
+
 
-    Every edge is true and its values are exact; any one edge is missed with a chance of at most ``miss_rate``.
+def approx_similarity_edges(spark: SparkSession, data_dir: str, min_similarity: float = 0.4) -> DataFrame:
+    """The edges of the observations' instance graph at a wide radius, listed but not stored.
+
+    None is missed. The grid join is close to linear at any radius, so skipping pairs at cell borders saves little,
+    while the pairs of two clumps on either side of a border would all be lost together.
     """
-    points = inputs.observation_points(spark, data_dir)
-    graph = instance_graph.instance_graph(points, min_similarity, miss_rate=miss_rate)
+    graph = instance_graph.instance_graph(inputs.observation_points(spark, data_dir), min_similarity)
     return with_names(graph).edges.drop("relationship")
 
 
+def _stored_graph(spark: SparkSession, output: str | None, min_similarity: float) -> GrowingGraph:
+    return GrowingGraph(RowIndex(OutputFolder(spark, output, "instance_graph_build"), FEATURES, KEY, min_similarity))
+
+
 def _cleaned_points(spark: SparkSession, data_dir: str) -> Points:
     return Points.of(inputs.cleaned_observations(spark, data_dir), FEATURES)

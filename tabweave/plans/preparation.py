@@ -22,7 +22,7 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_observations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the observations without incomplete rows and three-sigma outliers as the table ``cleaned``."""
     rows = read_table(spark, data_dir, "observations").select(KEY, inputs.DATASET, *VALUE_COLUMNS)
-    return OutputFolder(spark, output).write("cleaned", inputs.clean_measurements(rows).rows)
+    return OutputFolder(spark, output, "clean_observations").write("cleaned", inputs.clean_measurements(rows).rows)
 
 
 def clean_mixed_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def outlier_filter_joint(spark: SparkSession, data_dir: str, output: str | None
     """Count the outlying channels of each complete wide reading, and store those without any as ``kept``."""
     readings, channels = inputs.wide_readings(spark, data_dir)
     counted = cleaning.count_joint_outliers(readings, channels, required=[TARGET])
-    OutputFolder(spark, output).write("kept", counted.where("num_outliers = 0").drop("num_outliers"))
+    folder = OutputFolder(spark, output, "outlier_filter_joint")
+    folder.write("kept", counted.where("num_outliers = 0").drop("num_outliers"))
     return counted.selectExpr(inputs.READING_KEY, "num_outliers AS outlier_channels", "num_outliers = 0 AS kept")
 
 

@@ -1,4 +1,4 @@
-"""Jobs on a property graph that is stored as the tables ``graph_vertices`` and ``graph_edges``.
+"""Jobs on a property graph that is stored as the tables ``graph_vertices`` and ``graph_edges``, or by another job.
 
 Degrees and edge counts use every edge row. Ranks, components and triangles use the edges between listed vertices.
 """
@@ -15,8 +15,9 @@ from tabweave.graph import Graph
 from tabweave.operators import components, degrees, display, subgraphs, triangles
 from tabweave.operators import graph_features as measures
 from tabweave.operators import pagerank as ranking
+from tabweave.settings import RunSettings
 from tabweave.sources.output import OutputFolder
-from tabweave.sources.tables import read_graph, read_table
+from tabweave.sources.tables import read_graph, read_part
 
 log = logging.getLogger(__name__)
 
@@ -25,17 +26,17 @@ EDGE_COLUMNS = ("src", "dst", "relationship", "weight")
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming, outgoing and total edges of each id that an edge names."""
-    return degrees.degrees(read_table(spark, data_dir, "graph_edges"))
+    return degrees.degrees(read_part(spark, data_dir, "edges"))
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming edges of each id that has any."""
-    return degrees.in_degrees(read_table(spark, data_dir, "graph_edges"))
+    return degrees.in_degrees(read_part(spark, data_dir, "edges"))
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outgoing edges of each id that has any."""
-    return degrees.out_degrees(read_table(spark, data_dir, "graph_edges"))
+    return degrees.out_degrees(read_part(spark, data_dir, "edges"))
 
 
 def pagerank(
@@ -50,6 +51,23 @@ def pagerank_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.transitions(_graph(spark, data_dir))
 
 
+def ranked_graph_build(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    iterations: int = ranking.ITERATIONS,
+    reset: float = ranking.RESET_PROBABILITY,
+) -> DataFrame:
+    """Store the ``ranked_graph``: all input columns, each vertex's PageRank and each edge's share. List both kinds.
+
+    The stored graph's folder can be the input of every other job here.
+    """
+    ranked = ranking.ranked_graph(read_graph(spark, data_dir), iterations, reset)
+    stored = OutputFolder(spark, output, "ranked_graph_build").write_graph("ranked_graph", ranked)
+    listed = [name for name in (*EDGE_COLUMNS, "transition") if name in stored.edges.columns]
+    return display.as_one_table(Graph(stored.vertices, stored.edges.select(listed)))
+
+
 def pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
     """The PageRank of every vertex, iterated until each is provably within the tolerance of its limit."""
     return ranking.converged_pagerank(_graph(spark, data_dir), tolerance)
@@ -115,6 +133,29 @@ def node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.node_features(_graph(spark, data_dir))
 
 
+def stored_graph_feature_run(
+    spark: SparkSession, data_dir: str | None, output: str | None = None, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Deliver the node and graph features that the settings select for any stored graph, one row per vertex.
+
+    Stores ``node_features``, ``graph_features`` and a ``drawing``. An algorithm that none of them needs is not run.
+    """
+    graph = read_graph(spark, data_dir or settings.input, settings.vertex_table, settings.edge_table)
+    folder = OutputFolder(spark, output or settings.output, "stored_graph_feature_run")
+    per_vertex, graph_wide = settings.enabled(settings.node_features), settings.enabled(settings.graph_features)
+
+    nodes = measures.node_features(
+        graph, settings.pagerank_iterations, settings.reset_probability, include_isolated=True, features=per_vertex
+    )
+    nodes = folder.write("node_features", nodes.join(graph.vertices, "id", "left_semi"))
+    described = Graph(graph.vertices.drop(*per_vertex).join(nodes, "id"), graph.edges)
+    drawing = display.drawing(described, settings.max_nodes, settings.node_size, settings.edge_width)
+    folder.write_graph("drawing", drawing)
+    # Parquet cannot hold a table without columns, so the size of the graph stands in for an empty choice.
+    summary = folder.write("graph_features", measures.graph_features(graph, graph_wide or ["num_vertices"]))
+    return measures.with_graph_features(nodes, summary) if graph_wide else nodes
+
+
 def importance_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vertices in the order of their PageRank, the first with importance 1."""
     return measures.importance(_graph(spark, data_dir), "pagerank")
@@ -131,13 +172,13 @@ def induced_subgraph(
 ) -> DataFrame:
     """Store the vertices of one type and the edges among them as ``subgraph``, and list those edges."""
     subgraph = subgraphs.induced_subgraph(_graph(spark, data_dir), F.col("type") == vertex_type)
-    return OutputFolder(spark, output).write_graph("subgraph", subgraph).edges
+    return OutputFolder(spark, output, "induced_subgraph").write_graph("subgraph", subgraph).edges
 
 
 def simplify_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the graph as a ``simple_graph`` with one edge per linked pair, and list those edges."""
     graph = _graph(spark, data_dir)
-    simple = OutputFolder(spark, output).write_graph("simple_graph", subgraphs.simplify(graph))
+    simple = OutputFolder(spark, output, "simplify_graph").write_graph("simple_graph", subgraphs.simplify(graph))
     dropped = subgraphs.dropped_by_simplifying(graph, simple).first()
     log.info("Dropped %d edge rows as self-loops and %d for an unlisted end", dropped.self_loops, dropped.unlisted_ends)
     return simple.edges
@@ -148,9 +189,9 @@ def visualization_export(
 ) -> DataFrame:
     """Store the first vertices by id and the edges among them as ``export``, and list both in one table."""
     shown = subgraphs.first_vertices(_graph(spark, data_dir), max_nodes)
-    return display.as_one_table(OutputFolder(spark, output).write_graph("export", shown))
+    return display.as_one_table(OutputFolder(spark, output, "visualization_export").write_graph("export", shown))
 
 
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
     graph = read_graph(spark, data_dir)
-    return Graph(graph.vertices, graph.edges.select(*EDGE_COLUMNS))
+    return Graph(graph.vertices, graph.edges.select([name for name in EDGE_COLUMNS if name in graph.edges.columns]))

@@ -87,3 +87,14 @@ EXPORT = sql.query(
     """SELECT 'vertex' AS kind, * EXCLUDE (g) FROM vertices
        UNION ALL BY NAME SELECT 'edge' AS kind, * EXCLUDE (g) FROM edges""",
 )
+
+RANKED_GRAPH = f"""
+    SELECT 'vertex' AS kind, * FROM graph_vertices JOIN ({PAGERANK}) USING (id)
+    UNION ALL BY NAME SELECT 'edge' AS kind, * FROM ({TRANSITIONS})"""
+
+SELECTED_FEATURES = f"""
+    SELECT id, coalesce(degree, 0) AS degree, coalesce(in_degree, 0) AS in_degree,
+           coalesce(out_degree, 0) AS out_degree, pagerank, clustering_coefficient,
+           ({COMPONENT_COUNT}) AS num_components, ({TRIANGLE_TOTAL}) AS num_triangles,
+           (SELECT density FROM ({GRAPH_METRICS})) AS density
+    FROM ({PAGERANK}) JOIN ({LOCAL_CLUSTERING}) USING (id) LEFT JOIN ({DEGREES}) USING (id)"""

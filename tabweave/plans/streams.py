@@ -18,19 +18,22 @@ from tabweave.streaming import graphs, rows, statistics
 def stream_column_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the count and eight statistics of each feature of the observations current."""
     arriving = stream_table(spark, data_dir, "observations")
-    return statistics.running_profile(arriving, FEATURES, OutputFolder(spark, output)).catch_up()
+    folder = OutputFolder(spark, output, "stream_column_profile")
+    return statistics.running_profile(arriving, FEATURES, folder).catch_up()
 
 
 def stream_daily_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a summary per feature and day of measurement current, despite late and redelivered observations."""
     arriving = stream_table(spark, data_dir, "observations")
-    return statistics.daily_statistics(arriving, FEATURES, OutputFolder(spark, output)).catch_up()
+    folder = OutputFolder(spark, output, "stream_daily_statistics")
+    return statistics.daily_statistics(arriving, FEATURES, folder).catch_up()
 
 
 def stream_feature_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the correlation edges among the features of the observations current."""
     arriving = stream_table(spark, data_dir, "observations")
-    return statistics.running_correlation_edges(arriving, FEATURES, OutputFolder(spark, output)).catch_up()
+    folder = OutputFolder(spark, output, "stream_feature_graph")
+    return statistics.running_correlation_edges(arriving, FEATURES, folder).catch_up()
 
 
 def stream_outlier_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,25 +41,35 @@ def stream_outlier_screen(spark: SparkSession, data_dir: str, output: str | None
     return rows.outlier_screen(
         stream_table(spark, data_dir, "new_observations"),
         lambda: inputs.clean_measurements(inputs.observations(spark, data_dir)).bounds,
-        OutputFolder(spark, output),
+        OutputFolder(spark, output, "stream_outlier_screen"),
     ).catch_up()
 
 
 def stream_similarity_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Link each new observation to all similar ones that have arrived so far."""
     arriving = stream_table(spark, data_dir, "new_observations")
-    return graphs.growing_instance_graph(arriving, FEATURES, OutputFolder(spark, output)).catch_up()
+    folder = OutputFolder(spark, output, "stream_similarity_edges")
+    return graphs.growing_instance_graph(arriving, FEATURES, folder).catch_up()
+
+
+def stream_instance_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the clusters of similar observations current, merging those that a late row joins."""
+    arriving = stream_table(spark, data_dir, "observations")
+    folder = OutputFolder(spark, output, "stream_instance_clusters")
+    return graphs.running_clusters(arriving, FEATURES, folder).catch_up()
 
 
 def stream_node_degrees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the degrees of the stored graph current as its edges arrive."""
-    return graphs.running_degrees(stream_table(spark, data_dir, "graph_edges"), OutputFolder(spark, output)).catch_up()
+    folder = OutputFolder(spark, output, "stream_node_degrees")
+    return graphs.running_degrees(stream_table(spark, data_dir, "graph_edges"), folder).catch_up()
 
 
 def stream_connected_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the component labels of the stored graph current as its edges arrive."""
     vertices, edges = read_table(spark, data_dir, "graph_vertices"), stream_table(spark, data_dir, "graph_edges")
-    return graphs.running_components(vertices, edges, OutputFolder(spark, output)).catch_up()
+    folder = OutputFolder(spark, output, "stream_connected_components")
+    return graphs.running_components(vertices, edges, folder).catch_up()
 
 
 def stream_scoring(
@@ -66,5 +79,5 @@ def stream_scoring(
     return rows.scoring(
         stream_table(spark, data_dir, "new_observations"),
         lambda: inputs.observation_model(spark, data_dir, settings),
-        OutputFolder(spark, output),
+        OutputFolder(spark, output, "stream_scoring"),
     ).catch_up()

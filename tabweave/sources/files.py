@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +36,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Create a small JSON file, failing if it exists already."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> object:
+    """The value in a small JSON file; None if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name in the same store."""
     system, location = _locate(spark, path)

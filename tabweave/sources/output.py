@@ -1,19 +1,20 @@
-"""The output folder of a job.
+"""The output folder of the jobs, in which each job has a subfolder of its own.
 
 Every write goes to a new numbered subfolder of its table and counts only once a marker beside it says that it is
 finished. So a stopped run never shows partial rows, its rerun replaces whatever it left, the previous result stays
 readable in the meantime, and nothing has to be deleted::
 
-    <output>/edges/0000000000-000-full/            left by a stopped run, ignored
-    <output>/edges/0000000000-001-full/            the rerun
-    <output>/edges/0000000000-001-full.done
+    <output>/<job>/edges/0000000000-000-full/            left by a stopped run, ignored
+    <output>/<job>/edges/0000000000-001-full/            the rerun
+    <output>/<job>/edges/0000000000-001-full.done
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -30,59 +31,120 @@ from tabweave.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 MAX_PENDING_UPSERTS = 32
+LAYERS_PER_FOLD = 8
 
-_MARKER = re.compile(r"(?P<folder>(?P<version>\d+)-\d+-(?P<kind>full|part))\.done")
+BUCKET = "_bucket"
+
+_MARKER = re.compile(r"(?P<folder>(?P<version>\d+)-\d+-(?:(?P<full>full)|part(?P<since>\d*)))\.done")
+_NOTES = "_notes.json"
 
 
 class _Write(NamedTuple):
+    """A finished write. It stands in for all writes from the version ``since`` up to its own."""
+
     version: int
-    is_full: bool
+    since: int
     path: str
 
 
-class StoredTable:
-    """One result in an output folder: its latest full write plus the parts written since.
+class Versions:
+    """The finished writes of one result.
 
-    Streams pass their batch id as the ``version``. Writing a version again replaces it, which makes a replayed
-    batch harmless. With a ``key``, a later row replaces an earlier one with the same key.
+    Streams pass their batch id as the ``version``. Writing a version again replaces it, which makes a replayed batch
+    harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, key: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._current_writes())
 
     def location(self) -> str:
-        """The folder of the latest finished write."""
-        writes = self._current_writes()
-        if not writes:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
-        return writes[-1].path
+        """The one folder that holds the whole current result, for other tools."""
+        *earlier, latest = self._required_writes()
+        if earlier:
+            raise ValueError(f"{self.path} is spread over several writes. Export what is read from it to get one.")
+        return latest.path
+
+    def next_version(self) -> int:
+        """The version after the latest finished one."""
+        return max((write.version + 1 for write in self._current_writes()), default=0)
+
+    def notes(self, before: int | None = None) -> dict:
+        """What the latest write, or the latest before a version, recorded about the result."""
+        writes = self._current_writes(before)
+        return (writes and files.read_json(self.spark, f"{writes[-1].path}/{_NOTES}")) or {}
+
+    def publish(
+        self, save: Callable[[str], object], version: int | None = None, since: int = 0, notes: Mapping | None = None
+    ) -> str:
+        """Let ``save`` fill a new subfolder, then mark it as finished and return its path."""
+        prefix = f"{self.next_version() if version is None else version:010d}-"
+        attempts = [int(name.split("-")[1]) for name in self._names() if name.startswith(prefix)]
+        folder = f"{self.path}/{prefix}{max(attempts, default=-1) + 1:03d}-{f'part{since}' if since else 'full'}"
+        save(folder)
+        if notes:
+            files.write_json(self.spark, f"{folder}/{_NOTES}", notes)
+        files.create_marker(self.spark, f"{folder}.done")
+        return folder
+
+    def _names(self) -> list[str]:
+        return files.children(self.spark, self.path)
+
+    def _current_writes(self, before: int | None = None) -> list[_Write]:
+        latest_attempts, current = {}, []
+        for marker in filter(None, map(_MARKER.fullmatch, self._names())):
+            version = int(marker["version"])
+            if before is None or version < before:
+                since = 0 if marker["full"] else int(marker["since"] or version)
+                latest_attempts[version] = _Write(version, since, f"{self.path}/{marker['folder']}")
+        for write in sorted(latest_attempts.values(), reverse=True):
+            if not current or write.version < current[-1].since:
+                current.append(write)
+        return current[::-1]
+
+    def _required_writes(self, before: int | None = None) -> list[_Write]:
+        if writes := self._current_writes(before):
+            return writes
+        raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
+
+
+class StoredTable(Versions):
+    """A table: its latest full write plus the parts written since.
+
+    With a ``key``, a later row replaces an earlier one with the same key. A row for which the SQL condition ``live``
+    is false only deletes its key. Both are stored with the table, so readers need not know them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None, key: Sequence[str], live: str | None
+    ) -> None:
+        super().__init__(spark, path)
+        self.schema, self.key, self.live = schema, list(key), live
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
-        writes = self._current_writes(before)
-        if not writes and self.schema:
+        if self.schema and not self._current_writes(before):
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        paths = [write.path for write in writes] or [self.location()]
-        if not self.key or len(paths) == 1:
+        paths = [write.path for write in self._required_writes(before)]
+        if len(paths) == 1 or not (key := (notes := self.notes(before)).get("key")):
             return reader.parquet(*paths)
         # Only the changes are grouped; the bulk of the table is merely filtered by their keys.
         bulk, changes = reader.parquet(paths[0]), reader.parquet(*paths[1:])
         newest = F.max_by(F.struct(*map(quoted, bulk.columns)), F.col("_metadata.file_path")).alias("_row")
-        unchanged = only(bulk.join(changes, self.key, "left_anti"), bulk.columns)
-        return unchanged.union(changes.groupBy(*self.key).agg(newest).select("_row.*"))
+        unchanged = only(bulk.join(changes, key, "left_anti"), bulk.columns)
+        return unchanged.union(changes.groupBy(*key).agg(newest).select("_row.*").where(notes["live"] or "true"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make the rows the whole content of the table, and return them as stored."""
-        return self._write_rows(rows, version, is_full=True)
+        return self._write_rows(rows, version, since=0)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add the rows to the table, and return them as stored."""
-        return self._write_rows(rows, version, is_full=False)
+        return self._write_rows(rows, version, since=version)
 
     def upsert(self, changed: DataFrame, version: int) -> None:
         """Write only the changed rows, folding them into a full table now and then to keep reads short."""
@@ -90,91 +152,139 @@ class StoredTable:
         if len(self._current_writes()) > MAX_PENDING_UPSERTS:
             self.replace(self.read(), version)
 
-    def publish(self, save: Callable[[str], object], version: int | None = None, is_full: bool = True) -> str:
-        """Let ``save`` fill a new subfolder, then mark it as finished and return its path."""
-        if version is None:
-            version = max((write.version + 1 for write in self._current_writes()), default=0)
-        prefix = f"{version:010d}-"
-        attempts = [int(name.split("-")[1]) for name in self._names() if name.startswith(prefix)]
-        folder = f"{self.path}/{prefix}{max(attempts, default=-1) + 1:03d}-{'full' if is_full else 'part'}"
-        save(folder)
-        files.create_marker(self.spark, f"{folder}.done")
-        return folder
+    def _write_rows(self, rows: DataFrame, version: int | None, since: int) -> DataFrame:
+        """A table that a stream keeps takes no other columns, no other key, and no write from a batch job."""
+        notes = {} if version is None else {"columns": rows.schema.simpleString(), "key": self.key, "live": self.live}
+        if self.exists() and self.notes() != notes:
+            raise ValueError(f"{self.path} holds the table of another writer. Choose another name or folder.")
+        if self.live and not since:
+            rows = rows.where(self.live)
+        folder = self.publish(partial(_write_counted, rows), version, since, notes)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _write_rows(self, rows: DataFrame, version: int | None, is_full: bool) -> DataFrame:
-        return self.spark.read.schema(rows.schema).parquet(self.publish(rows.write.parquet, version, is_full))
 
-    def _names(self) -> list[str]:
-        return files.children(self.spark, self.path)
+class LayeredTables(Versions):
+    """Tables that change together. Each write is a layer that adds rows, and may remove earlier ones by an id.
 
-    def _current_writes(self, before: int | None = None) -> list[_Write]:
-        latest_attempts = {}
-        for marker in filter(None, map(_MARKER.fullmatch, self._names())):
-            version = int(marker["version"])
-            if before is None or version < before:
-                latest_attempts[version] = _Write(version, marker["kind"] == "full", f"{self.path}/{marker['folder']}")
-        writes = sorted(latest_attempts.values())
-        return writes[max((index for index, write in enumerate(writes) if write.is_full), default=0) :]
+    ``ids`` gives, for each table, the columns in which a removed id removes the row. A table with a ``BUCKET`` column
+    is partitioned by it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ids: Mapping[str, Sequence[str]]):
+        super().__init__(spark, path)
+        self.ids = ids
+
+    def read(self, name: str, before: int | None = None, since: int = 0) -> DataFrame:
+        """The rows that are left of the layers from the version ``since`` up to, but not including, ``before``."""
+        layers = [write for write in self._required_writes(before) if write.version >= since]
+        rows = self._stacked(layers, name)
+        if removed := self._stacked(layers[1:], "removed"):
+            removed = removed.toDF("_id", "_removed_in")
+            for column in self.ids[name]:
+                rows = rows.join(removed, F.expr(f"{quoted(column)} = _id AND _layer < _removed_in"), "left_anti")
+        return rows.drop("_layer")
+
+    def replace(self, tables: Mapping[str, DataFrame], version: int | None = None, **notes: object) -> list[DataFrame]:
+        """Make the given tables the whole content, and return them as stored."""
+        return self._write_layer(tables, version, 0, notes)
+
+    def add(self, tables: Mapping[str, DataFrame], version: int, **notes: object) -> list[DataFrame]:
+        """Add a layer, and return its tables as stored. One named ``removed`` lists the ids to remove beforehand.
+
+        Every ``LAYERS_PER_FOLD`` layers are folded into one, as are every so many of those, and so on. A row is thus
+        rewritten a logarithmic number of times, and a read opens a logarithmic number of folders.
+        """
+        added, span = self._write_layer(tables, version, version, notes), 1
+        while version and version % (span * LAYERS_PER_FOLD) == 0:
+            span *= LAYERS_PER_FOLD
+        recent = [write for write in self._current_writes(version + 1) if write.since > version - span]
+        if len(recent) > 1:
+            folded = {name: self.read(name, version + 1, recent[0].since) for name in self.ids}
+            if removed := self._stacked(recent, "removed"):
+                folded["removed"] = removed.drop("_layer").distinct()
+            self._write_layer(folded, version, recent[0].since, notes)
+        return added
+
+    def _write_layer(
+        self, tables: Mapping[str, DataFrame], version: int | None, since: int, notes: Mapping
+    ) -> list[DataFrame]:
+        def save(path: str) -> None:
+            concurrently(self.spark, [partial(_write_counted, rows, f"{path}/{name}") for name, rows in tables.items()])
+
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        folder = self.publish(save, version, since, {**notes, "schemas": schemas})
+        return [self.spark.read.schema(tables[name].schema).parquet(f"{folder}/{name}") for name in self.ids]
+
+    def _stacked(self, layers: Sequence[_Write], name: str) -> DataFrame | None:
+        parts = [
+            self.spark.read.schema(StructType.fromJson(schema))
+            .parquet(f"{layer.path}/{name}")
+            .withColumn("_layer", F.lit(layer.version))
+            for layer in layers
+            if (schema := files.read_json(self.spark, f"{layer.path}/{_NOTES}")["schemas"].get(name))
+        ]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 class OutputFolder:
-    """Named tables, graphs and models under one path; by default a new one under ``spark.checkpoint.dir``."""
+    """Named tables, graphs and models under one path; by default a new one under ``spark.checkpoint.dir``.
+
+    A ``job`` works in its own subfolder, so any jobs can share a path. Readers name a result as ``<job>/<name>``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
-        self.path = str(path).rstrip("/") if path else new_shared_path(spark, "output")
+    def __init__(self, spark: SparkSession, path: str | None = None, job: str | None = None):
+        root = str(path).rstrip("/") if path else new_shared_path(spark, "output")
+        self.spark, self.path = spark, f"{root}/{job}" if job else root
 
-    def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, schema: StructType | None = None, key: Sequence[str] = (), live: str | None = None
+    ) -> StoredTable:
         """The stored table of that name. With a schema, it reads as empty until something is written."""
-        return StoredTable(self.spark, f"{self.path}/{name}", schema, key)
+        return StoredTable(self.spark, f"{self.path}/{name}", schema, key, live)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, report its size and return the stored rows."""
-        folder = self.table(name).publish(lambda path: _write_counted(name, rows, path))
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.table(name).replace(rows)
 
-    def read(self, name: str, key: Sequence[str] = ()) -> DataFrame:
-        """The current rows of a table. One that a stream upserts into needs its key."""
-        return self.table(name, key=key).read()
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.table(name).read()
 
     def export(self, name: str, rows: DataFrame, file_format: str, **options: str) -> str:
         """Write rows for other tools in any format that Spark has (csv, json, orc, ...), and return their folder."""
         return self.table(name).publish(rows.write.format(file_format).options(**options).save)
 
-    def write_graph(self, name: str, graph: Graph) -> Graph:
-        """Replace a graph's vertex table and edge table together, report their sizes and return the stored graph."""
+    def graph(self, name: str) -> LayeredTables:
+        """The vertex table and the edge table of a stored graph. Removing a vertex removes its edges."""
+        return LayeredTables(self.spark, f"{self.path}/{name}", {"vertices": ["id"], "edges": ["src", "dst"]})
 
-        def save(path: str) -> None:
-            concurrently(
-                self.spark,
-                [
-                    lambda: _write_counted(f"{name} vertices", graph.vertices, f"{path}/vertices"),
-                    lambda: _write_counted(f"{name} edges", graph.edges, f"{path}/edges"),
-                ],
-            )
-
-        folder = self.table(name).publish(save)
-        return Graph(
-            self.spark.read.schema(graph.vertices.schema).parquet(f"{folder}/vertices"),
-            self.spark.read.schema(graph.edges.schema).parquet(f"{folder}/edges"),
-            graph.is_simple,
-        )
+    def write_graph(self, name: str, graph: Graph, **notes: object) -> Graph:
+        """Replace a graph's vertex table and edge table together, report their sizes and return the stored graph."""
+        tables = self.graph(name).replace({"vertices": graph.vertices, "edges": graph.edges}, **notes)
+        return Graph(*tables, graph.is_simple)
 
     def read_graph(self, name: str) -> Graph:
         """The current version of a stored graph."""
-        folder = self.table(name).location()
-        return Graph(self.spark.read.parquet(f"{folder}/vertices"), self.spark.read.parquet(f"{folder}/edges"))
+        return Graph(self.graph(name).read("vertices"), self.graph(name).read("edges"))
 
     def write_model(self, name: str, model: PipelineModel) -> None:
         """Replace a saved model."""
-        log.info("Saved %s to %s", name, self.table(name).publish(model.save))
+        log.info("Saved a model to %s", self.table(name).publish(model.save))
+
+    def withdraw_model(self, name: str, reason: str) -> None:
+        """Record that this run has no model, so that an older one does not pass for its result."""
+        log.warning("No model was saved in %s: %s", self.path, reason)
+        self.table(name).publish(lambda folder: None, notes={"withdrawn": reason})
 
     def read_model(self, name: str) -> PipelineModel:
         """Load the current version of a saved model."""
+        if reason := self.table(name).notes().get("withdrawn"):
+            raise FileNotFoundError(f"The latest run saved no model in {self.path}/{name}: {reason}")
         return PipelineModel.load(self.table(name).location())
 
 
-def _write_counted(label: str, rows: DataFrame, path: str) -> None:
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    log.info("Wrote %s: %d rows, %d columns, to %s", label, written.get["rows"], len(rows.columns), path)
+def _write_counted(rows: DataFrame, path: str) -> None:
+    written, buckets = Observation(), [BUCKET] if BUCKET in rows.columns else []
+    gathered = rows.hint("rebalance", BUCKET) if buckets else rows
+    gathered.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=buckets)
+    log.info("Wrote %d rows, %d columns, to %s", written.get["rows"], len(rows.columns), path)

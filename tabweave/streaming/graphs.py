@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tabweave.execution import broadcast_if_small, checkpoint_counted
-from tabweave.functions.columns import KEY
+from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
+from tabweave.functions.columns import KEY, TARGET, finite_or_null, only
 from tabweave.operators.components import label_linked
 from tabweave.operators.degrees import degrees
-from tabweave.operators.instance_graph import additions, instance_name, instance_vertices
+from tabweave.operators.incremental import GrowingGraph, RowIndex
+from tabweave.operators.neighbourhoods import cluster_rows, summarise_clusters
 from tabweave.operators.similarity import MIN_SIMILARITY, Points
 from tabweave.sources.output import OutputFolder
+from tabweave.sources.tables import small_table
 from tabweave.streaming.job import StreamingJob
 
 _SIMILARITY_EDGE_SCHEMA = "src string, dst string, relationship string, weight double, distance double"
@@ -59,16 +61,74 @@ def growing_instance_graph(
     key: str = KEY,
     min_similarity: float = MIN_SIMILARITY,
 ) -> StreamingJob:
-    """Append each usable row once to ``vertices``, and its links to all similar rows so far to ``edges``."""
-    vertex_rows = instance_vertices(rows, features, key, keep=[key, *features]).withColumn("id", instance_name("id"))
-    vertices = output.table("vertices", vertex_rows.schema)
-    edges = output.table("edges", StructType.fromDDL(_SIMILARITY_EDGE_SCHEMA))
+    """Add each usable row once to the graph ``instance_graph``, with its links to all similar rows so far."""
+    graph = GrowingGraph(RowIndex(output, features, key, min_similarity))
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = vertices.read(before=batch_id)
-        known, arrivals = Points(stored, stored.count(), features, key), Points.of(batch, features, key)
-        added = additions(known, arrivals.without(known), min_similarity)
-        edges.append(added.edges, batch_id)
-        vertices.append(added.vertices, batch_id)
+    def result() -> DataFrame:
+        return graph.read().edges if graph.exists() else small_table(output.spark, [], _SIMILARITY_EDGE_SCHEMA)
+
+    return StreamingJob("instance_graph", output, rows, graph.append, result)
 
-    return StreamingJob("instance_graph", output, rows, store_batch, edges.read)
+
+def running_clusters(
+    rows: DataFrame,
+    features: Sequence[str],
+    output: OutputFolder,
+    key: str = KEY,
+    min_similarity: float = MIN_SIMILARITY,
+) -> StreamingJob:
+    """Keep ``members`` at each usable row's cluster of similar rows, and ``clusters`` at a summary of each cluster.
+
+    A batch is clustered together with the stored rows near it, and so links the clusters that those belong to. Only
+    rows whose label changes and clusters that the batch touches are written. No edge is ever stored.
+    """
+    index = RowIndex(output, features, key, min_similarity)
+    nobody = small_table(output.spark, [], rows.schema).selectExpr(key, f"{key} AS component", "0L AS degree", TARGET)
+    members = output.table("members", nobody.select(key, "component").schema, key=[key])
+    clusters = output.table("clusters", summarise_clusters(nobody).schema, key=["component"], live="num_vertices > 0")
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        arrivals = index.unknown(only(batch, [key, *features, TARGET]), batch_id)
+        near = index.near(arrivals, batch_id)
+        both = Points(near.rows.union(arrivals.rows.drop(TARGET)), near.num_rows + arrivals.num_rows, features, key)
+        local = checkpoint(cluster_rows(both, min_similarity))
+
+        # A local cluster is named by one of its rows, a stored one by its smallest, so both are ids in one graph.
+        labels = members.read(before=batch_id)
+        bridges = labels.join(broadcast_if_small(local.selectExpr(key, "component AS src"), both.num_rows), key)
+        bridges = checkpoint(bridges.selectExpr("src", "component AS dst").distinct())
+        touched = bridges.select(F.col("dst").alias("id")).union(local.select("component")).distinct()
+        moves = touched.join(label_linked(bridges), "id", "left").select("id", F.coalesce("component", "id"))
+        moves = broadcast_if_small(*checkpoint_counted(moves.toDF("component", "merged_into")))
+
+        def merged(table: DataFrame, condition: str = "true") -> DataFrame:
+            moved = table.join(moves, "component").where(condition)
+            return moved.withColumn("component", F.col("merged_into")).select(table.columns)
+
+        # The links among the nearby stored rows are in the local degrees, but were counted when those rows came.
+        joined = merged(local).join(arrivals.rows.select(key, TARGET, F.lit(1).alias("is_new")), key, "left")
+        parts = [
+            merged(clusters.read(before=batch_id)).withColumn("num_edges", 2 * F.col("num_edges")),
+            joined.select("component", "is_new", "degree", finite_or_null(TARGET).isNotNull().cast("int"), TARGET),
+        ]
+        if near.num_rows:
+            counted = cluster_rows(near, min_similarity).select(key, F.col("degree").alias("counted"))
+            parts.append(joined.join(counted, key).selectExpr("component", "0", "-counted", "0", "NULL"))
+        absorbed = moves.where("component != merged_into").selectExpr("component", "0", "0", "0", "NULL")
+
+        index.add(arrivals, batch_id)
+        new_members = joined.where("is_new = 1").select(key, "component")
+        members.upsert(merged(labels, "component != merged_into").union(new_members), batch_id)
+        clusters.upsert(_pooled_clusters(reduce(DataFrame.union, parts)).union(absorbed), batch_id)
+
+    return StreamingJob("clusters", output, rows, store_batch, clusters.read)
+
+
+def _pooled_clusters(parts: DataFrame) -> DataFrame:
+    """Add up parts of clusters, in which ``num_edges`` counts each edge at both its ends."""
+    return parts.groupBy("component").agg(
+        F.expr("sum(num_vertices) AS num_vertices"),
+        F.expr("sum(num_edges) DIV 2 AS num_edges"),
+        F.expr("sum(num_labelled) AS num_labelled"),
+        F.expr("sum(num_labelled * target_mean) FILTER (WHERE num_labelled > 0) / sum(num_labelled) AS target_mean"),
+    )

@@ -49,7 +49,7 @@ def daily_statistics(
 def running_correlation_edges(
     rows: DataFrame, features: Sequence[str], output: OutputFolder, threshold: float = correlation.THRESHOLD
 ) -> StreamingJob:
-    """Keep the table ``edges`` at the feature graph of all rows so far.
+    """Keep the table ``correlation_edges`` at the feature graph of all rows so far.
 
     Each batch is folded into the stored moments of every pair, so edges appear, change and vanish without any
     earlier row being read again.
@@ -59,7 +59,7 @@ def running_correlation_edges(
     def edges_of(state: DataFrame) -> DataFrame:
         return correlation_edges(correlation.from_moments(state, features), threshold)
 
-    edges = output.table("edges", edges_of(moments.read()).schema)
+    edges = output.table("correlation_edges", edges_of(moments.read()).schema)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         merged = correlation.pair_moments(batch, features, earlier=moments.read(before=batch_id))

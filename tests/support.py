@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -72,6 +74,24 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def no_slow_steps(spark: SparkSession) -> Iterator[None]:
+    """Check every plan that runs in the block, those behind checkpoints and writes too."""
+    history, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def latest_id() -> int:
+        events.waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = latest_id()
+    yield
+    executions = map(history.execution, range(before + 1, latest_id() + 1))
+    plans = [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+    assert plans
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert not [plan for plan in plans if slow_step in plan]
+
+
 def unmerged_partitions(spark: SparkSession):
     """A block in which tiny shuffles keep all their partitions, as large ones would."""
     return session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})

@@ -2,14 +2,20 @@ import datetime
 import logging
 import math
 
+import numpy as np
 import pytest
 
+from tabweave import cli
+from tabweave.execution import session_options
+from tabweave.operators.boosting import model_features
 from tabweave.plans import csv_input
 from tabweave.settings import ModelSettings, RunSettings
 from tabweave.sources import uploads
 from tabweave.sources.csv_files import UnreadableInput, read_csv, read_landing_folder
+from tabweave.sources.output import OutputFolder
 from tabweave.sources.synthetic import demo_table
 from tabweave.sources.tables import VALUE_COLUMNS, small_table
+from tests import brute_force
 from tests.support import INF, assert_same_rows, lookup
 
 # Deliberately corrupted lines, made up for the test, with the three values that each should give.
@@ -27,7 +33,10 @@ DIRTY_LINES = {
     "a,b,c": (None, None, None),
     "# a comment": (None, None, None),
     "x" * 30_000 + ",8": (None, 8.0, None),
-    "6" + "," * 30_000: (6.0, None, None),
+    "6" + "," * 300_000: (6.0, None, None),
+    '"6"' + "," * 300_000: (6.0, None, None),
+    "\t": (None, None, None),
+    "1\r2,3": (None, 3.0, None),
 }
 
 
@@ -78,7 +87,7 @@ def test_export_and_load_give_the_same_rows(spark, output, caplog):
     table = demo_table(spark, 100, num_partitions=3).select(*VALUE_COLUMNS)
     with caplog.at_level(logging.INFO, "tabweave"):
         csv_input.csv_load(spark, output.export("demo", table, "csv", header="true"), output.path)
-    assert_same_rows(output.read("rows").drop("file_id"), table)
+    assert_same_rows(output.read("csv_load/rows").drop("file_id"), table)
     assert "100 rows, 17 columns" in caplog.text
 
 
@@ -119,8 +128,8 @@ def test_from_files_to_a_ranking_and_again(spark, output):
     folder = output.export("demo", demo_table(spark, 2000).select(*VALUE_COLUMNS), "csv", header="true")
     for _ in range(2):
         csv_input.csv_to_feature_importance(spark, folder, output.path)
-    ranking = output.read("importance")
-    assert ranking.count() == output.read_graph("feature_graph").vertices.count() == 16
+    ranking = output.read("csv_to_feature_importance/importance")
+    assert ranking.count() == output.read_graph("csv_to_feature_importance/feature_graph").vertices.count() == 16
     assert lookup(ranking, "position", "feature")[1] == "feature_15"
 
 
@@ -129,12 +138,14 @@ def test_from_files_to_a_saved_model(spark, output):
 
     summary = csv_input.csv_to_model(spark, folder, output.path, RunSettings(model=ModelSettings(num_trees=3))).first()
 
+    output = OutputFolder(spark, output.path, "csv_to_model")
     matrix, errors = output.read("feature_matrix"), lookup(output.read("fold_errors"), "fold", "num_rows")
     assert (summary.rows_loaded, summary.num_edges) == (1500, output.read_graph("feature_graph").edges.count())
     assert summary.rows_clean == matrix.count() == sum(errors.values())
     assert len(matrix.columns) == 144 and sorted(errors) == [0, 1, 2, 3, 4]
     assert summary.cv_rmse <= 0.7 * summary.target_std
     assert output.read_model("model").stages[-1].getNumTrees == 3
+    assert model_features(output.read_model("model")) == matrix.drop("target").columns
 
 
 def test_ingest_takes_each_file_once_across_runs(spark, tmp_path, output):
@@ -144,4 +155,66 @@ def test_ingest_takes_each_file_once_across_runs(spark, tmp_path, output):
 
     write(landing / "no_header" / "2.csv", complete, "", complete)
     assert sorted(csv_input.stream_csv_ingest(spark, str(landing), output.path).collect()) == [(1, 2, 1), (2, 2, 2)]
-    assert output.read("rows").count() == 4
+    assert output.read("stream_csv_ingest/rows").count() == 4
+
+
+@pytest.mark.parametrize("job", [csv_input.csv_load, csv_input.stream_csv_ingest], ids=["batch", "stream"])
+def test_no_file_or_line_of_an_untidy_folder_is_lost(spark, tmp_path, output, job):
+    landing = tmp_path / "landing"
+    write(landing / "with_header" / "1.csv", "", "1", "\t")
+    write(landing / "no_header" / "2.csv", "\ufeff2\r", "3" + "," * 200_000)
+    write(landing / "zimnax-6.csv", "a", "4")
+    write(landing / "deeper" / "down" / "other.csv", "a", "5")
+
+    job(spark, str(landing), output.path)
+
+    rows = output.read(f"{job.__name__}/rows").select("feature_1", "file_id").collect()
+    file_of = dict(rows)
+    assert len(rows) == 6 and [file_of[value] for value in (1, None, 2, 3)] == [1, 1, 2, 2]
+    assert len({None, 1, 2, file_of[4], file_of[5]}) == 5
+
+
+def test_a_file_that_is_read_in_pieces_loses_only_its_header(spark, tmp_path):
+    write(tmp_path / "1.csv", "a", *map(str, range(3000)))
+    pieces = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.execution.arrow.maxRecordsPerBatch": 100}
+    with session_options(spark, pieces):
+        assert sorted(row.a for row in read_landing_folder(spark, str(tmp_path), "a").collect()) == list(range(3000))
+
+
+def test_scan_keeps_the_names_and_infers_the_types(spark, tmp_path, output):
+    header = "n,big,huge,x,ok,day,at,a.note"
+    write(tmp_path / "in" / "a.csv", header, f"1,3000000000,{'9' * 22},Inf,TRUE,2025-03-01,2025-03-01 10:00:00,x")
+    write(tmp_path / "in" / "b.csv", "", header, " 2 ,1,1,1" + "," * 200_000)
+    table = csv_input.csv_scan(spark, str(tmp_path / "in"), output.path)
+    types = ["int", "bigint", "decimal(38,0)", "double", "boolean", "date", "timestamp", "string"]
+    assert table.dtypes == list(zip(header.split(","), types))
+    assert sorted(row[:5] for row in table.collect()) == [(1, 3 * 10**9, 10**22 - 1, INF, True), (2, 1, 1, 1.0, None)]
+
+
+def test_files_of_any_layout_are_ranked_under_their_own_names(spark, tmp_path, output):
+    random = np.random.default_rng(0)
+
+    def numbers(rows, columns):
+        signal = random.standard_t(5, (rows, 3)) @ random.normal(size=(3, columns))
+        return [",".join(map(str, row)) for row in signal + random.normal(size=signal.shape)]
+
+    files = {
+        1: (True, ["", 'a,target,"b,c",a,d,site,empty', *(f"{line},x," for line in numbers(200, 5)), "1,1,1,1,1,,"]),
+        2: (False, [*numbers(150, 20), "NaN" + ",1" * 19, "Inf" + ",1" * 25]),
+        3: (False, [",".join(["1"] * 500)]),
+        4: (True, ["x,y", "1,", ",2"]),
+        5: (True, ["only,names"]),
+        6: (True, ["target,note", "Inf,a", "2,b"]),
+    }
+    for file_id, (has_header, lines) in files.items():
+        write(tmp_path / "in" / ("" if has_header else "no_header") / f"{file_id} upload.csv", *lines)
+
+    cli.main(["csv_upload_importance", str(tmp_path / "in"), "--output", output.path])
+
+    expected = [(file_id, *row) for file_id, file in files.items() for row in brute_force.csv_importance(*file)]
+    ranking = sorted(output.read("csv_upload_importance/result").collect())
+    assert ranking == list(map(pytest.approx, expected))
+    graph = output.read_graph("csv_upload_importance/feature_graphs")
+    assert (graph.vertices.count(), graph.edges.count()) == (len(ranking), sum(row.num_links for row in ranking))
+    loaded = lookup(output.read("csv_upload_importance/cleaning_report"), "file_id", "rows_loaded")
+    assert loaded == {1: 201, 2: 152, 3: 1, 4: 2, 6: 2}

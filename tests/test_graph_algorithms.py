@@ -1,3 +1,4 @@
+import json
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabweave import Graph
+from tabweave import Graph, cli
 from tabweave.execution import session_options
 from tabweave.graph import NotConverged
 from tabweave.operators import components, graph_features, pagerank, subgraphs, triangles
@@ -108,17 +109,23 @@ def test_triangles_and_clustering_around_hubs(spark):
     )
 
 
-def test_triangle_estimate_is_close_and_repeatable(spark):
-    edges = [pair for start in range(0, 1200, 40) for pair in combinations(range(start, start + 40), 2)]
-    graph, total = graph_of(spark, range(1200), edges), 30 * 9880
+def test_triangle_estimate_is_close_and_repeatable_with_many_on_a_few_edges(spark):
+    bands = spark.range(150_000).selectExpr("id AS src", "explode(sequence(id + 1, id + 3)) AS dst")
+    to_hubs = spark.range(-3, 150_000).selectExpr("id AS src", "explode(array(-1L, -2L, -3L, -9L)) AS dst")
+    graph = Graph(spark.range(-3, 150_003), bands.union(to_hubs))
+    total = triangles.triangle_total(graph).first()[0]
 
-    estimate = triangles.estimate_triangle_total(graph)
+    estimate = triangles.estimate_triangle_total(graph, relative_error=0.05)
 
-    assert estimate != total and estimate == pytest.approx(total, rel=0.1)
-    assert estimate == triangles.estimate_triangle_total(Graph(graph.vertices, graph.edges.repartition(3)))
+    assert estimate != total and estimate == pytest.approx(total, rel=0.05)
+    assert estimate == triangles.estimate_triangle_total(Graph(graph.vertices, graph.edges.repartition(3)), 0.05)
     assert triangles.estimate_triangle_total(graph_of(spark, range(7), DIRECTED)) == 1
 
 
+def test_triangles_among_hubs_are_counted_exactly(spark):
+    assert triangles._colourful_total(graph_of(spark, range(40), list(combinations(range(40), 2))), 4) == 9880
+
+
 def test_triangle_estimate_of_the_stored_graph(spark, data_dir):
     exact = run_sql(data_dir, stored_graph_sql.GRAPH_FEATURES).to_pylist()[0]
     estimated = stored_graph.approx_triangle_total(spark, data_dir).first().asDict()
@@ -195,3 +202,63 @@ def test_missing_or_malformed_graphs_are_rejected(spark):
         Graph(spark.range(1), spark.range(1))
     with pytest.raises(ValueError, match="betweenness"):
         graph_features.importance(graph_of(spark, [], []), "betweenness")
+
+
+def test_pagerank_leaves_the_settings_of_its_caller_alone(spark, monkeypatch):
+    advance, seen = pagerank._Flow.advance, []
+
+    def watched(flow, *arguments):
+        for name in ("spark.sql.adaptive.enabled", "spark.sql.session.timeZone"):
+            seen.extend(session.conf.get(name) for session in (spark, flow.links.sparkSession))
+        return advance(flow, *arguments)
+
+    monkeypatch.setattr(pagerank._Flow, "advance", watched)
+    with session_options(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert pagerank.pagerank(graph_of(spark, range(7), DIRECTED), 1).sparkSession is spark
+    assert seen == ["true", "False", "Asia/Tokyo", "Asia/Tokyo"]
+
+
+def test_unselected_algorithms_do_not_run(spark, monkeypatch):
+    graph = graph_of(spark, range(7), DIRECTED)
+    for algorithm in ("pagerank", "connected_components"):
+        monkeypatch.setattr(graph_features, algorithm, lambda *_: pytest.fail("an unselected algorithm ran"))
+    nodes = graph_features.node_features(graph, features=["clustering_coefficient", "in_out_ratio"])
+    assert nodes.where("id = 3").collect() == [(3, 1 / 3, 2.0)]
+    assert graph_features.graph_features(graph, ["num_triangles", "num_edges"]).collect() == [(1, 5)]
+
+    for algorithm in ("local_clustering", "triangle_total", "stored_simple"):
+        monkeypatch.setattr(graph_features, algorithm, lambda *_: pytest.fail("an unselected algorithm ran"))
+    assert graph_features.node_features(graph, features=["degree"]).count() == 6
+    assert graph_features.graph_features(graph, ["num_vertices"]).collect() == [(7,)]
+    with pytest.raises(ValueError, match="betweenness"):
+        graph_features.node_features(graph, features=["betweenness"])
+
+
+def test_a_ranked_graph_is_the_input_of_a_run_from_a_settings_file(spark, tiny_data_dir, tmp_path, output):
+    stored_graph.ranked_graph_build(spark, tiny_data_dir, output.path)
+    ranked, name = output.read_graph("ranked_graph_build/ranked_graph"), "stored_graph_feature_run"
+    assert "loaded_at" in ranked.edges.columns
+    settings = {
+        "input": output.graph("ranked_graph_build/ranked_graph").location(),
+        "output": output.path,
+        "triangle_count": False,
+        "node_features": ["pagerank", "clustering_coefficient"],
+        "graph_features": ["num_edges", "num_triangles"],
+        "max_nodes": 30,
+        "node_size": "pagerank",
+        "edge_width": "transition",
+    }
+    (tmp_path / "run.toml").write_text("".join(f"{key} = {json.dumps(value)}\n" for key, value in settings.items()))
+
+    cli.main([name, "--settings", str(tmp_path / "run.toml")])
+
+    ranks, drawing = lookup(ranked.vertices, "id", "pagerank"), output.read_graph(f"{name}/drawing")
+    assert output.read(f"{name}/result").columns == ["id", "pagerank", "num_edges"]
+    assert lookup(output.read(f"{name}/node_features"), "id", "pagerank") == pytest.approx(ranks)
+    assert output.read(f"{name}/graph_features").collect() == [(ranked.edges.count(),)]
+    shown = lookup(drawing.vertices, "id", "node_size")
+    assert shown == pytest.approx({vertex: ranks[vertex] for vertex in sorted(ranks)[:30]})
+    among = [edge for edge in ranked.edges.select("src", "dst", "transition").collect() if {*edge[:2]} <= {*shown}]
+    assert sorted(drawing.edges.collect()) == sorted(among)
+    with pytest.raises(FileNotFoundError, match="No graph"):
+        stored_graph.ranked_graph_build(spark, str(tmp_path))

@@ -1,19 +1,21 @@
 from collections import Counter
 from math import comb
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabweave import execution
-from tabweave.operators import instance_graph, neighbourhoods, row_features, similarity
+from tabweave.operators import incremental, instance_graph, neighbourhoods, row_features, similarity, twins
 from tabweave.operators.graph_features import graph_features
 from tabweave.operators.grid import MAX_AXES, Grid, choose_grid
+from tabweave.operators.incremental import GrowingGraph, RowIndex
 from tabweave.operators.similarity import Points, close_pairs, close_pairs_between
-from tabweave.plans import instance_graphs, instance_graphs_sql
+from tabweave.plans import inputs, instance_graphs, instance_graphs_sql
 from tabweave.sources.tables import small_table
 from tests import brute_force
-from tests.support import INF, NAN, assert_same_rows, lookup, numeric_table, run_sql, unmerged_partitions
+from tests.support import INF, NAN, assert_same_rows, lookup, numeric_table, physical_plan, run_sql, unmerged_partitions
 
 
 def clumps(num_rows, seed=0):
@@ -70,14 +72,16 @@ def test_the_many_axes_of_a_huge_table_give_the_same_pairs(spark, monkeypatch):
     assert found == pytest.approx(brute_force.close_pairs(values, None, 1.0))
 
 
-@pytest.mark.parametrize("left_is_small", [True, False])
-def test_close_pairs_between_two_tables_equal_brute_force(spark, monkeypatch, left_is_small):
+@pytest.mark.parametrize("left_is_small, crowded", [(True, False), (True, True), (False, True)])
+def test_close_pairs_between_two_tables_equal_brute_force(spark, monkeypatch, left_is_small, crowded):
     if not left_is_small:
         monkeypatch.setattr(execution, "MAX_BROADCAST_VALUES", 0)
+    if crowded:
         monkeypatch.setattr(similarity, "MAX_TILE_ROWS", 25)
     left, right = clumps(200, seed=1), clumps(600, seed=2)
     pairs = close_pairs_between(*(Points.of(numeric_table(spark, side)) for side in (left, right)), 1.5)
     assert distances(pairs) == pytest.approx(brute_force.close_pairs(left, right, 1.5))
+    assert ("src_stripe" in physical_plan(pairs)) == crowded
 
 
 def test_grid_skips_useless_axes_and_refines_as_the_table_grows():
@@ -89,13 +93,11 @@ def test_grid_skips_useless_axes_and_refines_as_the_table_grows():
     assert len(large.axes) > len(small.axes)
 
 
-def test_approximate_edges_are_true_and_nearly_all(spark, data_dir):
+def test_no_edge_at_the_wide_radius_is_missed(spark, data_dir):
     found = distances(instance_graphs.approx_similarity_edges(spark, data_dir))
     rows = run_sql(data_dir, instance_graphs_sql.WIDE_SIMILARITY_EDGES).to_pylist()
     exact = {(row["src"], row["dst"]): row["distance"] for row in rows}
-    assert found == pytest.approx({pair: exact[pair] for pair in found})
-    assert len(found) >= 0.95 * len(exact)
-    assert all(distance > 0.75 for pair, distance in exact.items() if pair not in found)
+    assert found == pytest.approx(exact)
 
 
 def test_summaries_over_distinct_vectors_equal_the_full_graph(spark):
@@ -154,17 +156,73 @@ def test_merging_equals_a_fresh_build_and_can_be_repeated(spark, output):
     before, after = clumps(300), clumps(360, seed=3)
     after[:250], after[260] = before[:250], NAN
     merged_rows = numeric_table(spark, after)
-    changes, features = merged_rows.where("row_id >= 250"), merged_rows.columns[1:]
-    stored = output.write_graph("graph", instance_graph.growable_graph(Points.of(numeric_table(spark, before))))
+    graph = GrowingGraph(RowIndex(output, merged_rows.columns[1:]))
+    graph.build(Points.of(numeric_table(spark, before)))
+    fresh = instance_graph.growable_graph(Points.of(merged_rows))
 
-    once = output.write_graph("graph", instance_graph.merge_rows(stored, changes, features))
-    twice = instance_graph.merge_rows(output.read_graph("graph"), changes, features)
+    for _ in range(2):
+        graph.merge(merged_rows.where("row_id >= 250"))
+        assert_same_rows(output.read_graph("instance_graph").vertices, fresh.vertices)
+        assert_same_rows(output.read_graph("instance_graph").edges, fresh.edges)
+    with pytest.raises(ValueError, match="least similarity"):
+        GrowingGraph(RowIndex(output, merged_rows.columns[1:], min_similarity=0.4)).merge(merged_rows)
 
-    fresh = instance_graph.growable_graph(Points.of(merged_rows))
-    assert_same_rows(once.vertices, fresh.vertices)
-    assert_same_rows(once.edges.drop("is_new"), fresh.edges)
-    assert_same_rows(twice.vertices, once.vertices)
-    assert_same_rows(twice.edges, once.edges)
+
+def test_a_small_change_reads_and_writes_only_the_buckets_that_it_touches(spark, output, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 100)
+    rows = spark.range(4000).selectExpr("id AS row_id", "id * 0.75D AS x")
+    graph, folder = GrowingGraph(RowIndex(output, ["x"])), Path(output.path)
+    graph.build(Points.of(rows))
+    change = small_table(spark, [(7, 1500.1)], rows.schema)
+    graph.merge(change)
+    touched = {(path.parent.name, path.name) for path in folder.glob("row_index/*part1/*/_bucket=*")}
+    assert len(touched) <= 3 and len(list(folder.glob("row_index/*full/keys/_bucket=*"))) == 40
+
+    # Everything else is deliberately corrupted, so that reading any of it fails.
+    for file in folder.glob("*/*full/**/*.parquet"):
+        if (file.parents[1].name, file.parent.name) not in touched:
+            file.write_bytes(b"spoiled")
+    added = graph.merge(change)
+
+    assert sorted(edge.dst for edge in added.edges.collect()) == ["instance_1999", "instance_2000", "instance_2001"]
+
+
+def test_rows_can_be_merged_into_the_graph_that_the_build_job_stored(spark, tiny_data_dir, output):
+    instance_graphs.instance_graph_build(spark, tiny_data_dir, output.path)
+    merged = instance_graphs.instance_graph_merge(spark, tiny_data_dir, output.path)
+
+    new = inputs.new_observations(spark, tiny_data_dir)
+    kept = inputs.cleaned_observations(spark, tiny_data_dir).join(new, "row_id", "left_anti").select(new.columns)
+    fresh = instance_graph.growable_graph(Points.of(kept.union(new)))
+    assert_same_rows(merged.drop("is_new"), fresh.edges.drop("relationship"))
+
+
+def test_merging_twins_changes_no_link(spark, monkeypatch):
+    monkeypatch.setattr(twins, "MIN_CLUMP_ROWS", 20)
+    random = np.random.default_rng(0)
+    # Tight clumps that are fully linked, just a radius apart, and far away; a loose one; and stray rows among them.
+    shapes = [([0, 0, 0], 0.01), ([0.6, 0, 0], 0.001), ([0, 1, 0], 0.01), ([9, 9, 9], 0.02), ([0, 0, 1.2], 0.3)]
+    values = random.permutation(np.vstack([random.normal(centre, noise, (150, 3)) for centre, noise in shapes]))
+
+    merged = twins.merge_twins(Points.of(numeric_table(spark, values)), 1.0).rows.toPandas().set_index("row_id")
+
+    assert len(merged.drop_duplicates()) < 0.8 * len(values)
+    linked = brute_force.close_pairs(merged.sort_index().to_numpy(), None, 1.0)
+    assert linked.keys() == brute_force.close_pairs(values, None, 1.0).keys()
+
+
+def test_a_huge_clump_of_unequal_rows_is_never_paired_up(spark):
+    values = np.random.default_rng(0).normal(0, 0.001, (30_002, 15))
+    values[-2:, 0] = 1.0, 50.0
+    points, size = Points.of(numeric_table(spark, values)), 30_000
+    reached = len(brute_force.close_pairs(values[-2:-1], values[:size], 1.0))
+
+    features = neighbourhoods.instance_graph_features(points).first()
+    matrix = row_features.with_row_graph_features(points)
+
+    assert 0 < reached < size and features.num_components == 2
+    assert (features.num_edges, features.num_triangles) == (comb(size, 2) + reached, comb(size, 3) + comb(reached, 2))
+    assert lookup(matrix, "row_id", "in_degree") == {**{key: key for key in range(size)}, size: reached, size + 1: 0}
 
 
 def test_no_rows_give_an_empty_graph(spark):

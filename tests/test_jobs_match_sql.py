@@ -20,7 +20,7 @@ from tabweave.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_table, physical_plan, run_sql
+from tests.support import assert_same_table, no_slow_steps, run_sql
 
 JOBS_AND_SQL = {
     csv_input.csv_schema_inference: csv_input_sql.FILE_SCHEMAS,
@@ -67,6 +67,8 @@ JOBS_AND_SQL = {
     stored_graph.triangle_total: stored_graph_sql.TRIANGLE_TOTAL,
     stored_graph.pagerank: stored_graph_sql.PAGERANK,
     stored_graph.pagerank_transitions: stored_graph_sql.TRANSITIONS,
+    stored_graph.ranked_graph_build: stored_graph_sql.RANKED_GRAPH,
+    stored_graph.stored_graph_feature_run: stored_graph_sql.SELECTED_FEATURES,
     stored_graph.weighted_pagerank: stored_graph_sql.WEIGHTED_PAGERANK,
     stored_graph.connected_components: stored_graph_sql.COMPONENTS,
     stored_graph.triangle_count: stored_graph_sql.TRIANGLE_COUNTS,
@@ -93,6 +95,7 @@ JOBS_AND_SQL = {
     streams.stream_feature_graph: streams_sql.CORRELATION_EDGES,
     streams.stream_outlier_screen: streams_sql.VERDICTS,
     streams.stream_similarity_edges: streams_sql.SIMILARITY_EDGES,
+    streams.stream_instance_clusters: instance_graphs_sql.CLUSTERS,
     streams.stream_node_degrees: stored_graph_sql.DEGREES,
     streams.stream_connected_components: stored_graph_sql.COMPONENTS,
 }
@@ -100,8 +103,7 @@ JOBS_AND_SQL = {
 
 @pytest.mark.parametrize("job", JOBS_AND_SQL, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, job):
-    result = job(spark, data_dir)
+    with no_slow_steps(spark):
+        result = job(spark, data_dir).toArrow()
 
-    assert_same_table(result.toArrow(), run_sql(data_dir, JOBS_AND_SQL[job]))
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in physical_plan(result)
+    assert_same_table(result, run_sql(data_dir, JOBS_AND_SQL[job]))

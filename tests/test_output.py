@@ -52,6 +52,32 @@ def test_upserts_keep_the_latest_row_and_are_folded_together(spark, output, monk
     assert lookup(table.read(), "id", "n") == {1: 4, 2: None, 3: 3}
     assert lookup(table.read(before=2), "id", "n") == {1: 1, 2: None}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert output.read("counts").count() == 3
+    with pytest.raises(ValueError, match="several writes"):
+        output.table("counts").location()
+
+
+def test_the_table_of_a_stream_takes_no_other_writer(spark, output):
+    output.table("edges").append(spark.range(2), 0)
+    for intrusion in (
+        lambda: output.table("edges").replace(spark.range(2).toDF("other"), 0),
+        lambda: output.table("edges", key=["id"]).upsert(spark.range(2), 1),
+        lambda: output.write("edges", spark.range(9)),
+    ):
+        with pytest.raises(ValueError, match="another writer"):
+            intrusion()
+    assert ids(output.read("edges")) == [0, 1]
+
+
+def test_layers_are_folded_without_rewriting_the_base(spark, output, monkeypatch):
+    monkeypatch.setattr(output_module, "LAYERS_PER_FOLD", 2)
+    tables = output_module.LayeredTables(spark, output.path, {"rows": ["id"]})
+    tables.replace({"rows": spark.range(3)})
+    for version, (added, removed) in enumerate([(10, 0), (11, 10), (0, 1), (11, 11), (12, 99)], 1):
+        tables.add({"rows": spark.range(added, added + 1), "removed": spark.range(removed, removed + 1)}, version)
+    assert (ids(tables.read("rows")), ids(tables.read("rows", before=3))) == ([0, 2, 11, 12], [1, 2, 11])
+    folders = sorted({Path(file).parents[1].name for file in tables.read("rows").inputFiles()})
+    assert folders == ["0000000000-000-full", "0000000004-001-part1", "0000000005-000-part5"]
 
 
 def test_reading_what_was_never_written_fails(output):
@@ -81,6 +107,7 @@ def test_settings_file(tmp_path):
 
 def test_command_line_runs_a_job_and_stores_its_result(spark, tiny_data_dir, output):
     cli.main(["visualization_export", tiny_data_dir, "--output", output.path, "--set", "max_nodes=7"])
-    assert output.read("result").where("kind = 'vertex'").count() == output.read_graph("export").vertices.count() == 7
+    assert output.read("visualization_export/result").where("kind = 'vertex'").count() == 7
+    assert output.read_graph("visualization_export/export").vertices.count() == 7
     with pytest.raises(SystemExit):
         cli.main(["node_degrees", tiny_data_dir, "--set", "colour=red"])

@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from tabweave.execution import session_options
 from tabweave.operators.boosting import score
-from tabweave.plans import stored_graph_sql, streams, streams_sql
+from tabweave.plans import instance_graphs_sql, stored_graph_sql, streams, streams_sql
 from tabweave.settings import ModelSettings, RunSettings
 from tabweave.sources import files
-from tabweave.sources.tables import read_table
-from tests.support import assert_same_rows, assert_same_table, run_sql
+from tabweave.sources.tables import read_table, small_table
+from tabweave.streaming.graphs import running_clusters
+from tests.support import assert_same_rows, assert_same_table, lookup, run_sql
 
 STREAMS = {
     streams.stream_column_profile: ("observations", streams_sql.COLUMN_PROFILES),
@@ -21,10 +22,18 @@ STREAMS = {
     streams.stream_feature_graph: ("observations", streams_sql.CORRELATION_EDGES),
     streams.stream_outlier_screen: ("new_observations", streams_sql.VERDICTS),
     streams.stream_similarity_edges: ("new_observations", streams_sql.SIMILARITY_EDGES),
+    streams.stream_instance_clusters: ("observations", instance_graphs_sql.CLUSTERS),
     streams.stream_node_degrees: ("graph_edges", stored_graph_sql.DEGREES),
     streams.stream_connected_components: ("graph_edges", stored_graph_sql.COMPONENTS),
 }
 
+UPSERTED_TABLES = {
+    streams.stream_daily_statistics: "daily_statistics",
+    streams.stream_instance_clusters: "clusters",
+    streams.stream_node_degrees: "degrees",
+    streams.stream_connected_components: "components",
+}
+
 
 class Arrivals:
     """A data folder in which one table arrives out of order, in three pieces that overlap."""
@@ -69,6 +78,8 @@ def test_stream_resumes_without_losing_or_doubling_input(spark, data_dir, tmp_pa
         result = run_with_a_stop(lambda: job(spark, arrivals.path, output.path), arrivals, monkeypatch)
 
     assert_same_table(result.toArrow(), run_sql(arrivals.path, expected))
+    if job in UPSERTED_TABLES:
+        assert_same_rows(output.read(f"{job.__name__}/{UPSERTED_TABLES[job]}"), result)
 
 
 def test_scoring_uses_one_model_and_scores_each_key_once(spark, tiny_data_dir, tmp_path, output, monkeypatch):
@@ -81,7 +92,7 @@ def test_scoring_uses_one_model_and_scores_each_key_once(spark, tiny_data_dir, t
 
     result = run_with_a_stop(run, arrivals, monkeypatch)
 
-    model = output.read_model("model")
+    model = output.read_model("stream_scoring/model")
     assert model.stages[-1].getNumTrees == 2
     expected = score(model, read_table(spark, tiny_data_dir, "new_observations").distinct())
     assert_same_rows(result, expected.select(result.columns))
@@ -96,3 +107,18 @@ def test_screen_keeps_its_bounds_when_the_known_rows_change(spark, tiny_data_dir
     pq.write_table(pq.read_table(known)[:2], known)
 
     assert_same_table(streams.stream_outlier_screen(spark, arrivals.path, output.path).toArrow(), expected)
+
+
+def test_streams_can_share_an_output_folder(spark, tiny_data_dir, output):
+    for job in (streams.stream_similarity_edges, streams.stream_feature_graph, streams.stream_similarity_edges):
+        assert_same_table(job(spark, tiny_data_dir, output.path).toArrow(), run_sql(tiny_data_dir, STREAMS[job][1]))
+
+
+def test_a_late_row_with_the_smallest_key_merges_two_clusters(spark, tmp_path, output):
+    schema, folder = "row_id bigint, x double, target double", str(tmp_path / "rows")
+    early = [(5, -0.9, 1.0), (6, 0.0, float("inf")), (7, 1.6, 3.0), (8, 1.6, None), (9, 50.0, None)]
+    for rows in (early, [(1, 0.8, 8.0), (9, 0.0, 0.0)]):
+        small_table(spark, rows, schema).coalesce(1).write.parquet(folder, mode="append")
+        clusters = running_clusters(spark.readStream.schema(schema).parquet(folder), ["x"], output).catch_up()
+    assert sorted(clusters.collect()) == [(1, 5, 5, 3, 4.0), (9, 1, 0, 0, None)]
+    assert lookup(output.read("members"), "row_id", "component") == {1: 1, 5: 1, 6: 1, 7: 1, 8: 1, 9: 9}
