@@ -8,6 +8,7 @@ region is then widened to the element that holds it, so that short paragraphs an
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -44,8 +45,9 @@ FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager header masthead banner topbar toolbar
     footer contentinfo copyright sidebar side aside complementary widget related recommended teaser share sharing social
     notice alert cookie cookies consent gdpr popup modal dialog ad ads advert adverts advertisement advertising promo
-    sponsor sponsored newsletter subscribe signup login search comment comments reply replies disqus""".split()
+    sponsor sponsored newsletter subscribe signup login search form comment comments reply replies disqus""".split()
 )
+ARTICLE_WORDS = frozenset("article post entry story".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
@@ -74,7 +76,9 @@ def main_text(html: str) -> str:
     ratios = np.array([line.weight / line.tags for line in lines])
     if not ratios.any():
         return ""
-    return "\n".join(line.text for line in _content_region(lines, high_cluster(smooth(np.sqrt(ratios)))))
+    # The square root keeps one huge paragraph from forming the high cluster alone.
+    is_dense = high_cluster(smooth(np.sqrt(ratios)))
+    return "\n".join(line.text for line in _content_region(lines, is_dense, " ".join(reader.title.split())))
 
 
 def smooth(values: np.ndarray, sigma: float = SMOOTHING_SIGMA) -> np.ndarray:
@@ -96,7 +100,7 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
 
 @dataclass(eq=False)
 class _Element:
-    """``shape`` is equal for elements that have the same tags and classes all the way up."""
+    """``shape`` is equal for elements that have the same tags and names all the way up."""
 
     tag: str
     parent: _Element | None
@@ -123,18 +127,27 @@ class _Line:
     def content_chars(self) -> int:
         """The characters that speak for content: none in furniture and menus, more in a declared article."""
         in_prose = self.block.tag == "p" or self.block.tag in HEADINGS
-        if self.block.is_furniture or (self.link_chars > MAX_LINK_SHARE * len(self.text) and not in_prose):
+        if self.block.is_furniture or (self._is_link() and not in_prose):
             return 0
         return max(len(self.text) - self.link_chars, 1) * (DECLARED_WEIGHT if self.block.is_declared else 1)
 
+    def is_boxed_link(self, core: _Element) -> bool:
+        return self.block.tag == "p" and self._is_link() and self.block.holder.shape != core.shape
 
-def _content_region(lines: Sequence[_Line], is_dense: np.ndarray) -> list[_Line]:
+    def _is_link(self) -> bool:
+        return self.link_chars > MAX_LINK_SHARE * len(self.text)
+
+
+def _content_region(lines: Sequence[_Line], is_dense: np.ndarray, title: str) -> list[_Line]:
     """Widen the dense lines of the strongest container to the whole article."""
     usable = {index: line for index, line in enumerate(lines) if line.weight}
     dense = {index for index in usable if is_dense[index]} or set(usable)
-    titles = [index for index, line in usable.items() if line.block.tag == "h1"]
-    headline = max(titles, key=lambda index: lines[index].weight, default=None)
+    headings = {index: line for index, line in usable.items() if line.block.tag in HEADINGS}
+    candidates = [index for index, line in headings.items() if line.block.tag == "h1" or line.text in title]
+    headline = max(candidates, key=lambda index: lines[index].weight, default=None)
     core = _strongest_container(usable, dense, headline)
+    # A paragraph that is only a link belongs to the article if it stands in its flow, and not in a box of its own.
+    usable = {index: line for index, line in usable.items() if not line.is_boxed_link(core)}
     if core.article:
         return [line for line in usable.values() if line.block.article is core.article]
 
@@ -143,8 +156,10 @@ def _content_region(lines: Sequence[_Line], is_dense: np.ndarray) -> list[_Line]
 
     def continues_core(holder: _Element) -> bool:
         """An article may go on in a container within the core, or in ones built like it, down to one per paragraph."""
-        if holder is core or (holder.parent is core and holder in with_dense and core.tag != "body"):
+        if holder is core:
             return True
+        if holder.parent and holder.parent.holder is core and core.tag != "body":
+            return holder in with_dense or holder.tag in ("td", "section")
         if holder.shape != core.shape or (core.has_headline and core.tag != "section"):
             return False
         return holder in with_dense or (holder.parent is core.parent and (len(own) == 1 or core.tag == "section"))
@@ -175,10 +190,11 @@ def _strongest_container(usable: Mapping[int, _Line], dense: set[int], headline:
     leading = next((line.block.holder for line in paragraphs), None)
     if headline is not None and usable[headline].block.article:
         leading = usable[headline].block.holder
-    strength = Counter()
+    holds_headline = leading is not None and leading is usable[headline].block.holder and leading.tag != "body"
+    favour, strength = DECLARED_WEIGHT ** (1 + holds_headline), Counter()
     for index, line in usable.items():
         holder = line.block.holder
-        strength[holder] += line.weight * (DECLARED_WEIGHT if holder is leading else index in dense)
+        strength[holder] += line.weight * (favour if holder is leading else index in dense)
     return max(strength, key=strength.get)
 
 
@@ -190,6 +206,7 @@ class _LineReader(HTMLParser):
         root = _Element("body", None, 0)
         root.holder = root
         self.lines: list[_Line] = []
+        self.title = ""
         self._open, self._blocks, self._all_blocks = [root], [root], [root]
         self._open_tags, self._shapes = Counter(), {}
         self._pieces: list[str] = []
@@ -214,7 +231,9 @@ class _LineReader(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+        if self._open[-1].tag == "title":
+            self.title += data
+        elif not self._open[-1].is_unseen:
             self._pieces.append(data)
             if self._open[-1].in_link:
                 # A separator between the links of a menu is not prose either.
@@ -244,7 +263,8 @@ class _LineReader(HTMLParser):
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         outer, parent = self._open[-1], self._blocks[-1]
-        shape = self._shapes.setdefault((parent.shape, tag, attributes.get("class")), len(self._shapes) + 1)
+        names = attributes.get("class"), tag != "section" and attributes.get("id", "").rstrip(string.digits)
+        shape = self._shapes.setdefault((parent.shape, tag, names), len(self._shapes) + 1)
         element = _Element(tag, parent, shape, _is_furniture(tag, attributes, parent.is_declared))
         element.in_link = outer.in_link or (tag == "a" and "href" in attributes)
         element.is_unseen = outer.is_unseen or tag in UNSEEN or _is_hidden(attributes)
@@ -285,9 +305,11 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     words = {tag} & FURNITURE
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split() if attributes else ():
         if not _STATE_CLASS.search(name):
-            words |= FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(name)))
+            words.update(map(str.lower, _NAME_WORD.findall(name)))
     # The header of an article holds its headline.
-    return bool(words - {"header"} if in_article else words)
+    if in_article or words & ARTICLE_WORDS:
+        words.discard("header")
+    return bool(words & FURNITURE_WORDS)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

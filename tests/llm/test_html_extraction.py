@@ -35,6 +35,11 @@ LAYOUTS = {
     "headline above the body": f"<div>{LINKS}</div><div>{HEADLINE}<div>{BODY}</div></div><div>{LINKS}{BLURB}</div>",
     "div per paragraph": f"<div>{LINKS}</div><div>{HEADLINE}{BODY.replace('p>', 'div>')}</div><div>© Paper</div>",
     "sections": f"<div>{HEADLINE}{BODY.replace('<p>', '<section><p>').replace('</p>', '</section>')}</div>{LINKS}",
+    "headline from the title": f"""<title>The flood - Paper</title><div class="k1"><h1>Paper</h1></div>
+        <div class="k2">{BLURB}</div><div class="k3"><h2>The flood</h2>{BODY}</div><div>{CHATTER * 5}</div>""",
+    "post header": f'<div class="k1"><div class="post-header">{HEADLINE}</div><div class="k2">{BODY}</div></div>',
+    "boxed advert": f'<div>{HEADLINE}<div><p><a href="/buy">Buy boots now</a></p></div>{BODY}</div>',
+    "closing table": f"<div>{HEADLINE}{BODY.replace('<p>Bye.</p>', '<table><tr><td>Bye.</table>')}</div>{BLURB}",
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{'<br><br>'.join(BLOCKS)}<td>{LINKS}<tr><td>© Paper</table>",
     "form around the page": f'<form><div class="sidebar-layout">{LINKS}<div>{HEADLINE}{BODY}</div></div></form>',
     "unclosed": f"<nav><ul><li><a href=x>Home</nav>{HEADLINE}{BODY.replace('</p>', '<i>')}<footer>Paper",
