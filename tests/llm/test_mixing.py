@@ -42,12 +42,13 @@ def test_targets_equal_resharing_the_excess_step_by_step(sizes):
     np.testing.assert_allclose(list(map(float, RECIPE.targets(dict(enumerate(sizes))))), targets, atol=1e-6)
 
 
-def test_shard_counts_are_multinomial_and_add_up_exactly():
+def test_shard_counts_vary_at_random_and_add_up_exactly():
     schedule = mixing._Schedule(Recipe((1,), block_tokens=1, blocks_per_shard=100), [10**5] * 3, [30_000, 19_000, 1000])
     earlier, counts = map(np.array, zip(*map(schedule.source_counts, range(schedule.num_shards))))
     assert counts.sum(axis=0).tolist() == [30_000, 19_000, 1000] and set(counts.sum(axis=1)) == {100}
     assert (earlier == counts.cumsum(axis=0) - counts).all()
-    assert counts[:, 0].std() == pytest.approx((100 * 0.6 * 0.4) ** 0.5, rel=0.6)
+    # The draws of all halvings together give a shard twice the variance of its own draw.
+    assert counts[:, 0].var() == pytest.approx(2 * 100 * 0.6 * 0.4, rel=0.2)
 
 
 def test_blocks_passages_and_totals_hold_the_same_words(spark):
