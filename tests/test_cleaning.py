@@ -90,6 +90,12 @@ def test_clean_rejects_unusable_requests(spark):
         cleaning.clean(small_table(spark, [], "x double, note string"), features=["x", "note"])
 
 
+def test_a_table_with_more_features_than_pushed_bounds(spark):
+    values = np.hstack([dirty_values(400, seed) for seed in range(7)])
+    assert values.shape[1] > bounds.MAX_PUSHED_BOUNDS
+    assert kept_ids(cleaning.clean(numeric_table(spark, values)).rows) == brute_force.clean(values)
+
+
 def test_bounds_reach_the_parquet_scan(spark, tiny_data_dir):
     plan = physical_plan(preparation.clean_mixed_table(spark, tiny_data_dir))
     assert "PushedFilters: [IsNotNull" in plan and "Exchange" not in plan
