@@ -13,7 +13,8 @@ from tabweave.llm import jobs, jobs_sql
 from tabweave.llm.chat_template import parse_turns
 from tabweave.sources.tables import read_table, small_table
 from tests.llm.corpora import AWKWARD_TEXTS, with_clashes, words_of
-from tests.support import assert_same_table, lookup, run_sql
+from tests.support import assert_same_table, lookup, run_sql, unmerged_partitions
+from tests.test_executor_loss import losing_executor_state
 
 
 @pytest.mark.parametrize(
@@ -25,6 +26,13 @@ def test_job_matches_its_sql(spark, data_dir, job, query):
     assert_same_table(job(spark, data_dir).toArrow(), run_sql(data_dir, query))
 
 
+@pytest.mark.parametrize("job", [jobs.passage_dedup, jobs.source_mix, jobs.archive_pages], ids=lambda job: job.__name__)
+def test_job_survives_lost_executor_state(spark, tiny_data_dir, job):
+    with unmerged_partitions(spark), losing_executor_state(spark) as losses:
+        result = job(spark, tiny_data_dir).collect()
+    assert losses and sorted(result) == sorted(job(spark, tiny_data_dir).collect())
+
+
 def test_scores_are_accurate_and_ignore_the_held_out_labels(spark, data_dir, tmp_path):
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     flipped = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
