@@ -98,7 +98,7 @@ class PackedGraphs:
         """One row per graph and vertex ``id``. Spark computes only the measures that are selected afterwards.
 
         The measures are ``num_links``, ``degree``, ``in_degree`` and ``out_degree`` (a link is an edge each way),
-        ``pagerank``, ``component`` (the smallest name in it), ``triangle_count`` and ``clustering_coefficient``.
+        ``component`` (the smallest name in it), ``triangle_count``, and the other ``NODE_FEATURES``.
         """
         names = name_array(self.names)
         return (
@@ -121,6 +121,8 @@ class PackedGraphs:
                 names[F.expr("labels[vertex]")].alias("component"),
                 F.expr("triangles[vertex] AS triangle_count"),
                 graph_measures.local_clustering("triangles[vertex]", "links[vertex]"),
+                F.expr(f"try_divide(2 * links[vertex], {len(self.names) - 1}) AS degree_centrality"),
+                F.expr("links[vertex] / greatest(links[vertex], 1) AS in_out_ratio"),
             )
         )
 
