@@ -30,7 +30,10 @@ from tabweave.llm.tasks import map_groups, with_text_columns
 from tabweave.llm.texts import WORD_PATTERN, Texts, list_array
 from tabweave.operators.components import label_linked
 
+# A block meets every other block of its bucket, so it pays to be large. A leader's followers meet only the leader, and
+# small blocks of them cost next to nothing.
 DOCS_PER_BLOCK = 512
+FOLLOWERS_PER_BLOCK = 48
 SHINGLES_PER_BLOCK = 250_000
 CROWDED_BLOCKS = 8
 LINKS_PER_PARTITION = 250_000
@@ -80,7 +83,8 @@ def _find_components(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, Data
     clusters = _components(
         map_groups(bucket_tiles.join(bitmaps, "doc_id"), "tile", minhash.plausible_links, _LINKS, ["component"])
     )
-    clustered = labelled.join(clusters.toDF("doc_id", "bucket"), "doc_id").withColumn("weight", _text_weight())
+    clustered = labelled.join(clusters.toDF("doc_id", "bucket"), "doc_id")
+    clustered = clustered.withColumn("weight", _text_weight(DOCS_PER_BLOCK))
     cluster_tiles = _tiles(clustered, lookup_table(_layout(clustered))).select("tile", "component", "text")
     late_links = map_groups(cluster_tiles, "tile", minhash.confirmed_links, _LINKS, ["component"])
     return sketches, _components(late_links.union(components).union(copies))
@@ -116,7 +120,8 @@ def _usual_leaders(members: DataFrame) -> DataFrame:
 def _links_to_leaders(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """Deal the followers of each leader into tiles, each with a copy of the leader."""
     followers = candidates.where("doc_id != leader")
-    layout = lookup_table(followers.groupBy("leader").agg(F.ceil(F.sum(_text_weight())).alias("blocks")))
+    blocks = F.ceil(F.sum(_text_weight(FOLLOWERS_PER_BLOCK)))
+    layout = lookup_table(followers.groupBy("leader").agg(blocks.alias("blocks")))
     following = followers.join(layout, "leader").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
     leading = (
         candidates.withColumn("leader", F.col("doc_id"))
@@ -168,9 +173,9 @@ def _shingle_lists(minhash: MinHash, texts: Texts) -> list[pa.Array]:
     return [list_array(shingles.view(np.int64), offsets)]
 
 
-def _text_weight() -> Column:
+def _text_weight(docs_per_block: int) -> Column:
     """The share of a block that a document fills when its text travels with it."""
-    return F.least(F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCS_PER_BLOCK)), F.lit(1.0))
+    return F.least(F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / docs_per_block)), F.lit(1.0))
 
 
 def _layout(members: DataFrame) -> DataFrame:
