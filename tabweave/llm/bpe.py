@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import base64
-import heapq
 import os
-from array import array
 from collections.abc import Mapping
 from functools import partial
 
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions.columns import quoted
+from tabweave.llm.pair_merging import PairMerger
 from tabweave.llm.pretokenizer import Pretokenizer
 from tabweave.llm.tasks import with_computed, with_text_columns
 from tabweave.llm.texts import Texts, binary_array, list_array, offsets_of
@@ -36,6 +35,7 @@ class Tokenizer:
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self.token_lengths = np.diff(Texts(self.tokens).offsets)
         self.pretokenizer = Pretokenizer()
+        self.merger = PairMerger(self.ranks)
         self._cache: dict[bytes, bytes] = {}
         self._cache_bytes = 0
 
@@ -53,9 +53,7 @@ class Tokenizer:
         """The ids of a block of texts laid end to end, and the offsets between which each text's ids lie."""
         boundaries = self.pretokenizer.boundaries(texts)
         pieces = binary_array(texts.data, boundaries).dictionary_encode()
-        cached = self._cache.get
-        merged = [cached(piece) or self._merge_and_cache(piece) for piece in Texts(pieces.dictionary)]
-        packed_ids = Texts(pa.array(merged, pa.large_binary()).take(pieces.indices))
+        packed_ids = Texts(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return packed_ids.data.view(np.int32), packed_ids.offsets[np.searchsorted(boundaries, texts.offsets)] // 4
 
     def decode(self, ids: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -66,36 +64,19 @@ class Tokenizer:
         spelled = Texts(tokens)
         return binary_array(spelled.data, spelled.offsets[offsets])
 
-    def _merge_and_cache(self, piece: bytes) -> bytes:
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces as 32-bit numbers. Those that the cache lacks are merged together and added."""
+        cached = pa.array(list(map(self._cache.get, Texts(pieces))), pa.large_binary())
+        if not cached.null_count:
+            return cached
+        unseen = pieces.filter(cached.is_null())
+        merged = self.merger.merge(keys := list(Texts(unseen)))
+        fresh = pa.array(list(map(merged.get, keys)), pa.large_binary())
+        self._cache.update(merged)
+        self._cache_bytes += unseen.nbytes + fresh.nbytes + len(merged) * CACHE_ENTRY_OVERHEAD
         if self._cache_bytes > MAX_CACHE_BYTES:
-            self._cache.clear()
-            self._cache_bytes = 0
-        packed_ids = self._cache[piece] = array("i", merge_pairs(piece, self.ranks)).tobytes()
-        self._cache_bytes += len(piece) + len(packed_ids) + CACHE_ENTRY_OVERHEAD
-        return packed_ids
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: keep joining the two neighbours whose union has the lowest rank, the leftmost first.
-
-    The parts form a linked list and the possible joins a heap, so a piece of n bytes takes n log n steps.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-    joins = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(joins)
-    while joins:
-        _, start, middle, end = heapq.heappop(joins)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        if start and (rank := rank_of(piece[start_before[start] : end])) is not None:
-            heapq.heappush(joins, (rank, start_before[start], start, end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heapq.heappush(joins, (rank, start, end, end_of[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(end_of[:size]) if end]
+            self._cache, self._cache_bytes = {}, 0
+        return pc.replace_with_mask(cached, cached.is_null(), fresh)
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", and_decode: bool = False) -> DataFrame:
