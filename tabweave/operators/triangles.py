@@ -25,6 +25,19 @@ COLOURS = 8
 MIN_ESTIMATED_DEGREE = 32
 EDGES_COUNTED_PER_HUB = 8
 
+# For each power of two, the neighbours whose weight beyond 1 has that bit.
+_WEIGHT_BITS = """
+    filter(
+        transform(sequence(0, length(bin(coalesce(array_max(heavy.surplus), 0))) - 1), bit -> struct(
+            shiftleft(1L, bit) AS worth, filter(heavy, near -> getbit(near.surplus, bit) = 1).other AS ids)),
+        digit -> size(digit.ids) > 0)
+"""
+
+_THIRDS_WEIGHT = """
+    aggregate(weight_bits, CAST(size(thirds) AS BIGINT),
+        (total, digit) -> total + digit.worth * size(array_intersect(thirds, digit.ids)))
+"""
+
 
 def triangle_counts(graph: Graph) -> DataFrame:
     """``id`` and ``triangle_count``, the triangles through it, for every vertex."""
@@ -48,6 +61,19 @@ def triangle_fans(graph: Graph) -> DataFrame:
     return _close(_open_fans(later), later)
 
 
+def weighted_fans(edges: DataFrame) -> DataFrame:
+    """``triangle_fans`` with ``first_weight``, ``second_weight`` and ``thirds_weight``, the sum over the thirds.
+
+    The edges are those of a simple graph, with whole numbers from 1 as ``src_weight`` and ``dst_weight``. The weights
+    travel in the neighbour lists, so no triangle has to become a row to meet them.
+    """
+    later = _later_neighbours(edges, weighted=True)
+    fans = _close(_open_fans(later, "weight AS first_weight"), later, "first_weight", "weight", "weight_bits")
+    return fans.selectExpr(
+        "first", "second", "thirds", "first_weight", "weight AS second_weight", f"{_THIRDS_WEIGHT} AS thirds_weight"
+    )
+
+
 def triangle_total(graph: Graph) -> DataFrame:
     """One row with the exact ``num_triangles``."""
     return triangle_fans(graph).selectExpr("coalesce(sum(size(thirds)), 0) AS num_triangles")
@@ -116,10 +142,11 @@ def _per_vertex(simple: Graph) -> DataFrame:
     )
 
 
-def _later_neighbours(edges: DataFrame) -> DataFrame:
-    """Per ``id``, the array of its ``later`` neighbours, in order."""
-    edges = edges.select("src", "dst")
+def _later_neighbours(edges: DataFrame, weighted: bool = False) -> DataFrame:
+    """Per ``id``, the array of its ``later`` neighbours, in order, and if wanted its weight and theirs."""
     hubs, num_hubs = checkpoint_counted(degrees(edges).where(F.col("degree") > HUB_DEGREE).select("id", "degree"))
+    weights = ("src_weight", "dst_weight") if weighted else ("1 AS src_weight", "1 AS dst_weight")
+    edges = edges.selectExpr("src", "dst", *weights)
     for end in ("src", "dst"):
         edges = edges.join(broadcast_if_small(hubs.toDF(end, f"{end}_degree"), num_hubs), end, "left")
     src_first = "IF(src_degree = dst_degree, src < dst, src_degree < dst_degree)"
@@ -127,26 +154,34 @@ def _later_neighbours(edges: DataFrame) -> DataFrame:
         f"IF({src_first}, src, dst) AS id",
         f"IF({src_first}, dst, src) AS other",
         "greatest(src_degree, dst_degree) AS degree",
+        f"IF({src_first}, src_weight, dst_weight) AS weight",
+        f"IF({src_first}, dst_weight, src_weight) - 1L AS surplus",
     )
     # One sort both groups and orders the lists, which is several times faster than aggregating and sorting each.
     in_order = Window.partitionBy("id").orderBy("degree", "other")
     all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    whole_list = F.collect_list("other").over(all_rows)
-    listed = oriented.select("id", whole_list.alias("later"), F.row_number().over(in_order).alias("place"))
-    return checkpoint(listed.where("place = 1").drop("place"))
+    listed = oriented.select(
+        "id",
+        "weight",
+        F.collect_list("other").over(all_rows).alias("later"),
+        F.collect_list(F.expr("IF(surplus > 0, struct(other, surplus), NULL)")).over(all_rows).alias("heavy"),
+        F.row_number().over(in_order).alias("place"),
+    )
+    carried = ("weight", f"{_WEIGHT_BITS} AS weight_bits") if weighted else ()
+    return checkpoint(listed.where("place = 1").selectExpr("id", "later", *carried))
 
 
-def _open_fans(later: DataFrame) -> DataFrame:
+def _open_fans(later: DataFrame, *carried: str) -> DataFrame:
     """For each edge, the neighbours of its ``first`` vertex that come after its ``second``."""
     return (
-        later.selectExpr("id AS first", "later", "posexplode(later) AS (position, second)")
+        later.selectExpr("*", "posexplode(later) AS (position, second)")
         .withColumn("num_candidates", F.expr("size(later) - position - 1"))
         .where("num_candidates > 0")
-        .selectExpr("first", "second", "slice(later, position + 2, num_candidates) AS candidates")
+        .selectExpr("id AS first", "second", "slice(later, position + 2, num_candidates) AS candidates", *carried)
     )
 
 
-def _close(fans: DataFrame, later: DataFrame) -> DataFrame:
+def _close(fans: DataFrame, later: DataFrame, *carried: str) -> DataFrame:
     return fans.join(later.withColumnRenamed("id", "second"), "second").select(
-        "first", "second", F.array_intersect("candidates", "later").alias("thirds")
+        "first", "second", F.array_intersect("candidates", "later").alias("thirds"), *carried
     )

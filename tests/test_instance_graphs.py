@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import combinations
 from math import comb
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabweave import execution
-from tabweave.operators import incremental, instance_graph, neighbourhoods, row_features, similarity, twins
+from tabweave.operators import incremental, instance_graph, neighbourhoods, row_features, similarity, triangles, twins
 from tabweave.operators.graph_features import graph_features
 from tabweave.operators.grid import MAX_AXES, Grid, choose_grid
 from tabweave.operators.incremental import GrowingGraph, RowIndex
@@ -136,6 +137,23 @@ def test_row_graph_features_equal_brute_force(spark, monkeypatch, method):
     )
 
 
+def test_fans_carry_the_weights_of_their_corners(spark, monkeypatch):
+    monkeypatch.setattr(triangles, "HUB_DEGREE", 12)
+    random = np.random.default_rng(3)
+    weights = random.choice([1, 1, 2, 3, 8, 1000, 2**40 + 5], 25).tolist()
+    links = {pair for pair in combinations(range(25), 2) if random.random() < 0.5}
+    rows = [(src, dst, weights[src], weights[dst]) for src, dst in links]
+    edges = small_table(spark, rows, "src bigint, dst bigint, src_weight bigint, dst_weight bigint")
+
+    fans = triangles.weighted_fans(edges).collect()
+
+    found = sorted(tuple(sorted((fan.first, fan.second, third))) for fan in fans for third in fan.thirds)
+    assert found == [corners for corners in combinations(range(25), 3) if links >= set(combinations(corners, 2))]
+    for fan in fans:
+        assert (fan.first_weight, fan.second_weight) == (weights[fan.first], weights[fan.second])
+        assert fan.thirds_weight == sum(weights[third] for third in fan.thirds)
+
+
 def test_a_huge_group_of_equal_rows_is_never_paired_up(spark):
     table = spark.range(90_000).select(F.col("id").alias("row_id"), F.expr("IF(id < 30000, 0D, id * 2D) AS x"))
     features = neighbourhoods.instance_graph_features(Points.of(table)).first()
