@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tabweave.execution import checkpoint
 from tabweave.functions.columns import KEY, TARGET, feature_columns
 from tabweave.graph import Graph
 from tabweave.operators import correlation
-from tabweave.operators.packed_graphs import PackedGraphs
+from tabweave.operators.components import connected_components
+from tabweave.operators.degrees import degrees
+from tabweave.operators.graph_features import graph_features
+from tabweave.operators.packed_graphs import PackedGraphs, fits_in_row
 from tabweave.operators.profiling import profile
+from tabweave.sources.tables import small_table
 
 
 def feature_graph(
@@ -48,12 +54,55 @@ def correlation_edges(
     )
 
 
+def threshold_sweep(pairs: DataFrame, names: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
+    """For each distinct ``threshold``, the graph-level features of the graph that the correlations give over ``names``.
+
+    Graphs that are too large to be packed into a row are measured one after another by the general operators.
+    """
+    thresholds = sorted(set(map(float, thresholds)))
+    if thresholds and not fits_in_row(names):
+        pairs = checkpoint(pairs.where(correlation.reaches(thresholds[0])))
+        measured = (
+            graph_features(_linked(pairs, names, threshold)).select(F.lit(threshold).alias("threshold"), "*")
+            for threshold in thresholds
+        )
+        return reduce(DataFrame.union, measured)
+    # A row without a pair gives each threshold its graph even if there are no correlations.
+    unpaired = small_table(pairs.sparkSession, [(threshold,) for threshold in thresholds], "threshold double")
+    pairs = pairs.withColumn("threshold", F.explode(F.lit(thresholds))).unionByName(unpaired, allowMissingColumns=True)
+    linked = correlation.reaches(F.col("threshold"))
+    return PackedGraphs.from_pairs(pairs, linked, names, by=["threshold"]).graph_features()
+
+
 def redundancy_groups(table: DataFrame, features: Sequence[str], threshold: float = correlation.STRONG) -> DataFrame:
-    """One row per feature with its group of correlated ones; the best-linked member of each group is ``selected``."""
+    """Per ``feature``: its ``component`` of correlated ones, the ``group_size``, ``num_links`` and ``selected``.
+
+    Each component selects its member with the most links, ties going to the smallest name. A graph that is too large
+    to be packed into a row is measured by the general operators.
+    """
     pairs = correlation.correlations(table, features)
-    return checkpoint(PackedGraphs.from_pairs(pairs, correlation.reaches(threshold), features).representatives())
+    if fits_in_row(features):
+        measures = PackedGraphs.from_pairs(pairs, correlation.reaches(threshold), features).vertex_measures()
+    else:
+        graph = _linked(pairs, features, threshold)
+        links = degrees(graph.edges).selectExpr("id", "degree DIV 2 AS num_links")
+        measures = connected_components(graph).join(links, "id", "left").fillna(0, ["num_links"])
+    group = Window.partitionBy("component")
+    groups = measures.select(
+        F.col("id").alias("feature"),
+        "component",
+        F.count("*").over(group).alias("group_size"),
+        "num_links",
+        (F.row_number().over(group.orderBy(F.desc("num_links"), "id")) == 1).alias("selected"),
+    )
+    return checkpoint(groups)
 
 
 def selected_features(groups: DataFrame) -> list[str]:
     """The sorted names that ``redundancy_groups`` selected."""
     return sorted(row.feature for row in groups.where("selected").collect())
+
+
+def _linked(pairs: DataFrame, names: Sequence[str], threshold: float) -> Graph:
+    vertices = small_table(pairs.sparkSession, [(name,) for name in names], "id string")
+    return Graph(vertices, checkpoint(correlation_edges(pairs, threshold).select("src", "dst")))

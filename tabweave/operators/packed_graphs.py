@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.functions import graph_measures
@@ -40,6 +40,11 @@ _COMPONENTS = """
 """
 
 
+def fits_in_row(names: Sequence[str]) -> bool:
+    """Whether a graph over these vertices can be packed."""
+    return len(names) <= MAX_VERTICES
+
+
 def _sum_sql(values: str, zero: str = "0L") -> str:
     return f"aggregate({values}, {zero}, (total, term) -> total + term)"
 
@@ -73,7 +78,7 @@ class PackedGraphs:
     @classmethod
     def from_pairs(cls, pairs: DataFrame, linked: Column, names: Sequence[str], by: Sequence[str] = ()) -> PackedGraphs:
         """Link ``feature_a`` and ``feature_b`` where ``linked`` holds. Every group gets a graph, even without links."""
-        if len(names) > MAX_VERTICES:
+        if not fits_in_row(names):
             raise ValueError(f"Only graphs of up to {MAX_VERTICES} vertices can be packed, not of {len(names)}.")
         names = sorted(names)
         a, b = ((F.array_position(name_array(names), F.col(f"feature_{side}")) - 1).cast("int") for side in "ab")
@@ -160,18 +165,3 @@ class PackedGraphs:
                 F.expr("place + 1L AS position"),
             )
         )
-
-    def representatives(self) -> DataFrame:
-        """Per ``feature``: its ``component``, the ``group_size``, ``num_links``, and whether it is ``selected``.
-
-        Each component selects its member with the most links, ties going to the smallest name.
-        """
-        group = Window.partitionBy(*self.by, "component")
-        return self.vertex_measures().select(
-            *self.by,
-            F.col("id").alias("feature"),
-            "component",
-            F.count("*").over(group).alias("group_size"),
-            "num_links",
-            (F.row_number().over(group.orderBy(F.desc("num_links"), "id")) == 1).alias("selected"),
-        )

@@ -125,16 +125,7 @@ def correlation_threshold_sweep(
 ) -> DataFrame:
     """The graph-level features of the wide readings' feature graph at each threshold, from one scan."""
     readings, channels = inputs.wide_readings(spark, data_dir)
-    thresholds = [float(threshold) for threshold in thresholds]
-    pairs = correlation.correlations(readings, channels).withColumn("threshold", F.explode(F.lit(thresholds)))
-    # A row without a pair gives each threshold its graph even if there are no readings.
-    unpaired = small_table(spark, [(threshold,) for threshold in thresholds], "threshold double")
-    return PackedGraphs.from_pairs(
-        pairs.unionByName(unpaired, allowMissingColumns=True),
-        correlation.reaches(F.col("threshold")),
-        [*channels, TARGET],
-        by=["threshold"],
-    ).graph_features()
+    return feature_graph.threshold_sweep(correlation.correlations(readings, channels), [*channels, TARGET], thresholds)
 
 
 def redundant_feature_groups(
