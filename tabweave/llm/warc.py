@@ -10,7 +10,9 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ from tabweave.sources import files
 
 BYTES_PER_CHUNK = 1 << 20
 CHUNKS_PER_ARCHIVE = 32
+MAX_LOADED_BYTES = 128 << 20
+STREAM_BUFFER_BYTES = 8 << 20
+
+# Hadoop's URI schemes that Arrow knows by another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -53,18 +60,35 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     concurrently(spark, [partial(files.rename, spark, path, path.removesuffix("txt") + "warc.gz") for path in written])
 
 
-def read_archives(spark: SparkSession, path: str, opener: Callable[[str], BinaryIO] | None = None) -> DataFrame:
+def open_uri(uri: str) -> BinaryIO:
+    """A buffered, seekable file from any store that Arrow reaches with the credentials of its environment."""
+    scheme, _, location = uri.partition(":")
+    # Spark lists paths without percent-encoding.
+    store, path = FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+    return io.BufferedReader(store.open_input_file(path), STREAM_BUFFER_BYTES)
+
+
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    opener: Callable[[str], BinaryIO] | None = None,
+    max_loaded_bytes: int = MAX_LOADED_BYTES,
+) -> DataFrame:
     """A row for each record of the ``.warc.gz`` files under a path, with its length and digests verified.
 
     The columns are ``file``, the fields of ``warc_format.Record``, ``record_type`` and ``url``. Damage gives a row with
     an ``error`` and does not stop the job. Each archive is read in sequence by one task, without a shuffle.
 
-    Spark hands a task the compressed archive in one piece, which suits sizes like those of ``write_archives``. To
-    stream larger ones, pass an ``opener`` that turns a URI into a seekable file on an executor.
+    Spark hands a task an archive of up to ``max_loaded_bytes`` in one piece. A larger one, like the gigabyte files of
+    public crawls, is streamed through ``open_uri``, so memory does not grow with it. An ``opener``, which turns a URI
+    into a seekable file on an executor, streams all archives instead.
     """
     archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    wanted = archives.select("path") if opener else archives.select("path", "content")
-    records = map_rows(wanted, partial(_read_each, opener), _RECORDS)
+    # Spark tests the length before it reads a file.
+    is_loaded = F.lit(False) if opener else F.col("length") <= max_loaded_bytes
+    loaded, streamed = archives.where(is_loaded).select("path", "content"), archives.where(~is_loaded).select("path")
+    wanted = loaded.unionByName(streamed, allowMissingColumns=True)
+    records = map_rows(wanted, partial(_read_each, opener or open_uri), _RECORDS)
     return records.selectExpr("*", "headers['warc-type'] AS record_type", "headers['warc-target-uri'] AS url")
 
 
@@ -119,7 +143,7 @@ def _page_record(
     return build_record(headers, http.encode() + (b"" if is_revisit else payload))
 
 
-def _read_each(opener: Callable[[str], BinaryIO] | None, archives: Iterable[dict]) -> Iterator[dict]:
+def _read_each(opener: Callable[[str], BinaryIO], archives: Iterable[dict]) -> Iterator[dict]:
     for archive in archives:
-        with opener(archive["path"]) if opener else io.BytesIO(archive["content"]) as stream:
+        with opener(archive["path"]) if archive["content"] is None else io.BytesIO(archive["content"]) as stream:
             yield from ({"file": archive["path"], **record._asdict()} for record in read_records(stream))

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tabweave.execution import session_options
 from tabweave.llm import warc, warc_format
 from tabweave.llm.warc import read_archives, write_archives
 from tabweave.llm.warc_format import build_record, read_records
@@ -98,6 +99,18 @@ def test_awkward_pages_round_trip(spark, tmp_path, monkeypatch, without_broadcas
     assert sorted(streamed.select("file", "offset").collect()) == sorted(record[:2] for record in records)
 
 
+def test_large_archives_are_streamed_and_never_loaded(spark, tmp_path):
+    large = b"".join(build_record({"WARC-Type": "resource"}, block) for block in BLOCKS) + SOUND[:40] + SOUND
+    (tmp_path / "large 100% #1.warc.gz").write_bytes(large)
+    (tmp_path / "small.warc.gz").write_bytes(SOUND)
+    loaded = read_archives(spark, str(tmp_path)).orderBy("file", "offset").collect()
+    assert [record.payload for record in loaded] == [*BLOCKS, None, b"sound", b"sound"]
+
+    with session_options(spark, {"spark.sql.sources.binaryFile.maxLength": len(SOUND)}):
+        streamed = read_archives(spark, str(tmp_path), max_loaded_bytes=len(SOUND))
+        assert streamed.orderBy("file", "offset").collect() == loaded
+
+
 def test_small_payloads_are_never_revisits(spark, tmp_path):
     pages = small_table(spark, [(page_id, "u", page) for page_id, page in enumerate(["ab", "ab", "abc", "abc"])], PAGES)
     write_archives(pages, folder := str(tmp_path / "archives"), min_revisit_bytes=3)
