@@ -13,7 +13,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabweave.execution import partitions_for, stored, stored_counted
@@ -21,6 +21,7 @@ from tabweave.functions.batches import blocks
 from tabweave.functions.columns import only
 from tabweave.llm.joins import lookup_table
 from tabweave.llm.quotient_filter import FINGERPRINT_BITS, CountingQuotientFilter
+from tabweave.llm.tasks import unused_name
 from tabweave.llm.texts import WHITE_SPACE, begins_run
 
 ROWS_PER_SHARD = (20_000, 2_000_000)
@@ -47,11 +48,27 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, with all their columns, and a repeated row only once."""
-    _, copies = _find_copies(docs, FINGERPRINT_BITS)
-    alone = docs.join(copies.select("doc_id"), "doc_id", "left_anti")
-    chosen = docs.join(copies.where("doc_id = keep_id").select("doc_id"), "doc_id", "left_semi")
-    return only(alone.union(chosen.dropDuplicates(["doc_id"])), docs.columns)
+    """The rows that ``exact_duplicates`` keeps, with all their columns.
+
+    Rows that share an id are each judged by their own text, and of those with equal texts only the longest stays.
+    """
+    digests, copies = _find_copies(docs, FINGERPRINT_BITS)
+    copied_ids, digest, rank = copies.select("doc_id"), unused_name(), unused_name()
+    winners = lookup_table(
+        digests.join(copied_ids, "doc_id", "left_semi")
+        .join(copies.where("doc_id != keep_id"), ["doc_id", "digest"], "left_anti")
+        .select("doc_id", F.col("digest").alias(digest))
+        .distinct()
+    )
+    longest_first = Window.partitionBy("doc_id", digest).orderBy(F.length("text").desc(), "text")
+    chosen = (
+        docs.join(winners.select("doc_id"), "doc_id", "left_semi")
+        .withColumn(digest, _digest(without_white_space(F.col("text"))))
+        .join(winners, ["doc_id", digest], "left_semi")
+        .withColumn(rank, F.row_number().over(longest_first))
+        .where(F.col(rank) == 1)
+    )
+    return only(docs.join(copied_ids, "doc_id", "left_anti"), docs.columns).union(only(chosen, docs.columns))
 
 
 def without_white_space(text: Column) -> Column:

@@ -61,6 +61,12 @@ def test_dropping_keeps_all_columns_and_a_repeated_row_once(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter({None, *(row[1] for row in plain_verdicts(ROWS))})
 
 
+def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark, without_broadcasts):
+    rows = [(0, "x"), (1, "x"), (1, "y"), (2, "a b"), (2, "c"), (3, "ab"), (4, "de"), (4, "d  e"), (4, "d e")]
+    kept = drop_exact_duplicates(documents(spark, rows))
+    assert sorted(kept.collect()) == [(0, "x"), (1, "y"), (2, "a b"), (2, "c"), (4, "d  e")]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "alone")]])
 def test_tables_without_copies(spark, rows):
     assert exact_duplicates(documents(spark, rows)).collect() == plain_verdicts(rows)
