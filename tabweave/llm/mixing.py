@@ -112,14 +112,15 @@ class Mixture:
     def passages(self, docs: DataFrame) -> DataFrame:
         """For a mix of words, the documents' own rows: one for each unbroken passage that a pass takes.
 
-        A document that is taken whole has its text unchanged. Otherwise ``text`` is cut at the borders of words.
+        A document that is taken whole has its text unchanged. Otherwise ``text`` is cut at the borders of words. Of
+        rows that share an id, the one with the most words is cut, since the mix was planned with its size.
         """
         in_pass = Window.partitionBy("doc_id", "epoch").orderBy("start")
         opens, closes = (
             ~F.lag("stop").over(in_pass).eqNullSafe(F.col("start")),
             ~F.lead("start").over(in_pass).eqNullSafe(F.col("stop")),
         )
-        ranges = unused_name()
+        ranges, rank = unused_name(), unused_name()
         taken = (
             self.spans.select("doc_id", "epoch", "start", "stop", "size")
             .repartition("doc_id")
@@ -137,8 +138,9 @@ class Mixture:
             passage = F.array_join(F.slice(pieces, span.start + 1, span.stop - span.start), "")
             return F.when(span.is_whole, F.col("text")).otherwise(F.ltrim(passage, F.lit(WHITE_SPACE)))
 
-        first_row = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("doc_id"))) == 1
-        rows = docs.join(taken.hint("merge"), "doc_id").withColumn(ranges, F.when(first_row, F.col(ranges)))
+        largest_first = Window.partitionBy("doc_id").orderBy(word_count(F.col("text")).desc(), F.desc("source"), "text")
+        planned = docs.withColumn(rank, F.row_number().over(largest_first)).where(F.col(rank) == 1)
+        rows = planned.join(taken.hint("merge"), "doc_id")
         return only(rows.withColumn("text", F.explode(F.transform(ranges, cut))), docs.columns)
 
 
@@ -152,8 +154,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
 
     Each source gives its target rounded to a whole token, and no document is taken more than ``max_epochs`` times. Null
     is a source of its own. A document of size 0 or null is listed but never taken, and neither is one without an id,
-    which also counts toward no size. Rows that share an id are one document. Other columns are ignored, and an empty
-    table gives an empty mix.
+    which also counts toward no size. Of rows that share an id, only the largest counts. Other columns are ignored,
+    and an empty table gives an empty mix.
 
     Raises:
         ValueError: If there are more than ``MAX_SOURCES`` sources. Their sizes are all that is collected.

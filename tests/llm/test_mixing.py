@@ -92,6 +92,12 @@ def test_awkward_rows_and_named_weights(spark):
     assert [row.text for row in mixture.passages(docs).where("doc_id != 4").collect()] == ["x y"] * 3
 
 
+def test_passages_are_cut_from_the_row_that_was_planned(spark):
+    rows = [(1, "averylongword", "z"), (1, "a b c", "a"), (1, "d e f", "b"), (1, None, "b")]
+    docs = small_table(spark, rows, DOCS)
+    assert plan_mixture(docs, RECIPE).passages(docs).collect() == [(1, "d e f", "b")]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, rows):
     docs = small_table(spark, rows, DOCS)
