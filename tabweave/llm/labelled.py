@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.execution import broadcast_if_small
+from tabweave.functions.columns import quoted
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -14,10 +15,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Labels other than 0 and 1, labels without a document and ids with both labels are left out. An id counts once.
     """
     agreed = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
+        labels.select("doc_id", F.col(quoted(label)).try_cast("double").alias("label"))
         .where("label IN (0, 1)")
         .groupBy("doc_id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+        .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
         .drop("highest")
     )

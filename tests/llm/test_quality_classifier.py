@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tabweave.llm import quality_classifier as model
+from tabweave.llm.labelled import labelled_sample
 from tabweave.llm.texts import Texts
 from tabweave.sources.tables import small_table
 from tests.llm.corpora import AWKWARD_TEXTS, documents, random_words, with_clashes
@@ -80,3 +81,10 @@ def test_without_both_labels_the_score_is_their_share(spark, labels, score):
     docs = documents(spark, list(enumerate(AWKWARD_TEXTS)))
     network = model.fit_classifier(docs, small_table(spark, labels, "doc_id bigint, quality int"))
     np.testing.assert_allclose(network.probability(Texts(pa.array(AWKWARD_TEXTS))), score)
+
+
+@pytest.mark.parametrize("kind, values", [("double", [0, 1, 0.7, np.nan, 1e30]), ("string", ["0", "1", "1.5", "good"])])
+def test_only_exact_zeros_and_ones_are_labels(spark, kind, values):
+    labels = small_table(spark, enumerate(values), f"doc_id bigint, `is.good` {kind}")
+    sample = labelled_sample(documents(spark, list(enumerate(AWKWARD_TEXTS))), labels, "is.good", 10)
+    assert sorted(sample.select("doc_id", "label").collect()) == [(0, 0), (1, 1)]
