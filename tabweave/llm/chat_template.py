@@ -7,6 +7,7 @@ taking that backslash away restores the text exactly.
 
 from __future__ import annotations
 
+import io
 import math
 import re
 from collections.abc import Iterator, Mapping
@@ -136,7 +137,8 @@ class Flattener:
 
     def __post_init__(self) -> None:
         self.header = escape(self.role.replace("%", "%25").replace("\n", "%0A")) + "\n"
-        self._written, self._waiting = TURN_START + self.header, []
+        self._written, self._waiting = io.StringIO(), []
+        self._written.write(TURN_START + self.header)
 
     def visit_text(self, part: TextPart) -> None:
         # Neighbouring texts are escaped together, since a control string could be split between them.
@@ -158,17 +160,18 @@ class Flattener:
     def finish(self) -> str:
         """The formatted turn."""
         self._write_text()
-        return f"{self._written}{TURN_END}\n"
+        return f"{self._written.getvalue()}{TURN_END}\n"
 
     def _attach(self, kind: str, uri: str | None, tokens: int) -> None:
         self._write_text()
-        self.attachments.append(Attachment(kind, uri, len(self._written), tokens))
-        self._written += f"<|{kind}|>"
+        self.attachments.append(Attachment(kind, uri, self._written.tell(), tokens))
+        self._written.write(f"<|{kind}|>")
 
     def _write_text(self) -> None:
         if text := escape("".join(self._waiting)):
-            self.text_spans.append((len(self._written), len(self._written) + len(text)))
-            self._written += text
+            start = self._written.tell()
+            self.text_spans.append((start, start + len(text)))
+            self._written.write(text)
         self._waiting.clear()
 
 

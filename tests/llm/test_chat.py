@@ -8,12 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabweave.llm import chat
-from tabweave.llm.chat_template import TURN_END, TURN_START, Flattener, TextPart, parse_turns
+from tabweave.llm.chat_template import TURN_END, TURN_START, Flattener, ImagePart, TextPart, parse_turns
 from tabweave.sources.tables import small_table
 from tests.llm.corpora import with_clashes
 from tests.support import physical_plan, unmerged_partitions
 
-HOSTILE = st.lists(st.sampled_from([*"<|\\>\n%a", "%0A", TURN_START, TURN_END, "<|image|>"])).map("".join)
+HOSTILE = st.lists(st.sampled_from([*"<|\\>\r\n%a", "%0A", TURN_START, TURN_END, "<|image|>"])).map("".join)
 PARTS = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
 
 
@@ -39,6 +39,15 @@ def test_no_role_or_text_can_forge_a_marker(turns):
     assert list(parse_turns(formatted)) == [(role, "".join(texts)) for role, texts in turns]
 
 
+def test_a_turn_with_very_many_parts_keeps_its_positions():
+    flattener, caption = Flattener("user"), "🙂\r\n" * 30
+    for part in [TextPart(caption), ImagePart("frame.png", 1, 1)] * 50_000:
+        part.accept(flattener)
+    text = flattener.finish()
+    assert [text[start:stop] for start, stop in flattener.text_spans] == [caption] * 50_000
+    assert sum(text.startswith("<|image|>", each.start) for each in flattener.attachments) == 50_000
+
+
 def test_unfinished_text_is_refused():
     with pytest.raises(ValueError, match="whole turns"):
         list(parse_turns(f"{TURN_START}user\nhello"))
