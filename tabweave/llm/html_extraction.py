@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -33,24 +33,40 @@ FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 BLOCKS = CONTAINERS.union(
     HEADINGS,
     FURNITURE,
-    "p br hr pre blockquote address ul ol li dl dt dd table caption tr th".split(),
+    "p br hr pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th".split(),
     "figure figcaption details summary fieldset hgroup".split(),
 )
-UNSEEN = frozenset("title script style noscript template svg iframe object canvas select textarea button".split())
+UNSEEN = frozenset(
+    "title script style noscript template svg iframe object canvas video audio select datalist textarea button".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ENDED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
+ENDED_BY_NEXT = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words in a class, id or role by which pages mark what is not the article.
 FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager header masthead banner topbar toolbar
-    footer contentinfo copyright sidebar side aside complementary widget related recommended teaser share sharing social
-    notice alert cookie cookies consent gdpr popup modal dialog ad ads advert adverts advertisement advertising promo
-    sponsor sponsored newsletter subscribe signup login search form comment comments reply replies disqus""".split()
+    """nav navbar navigation topnav subnav sidenav menu menubar breadcrumb breadcrumbs pagination pager
+    header masthead banner topbar toolbar footer contentinfo copyright
+    sidebar side aside complementary widget related recommended teaser share sharebar sharing social
+    notice alert alertdialog cookie cookies cookiebar consent gdpr popup modal dialog
+    ad ads adbox adslot adsbygoogle advert adverts advertisement advertising promo sponsor sponsored
+    newsletter subscribe signup login search form comment comments commentlist reply replies respond disqus""".split()
 )
 ARTICLE_WORDS = frozenset("article post entry story".split())
+# Words that may stand beside those in the caption of a piece of furniture, as in "related posts".
+LAYOUT_WORDS = ARTICLE_WORDS.union(
+    "articles posts stories links content user reader site page main top bottom this".split(),
+    "section area list box block bar container wrap wrapper thread".split(),
+)
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+_STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category|format)[-_]|[-_](?:open|closed|enabled|free)$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -107,8 +123,8 @@ class _Element:
     shape: int
     is_furniture: bool = False
     is_unseen: bool = False
-    in_link: bool = False
     holder: _Element | None = None
+    table: _Element | None = None
     article: _Element | None = None
     is_declared: bool = False
     has_headline: bool = False
@@ -208,7 +224,8 @@ class _LineReader(HTMLParser):
         self.lines: list[_Line] = []
         self.title = ""
         self._open, self._blocks, self._all_blocks = [root], [root], [root]
-        self._open_tags, self._shapes = Counter(), {}
+        self._open_by_tag, self._shapes = defaultdict(list), {}
+        self._link_line: int | None = None
         self._pieces: list[str] = []
         self._link_chars = self._tags = 0
 
@@ -217,8 +234,11 @@ class _LineReader(HTMLParser):
             self._end_line()
             if tag != "br" and (self._blocks[-1].tag == "p" or self._blocks[-1].tag in HEADINGS):
                 self._close(self._blocks[-1].tag)
-            if self._blocks[-1].tag in ENDED_BY_NEXT.get(tag, ()):
+            while self._blocks[-1].tag in ENDED_BY_NEXT.get(tag, ()):
                 self._close(self._blocks[-1].tag)
+        elif tag == "a":
+            self._abandon_link()
+            self._link_line = len(self.lines) if "href" in dict(attrs) else None
         self._tags += 1
         if tag not in VOID:
             self._push(tag, {name: value or "" for name, value in attrs})
@@ -227,7 +247,9 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if tag in BLOCKS:
             self._end_line()
-        if self._open_tags[tag]:
+        elif tag == "a":
+            self._link_line = None
+        if self._open_by_tag[tag] and self._can_end(self._open_by_tag[tag][-1]):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -235,7 +257,7 @@ class _LineReader(HTMLParser):
             self.title += data
         elif not self._open[-1].is_unseen:
             self._pieces.append(data)
-            if self._open[-1].in_link:
+            if self._link_line is not None:
                 # A separator between the links of a menu is not prose either.
                 self._link_chars += len(data.strip()) + 2
 
@@ -247,6 +269,7 @@ class _LineReader(HTMLParser):
         """Finish the page and decide which blocks are furniture."""
         super().close()
         self._end_line()
+        self._abandon_link()
         blocks = self._all_blocks[1:]
         for block in reversed(blocks):
             # A marked element that holds the article is a wrapper, such as a form around the whole page.
@@ -266,27 +289,46 @@ class _LineReader(HTMLParser):
         names = attributes.get("class"), tag != "section" and attributes.get("id", "").rstrip(string.digits)
         shape = self._shapes.setdefault((parent.shape, tag, names), len(self._shapes) + 1)
         element = _Element(tag, parent, shape, _is_furniture(tag, attributes, parent.is_declared))
-        element.in_link = outer.in_link or (tag == "a" and "href" in attributes)
         element.is_unseen = outer.is_unseen or tag in UNSEEN or _is_hidden(attributes)
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open_by_tag[tag].append(element)
         if tag not in BLOCKS:
-            element.is_unseen |= element.is_furniture and not self._open_tags["code"] and not self._open_tags["pre"]
+            element.is_unseen |= element.is_furniture and not (self._open_by_tag["code"] or self._open_by_tag["pre"])
             return
         element.holder = element if tag in CONTAINERS else parent.holder
+        element.table = element if tag == "table" else parent.table
         element.article = element if tag == "article" else parent.article
         element.is_declared = parent.is_declared or tag in ("article", "main") or attributes.get("role") == "main"
         element.has_headline, element.has_main = tag == "h1", tag == "main" or (tag == "h1" and element.is_declared)
         self._blocks.append(element)
         self._all_blocks.append(element)
 
+    def _can_end(self, element: _Element) -> bool:
+        """A misplaced end tag does not end the page, reach out of a table, or, if it is inline, cut a block short."""
+        if element.tag in ("html", "body"):
+            return False
+        if element.tag == "div":
+            return element.table is self._blocks[-1].table
+        return element.tag in BLOCKS or element.is_unseen or element.parent is self._blocks[-1]
+
+    def _abandon_link(self) -> None:
+        """A link that is never closed covers only the line in which it begins."""
+        if self._link_line is not None:
+            for line in self.lines[self._link_line + 1 :]:
+                line.link_chars = 0
+            if len(self.lines) > self._link_line:
+                self._link_chars = 0
+        self._link_line = None
+
     def _close(self, tag: str) -> None:
         while True:
             if self._open[-1] is self._blocks[-1]:
                 self._end_line()
                 self._blocks.pop()
             closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            self._open_by_tag[closed].pop()
+            if closed == "a":
+                self._abandon_link()
             if closed == tag:
                 return
 
@@ -303,14 +345,22 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     if tag in ("html", "body", "main") or tag in HEADINGS:
         return False
     words = {tag} & FURNITURE
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split() if attributes else ():
-        if not _STATE_CLASS.search(name):
-            words.update(map(str.lower, _NAME_WORD.findall(name)))
+    for key, value in attributes.items():
+        if key == "aria-label" or (key == "id" and tag == "section" and in_article):
+            # These repeat a caption, so "side effects" must not be read as a sidebar.
+            if (caption := _name_words(value)) - LAYOUT_WORDS <= FURNITURE_WORDS:
+                words |= caption
+        elif key in ("class", "id", "role"):
+            words.update(*(_name_words(name) for name in value.split() if not _STATE_CLASS.search(name)))
     # The header of an article holds its headline.
     if in_article or words & ARTICLE_WORDS:
         words.discard("header")
     return bool(words & FURNITURE_WORDS)
 
 
+def _name_words(name: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(name)))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))

@@ -21,7 +21,7 @@ BODY = "".join(f"<p>{block}</p>" for block in BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(6)) + "</ul>"
 CHATTER = "<p>" + "I do not agree with any of this. " * 30 + "</p>"
 BLURB = "<p>A small paper, printed since the year of the comet by the same family.</p>"
-FRAGMENTS = "< > </ <![ <!-- &# x9 p> div> a> li> br> h1> td> svg> body> article> /> word".split()
+FRAGMENTS = "< > </ <![ <!-- &# x9 p> div> a> li> br> h1> td> tr> table> b> svg> body> article> /> word".split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{HEADLINE}</header>{BODY}
@@ -43,6 +43,15 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{'<br><br>'.join(BLOCKS)}<td>{LINKS}<tr><td>© Paper</table>",
     "form around the page": f'<form><div class="sidebar-layout">{LINKS}<div>{HEADLINE}{BODY}</div></div></form>',
     "unclosed": f"<nav><ul><li><a href=x>Home</nav>{HEADLINE}{BODY.replace('</p>', '<i>')}<footer>Paper",
+    "state classes": f'<article class="post format-aside comments-open"><h2>The flood</h2>{BODY}</article>{BLURB}',
+    "furniture within": f"""<article>{HEADLINE}<div role="alertdialog">{BLURB}</div><video>No player</video>{BODY}
+        <div aria-label="Advertisement">Buy</div><section id="reader-comments">{CHATTER}</section>
+        <ol class="commentlist"><li>{CHATTER}</ol></article>""",
+    "section named by its topic": f'<article>{HEADLINE}<section id="side-effects">{BODY}</section></article>',
+    "link never closed": f"<a href=/>Home<div>{HEADLINE}{BODY.replace('p>', 'div>')}</div>",
+    "misnested inline": f"<span><article>{HEADLINE}<b>{BODY.replace('rose', '</b>rose</span>')}</article>",
+    "body ended early": f"<article>{HEADLINE}{BODY.replace('<p>No.', '</body><p>No.')}</article>",
+    "stray end in a cell": f"<div>{HEADLINE}{BODY.replace('<p>No.</p>', '<table><td>No.</div></table>')}</div>{BLURB}",
     "teasers": f"<div><article>{BLURB}</article>{LINKS}</div><article>{HEADLINE}{BODY}{LINKS}</article>",
     "unseen": f"""<title>Tab</title><script>let p = "<p>x</p>"</script><style>p {{}}</style><div>{HEADLINE}<!-- note -->
         <p hidden>a</p><div style="display: none"><p>b</p></div><noscript><p>c</p></noscript>{BODY}</div>""",
