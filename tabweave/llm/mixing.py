@@ -120,7 +120,7 @@ class Mixture:
             ~F.lag("stop").over(in_pass).eqNullSafe(F.col("start")),
             ~F.lead("start").over(in_pass).eqNullSafe(F.col("stop")),
         )
-        ranges, rank = unused_name(), unused_name()
+        ranges = unused_name()
         taken = (
             self.spans.select("doc_id", "epoch", "start", "stop", "size")
             .repartition("doc_id")
@@ -138,9 +138,7 @@ class Mixture:
             passage = F.array_join(F.slice(pieces, span.start + 1, span.stop - span.start), "")
             return F.when(span.is_whole, F.col("text")).otherwise(F.ltrim(passage, F.lit(WHITE_SPACE)))
 
-        largest_first = Window.partitionBy("doc_id").orderBy(word_count(F.col("text")).desc(), F.desc("source"), "text")
-        planned = docs.withColumn(rank, F.row_number().over(largest_first)).where(F.col(rank) == 1)
-        rows = planned.join(taken.hint("merge"), "doc_id")
+        rows = _largest_of_each_id(docs).join(taken.hint("merge"), "doc_id")
         return only(rows.withColumn("text", F.explode(F.transform(ranges, cut))), docs.columns)
 
 
@@ -213,6 +211,15 @@ def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     return values.astype(np.int64)
 
 
+def _largest_of_each_id(docs: DataFrame) -> DataFrame:
+    """One row for each id. Ids seldom repeat, so they are counted first and only those texts are ranked."""
+    repeated = lookup_table(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    largest_first = Window.partitionBy("doc_id").orderBy(word_count(F.col("text")).desc(), F.desc("source"), "text")
+    rank = unused_name()
+    ranked = docs.join(repeated, "doc_id", "left_semi").withColumn(rank, F.row_number().over(largest_first))
+    return docs.join(repeated, "doc_id", "left_anti").union(ranked.where(F.col(rank) == 1).drop(rank))
+
+
 def _pack(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """A row for each block that a document reaches into, with its ``place`` there and the document's ``start``.
 
