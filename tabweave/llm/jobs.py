@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabweave.execution import new_shared_path
-from tabweave.llm import bpe, chat, warc
+from tabweave.llm import bpe, chat, packing, warc
+from tabweave.llm.divergence import source_divergence
 from tabweave.llm.exact_dedup import exact_duplicates
 from tabweave.llm.html_extraction import with_main_text
 from tabweave.llm.minhash import MinHash
@@ -14,7 +15,9 @@ from tabweave.llm.mixing import Recipe, plan_mixture
 from tabweave.llm.near_dedup import near_duplicates
 from tabweave.llm.quality_classifier import fit_classifier, with_scores
 from tabweave.llm.quality_rules import apply_rules, fit_rules
+from tabweave.llm.repair import repair_conversations
 from tabweave.llm.suffix_dedup import Matching, remove_repeated_passages
+from tabweave.llm.tokenizer_json import JsonTokenizer
 from tabweave.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -93,5 +96,31 @@ def chat_transcripts(spark: SparkSession, sf_dir: str, rank_file: str | None = N
     return chat.join_turns(chat.format_turns(turns, bpe.Tokenizer.from_file(rank_file)))
 
 
+def repaired_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mend the order of roles in every conversation, drop its blank and repeated turns, and list the turns left."""
+    return repair_conversations(read_table(spark, sf_dir, "conversations")).turns
+
+
+def packed_pieces(
+    spark: SparkSession, sf_dir: str, model_file: str | None = None, window: int = packing.WINDOW
+) -> DataFrame:
+    """Pack all documents into sequences, and tell where each piece lies, with a checksum in place of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, sf_dir, "documents"), JsonTokenizer.from_file(model_file), window)
+    return packing.pack(pieces.drop("token_ids"), window)
+
+
+def packed_sequences(
+    spark: SparkSession, sf_dir: str, model_file: str | None = None, window: int = packing.WINDOW
+) -> DataFrame:
+    """Pack all documents into padded sequences of token ids."""
+    pieces = packing.cut_pieces(read_table(spark, sf_dir, "documents"), JsonTokenizer.from_file(model_file), window)
+    return packing.sequences(packing.pack(pieces, window), window)
+
+
+def divergence_audit(spark: SparkSession, sf_dir: str, min_documents: int = 30, top_terms: int = 50) -> DataFrame:
+    """For each source of each language, rank the other sources by distance and the terms that it overuses most."""
+    return source_divergence(read_table(spark, sf_dir, "documents"), min_documents, top_terms=top_terms)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
