@@ -51,3 +51,19 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         pending = rows[last_group:]
     if pending is not None:
         yield pending
+
+
+def smallest_reachable(num_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task, the component of each vertex from 0 up, given edges between ``a`` and ``b``.
+
+    Each tree is hooked under its smallest neighbouring tree and flattened, until no edge joins two trees.
+    """
+    root = np.arange(num_vertices, dtype=a.dtype)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    return root

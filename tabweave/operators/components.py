@@ -12,14 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabweave.execution import broadcast_if_small, checkpoint
-from tabweave.functions.batches import blocks
+from tabweave.functions.batches import blocks, smallest_reachable
 from tabweave.graph import Graph, NotConverged, require_graph
 from tabweave.operators.subgraphs import listed_edges
 
@@ -91,19 +90,3 @@ def _contract_blocks(edges_per_block: int, batches: Iterable[pa.RecordBatch]) ->
         ids = pc.unique(ends).sort()
         roots = smallest_reachable(len(ids), *pc.index_in(ends, ids).to_numpy().reshape(2, -1))
         yield pa.record_batch({"id": ids, "root": ids.take(roots)})
-
-
-def smallest_reachable(num_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Within one task, the component of each vertex from 0 up, given edges between ``a`` and ``b``.
-
-    Each tree is hooked under its smallest neighbouring tree and flattened, until no edge joins two trees.
-    """
-    root = np.arange(num_vertices, dtype=a.dtype)
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        a, b = root[a], root[b]
-        apart = a != b
-        a, b = a[apart], b[apart]
-    return root

@@ -8,8 +8,9 @@ axes and width affects only the cost of the join, never its result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,6 +29,30 @@ COPY_COST = 30
 MIN_MEASURED_PAIRS = 10
 UNMEASURED_CREDIT = 0.75
 
+CURVE_BITS = 62
+
+CellName = Callable[[Sequence[str]], str]
+
+
+def hashed(indexes: Sequence[str]) -> str:
+    """SQL for a number that tells cells apart and scatters them."""
+    return f"xxhash64({', '.join(indexes)})"
+
+
+def on_curve(indexes: Sequence[str]) -> str:
+    """SQL for a cell's place on the Z-order curve, on which cells that are near each other mostly stay so.
+
+    The indexes wrap around, which only lets far cells share a place. Index 0 is put a third of the way along each axis,
+    away from the curve's long jumps.
+    """
+    bits = CURVE_BITS // len(indexes)
+    shifted = [f"((({index}) & {(1 << bits) - 1}L) + {(1 << bits) // 3}L)" for index in indexes]
+    return " | ".join(
+        f"shiftleft(shiftright({index}, {bit}) & 1, {(bit + 1) * len(indexes) - 1 - axis})"
+        for axis, index in enumerate(shifted)
+        for bit in range(bits)
+    )
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -37,18 +62,14 @@ class Grid:
     width: float
     reach: float
 
-    def assign(self, points: DataFrame, coordinates: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    def assign(
+        self, points: DataFrame, coordinates: Sequence[str], by: Sequence[str] = (), name: CellName = hashed
+    ) -> DataFrame:
         """One row per point and cell, with ``_cell`` and ``_spilled``, a bit per axis on which it left its own cell.
 
         Of the cells that two points share, exactly one has no bit set for both.
         """
-        offsets = border_offsets(len(coordinates))
-
-        def index(axis: int, ahead: float) -> str:
-            position = f"({coordinates[axis]} + {number_sql(ahead)}) / {number_sql(self.width)}"
-            return f"floor({position} + {number_sql(offsets[axis])})"
-
-        reach = self.reach * (1 + 1e-9)
+        index, reach = partial(self._index, coordinates), self._safe_reach
         near_border = " + ".join(
             f"IF({index(axis, reach)} > {index(axis, 0)}, {1 << bit}, 0)" for bit, axis in enumerate(self.axes)
         )
@@ -62,9 +83,22 @@ class Grid:
             points.selectExpr("*", f"{near_border} AS _near_border")
             .selectExpr("*", "explode(sequence(0, shiftleft(1, bit_count(_near_border)) - 1)) AS _copy")
             .selectExpr(*map(quoted, points.columns), f"{spilled} AS _spilled")
-            .selectExpr("*", f"xxhash64({', '.join([*map(quoted, by), *cell])}) AS _cell")
+            .selectExpr("*", f"{name([*map(quoted, by), *cell])} AS _cell")
         )
 
+    def home(self, points: DataFrame, coordinates: Sequence[str], name: CellName = hashed) -> DataFrame:
+        """Each point with one ``_cell``, to which ``assign`` sends every point less than half the reach away."""
+        cell = [self._index(coordinates, axis, self._safe_reach / 2) for axis in self.axes]
+        return points.selectExpr("*", f"{name(cell)} AS _cell")
+
+    @property
+    def _safe_reach(self) -> float:
+        return self.reach * (1 + 1e-9)
+
+    def _index(self, coordinates: Sequence[str], axis: int, ahead: float) -> str:
+        position = f"({coordinates[axis]} + {number_sql(ahead)}) / {number_sql(self.width)}"
+        return f"floor({position} + {number_sql(border_offsets(len(coordinates))[axis])})"
+
 
 def choose_grid(sample: np.ndarray, num_rows: int, radius: float) -> Grid:
     """The grid with the lowest estimated cost for a table of ``num_rows`` rows like those of the sample."""

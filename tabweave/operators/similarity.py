@@ -75,6 +75,14 @@ def radius_for(min_similarity: float) -> float:
     return 1 / min_similarity - 1
 
 
+def rounded_radius_for(min_similarity: float) -> float:
+    """``radius_for`` to the last bit: the least distance whose similarity, as a double, is not above the least."""
+    inside, outside = 0.0, 2 * radius_for(min_similarity) + 1
+    while inside < (middle := (inside + outside) / 2) < outside:
+        inside, outside = (middle, outside) if 1 / (1 + middle) > min_similarity else (inside, middle)
+    return outside
+
+
 def similarity() -> Column:
     """``1 / (1 + distance)`` of a pair."""
     return 1 / (1 + F.col("distance"))
