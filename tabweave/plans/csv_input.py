@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabweave.execution import broadcast_if_small, concurrently, stored
+from tabweave.execution import broadcast_if_small, stored
 from tabweave.functions.columns import KEY, TARGET, all_finite, finite_or_null
 from tabweave.operators import boosting, correlation
 from tabweave.operators.cleaning import REPORT_SCHEMA, Cleaned
@@ -90,14 +90,9 @@ def csv_to_model(
     finite = [F.coalesce(finite_or_null(name), F.lit(0.0)).alias(name) for name in inputs]
     labelled = matrix.where(all_finite([TARGET])).select(*finite, TARGET)
     data = boosting.TrainingSet.of(labelled, fold_by=FEATURES, settings=settings.model)
-
-    def save_model() -> None:
-        if data.num_rows:
-            folder.write_model("model", boosting.train(data, inputs))
-        else:
-            folder.withdraw_model("model", "no row survived cleaning with a finite target")
-
-    predictions, _ = concurrently(spark, [lambda: boosting.out_of_fold(data, {"prediction": inputs}), save_model])
+    models = boosting.fit(data, inputs, [*data.fold_sizes, None])
+    folder.write_model("model", models.get(None), "no row survived cleaning with a finite target")
+    predictions = data.rows.withColumn("prediction", boosting.held_out_prediction(models))
     errors = folder.write("fold_errors", boosting.fold_errors(predictions))
 
     return errors.select(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tabweave.ensemble import Ensemble
 from tabweave.execution import checkpoint
 from tabweave.functions.columns import KEY, TARGET, feature_columns, only
 from tabweave.operators.boosting import TrainingSet, train
@@ -63,7 +63,7 @@ def training_set(rows: DataFrame, settings: RunSettings) -> TrainingSet:
     return TrainingSet.of(usable_rows(rows, VALUE_COLUMNS), [KEY], settings.model)
 
 
-def observation_model(spark: SparkSession, data_dir: str, settings: RunSettings) -> PipelineModel:
+def observation_model(spark: SparkSession, data_dir: str, settings: RunSettings) -> Ensemble:
     """A model trained on the ``training_set`` of the raw observations."""
     return train(training_set(observations(spark, data_dir, settings.sample_size), settings), FEATURES)
 

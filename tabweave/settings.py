@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import random
 import tomllib
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from tabweave.functions.columns import TARGET
 from tabweave.functions.graph_measures import GRAPH_FEATURES, NODE_FEATURES
+from tabweave.functions.trees import OBJECTIVES, SQUARED_ERROR
 from tabweave.operators.profiling import PROFILE_STATISTICS
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Gradient-boosted regression trees with squared error, and their cross-validation."""
+    """Gradient-boosted trees and their cross-validation.
+
+    Attributes:
+        label: The column to predict.
+        objective: 'squared_error' for a number, or 'logistic' for the probability of a true-or-false label.
+        row_sampling: The share of the rows that each tree learns from.
+        column_sampling: The share of the features that each tree may split on.
+        l2_penalty: Added to the curvature of each leaf, which shrinks the values of small ones.
+        max_bins: Into how many ranges a feature is cut at most; splits fall between them.
+    """
 
     max_depth: int = 6
     learning_rate: float = 0.1
@@ -22,10 +34,25 @@ class ModelSettings:
     min_leaf_rows: int = 1
     seed: int = 42
     folds: int = 5
+    label: str = TARGET
+    objective: str = SQUARED_ERROR
+    l2_penalty: float = 1.0
+    max_bins: int = 64
 
     def __post_init__(self) -> None:
         if self.folds < 2:
             raise ValueError(f"Cross-validation needs at least two folds, not {self.folds}.")
+        if self.objective not in OBJECTIVES:
+            raise ValueError(f"Unknown objective '{self.objective}'; choose from {list(OBJECTIVES)}.")
+        if min(self.num_trees, self.min_leaf_rows) < 1 or not (1 <= self.max_depth <= 12 and 2 <= self.max_bins <= 256):
+            raise ValueError("A model needs a tree, a depth of 1 to 12, 2 to 256 bins, and a row in each leaf.")
+        if not (0 < self.row_sampling <= 1 and 0 < self.column_sampling <= 1):
+            raise ValueError("The sampled shares of rows and columns must be above 0 and at most 1.")
+
+    def drawn_features(self, tree: int, num_features: int) -> list[int]:
+        """The positions of the features that a tree may split on."""
+        size = max(1, round(self.column_sampling * num_features))
+        return sorted(random.Random(f"{self.seed}:{tree}").sample(range(num_features), size))
 
 
 @dataclass(frozen=True)

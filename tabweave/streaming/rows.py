@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabweave.ensemble import Ensemble
 from tabweave.execution import cached
 from tabweave.functions.columns import KEY, all_present
 from tabweave.operators.boosting import score
@@ -71,7 +71,7 @@ def outlier_screen(
 
 
 def scoring(
-    rows: DataFrame, train_model: Callable[[], PipelineModel], output: OutputFolder, key: str = KEY
+    rows: DataFrame, train_model: Callable[[], Ensemble], output: OutputFolder, key: str = KEY
 ) -> StreamingJob:
     """Append one prediction per key to the table ``predictions``, however often or late its row is delivered.
 

@@ -7,7 +7,6 @@ import pytest
 
 from tabweave import cli
 from tabweave.execution import session_options
-from tabweave.operators.boosting import model_features
 from tabweave.plans import csv_input
 from tabweave.settings import ModelSettings, RunSettings
 from tabweave.sources import uploads
@@ -145,7 +144,7 @@ def test_from_files_to_a_saved_model(spark, output):
     assert len(matrix.columns) == 144 and sorted(errors) == [0, 1, 2, 3, 4]
     assert summary.cv_rmse <= 0.7 * summary.target_std
     assert output.read_model("model").stages[-1].getNumTrees == 3
-    assert model_features(output.read_model("model")) == matrix.drop("target").columns
+    assert list(output.read_model("model").features) == matrix.drop("target").columns
 
 
 def test_ingest_takes_each_file_once_across_runs(spark, tmp_path, output):

@@ -93,7 +93,7 @@ def test_scoring_uses_one_model_and_scores_each_key_once(spark, tiny_data_dir, t
     result = run_with_a_stop(run, arrivals, monkeypatch)
 
     model = output.read_model("stream_scoring/model")
-    assert model.stages[-1].getNumTrees == 2
+    assert len(model.trees()) == 2
     expected = score(model, read_table(spark, tiny_data_dir, "new_observations").distinct())
     assert_same_rows(result, expected.select(result.columns))
 
