@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tabweave.execution import broadcast_if_small, checkpoint_counted
+from tabweave.execution import checkpoint_counted
 from tabweave.functions.columns import KEY, only, quoted
 from tabweave.graph import Graph
-from tabweave.operators.grid import Grid
+from tabweave.operators.grid import Grid, on_curve
 from tabweave.operators.instance_graph import additions, growable_graph, instance_name
 from tabweave.operators.similarity import MIN_SIMILARITY, Points, fit_grid, radius_for
-from tabweave.sources.output import BUCKET, LayeredTables, OutputFolder
-
-ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS = 65_536
+from tabweave.sources.output import LayeredTables, OutputFolder
+from tabweave.sources.sorted_tables import PLACE, look_up, placed_by_key
 
 # The index is built anew once it has grown by this factor, which adds only a constant to the cost of each row.
 MAX_GROWTH = 4
@@ -26,10 +22,11 @@ MAX_GROWTH = 4
 
 @dataclass(frozen=True)
 class RowIndex:
-    """The key and features of stored rows, in bucket folders by grid cell and by key.
+    """The key and features of stored rows, sorted along a space-filling curve through their grid cells, and by key.
 
-    The grid and the number of rows are stored with the index. A look-up reads only the buckets that it touches, and
-    sees the index as it was ``before`` a version, so a replayed batch finds what its first attempt found.
+    Rows that are near each other mostly share Parquet pages, so a batch from one region reads little but that region.
+    The grid and the number of rows are stored with the index. A look-up sees the index as it was ``before`` a version,
+    so a replayed batch finds what its first attempt found.
     """
 
     output: OutputFolder
@@ -38,17 +35,22 @@ class RowIndex:
     min_similarity: float = MIN_SIMILARITY
 
     def near(self, points: Points, before: int) -> Points:
-        """The stored rows that share a cell with one of the points, which includes all that are similar to one."""
+        """The ``rows_near`` the points, read once."""
+        return Points.store(self.rows_near(points.rows, before), self.features, self.key)
+
+    def rows_near(self, rows: DataFrame, before: int) -> DataFrame:
+        """The stored rows in the cells that the given ones reach, which includes all that are similar to one."""
         if not (notes := self._tables.notes(before)):
-            return Points(self._narrow(points.rows).limit(0), 0, self.features, self.key)
-        found = self._look_up("cells", self._cells(points.rows, Grid(*notes["grid"])), "_cell", before)
-        return Points.store(self._narrow(found).dropDuplicates([self.key]), self.features, self.key)
+            return self._narrow(rows).limit(0)
+        reached = self._grid(notes).assign(self._narrow(rows), self._coordinates, name=on_curve)
+        return self._narrow(look_up(self._tables.read("cells", before), reached.withColumnRenamed("_cell", PLACE)))
 
     def known_keys(self, rows: DataFrame, before: int) -> tuple[DataFrame, int]:
         """Those of the rows' keys that are stored, and their number."""
         if not self._tables.notes(before):
             return rows.select(self.key).limit(0), 0
-        return checkpoint_counted(self._look_up("keys", rows, self.key, before).select(self.key))
+        found = look_up(self._tables.read("keys", before), placed_by_key(rows, self.key))
+        return checkpoint_counted(found.select(self.key).join(rows, self.key, "left_semi"))
 
     def unknown(self, rows: DataFrame, before: int) -> Points:
         """The usable rows whose keys are not stored yet."""
@@ -56,10 +58,9 @@ class RowIndex:
         return points.without(*self.known_keys(points.rows, before))
 
     def build(self, points: Points, version: int) -> None:
-        """Make the points the whole content, with a grid and buckets that fit them."""
-        grid = fit_grid(points, radius_for(self.min_similarity))
-        buckets = min(max(1, math.ceil(points.num_rows / ROWS_PER_BUCKET)), MAX_BUCKETS)
-        notes = {"grid": astuple(grid), "buckets": buckets, "rows": points.num_rows, "fitted": points.num_rows}
+        """Make the points the whole content, with a grid that fits them."""
+        grid = fit_grid(points, self._reach)
+        notes = {"grid": astuple(grid), "rows": points.num_rows, "fitted": points.num_rows}
         self._tables.replace(self._entries(points.rows, notes), version, **notes)
 
     def add(self, points: Points, version: int, removed: DataFrame | None = None) -> None:
@@ -70,7 +71,7 @@ class RowIndex:
         removal = {"removed": removed} if removed else {}
         self._tables.add({**self._entries(points.rows, notes), **removal}, version, **notes)
         if notes["rows"] > MAX_GROWTH * notes["fitted"]:
-            rows = self._narrow(self._tables.read("cells", version + 1).where("_spilled = 0"))
+            rows = self._narrow(self._tables.read("cells", version + 1))
             self.build(Points(rows, rows.count(), self.features, self.key), version)
 
     @property
@@ -78,25 +79,25 @@ class RowIndex:
         ids = {"cells": [self.key], "keys": [self.key]}
         return LayeredTables(self.output.spark, f"{self.output.path}/row_index", ids)
 
+    @property
+    def _reach(self) -> float:
+        return 2 * radius_for(self.min_similarity)
+
+    @property
+    def _coordinates(self) -> list[str]:
+        return list(map(quoted, self.features))
+
     def _narrow(self, rows: DataFrame) -> DataFrame:
         return only(rows, [self.key, *self.features])
 
-    def _cells(self, rows: DataFrame, grid: Grid) -> DataFrame:
-        if grid.reach != radius_for(self.min_similarity):
+    def _grid(self, notes: dict) -> Grid:
+        if (grid := Grid(*notes["grid"])).reach != self._reach:
             raise ValueError(f"The rows in {self.output.path} were linked at another similarity. Use a new folder.")
-        return grid.assign(self._narrow(rows), list(map(quoted, self.features)))
+        return grid
 
     def _entries(self, rows: DataFrame, notes: dict) -> dict[str, DataFrame]:
-        return {
-            "cells": _with_bucket(self._cells(rows, Grid(*notes["grid"])), "_cell", notes["buckets"]),
-            "keys": _with_bucket(rows.select(self.key), self.key, notes["buckets"]),
-        }
-
-    def _look_up(self, table: str, rows: DataFrame, column: str, before: int) -> DataFrame:
-        wanted, num_wanted = checkpoint_counted(rows.select(column).distinct())
-        buckets = _with_bucket(wanted, column, self._tables.notes(before)["buckets"]).select(BUCKET).distinct()
-        touched = self._tables.read(table, before).where(F.col(BUCKET).isin([row[0] for row in buckets.collect()]))
-        return touched.join(broadcast_if_small(wanted, num_wanted), column, "left_semi")
+        cells = self._grid(notes).home(self._narrow(rows), self._coordinates, name=on_curve)
+        return {"cells": cells.withColumnRenamed("_cell", PLACE), "keys": placed_by_key(rows[[self.key]], self.key)}
 
 
 @dataclass(frozen=True)
@@ -158,7 +159,3 @@ class GrowingGraph:
     def _add_layer(self, added: Graph, removal: dict[str, DataFrame], version: int) -> Graph:
         tables = {"vertices": added.vertices, "edges": added.edges, **removal}
         return Graph(*self._tables.add(tables, version, min_similarity=self.index.min_similarity, indexed=True))
-
-
-def _with_bucket(rows: DataFrame, column: str, num_buckets: int) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(column), F.lit(num_buckets)))

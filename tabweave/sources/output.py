@@ -17,15 +17,16 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabweave.ensemble import Ensemble
 from tabweave.execution import concurrently, new_shared_path
 from tabweave.functions.columns import only, quoted
 from tabweave.graph import Graph
 from tabweave.sources import files
+from tabweave.sources.sorted_tables import FINE_PAGES, PLACE, in_order
 from tabweave.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ log = logging.getLogger(__name__)
 MAX_PENDING_UPSERTS = 32
 LAYERS_PER_FOLD = 8
 
-BUCKET = "_bucket"
+GRAPH_IDS = {"vertices": ["id"], "edges": ["src", "dst"]}
 
 _MARKER = re.compile(r"(?P<folder>(?P<version>\d+)-\d+-(?:(?P<full>full)|part(?P<since>\d*)))\.done")
 _NOTES = "_notes.json"
@@ -68,6 +69,13 @@ class Versions:
             raise ValueError(f"{self.path} is spread over several writes. Export what is read from it to get one.")
         return latest.path
 
+    def is_partial(self, folder: str) -> bool:
+        """Whether a subfolder is a write that is unfinished, adds to an earlier one, or has been added to."""
+        if not (marker := _MARKER.fullmatch(f"{folder}.done")):
+            return False
+        extended = [write.path for write in self._current_writes()[:-1]]
+        return not marker["full"] or marker.string not in self._names() or f"{self.path}/{folder}" in extended
+
     def next_version(self) -> int:
         """The version after the latest finished one."""
         return max((write.version + 1 for write in self._current_writes()), default=0)
@@ -166,8 +174,8 @@ class StoredTable(Versions):
 class LayeredTables(Versions):
     """Tables that change together. Each write is a layer that adds rows, and may remove earlier ones by an id.
 
-    ``ids`` gives, for each table, the columns in which a removed id removes the row. A table with a ``BUCKET`` column
-    is partitioned by it.
+    ``ids`` gives, for each table, the columns in which a removed id removes the row. A table with a ``PLACE`` column
+    is sorted by it.
     """
 
     def __init__(self, spark: SparkSession, path: str, ids: Mapping[str, Sequence[str]]):
@@ -256,7 +264,7 @@ class OutputFolder:
 
     def graph(self, name: str) -> LayeredTables:
         """The vertex table and the edge table of a stored graph. Removing a vertex removes its edges."""
-        return LayeredTables(self.spark, f"{self.path}/{name}", {"vertices": ["id"], "edges": ["src", "dst"]})
+        return LayeredTables(self.spark, f"{self.path}/{name}", GRAPH_IDS)
 
     def write_graph(self, name: str, graph: Graph, **notes: object) -> Graph:
         """Replace a graph's vertex table and edge table together, report their sizes and return the stored graph."""
@@ -267,24 +275,26 @@ class OutputFolder:
         """The current version of a stored graph."""
         return Graph(self.graph(name).read("vertices"), self.graph(name).read("edges"))
 
-    def write_model(self, name: str, model: PipelineModel) -> None:
-        """Replace a saved model."""
-        log.info("Saved a model to %s", self.table(name).publish(model.save))
-
-    def withdraw_model(self, name: str, reason: str) -> None:
-        """Record that this run has no model, so that an older one does not pass for its result."""
-        log.warning("No model was saved in %s: %s", self.path, reason)
-        self.table(name).publish(lambda folder: None, notes={"withdrawn": reason})
+    def write_model(self, name: str, model: Ensemble | None, lack: str = "there was nothing to learn from") -> None:
+        """Replace a saved model: its nodes as a table, and its features and settings beside them.
 
-    def read_model(self, name: str) -> PipelineModel:
+        Without a model the reason for its ``lack`` is recorded, so that an older one does not pass for this run's.
+        """
+        if model is None:
+            log.warning("No model was saved in %s: %s", self.path, lack)
+            self.table(name).publish(lambda folder: None, notes={"withdrawn": lack})
+        else:
+            nodes = self.spark.createDataFrame(model.nodes).coalesce(1)
+            log.info("Saved a model to %s", self.table(name).publish(nodes.write.parquet, notes=model.description()))
+
+    def read_model(self, name: str) -> Ensemble:
         """Load the current version of a saved model."""
-        if reason := self.table(name).notes().get("withdrawn"):
+        if reason := (notes := self.table(name).notes()).get("withdrawn"):
             raise FileNotFoundError(f"The latest run saved no model in {self.path}/{name}: {reason}")
-        return PipelineModel.load(self.table(name).location())
+        return Ensemble.from_description(notes, self.read(name).toArrow())
 
 
 def _write_counted(rows: DataFrame, path: str) -> None:
-    written, buckets = Observation(), [BUCKET] if BUCKET in rows.columns else []
-    gathered = rows.hint("rebalance", BUCKET) if buckets else rows
-    gathered.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=buckets)
+    written, (rows, options) = Observation(), (in_order(rows), FINE_PAGES) if PLACE in rows.columns else (rows, {})
+    rows.observe(written, F.count("*").alias("rows")).write.options(**options).parquet(path)
     log.info("Wrote %d rows, %d columns, to %s", written.get["rows"], len(rows.columns), path)

@@ -74,6 +74,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """After ``collect``, the rows that its Parquet scans decoded, which leaves out the pages that they skipped."""
+    pending, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        if step.nodeName().startswith("Scan parquet"):
+            total += step.longMetric("numOutputRows").value()
+        elif step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        else:
+            pending += map(step.children().apply, range(step.children().size()))
+    return total
+
+
 @contextmanager
 def no_slow_steps(spark: SparkSession) -> Iterator[None]:
     """Check every plan that runs in the block, those behind checkpoints and writes too."""

@@ -4,11 +4,12 @@ from math import comb
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tabweave import execution
-from tabweave.operators import incremental, instance_graph, neighbourhoods, row_features, similarity, triangles, twins
+from tabweave.operators import clusters, instance_graph, neighbourhoods, row_features, similarity, triangles, twins
 from tabweave.operators.graph_features import graph_features
 from tabweave.operators.grid import MAX_AXES, Grid, choose_grid
 from tabweave.operators.incremental import GrowingGraph, RowIndex
@@ -107,7 +108,7 @@ def test_summaries_over_distinct_vectors_equal_the_full_graph(spark):
     edges = list(brute_force.close_pairs(values, None, 1.0))
     degree = Counter(end for edge in edges for end in edge)
 
-    members = neighbourhoods.cluster_rows(points)
+    members = clusters.cluster_rows(points)
     assert lookup(members, "row_id", "component") == brute_force.components(ids, edges)
     assert lookup(members, "row_id", "degree") == {key: degree[key] for key in ids}
     assert neighbourhoods.threshold_sweep(points, [0.5, 0.4]).first() == pytest.approx(
@@ -186,20 +187,17 @@ def test_merging_equals_a_fresh_build_and_can_be_repeated(spark, output):
         GrowingGraph(RowIndex(output, merged_rows.columns[1:], min_similarity=0.4)).merge(merged_rows)
 
 
-def test_a_small_change_reads_and_writes_only_the_buckets_that_it_touches(spark, output, monkeypatch):
-    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 100)
+def test_a_small_change_writes_only_itself_and_never_reads_the_stored_graph(spark, output):
     rows = spark.range(4000).selectExpr("id AS row_id", "id * 0.75D AS x")
     graph, folder = GrowingGraph(RowIndex(output, ["x"])), Path(output.path)
     graph.build(Points.of(rows))
     change = small_table(spark, [(7, 1500.1)], rows.schema)
     graph.merge(change)
-    touched = {(path.parent.name, path.name) for path in folder.glob("row_index/*part1/*/_bucket=*")}
-    assert len(touched) <= 3 and len(list(folder.glob("row_index/*full/keys/_bucket=*"))) == 40
+    assert [pq.read_table(table).num_rows for table in folder.glob("row_index/*part1/[a-z]*")] == [1, 1, 1]
 
-    # Everything else is deliberately corrupted, so that reading any of it fails.
-    for file in folder.glob("*/*full/**/*.parquet"):
-        if (file.parents[1].name, file.parent.name) not in touched:
-            file.write_bytes(b"spoiled")
+    # The graph is deliberately corrupted, so that reading any of it fails.
+    for file in folder.glob("instance_graph/*full/**/*.parquet"):
+        file.write_bytes(b"spoiled")
     added = graph.merge(change)
 
     assert sorted(edge.dst for edge in added.edges.collect()) == ["instance_1999", "instance_2000", "instance_2001"]
