@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
+from tabweave.execution import checkpoint
 from tabweave.functions.columns import KEY, TARGET, finite_or_null, only
-from tabweave.operators.components import label_linked
+from tabweave.operators.balls import find_neighbours
 from tabweave.operators.degrees import degrees
+from tabweave.operators.forwarding import StoredComponents
 from tabweave.operators.incremental import GrowingGraph, RowIndex
-from tabweave.operators.neighbourhoods import cluster_rows, summarise_clusters
-from tabweave.operators.similarity import MIN_SIMILARITY, Points
+from tabweave.operators.neighbourhoods import summarise_clusters
+from tabweave.operators.similarity import MIN_SIMILARITY, radius_for
 from tabweave.sources.output import OutputFolder
 from tabweave.sources.tables import small_table
 from tabweave.streaming.job import StreamingJob
@@ -30,28 +31,22 @@ def running_degrees(edges: DataFrame, output: OutputFolder) -> StreamingJob:
 
 
 def running_components(vertices: DataFrame, edges: DataFrame, output: OutputFolder) -> StreamingJob:
-    """Keep the table ``components`` at each known vertex's smallest reachable id.
+    """Keep each known vertex's smallest reachable id current, as ``StoredComponents`` of the output folder.
 
-    A batch's edges are read as links between the current components. Only that small graph is solved, and only the
-    vertices whose label changes are written; earlier edges are not kept at all.
+    A batch reads only its own vertices and their roots, and writes one row for each component that it merges; earlier
+    edges are not kept at all. Asking for the result also writes out all labels as the plain table ``components``.
     """
-    alone = vertices.select("id", F.col("id").alias("component"))
-    table = output.table("components", alone.schema, key=["id"])
-    if not table.exists():
-        table.replace(alone, version=0)
+    forest = StoredComponents(output)
+    if not forest.exists():
+        forest.start(vertices)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        labels = table.read(before=version)
-        links = batch.where("src != dst").distinct()
-        for end in ("src", "dst"):
-            links = links.join(labels.toDF(end, f"{end}_component"), end)
-        merged = label_linked(links.selectExpr("src_component AS src", "dst_component AS dst"))
-        moves = checkpoint_counted(merged.where("id != component").toDF("component", "merged_into"))
-        moved = labels.join(broadcast_if_small(*moves), "component")
-        table.upsert(moved.selectExpr("id", "merged_into AS component"), version)
+        forest.add(batch, batch_id + 1)
 
-    return StreamingJob("components", output, edges.select("src", "dst"), store_batch, table.read)
+    def result() -> DataFrame:
+        return output.write("components", forest.labels())
+
+    return StreamingJob("components", output, edges.select("src", "dst"), store_batch, result)
 
 
 def growing_instance_graph(
@@ -77,58 +72,43 @@ def running_clusters(
     key: str = KEY,
     min_similarity: float = MIN_SIMILARITY,
 ) -> StreamingJob:
-    """Keep ``members`` at each usable row's cluster of similar rows, and ``clusters`` at a summary of each cluster.
+    """Keep each usable row's cluster current as ``StoredComponents``, and ``clusters`` at a summary of each cluster.
 
-    A batch is clustered together with the stored rows near it, and so links the clusters that those belong to. Only
-    rows whose label changes and clusters that the batch touches are written. No edge is ever stored.
+    A batch is compared with itself and with the stored rows near it, and so links the clusters that those belong to.
+    Only its own rows and the clusters that it touches are read and written, and no edge is ever listed. Asking for the
+    result also writes out all labels as the plain table ``members``.
     """
-    index = RowIndex(output, features, key, min_similarity)
+    index, radii = RowIndex(output, features, key, min_similarity), [radius_for(min_similarity)]
+    forest = StoredComponents(output, totals=["edge_ends", "num_labelled", "target_sum"])
     nobody = small_table(output.spark, [], rows.schema).selectExpr(key, f"{key} AS component", "0L AS degree", TARGET)
-    members = output.table("members", nobody.select(key, "component").schema, key=[key])
     clusters = output.table("clusters", summarise_clusters(nobody).schema, key=["component"], live="num_vertices > 0")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrivals = index.unknown(only(batch, [key, *features, TARGET]), batch_id)
         near = index.near(arrivals, batch_id)
-        both = Points(near.rows.union(arrivals.rows.drop(TARGET)), near.num_rows + arrivals.num_rows, features, key)
-        local = checkpoint(cluster_rows(both, min_similarity))
-
-        # A local cluster is named by one of its rows, a stored one by its smallest, so both are ids in one graph.
-        labels = members.read(before=batch_id)
-        bridges = labels.join(broadcast_if_small(local.selectExpr(key, "component AS src"), both.num_rows), key)
-        bridges = checkpoint(bridges.selectExpr("src", "component AS dst").distinct())
-        touched = bridges.select(F.col("dst").alias("id")).union(local.select("component")).distinct()
-        moves = touched.join(label_linked(bridges), "id", "left").select("id", F.coalesce("component", "id"))
-        moves = broadcast_if_small(*checkpoint_counted(moves.toDF("component", "merged_into")))
-
-        def merged(table: DataFrame, condition: str = "true") -> DataFrame:
-            moved = table.join(moves, "component").where(condition)
-            return moved.withColumn("component", F.col("merged_into")).select(table.columns)
-
-        # The links among the nearby stored rows are in the local degrees, but were counted when those rows came.
-        joined = merged(local).join(arrivals.rows.select(key, TARGET, F.lit(1).alias("is_new")), key, "left")
-        parts = [
-            merged(clusters.read(before=batch_id)).withColumn("num_edges", 2 * F.col("num_edges")),
-            joined.select("component", "is_new", "degree", finite_or_null(TARGET).isNotNull().cast("int"), TARGET),
-        ]
+        # A row finds itself among the arrivals, and stands for both ends of an edge to a stored row.
+        found = {"within_0 - 1": find_neighbours(arrivals, arrivals, radii)}
         if near.num_rows:
-            counted = cluster_rows(near, min_similarity).select(key, F.col("degree").alias("counted"))
-            parts.append(joined.join(counted, key).selectExpr("component", "0", "-counted", "0", "NULL"))
-        absorbed = moves.where("component != merged_into").selectExpr("component", "0", "0", "0", "NULL")
+            found["2 * within_0"] = find_neighbours(arrivals, near, radii)
+        counts = (side.counts().selectExpr("id", f"{ends} AS ends") for ends, side in found.items())
+        label = finite_or_null(TARGET)
+        vertices = arrivals.rows.select(
+            F.col(key).alias("id"), label.isNotNull().cast("bigint").alias("num_labelled"), label.alias("target_sum")
+        ).join(reduce(DataFrame.union, counts).groupBy("id").agg(F.sum("ends").alias("edge_ends")), "id")
 
         index.add(arrivals, batch_id)
-        new_members = joined.where("is_new = 1").select(key, "component")
-        members.upsert(merged(labels, "component != merged_into").union(new_members), batch_id)
-        clusters.upsert(_pooled_clusters(reduce(DataFrame.union, parts)).union(absorbed), batch_id)
-
-    return StreamingJob("clusters", output, rows, store_batch, clusters.read)
+        links = reduce(DataFrame.union, (side.links() for side in found.values()))
+        changed = forest.add(links, batch_id, checkpoint(vertices)).selectExpr(
+            "component",
+            "size AS num_vertices",
+            "edge_ends DIV 2 AS num_edges",
+            "num_labelled",
+            "try_divide(target_sum, num_labelled) AS target_mean",
+        )
+        clusters.upsert(changed, batch_id)
 
+    def result() -> DataFrame:
+        output.write("members", forest.labels().toDF(key, "component") if forest.exists() else nobody[key, "component"])
+        return clusters.read()
 
-def _pooled_clusters(parts: DataFrame) -> DataFrame:
-    """Add up parts of clusters, in which ``num_edges`` counts each edge at both its ends."""
-    return parts.groupBy("component").agg(
-        F.expr("sum(num_vertices) AS num_vertices"),
-        F.expr("sum(num_edges) DIV 2 AS num_edges"),
-        F.expr("sum(num_labelled) AS num_labelled"),
-        F.expr("sum(num_labelled * target_mean) FILTER (WHERE num_labelled > 0) / sum(num_labelled) AS target_mean"),
-    )
+    return StreamingJob("clusters", output, rows, store_batch, result)
