@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 
 from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted
 from tabweave.functions import graph_measures
-from tabweave.functions.hashing import uniform
-from tabweave.graph import Graph, require_graph
+from tabweave.graph import Graph
 from tabweave.operators.degrees import degrees
-from tabweave.operators.subgraphs import edges_within, stored_simple
+from tabweave.operators.subgraphs import stored_simple
 
 # Vertices above this degree are ordered by it. The many others just go by id, which spares joining their degrees.
 HUB_DEGREE = 64
 
-COLOURS = 8
-MIN_ESTIMATED_DEGREE = 32
-EDGES_COUNTED_PER_HUB = 8
-
 # For each power of two, the neighbours whose weight beyond 1 has that bit.
 _WEIGHT_BITS = """
     filter(
@@ -55,6 +50,20 @@ def local_clustering(graph: Graph) -> DataFrame:
     )
 
 
+def visitor_clustering(links: DataFrame, graph: Graph) -> DataFrame:
+    """``local_clustering`` for vertices ``src`` outside the graph, each linked once to some of its vertices ``dst``."""
+    around = checkpoint(links.groupBy("src").agg(F.collect_list("dst").alias("candidates")))
+    fans = around.selectExpr("src AS first", "explode(candidates) AS second", "candidates")
+    closed = _close(fans, _later_neighbours(stored_simple(graph).edges))
+    return (
+        around.selectExpr("src AS id", "size(candidates) AS num_neighbours", "0 AS triangles")
+        .union(closed.selectExpr("first", "0", "size(thirds)"))
+        .groupBy("id")
+        .agg(F.sum("num_neighbours").alias("num_neighbours"), F.sum("triangles").alias("triangles"))
+        .select("id", "num_neighbours", graph_measures.local_clustering("triangles", "num_neighbours"))
+    )
+
+
 def triangle_fans(graph: Graph) -> DataFrame:
     """Every triangle once, grouped by two of its corners: ``first``, ``second`` and the array ``thirds``."""
     later = _later_neighbours(stored_simple(graph).edges)
@@ -79,57 +88,6 @@ def triangle_total(graph: Graph) -> DataFrame:
     return triangle_fans(graph).selectExpr("coalesce(sum(size(thirds)), 0) AS num_triangles")
 
 
-def estimate_triangle_total(graph: Graph, relative_error: float = 0.03) -> float:
-    """The number of triangles with a standard error of at most about ``relative_error``; the same on every run.
-
-    Each vertex gets one of c colours, and only edges within a colour go on to the first shuffle, which keeps one
-    triangle in c² (Pagh and Tsourakakis, *Colorful Triangle Counting*, 2012). The triangles on one edge are kept or
-    lost together, so those on an edge between two hubs are counted apart. If every other vertex has at most d
-    neighbours, the variance is below ``total * (c² + 3cd)``. A graph with too few triangles is counted exactly.
-    """
-    num_edges = require_graph(graph).edges.count()
-    assumed = num_edges / 2
-    while True:
-        max_degree = (assumed * relative_error**2 - COLOURS**2) / (3 * COLOURS)
-        if max_degree < MIN_ESTIMATED_DEGREE:
-            return float(triangle_total(graph).first()[0])
-        estimate = _colourful_total(graph, max_degree)
-        if estimate >= assumed:
-            return estimate
-        assumed = estimate / 2
-
-
-def _colourful_total(graph: Graph, max_degree: float) -> float:
-    """Count three sparse layers of the graph side by side, and weight each by what it stands for."""
-    edges = graph.edges.select("src", "dst").where("src != dst")
-    share = min(1.0, EDGES_COUNTED_PER_HUB / max_degree)
-    counted = degrees(edges.where(uniform("src", "dst") < share))
-    hubs, num_hubs = checkpoint_counted(counted.where(F.col("degree") > share * max_degree).select("id", F.lit(1)))
-    for end in ("src", "dst"):
-        edges = edges.join(broadcast_if_small(hubs.toDF(end, f"{end}_hub"), num_hubs), end, "left")
-        edges = edges.fillna(0, [f"{end}_hub"]).withColumn(f"{end}_colour", F.floor(uniform(end) * COLOURS))
-    layers = {
-        # Triangles with at most one hub.
-        "src_hub + dst_hub < 2 AND src_colour = dst_colour": COLOURS**2,
-        # Triangles of two hubs and a vertex of the first colour, and with them all those of three hubs.
-        "src_hub + dst_hub > 0 AND (src_hub = 1 OR src_colour = 0) AND (dst_hub = 1 OR dst_colour = 0)": COLOURS,
-        # Triangles of three hubs again, to bring their weight back to 1.
-        "src_hub + dst_hub = 2": 1 - COLOURS,
-    }
-    kept = edges.where(" OR ".join(layers)).selectExpr("src", "dst", f"array({', '.join(layers)}) AS in_layer")
-    # The two lowest bits of an id tell its layer.
-    ends = (f"shiftleft(xxhash64({end}), 2) + layer AS {end}" for end in ("src", "dst"))
-    layered = (
-        edges_within(kept, graph.vertices)
-        .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "posexplode(in_layer) AS (layer, is_in)")
-        .where("is_in")
-        .selectExpr(*ends)
-    )
-    later = _later_neighbours(checkpoint(layered.distinct()))
-    weight = F.get(F.lit(list(layers.values())), F.col("first").bitwiseAND(3).cast("int"))
-    return float(_close(_open_fans(later), later).agg(F.sum(F.size("thirds") * weight)).first()[0] or 0)
-
-
 def _per_vertex(simple: Graph) -> DataFrame:
     corners = triangle_fans(simple).selectExpr(
         "size(thirds) AS in_fan", "posexplode(concat(array(first, second), thirds)) AS (corner, id)"

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tabweave import Graph, cli
 from tabweave.execution import session_options
 from tabweave.graph import NotConverged
-from tabweave.operators import components, graph_features, pagerank, subgraphs, triangles
+from tabweave.operators import components, graph_features, pagerank, subgraphs, triangles, wedges
 from tabweave.operators.degrees import degrees
 from tabweave.plans import stored_graph, stored_graph_sql
+from tabweave.settings import RunSettings
 from tabweave.sources.tables import small_table
 from tests import brute_force
 from tests.support import INF, NAN, graph_of, lookup, physical_plan, run_sql, unmerged_partitions
@@ -115,15 +116,35 @@ def test_triangle_estimate_is_close_and_repeatable_with_many_on_a_few_edges(spar
     graph = Graph(spark.range(-3, 150_003), bands.union(to_hubs))
     total = triangles.triangle_total(graph).first()[0]
 
-    estimate = triangles.estimate_triangle_total(graph, relative_error=0.05)
+    estimate = wedges.estimate_triangle_total(graph, relative_error=0.015)
 
     assert estimate != total and estimate == pytest.approx(total, rel=0.05)
-    assert estimate == triangles.estimate_triangle_total(Graph(graph.vertices, graph.edges.repartition(3)), 0.05)
-    assert triangles.estimate_triangle_total(graph_of(spark, range(7), DIRECTED)) == 1
+    assert estimate == wedges.estimate_triangle_total(Graph(graph.vertices, graph.edges.repartition(3)), 0.015)
 
 
-def test_triangles_among_hubs_are_counted_exactly(spark):
-    assert triangles._colourful_total(graph_of(spark, range(40), list(combinations(range(40), 2))), 4) == 9880
+@pytest.mark.parametrize(
+    "edges, total",
+    [
+        ([], 0),
+        (WITH_REPEAT_AND_LOOP + MIRRORED * 500, 1),
+        ([(left, right) for left in range(100) for right in range(100, 200)], 0),
+        (list(combinations(range(185, 230), 2)), 455),
+        (list(combinations(range(40), 2)), 9880),
+    ],
+    ids=["no edges", "repeats", "two sides", "unlisted ends", "clique"],
+)
+def test_small_graphs_are_estimated_too_within_four_standard_errors(spark, edges, total):
+    estimate = wedges.estimate_triangle_total(graph_of(spark, range(200), edges))
+    assert estimate == pytest.approx(total, rel=0.08, abs=40) and (estimate == total) == (total == 0)
+
+
+def test_a_graph_of_ids_alone_runs_and_is_drawn(spark, output):
+    graph = graph_of(spark, range(7), WITH_REPEAT_AND_LOOP)
+    output.write_graph("bare", graph)
+    settings = RunSettings(node_features=("degree",), graph_features=("num_edges",))
+    assert stored_graph.stored_graph_feature_run(spark, f"{output.path}/bare", output.path, settings).count() == 7
+    drawn = output.read_graph("stored_graph_feature_run/drawing").edges.collect()
+    assert sorted(drawn) == [(*edge, 1.0) for edge in sorted(WITH_REPEAT_AND_LOOP)]
 
 
 def test_triangle_estimate_of_the_stored_graph(spark, data_dir):
