@@ -15,7 +15,7 @@ def drawing(graph: Graph, max_nodes: int = 1000, node_size: str = "degree", edge
     """The first vertices by id with a ``node_size``, and the edges among them with an ``edge_width``.
 
     ``node_size`` names a vertex column, or else a node feature, which is taken over the whole graph. ``edge_width``
-    names an edge column: by default ``correlation`` if there is one, or else ``weight``.
+    names an edge column: by default ``correlation`` or else ``weight``. A graph with neither has edges of width 1.
     """
     shown = first_vertices(graph, max_nodes)
     if node_size in graph.vertices.columns:
@@ -23,8 +23,9 @@ def drawing(graph: Graph, max_nodes: int = 1000, node_size: str = "degree", edge
     else:
         sizes = node_features(graph, include_isolated=True, features=[node_size])
         vertices = shown.vertices.join(sizes.toDF("id", "node_size"), "id")
-    width = edge_width or ("correlation" if "correlation" in graph.edges.columns else "weight")
-    return Graph(vertices, shown.edges.select("src", "dst", F.col(quoted(width)).alias("edge_width")))
+    column = edge_width or next((name for name in ("correlation", "weight") if name in graph.edges.columns), None)
+    width = F.col(quoted(column)) if column else F.lit(1.0)
+    return Graph(vertices, shown.edges.select("src", "dst", width.alias("edge_width")))
 
 
 def as_one_table(graph: Graph) -> DataFrame:

@@ -25,10 +25,12 @@ from tabweave.operators.similarity import (
     similarity,
 )
 
+NAME_PREFIX = "instance_"
+
 
 def instance_name(key: str) -> Column:
     """The stored id of the vertex for a row's key."""
-    return F.concat(F.lit("instance_"), F.col(key).cast("string"))
+    return F.concat(F.lit(NAME_PREFIX), F.col(key).cast("string"))
 
 
 def instance_vertices(
@@ -74,6 +76,13 @@ def with_names(graph: Graph) -> Graph:
     )
 
 
+def with_keys(graph: Graph, key: str = KEY) -> Graph:
+    """The ids and edge ends of a ``growable_graph`` as keys again, which compare as numbers and are cheaper to join."""
+    key_type = graph.vertices.schema[key].dataType
+    ends = (F.substr(end, F.lit(len(NAME_PREFIX) + 1)).cast(key_type).alias(end) for end in ("src", "dst"))
+    return Graph(graph.vertices.select(F.col(quoted(key)).alias("id")), graph.edges.select(*ends), is_simple=True)
+
+
 def bare_instance_graph(points: Points, min_similarity: float = MIN_SIMILARITY) -> Graph:
     """Only the ids of the instance graph, computed once for algorithms that read them many times."""
     graph = instance_graph(points, min_similarity)

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabweave.execution import checkpoint, concurrently
 from tabweave.functions.columns import KEY, TARGET, only
-from tabweave.operators import display, instance_graph, neighbourhoods, row_features
+from tabweave.graph import Graph
+from tabweave.operators import clusters, display, instance_graph, neighbourhoods, row_features
 from tabweave.operators.cleaning import clean
+from tabweave.operators.components import connected_components
+from tabweave.operators.degrees import degrees
 from tabweave.operators.incremental import GrowingGraph, RowIndex
 from tabweave.operators.instance_graph import instance_name, with_names
+from tabweave.operators.pagerank import pagerank
 from tabweave.operators.similarity import MIN_SIMILARITY, Points, usable_rows
+from tabweave.operators.triangles import triangle_counts
 from tabweave.plans import inputs
 from tabweave.sources.output import OutputFolder
 from tabweave.sources.tables import FEATURES
@@ -66,10 +74,28 @@ def instance_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Cluster the observations by chains of similarity, store the ``members``, and sum up each cluster's label."""
-    members = neighbourhoods.cluster_rows(inputs.observation_points(spark, data_dir), min_similarity, keep=[TARGET])
+    members = clusters.cluster_rows(inputs.observation_points(spark, data_dir), min_similarity, keep=[TARGET])
     return neighbourhoods.summarise_clusters(OutputFolder(spark, output, "instance_clusters").write("members", members))
 
 
+def dense_graph_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_similarity: float = MIN_SIMILARITY,
+    degree_error: float = 0.0125,
+) -> DataFrame:
+    """Store the cluster and degree of each cleaned inspection as ``members``, though a large share of pairs is similar.
+
+    Clusters are exact. A degree has at most the given relative standard error, and below 6,400 the default has none.
+    """
+    (table, features), key = inputs.inspections(spark, data_dir), inputs.INSPECTION_KEY
+    points = Points.of(only(clean(table, features).rows, [key, *features]), features, key)
+    members = clusters.with_cluster_sizes(clusters.cluster_rows(points, min_similarity, degree_error=degree_error))
+    folder = OutputFolder(spark, output, "dense_graph_clusters")
+    return folder.write("members", members.select(key, "component", "cluster_size", "degree"))
+
+
 def row_graph_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -93,12 +119,32 @@ def instance_graph_merge(
     stopped can simply be run again.
     """
     graph = _stored_graph(spark, output, min_similarity)
-    if not graph.exists():
-        graph.build(inputs.observation_points(spark, data_dir))
-    added = graph.merge(inputs.new_observations(spark, data_dir))
+    added = _merge_new_observations(spark, data_dir, graph)
     return instance_graph.with_novelty(graph.read().edges, added).drop("relationship")
 
 
+def merged_graph_analysis(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """Merge the new observations into a stored ``instance_graph``, and measure each vertex of the graph as it stands.
+
+    Degrees, PageRank, component and triangles are stored as ``vertex_measures``. The graph of the usable observations
+    is stored on the first run only, and its folder can be the input of every job on stored graphs.
+    """
+    folder = OutputFolder(spark, output, "merged_graph_analysis")
+    stored = GrowingGraph(RowIndex(folder, FEATURES, KEY, min_similarity))
+    added = _merge_new_observations(spark, data_dir, stored).vertices.selectExpr(f"{KEY} AS id", "true AS is_new")
+    graph = instance_graph.with_keys(stored.read())
+    graph = replace(graph, vertices=checkpoint(graph.vertices), edges=checkpoint(graph.edges))
+
+    measures = graph.vertices.join(added, "id", "left").join(degrees(graph.edges).drop("degree"), "id", "left")
+    measures = measures.fillna({"is_new": False, "in_degree": 0, "out_degree": 0})
+    algorithms = [partial(algorithm, graph) for algorithm in (pagerank, connected_components, triangle_counts)]
+    for result in concurrently(spark, algorithms):
+        measures = measures.join(result, "id")
+    return folder.write("vertex_measures", measures.withColumnRenamed("id", KEY))
+
+
 def approx_similarity_edges(spark: SparkSession, data_dir: str, min_similarity: float = 0.4) -> DataFrame:
     """The edges of the observations' instance graph at a wide radius, listed but not stored.
 
@@ -113,5 +159,11 @@ def _stored_graph(spark: SparkSession, output: str | None, min_similarity: float
     return GrowingGraph(RowIndex(OutputFolder(spark, output, "instance_graph_build"), FEATURES, KEY, min_similarity))
 
 
+def _merge_new_observations(spark: SparkSession, data_dir: str, graph: GrowingGraph) -> Graph:
+    if not graph.exists():
+        graph.build(inputs.observation_points(spark, data_dir))
+    return graph.merge(inputs.new_observations(spark, data_dir))
+
+
 def _cleaned_points(spark: SparkSession, data_dir: str) -> Points:
     return Points.of(inputs.cleaned_observations(spark, data_dir), FEATURES)

@@ -8,6 +8,9 @@ NAMED_EDGE = "'instance_' || src AS src, 'instance_' || dst AS dst, 'similarity'
 _CLEANED_GRAPH = f"{sql.CLEANED_OBSERVATIONS}, {sql.instance_graph('cleaned')}"
 _RAW_GRAPH = sql.instance_graph("observations")
 _WIDE_GRAPH = sql.instance_graph("observations", radius=1.5)
+_MERGED_GRAPH = f"""
+    merged AS (FROM observations ANTI JOIN new_observations USING (row_id) UNION ALL BY NAME FROM new_observations),
+    {sql.instance_graph("merged")}"""
 _INSPECTION_SUM = " + ".join(f"{name}::DOUBLE" for name in sql.INSPECTION_FEATURES)
 
 INSTANCE_VERTICES = f"""
@@ -81,9 +84,32 @@ NEAREST_KNOWN_ROWS = sql.query(
 )
 
 MERGED_EDGES = sql.query(
-    "merged AS (FROM observations ANTI JOIN new_observations USING (row_id) UNION ALL BY NAME FROM new_observations)",
-    sql.instance_graph("merged"),
+    _MERGED_GRAPH,
     """SELECT 'instance_' || e.src AS src, 'instance_' || e.dst AS dst, weight, distance,
               e.src IN (SELECT row_id FROM new_observations) OR e.dst IN (SELECT row_id FROM new_observations) AS is_new
        FROM edges e""",
 )
+
+MERGED_VERTEX_MEASURES = sql.query(
+    _MERGED_GRAPH,
+    sql.degrees(),
+    sql.pagerank(20),
+    sql.NEIGHBOURS,
+    sql.COMPONENTS,
+    sql.TRIANGLES,
+    """SELECT row_id, row_id IN (SELECT row_id FROM new_observations) AS is_new, coalesce(in_degree, 0) AS in_degree,
+              coalesce(out_degree, 0) AS out_degree, pagerank, component, triangle_count
+       FROM vertices JOIN ranks USING (g, id) JOIN components USING (g, id) JOIN triangles USING (g, id)
+       LEFT JOIN degrees USING (g, id)""",
+)
+
+DENSE_CLUSTERS = sql.query(
+    sql.CLEANED_INSPECTIONS,
+    sql.instance_graph("cleaned", sql.INSPECTION_FEATURES, "inspection_id"),
+    sql.degrees(),
+    sql.NEIGHBOURS,
+    sql.COMPONENTS,
+    """SELECT id AS inspection_id, component, count(*) OVER (PARTITION BY component) AS cluster_size,
+              coalesce(degree, 0) AS degree
+       FROM components LEFT JOIN degrees USING (g, id)""",
+)

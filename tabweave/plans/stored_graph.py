@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tabweave.functions.graph_measures import global_clustering
 from tabweave.graph import Graph
-from tabweave.operators import components, degrees, display, subgraphs, triangles
+from tabweave.operators import components, degrees, display, subgraphs, triangles, wedges
 from tabweave.operators import graph_features as measures
 from tabweave.operators import pagerank as ranking
 from tabweave.settings import RunSettings
+from tabweave.sources.graphs import read_graph, read_part
 from tabweave.sources.output import OutputFolder
-from tabweave.sources.tables import read_graph, read_part
 
 log = logging.getLogger(__name__)
 
@@ -114,11 +114,11 @@ def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_triangle_total(spark: SparkSession, data_dir: str, relative_error: float = 0.02) -> DataFrame:
-    """The graph's size, with its triangles and clustering estimated from a sample of the candidates."""
+    """The graph's size, with its triangles and clustering estimated from a sample of its wedges."""
     graph = _graph(spark, data_dir)
     return (
         measures.graph_metrics(graph)
-        .withColumn("num_triangles", F.lit(triangles.estimate_triangle_total(graph, relative_error)))
+        .withColumn("num_triangles", F.lit(wedges.estimate_triangle_total(graph, relative_error)))
         .select("num_vertices", "num_edges", "num_triangles", global_clustering())
     )
 
@@ -192,6 +192,20 @@ def visualization_export(
     return display.as_one_table(OutputFolder(spark, output, "visualization_export").write_graph("export", shown))
 
 
+def unweighted_graph_display(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_nodes: int = 1000
+) -> DataFrame:
+    """Store a ``drawing`` of the first vertices from ids and edge ends alone, sized by their degree in the whole graph.
+
+    Vertices and edges are listed in one table, in which a vertex has its id as both ``src`` and ``dst``.
+    """
+    graph = read_graph(spark, data_dir)
+    drawing = display.drawing(Graph(graph.vertices.select("id"), graph.edges.select("src", "dst")), max_nodes)
+    stored = OutputFolder(spark, output, "unweighted_graph_display").write_graph("drawing", drawing)
+    ends = (F.coalesce(end, "id").alias(end) for end in ("src", "dst"))
+    return display.as_one_table(stored).select("kind", *ends, "node_size", "edge_width")
+
+
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
     graph = read_graph(spark, data_dir)
     return Graph(graph.vertices, graph.edges.select([name for name in EDGE_COLUMNS if name in graph.edges.columns]))

@@ -98,3 +98,9 @@ SELECTED_FEATURES = f"""
            ({COMPONENT_COUNT}) AS num_components, ({TRIANGLE_TOTAL}) AS num_triangles,
            (SELECT density FROM ({GRAPH_METRICS})) AS density
     FROM ({PAGERANK}) JOIN ({LOCAL_CLUSTERING}) USING (id) LEFT JOIN ({DEGREES}) USING (id)"""
+
+UNWEIGHTED_DRAWING = f"""
+    WITH shown AS (SELECT id FROM graph_vertices ORDER BY id LIMIT 1000)
+    SELECT 'vertex' AS kind, id AS src, id AS dst, coalesce(degree, 0) AS node_size, NULL::DOUBLE AS edge_width
+    FROM shown LEFT JOIN ({DEGREES}) USING (id)
+    UNION ALL SELECT 'edge', src, dst, NULL, 1 FROM graph_edges WHERE src IN (FROM shown) AND dst IN (FROM shown)"""

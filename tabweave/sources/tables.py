@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabweave.functions.columns import TARGET
-from tabweave.graph import Graph
 from tabweave.sources import files
 
 FEATURES = tuple(f"feature_{number}" for number in range(1, 16))
@@ -31,26 +30,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_table_path(data_dir, name))
 
 
-def read_graph(
-    spark: SparkSession, data_dir: str | None, vertex_table: str | None = None, edge_table: str | None = None
-) -> Graph:
-    """Read a stored graph. Each table is a path within the folder, or a full one, or else found as in ``read_part``."""
-    return Graph(read_part(spark, data_dir, "vertices", vertex_table), read_part(spark, data_dir, "edges", edge_table))
-
-
-def read_part(spark: SparkSession, data_dir: str | None, part: str, path: str | None = None) -> DataFrame:
-    """A graph's 'vertices' or 'edges': the table ``graph_<part>``, or the subfolder ``<part>`` that a job stored."""
-    if path and (path.startswith("/") or "://" in path):
-        return spark.read.parquet(path)
-    if not data_dir:
-        raise ValueError(f"No input was given. Name the folder that holds the graph's {part}.")
-    names = [path] if path else [f"graph_{part}.parquet", part]
-    for name in names:
-        if files.exists(spark, f"{data_dir}/{name}"):
-            return spark.read.parquet(f"{data_dir}/{name}")
-    raise FileNotFoundError(f"No graph was found in {data_dir}: it holds no {' or '.join(names)}.")
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream with its declared schema; files added to its folder are new input."""
     path = _table_path(data_dir, name)

@@ -60,6 +60,8 @@ JOBS_AND_SQL = {
     instance_graphs.row_graph_matrix: instance_graphs_sql.ROW_MATRIX,
     instance_graphs.new_row_links: instance_graphs_sql.NEAREST_KNOWN_ROWS,
     instance_graphs.instance_graph_merge: instance_graphs_sql.MERGED_EDGES,
+    instance_graphs.merged_graph_analysis: instance_graphs_sql.MERGED_VERTEX_MEASURES,
+    instance_graphs.dense_graph_clusters: instance_graphs_sql.DENSE_CLUSTERS,
     stored_graph.node_degrees: stored_graph_sql.DEGREES,
     stored_graph.in_degrees: stored_graph_sql.IN_DEGREES,
     stored_graph.out_degrees: stored_graph_sql.OUT_DEGREES,
@@ -82,6 +84,7 @@ JOBS_AND_SQL = {
     stored_graph.induced_subgraph: stored_graph_sql.SUBGRAPH_EDGES,
     stored_graph.simplify_graph: stored_graph_sql.SIMPLE_EDGES,
     stored_graph.visualization_export: stored_graph_sql.EXPORT,
+    stored_graph.unweighted_graph_display: stored_graph_sql.UNWEIGHTED_DRAWING,
     datasets.dataset_cleaning: datasets_sql.CLEANING_COUNTS,
     datasets.dataset_samples: datasets_sql.SAMPLES,
     datasets.dataset_column_profiles: datasets_sql.COLUMN_PROFILES,
