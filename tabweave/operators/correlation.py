@@ -1,13 +1,15 @@
 """Pearson correlation of all feature pairs in one scan.
 
 Each task reduces its rows to one set of moments per pair with a matrix product, and Spark merges those by pair. What
-is shuffled therefore depends on the number of columns and tasks, not on the number of rows.
+is shuffled therefore depends on the number of columns and tasks, not on the number of rows. The pairs of a very wide
+table are cut into tiles of two column blocks, so that no task holds more of them than one tile has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabweave.execution import partitions_for, stored
 from tabweave.functions.batches import as_matrix, blocks, first_rows
 from tabweave.functions.columns import double_sql, feature_columns, name_array, quoted
 from tabweave.operators.moments import merge_moments
@@ -22,6 +25,10 @@ from tabweave.operators.moments import merge_moments
 THRESHOLD = 0.5
 STRONG, MODERATE = 0.7, 0.3
 
+COLUMNS_PER_BLOCK = 512
+ROWS_PER_CHUNK = 8
+MIN_ROWS_PER_TILE_TASK, MAX_ROWS_PER_TILE_TASK = 20_000, 500_000
+
 MOMENT_SCHEMA = "a int, b int, n double, mean_a double, mean_b double, m2_a double, m2_b double, product double"
 
 _MOMENTS = ("n", "mean_a", "mean_b", "m2_a", "m2_b", "product")
@@ -98,15 +105,16 @@ def pair_moments(
     template = "coalesce({}, 0D)" if missing == "zero" else "{}"
     vector = f"array({', '.join(template.format(double_sql(name)) for name in features)})"
     values = table.selectExpr(*map(quoted, by), f"{vector} AS _vector")
-    pairs = tuple(index.astype(np.int32) for index in np.triu_indices(len(features), 1))
+    pairwise = missing == "pairwise"
     if by:
         # Rebalancing brings each small group into one task and splits large ones; split groups merge again below.
-        values = values.hint("rebalance", *by).sortWithinPartitions(*by)
-        reduce_rows = partial(_group_moments, list(by), pairs, missing == "pairwise")
+        schema = StructType([*values.schema[: len(by)], *StructType.fromDDL(MOMENT_SCHEMA)])
+        gathered = values.hint("rebalance", *by).sortWithinPartitions(*by)
+        partials = gathered.mapInArrow(partial(_group_moments, list(by), _all_pairs(len(features)), pairwise), schema)
+    elif len(features) > COLUMNS_PER_BLOCK:
+        partials = _tiled_moments(values, len(features), pairwise)
     else:
-        reduce_rows = partial(_task_moments, pairs, missing == "pairwise")
-    schema = StructType([*values.schema[: len(by)], *StructType.fromDDL(MOMENT_SCHEMA)])
-    partials = values.mapInArrow(reduce_rows, schema)
+        partials = values.mapInArrow(partial(_task_moments, _all_pairs(len(features)), pairwise), MOMENT_SCHEMA)
     return merge_moments(partials if earlier is None else partials.unionByName(earlier), [*by, "a", "b"], _PRODUCTS)
 
 
@@ -125,6 +133,50 @@ def from_moments(moments: DataFrame, features: Sequence[str], by: Sequence[str]
     )
 
 
+def _all_pairs(width: int) -> _Pairs:
+    return tuple(index.astype(np.int32) for index in np.triu_indices(width, 1))
+
+
+def _tiled_moments(values: DataFrame, width: int, pairwise: bool) -> DataFrame:
+    """Store the rows once with a packed column for each block. A tile then reads its two columns, without a shuffle."""
+    spans = [range(start, min(start + COLUMNS_PER_BLOCK, width)) for start in range(0, width, COLUMNS_PER_BLOCK)]
+    fields = ", ".join(["size bigint", *(f"from_{span.start} binary" for span in spans)])
+    packed = stored(values.mapInArrow(partial(_pack_columns, spans, pairwise), fields))
+    num_rows = packed.agg(F.sum("size")).first()[0] or 0
+    tiles = [list(dict.fromkeys(sides)) for sides in combinations_with_replacement(spans, 2)]
+    tasks = partitions_for(values.sparkSession, num_rows, MIN_ROWS_PER_TILE_TASK, MAX_ROWS_PER_TILE_TASK, len(tiles))
+    partials = (
+        packed.select([f"from_{span.start}" for span in tile])
+        .coalesce(tasks)
+        .mapInArrow(partial(_tile_moments, tile, pairwise), MOMENT_SCHEMA)
+        for tile in tiles
+    )
+    return reduce(DataFrame.union, partials)
+
+
+def _pack_columns(spans: list[range], pairwise: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = as_matrix(batch["_vector"])
+        values = values if pairwise else values[np.isfinite(values).all(axis=1)]
+        chunks = [values[start : start + ROWS_PER_CHUNK] for start in range(0, len(values), ROWS_PER_CHUNK)]
+        if chunks:
+            packed = [[chunk[:, span.start : span.stop].tobytes() for chunk in chunks] for span in spans]
+            names = ["size", *(f"from_{span.start}" for span in spans)]
+            yield pa.record_batch([list(map(len, chunks)), *packed], names)
+
+
+def _tile_moments(tile: list[range], pairwise: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    positions, (a, b) = np.concatenate(tile, dtype=np.int32), _all_pairs(sum(map(len, tile)))
+    wanted = (a < len(tile[0])) & (b >= len(positions) - len(tile[-1]))
+    pairs = a[wanted], b[wanted]
+    total = np.zeros((len(_MOMENTS), len(pairs[0])))
+    for block in blocks(batches):
+        sides = (np.frombuffer(b"".join(column.to_pylist())) for column in block.columns)
+        values = np.hstack([side.reshape(-1, len(span)) for side, span in zip(sides, tile)])
+        total = _combine(total, _moments(values, pairs, pairwise))
+    yield _moment_batch({}, (positions[pairs[0]], positions[pairs[1]]), [total])
+
+
 def _task_moments(pairs: _Pairs, pairwise: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (_moments(as_matrix(block["_vector"]), pairs, pairwise) for block in blocks(batches))
     total = reduce(_combine, parts, np.zeros((len(_MOMENTS), len(pairs[0]))))
