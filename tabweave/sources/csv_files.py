@@ -2,7 +2,8 @@
 
 A *landing folder* holds CSV files at any depth, and nothing else. Those under a subfolder ``no_header`` have no header;
 all others have one. A number at the start of a file's name, as in ``17-march.csv``, is the file's ``file_id``. Any
-other file gets a hash of its path.
+other file gets a hash of its path. A CSV file whose name starts with an underscore is an error, since Spark cannot
+read it.
 
 A line is a record, so large files are read in parallel pieces and no line, however long or broken, affects another.
 """
@@ -10,27 +11,28 @@ A line is a record, so large files are read in parallel pieces and no line, howe
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
-import numpy as np
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tabweave.execution import broadcast_if_small, checkpoint_counted, in_session, side_session
 from tabweave.functions import csv_text
-from tabweave.functions.batches import first_rows
 from tabweave.sources import files, uploads
 from tabweave.sources.tables import VALUE_COLUMNS
 
 log = logging.getLogger(__name__)
 
+NO_HEADER = "no_header"
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_LEAST_PIECES = "spark.sql.files.minPartitionNum"
 
-_PATH = "_metadata.file_path"
-_NUMBER_IN_NAME = "try_cast(regexp_extract(_metadata.file_name, '^-?[0-9]+', 0) AS BIGINT)"
-_FILE_COLUMNS = (f"coalesce({_NUMBER_IN_NAME}, xxhash64({_PATH})) AS file_id", f"xxhash64({_PATH}) AS file_key")
+_NUMBER_IN_NAME = "try_cast(regexp_extract(path, '/(-?[0-9]+)[^/]*$', 1) AS BIGINT)"
+_FILE_COLUMNS = (f"coalesce({_NUMBER_IN_NAME}, xxhash64(path)) AS file_id", "xxhash64(path) AS file_key")
 
 
 class UnreadableInput(OSError):
@@ -47,10 +49,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """A unique ``file_id``, ``file_key`` and ``path`` of each file with a line. A shared id gives way to the key."""
-    found = _text(spark, path).selectExpr(*_FILE_COLUMNS, f"{_PATH} AS path")
-    is_shared = "count(*) OVER (PARTITION BY file_id) > 1"
-    return found.distinct().withColumn("file_id", F.expr(f"IF({is_shared}, file_key, file_id)"))
+    """A unique ``file_id``, ``file_key`` and ``path`` of each file with a line."""
+    return with_unique_ids(_text(spark, path).select("path").distinct().selectExpr(*_FILE_COLUMNS, "path"))
+
+
+def with_unique_ids(per_file: DataFrame) -> DataFrame:
+    """In a table with a row for each file, let a ``file_id`` that several share give way to their ``file_key``."""
+    return per_file.withColumn("file_id", F.expr("IF(count(*) OVER (PARTITION BY file_id) > 1, file_key, file_id)"))
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, schema: StructType | str | None = None) -> DataFrame:
@@ -82,50 +87,60 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, schema: Struct
 
 def read_landing_folder(spark: SparkSession, path: str, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """One row per line that is neither blank nor a header: ``file_id`` and the columns, by position, as doubles."""
-    return _typed(read_lines(spark, path), columns)
+    return typed_lines(_text(spark, path), columns).drop("file_key")
 
 
-def stream_landing_folder(
-    spark: SparkSession, path: str, columns: Sequence[str] = VALUE_COLUMNS, files_per_batch: int = 10_000
-) -> DataFrame:
-    """The rows of ``read_landing_folder`` as a stream. Files and subfolders may appear later."""
+def stream_landing_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The text of a landing folder as a stream, for ``typed_lines``. Files and subfolders may appear later."""
     if not files.exists(spark, str(path)):
         raise UnreadableInput(f"Cannot read CSV input {path}: the folder does not exist.")
-    text = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch).text(str(path))
-    return _typed(_numbered(text), columns)
+    return _located(spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch).text(str(path)), path)
+
+
+def typed_lines(text: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """The rows of ``read_landing_folder`` for one batch of text, each also with its ``file_key``."""
+    return uploads.typed_rows(_numbered(text).where(uploads.holds_data()), columns, keep=["file_id", "file_key"])
 
 
 def _text(spark: SparkSession, path: str) -> DataFrame:
+    """The files are read in a session whose settings stay fixed, so every scan cuts them into the same pieces."""
     if not path:
         raise ValueError("No input was given. Name a CSV file or folder.")
+    least_pieces = spark.conf.get(_LEAST_PIECES, None) or spark.sparkContext.defaultParallelism
     try:
-        return spark.read.options(**_TEXT_OPTIONS).text(str(path))
+        text = side_session(spark, {_LEAST_PIECES: least_pieces}).read.options(**_TEXT_OPTIONS).text(str(path))
     except AnalysisException as cause:
         raise UnreadableInput(f"Cannot read CSV input {path}: {cause}") from cause
-
-
-def _typed(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return uploads.typed_rows(lines.where(uploads.holds_data()), columns)
+    return in_session(_located(text, path), spark)
+
+
+def _located(text: DataFrame, root: str) -> DataFrame:
+    """Each line with its file's ``path``, the ``offset`` of its piece, and the ``depth`` of the input folder."""
+    root = files.qualified(text.sparkSession, str(root))
+    if hidden := files.first_match(text.sparkSession, unquote(root), "_*.[cC][sS][vV]"):
+        raise UnreadableInput(f"Cannot read CSV input {hidden}: Spark skips names that start with '_'. Rename it.")
+    return text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS offset",
+        f"{urlsplit(root).path.rstrip('/').count('/')} AS depth",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    )
 
 
 def _numbered(text: DataFrame) -> DataFrame:
-    """Spark's text reader does not number lines. Each piece of a file counts on from its first byte's offset."""
-    lines = text.selectExpr(
-        *_FILE_COLUMNS,
-        f"NOT contains({_PATH}, '/no_header/') AS has_header",
-        "_metadata.file_block_start + 1 AS line_no",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    """Spark's text reader does not number lines, but a scan can number the rows of each task.
+
+    A first scan, which decodes no text, finds the number at which each piece of a file begins. Its lines then count on
+    from the offset of its first byte.
+    """
+    lines = text.withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    subfolders = "slice(split(parse_url(path, 'PATH'), '/'), depth + 2, length(path))"
+    has_header = f"NOT array_contains({subfolders}, '{NO_HEADER}') AS has_header"
+    starts = lines.groupBy("path", "depth", "offset", "task").agg(F.min("serial").alias("first"))
+    pieces = checkpoint_counted(starts.selectExpr(*_FILE_COLUMNS, has_header, "offset", "task", "first"))
+    line_no = "coalesce(offset + 1 + serial - first, raise_error('The CSV files changed while they were read.'))"
+    return (
+        lines.withColumn("file_key", F.xxhash64("path"))
+        .join(broadcast_if_small(*pieces), ["file_key", "offset", "task"], "left")
+        .selectExpr("file_id", "file_key", "has_header", f"{line_no} AS line_no", "line_text")
     )
-    return lines.mapInArrow(_count_lines, lines.schema)
-
-
-def _count_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    piece, counted = None, 0
-    for batch in batches:
-        keys, numbers = batch["file_key"].to_numpy(), batch["line_no"].to_numpy().copy()
-        starts = first_rows(batch, ["file_key", "line_no"]).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            if piece != (keys[start], numbers[start]):
-                piece, counted = (keys[start], numbers[start]), 0
-            numbers[start:stop] += np.arange(counted, counted := counted + stop - start)
-        yield batch.set_column(batch.schema.get_field_index("line_no"), "line_no", pa.array(numbers))

@@ -30,6 +30,16 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def first_match(spark: SparkSession, path: str, pattern: str) -> str | None:
+    """Some path at any depth below a folder whose name matches the glob pattern, hidden ones too."""
+    system, _ = _locate(spark, path)
+    while system.globStatus(_locate(spark, f"{path}/*")[1]):
+        if found := system.globStatus(_locate(spark, f"{path}/{pattern}")[1]):
+            return found[0].getPath().toString()
+        path += "/*"
+    return None
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists already."""
     system, location = _locate(spark, path)

@@ -28,11 +28,13 @@ def data_lines(uploads: DataFrame, lines: DataFrame, folder: str = "input") -> D
     return lines.join(listed, "file_id").where(holds_data()).select("file_id", "line_no", "line_text")
 
 
-def typed_rows(lines: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """One row per data line: ``file_id`` and the columns as doubles, null where a field is no number."""
-    fields = lines.select("file_id", csv_text.field_texts(F.col("line_text"), len(columns)).alias("fields"))
+def typed_rows(
+    lines: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, keep: Sequence[str] = ("file_id",)
+) -> DataFrame:
+    """One row per data line: the columns to ``keep``, and the fields as doubles, null where one is no number."""
+    fields = lines.select(*keep, csv_text.field_texts(F.col("line_text"), len(columns)).alias("fields"))
     numbers = (csv_text.parsed_number_sql(f"get(fields, {position})") for position in range(len(columns)))
-    return fields.selectExpr("file_id", *numbers).toDF("file_id", *columns)
+    return fields.selectExpr(*keep, *numbers).toDF(*keep, *columns)
 
 
 def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabweave.ensemble import Ensemble
 from tabweave.execution import cached
@@ -13,34 +14,29 @@ from tabweave.functions.columns import KEY, all_present
 from tabweave.operators.boosting import score
 from tabweave.operators.bounds import BOUND_SCHEMA, Bound
 from tabweave.operators.cleaning import screen
+from tabweave.sources.csv_files import typed_lines, with_unique_ids
 from tabweave.sources.output import OutputFolder
-from tabweave.sources.tables import small_table
+from tabweave.sources.tables import VALUE_COLUMNS, small_table
 from tabweave.streaming.deliveries import first_deliveries
 from tabweave.streaming.job import StreamingJob
 
+_FILE_COUNTS = "file_id bigint, file_key bigint, rows_loaded bigint, rows_complete bigint"
 
-def ingest(typed_rows: DataFrame, output: OutputFolder) -> StreamingJob:
-    """Append the rows of arriving files to the table ``rows``; the result counts each file's loaded and complete rows.
 
-    Counts are stored with each batch, so the result never rescans the rows.
-    """
-    complete = all_present(typed_rows, [name for name in typed_rows.columns if name != "file_id"])
-
-    def count_per_file(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("file_id").agg(
-            F.count("*").alias("rows_loaded"), F.count_if(complete).alias("rows_complete")
-        )
+def ingest(text: DataFrame, output: OutputFolder) -> StreamingJob:
+    """Append the rows of a ``stream_landing_folder`` to ``rows``, and count each file's loaded and complete rows.
 
-    table, counts = output.table("rows"), output.table("file_counts", count_per_file(typed_rows).schema)
+    Counts are stored with each batch, so the result never rescans the rows. Files whose names start with the same
+    number are listed under hashes of their paths.
+    """
+    table, counts = output.table("rows"), output.table("file_counts", StructType.fromDDL(_FILE_COUNTS))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        counts.append(count_per_file(table.append(batch, batch_id)), batch_id)
-
-    def result() -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in ("rows_loaded", "rows_complete"))
-        return counts.read().groupBy("file_id").agg(*totals)
+        rows = table.append(typed_lines(batch), batch_id)
+        totals = F.count("*").alias("rows_loaded"), F.count_if(all_present(rows, VALUE_COLUMNS)).alias("rows_complete")
+        counts.append(rows.groupBy("file_id", "file_key").agg(*totals), batch_id)
 
-    return StreamingJob("ingest", output, typed_rows, store_batch, result)
+    return StreamingJob("ingest", output, text, store_batch, lambda: with_unique_ids(counts.read()).drop("file_key"))
 
 
 def outlier_screen(

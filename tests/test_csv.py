@@ -15,7 +15,7 @@ from tabweave.sources.output import OutputFolder
 from tabweave.sources.synthetic import demo_table
 from tabweave.sources.tables import VALUE_COLUMNS, small_table
 from tests import brute_force
-from tests.support import INF, assert_same_rows, lookup
+from tests.support import INF, assert_same_rows, lookup, physical_plan
 
 # Deliberately corrupted lines, made up for the test, with the three values that each should give.
 DIRTY_LINES = {
@@ -135,7 +135,7 @@ def test_from_files_to_a_ranking_and_again(spark, output):
 def test_from_files_to_a_saved_model(spark, output):
     folder = output.export("demo", demo_table(spark, 1500).select(*VALUE_COLUMNS), "csv", header="true")
 
-    summary = csv_input.csv_to_model(spark, folder, output.path, RunSettings(model=ModelSettings(num_trees=3))).first()
+    summary = csv_input.csv_to_model(spark, folder, output.path, RunSettings(model=ModelSettings(num_trees=12))).first()
 
     output = OutputFolder(spark, output.path, "csv_to_model")
     matrix, errors = output.read("feature_matrix"), lookup(output.read("fold_errors"), "fold", "num_rows")
@@ -143,7 +143,7 @@ def test_from_files_to_a_saved_model(spark, output):
     assert summary.rows_clean == matrix.count() == sum(errors.values())
     assert len(matrix.columns) == 144 and sorted(errors) == [0, 1, 2, 3, 4]
     assert summary.cv_rmse <= 0.7 * summary.target_std
-    assert output.read_model("model").stages[-1].getNumTrees == 3
+    assert len(output.read_model("model").trees()) == 12
     assert list(output.read_model("model").features) == matrix.drop("target").columns
 
 
@@ -175,9 +175,25 @@ def test_no_file_or_line_of_an_untidy_folder_is_lost(spark, tmp_path, output, jo
 
 def test_a_file_that_is_read_in_pieces_loses_only_its_header(spark, tmp_path):
     write(tmp_path / "1.csv", "a", *map(str, range(3000)))
-    pieces = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.execution.arrow.maxRecordsPerBatch": 100}
-    with session_options(spark, pieces):
-        assert sorted(row.a for row in read_landing_folder(spark, str(tmp_path), "a").collect()) == list(range(3000))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        rows = read_landing_folder(spark, str(tmp_path), "a")
+    assert sorted(row.a for row in rows.collect()) == list(range(3000)) and rows.rdd.getNumPartitions() > 5
+    assert "Arrow" not in physical_plan(rows) and "Python" not in physical_plan(rows)
+
+
+def test_only_folders_within_the_input_decide_on_headers_and_each_file_is_counted(spark, tmp_path, output):
+    landing = tmp_path / "no_header" / "größe mai"
+    write(landing / "2025-01.csv", "a", "1")
+    write(landing / "2025-02.csv", "a", "2", "3")
+    write(landing / "old" / "no_header" / "7.csv", "4", "5", "6")
+    assert sorted(row.a for row in read_landing_folder(spark, str(landing), "a").collect()) == [1, 2, 3, 4, 5, 6]
+    counts = lookup(csv_input.stream_csv_ingest(spark, str(landing), output.path), "file_id", "rows_loaded")
+    assert sorted(counts.values()) == [1, 2, 3] and counts[7] == 3
+
+    write(landing / "old" / "_export.csv", "a", "8")
+    for job in (csv_input.csv_load, csv_input.stream_csv_ingest):
+        with pytest.raises(UnreadableInput, match="_export.csv"):
+            job(spark, str(landing))
 
 
 def test_scan_keeps_the_names_and_infers_the_types(spark, tmp_path, output):
