@@ -1,81 +1,47 @@
 """The main text of web pages, by text-to-tag ratios (Weninger et al., *CETR: Content Extraction via Tag Ratios*, 2010).
 
-Parser events cut a page into lines, one for each block of text. A line's ratio is its text per tag. The ratios are
-smoothed with a Gaussian kernel and split into two clusters at a threshold; the high cluster locates the content. That
-region is then widened to the element that holds it, so that short paragraphs and the headline stay.
+A line's ratio is its text outside links per tag. Tags, names and the place of the headline only scale it. The ratios
+are smoothed with a Gaussian kernel and split into two clusters at a threshold. The content region is the container with
+the most text in the high cluster, together with the neighbouring runs of that cluster that continue it.
 """
 
 from __future__ import annotations
 
-import re
-import string
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tabweave.llm.html_lines import CONTAINERS, HEADINGS, WRAPPER_WORDS, Element, Line, Page
 from tabweave.llm.tasks import with_text_columns
 
 SMOOTHING_SIGMA = 1.0
 MAX_LINK_SHARE = 0.7
-MIN_PROSE_CHARS = 200
-MAX_LEAD_LINES = 6
-DECLARED_WEIGHT = 4
-FEED_CHARS = 1 << 20
-
-# HTML elements by the part that they play.
-CONTAINERS = frozenset("html body main article section div center form td".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-FURNITURE = frozenset("nav menu header footer aside form dialog".split())
-BLOCKS = CONTAINERS.union(
-    HEADINGS,
-    FURNITURE,
-    "p br hr pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th".split(),
-    "figure figcaption details summary fieldset hgroup".split(),
-)
-UNSEEN = frozenset(
-    "title script style noscript template svg iframe object canvas video audio select datalist textarea button".split()
-)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ENDED_BY_NEXT = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-
-# Words in a class, id or role by which pages mark what is not the article.
-FURNITURE_WORDS = frozenset(
-    """nav navbar navigation topnav subnav sidenav menu menubar breadcrumb breadcrumbs pagination pager
-    header masthead banner topbar toolbar footer contentinfo copyright
-    sidebar side aside complementary widget related recommended teaser share sharebar sharing social
-    notice alert alertdialog cookie cookies cookiebar consent gdpr popup modal dialog
-    ad ads adbox adslot adsbygoogle advert adverts advertisement advertising promo sponsor sponsored
-    newsletter subscribe signup login search form comment comments commentlist reply replies respond disqus""".split()
-)
-ARTICLE_WORDS = frozenset("article post entry story".split())
-# Words that may stand beside those in the caption of a piece of furniture, as in "related posts".
-LAYOUT_WORDS = ARTICLE_WORDS.union(
-    "articles posts stories links content user reader site page main top bottom this".split(),
-    "section area list box block bar container wrap wrapper thread".split(),
-)
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category|format)[-_]|[-_](?:open|closed|enabled|free)$")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# Further tags before a line are the wrappers of its container, and say nothing more about the line.
+TELLING_TAGS = 16
+
+# What scales a ratio: lying in furniture, in a declared article, and in the text that the headline leads into.
+FURNITURE_FACTOR, DECLARED_FACTOR, LEADING_FACTOR = 1 / 256, 4, 256
+
+# While that text is looked for, furniture whose name may also be that of a wrapper counts this much.
+WRAPPER_FACTOR = 1 / 16
+
+# However poor a page is, a line needs this many characters per tag, after scaling, to be content.
+MIN_RATIO = 2
+
+# Containers that divide an article, where a div may as well hold something else.
+SUBDIVISIONS = ("section", "article", "td")
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Add ``text``, the article of each whole page with one block to a line, without a shuffle.
+    """Add ``text``, the article of each page with one block to a line, without a shuffle.
 
-    Character references are decoded and white space within a block becomes one space. A null or empty page, or one
-    without an article, gives an empty text, and broken markup is read as far as it goes. Every row stays, repeated
-    ones too, and a column named ``text`` is replaced.
+    Character references are decoded and white space within a block becomes one space. A page of any length is read
+    whole. A null or empty page, or one without an article, gives an empty text, and broken markup is read as far as it
+    goes. Every row stays, repeated ones too, no rows give no rows, and a column named ``text`` is replaced.
     """
     return with_text_columns(
         pages, lambda block: [[main_text(page.decode(errors="replace")) for page in block]], "text string", html
@@ -84,17 +50,13 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    reader = _LineReader()
-    for start in range(0, len(html), FEED_CHARS):
-        reader.feed(html[start : start + FEED_CHARS])
-    reader.close()
-    lines = reader.lines
-    ratios = np.array([line.weight / line.tags for line in lines])
-    if not ratios.any():
+    if not (page := Page.parse(html)).lines:
         return ""
-    # The square root keeps one huge paragraph from forming the high cluster alone.
-    is_dense = high_cluster(smooth(np.sqrt(ratios)))
-    return "\n".join(line.text for line in _content_region(lines, is_dense, " ".join(reader.title.split())))
+    layout = _Layout(page)
+    # The logarithm keeps one huge paragraph from forming the high cluster alone.
+    smoothed = smooth(np.log1p(layout.ratios))
+    is_dense = high_cluster(smoothed) & (smoothed >= np.log1p(MIN_RATIO))
+    return "\n".join(line.text for line in layout.content(smoothed, is_dense))
 
 
 def smooth(values: np.ndarray, sigma: float = SMOOTHING_SIGMA) -> np.ndarray:
@@ -106,261 +68,152 @@ def smooth(values: np.ndarray, sigma: float = SMOOTHING_SIGMA) -> np.ndarray:
 
 
 def high_cluster(values: np.ndarray) -> np.ndarray:
-    """Which values lie above the threshold that splits them into the two clusters of least variance."""
-    if len(values) < 2:
-        return np.ones(len(values), bool)
-    ordered, below = np.sort(values), np.arange(1, len(values))
-    separation = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * (len(values) - below))
-    return values >= ordered[separation.argmax() + 1]
-
-
-@dataclass(eq=False)
-class _Element:
-    """``shape`` is equal for elements that have the same tags and names all the way up."""
-
-    tag: str
-    parent: _Element | None
-    shape: int
-    is_furniture: bool = False
-    is_unseen: bool = False
-    holder: _Element | None = None
-    table: _Element | None = None
-    article: _Element | None = None
-    is_declared: bool = False
-    has_headline: bool = False
-    has_main: bool = False
-    has_prose: bool = False
-
-
-@dataclass
-class _Line:
-    text: str
-    link_chars: int
-    tags: int
-    block: _Element
-    weight: int = 0
-
-    def content_chars(self) -> int:
-        """The characters that speak for content: none in furniture and menus, more in a declared article."""
-        in_prose = self.block.tag == "p" or self.block.tag in HEADINGS
-        if self.block.is_furniture or (self._is_link() and not in_prose):
-            return 0
-        return max(len(self.text) - self.link_chars, 1) * (DECLARED_WEIGHT if self.block.is_declared else 1)
-
-    def is_boxed_link(self, core: _Element) -> bool:
-        return self.block.tag == "p" and self._is_link() and self.block.holder.shape != core.shape
-
-    def _is_link(self) -> bool:
-        return self.link_chars > MAX_LINK_SHARE * len(self.text)
-
-
-def _content_region(lines: Sequence[_Line], is_dense: np.ndarray, title: str) -> list[_Line]:
-    """Widen the dense lines of the strongest container to the whole article."""
-    usable = {index: line for index, line in enumerate(lines) if line.weight}
-    dense = {index for index in usable if is_dense[index]} or set(usable)
-    headings = {index: line for index, line in usable.items() if line.block.tag in HEADINGS}
-    candidates = [index for index, line in headings.items() if line.block.tag == "h1" or line.text in title]
-    headline = max(candidates, key=lambda index: lines[index].weight, default=None)
-    core = _strongest_container(usable, dense, headline)
-    # A paragraph that is only a link belongs to the article if it stands in its flow, and not in a box of its own.
-    usable = {index: line for index, line in usable.items() if not line.is_boxed_link(core)}
-    if core.article:
-        return [line for line in usable.values() if line.block.article is core.article]
-
-    with_dense = {lines[index].block.holder for index in dense}
-    own = [index for index, line in usable.items() if line.block.holder is core]
-
-    def continues_core(holder: _Element) -> bool:
-        """An article may go on in a container within the core, or in ones built like it, down to one per paragraph."""
-        if holder is core:
-            return True
-        if holder.parent and holder.parent.holder is core and core.tag != "body":
-            return holder in with_dense or holder.tag in ("td", "section")
-        if holder.shape != core.shape or (core.has_headline and core.tag != "section"):
-            return False
-        return holder in with_dense or (holder.parent is core.parent and (len(own) == 1 or core.tag == "section"))
+    """Which values lie above the threshold that gives two clusters the least squared error, the low one around 0.
 
-    def widened(edge: int, step: int) -> int:
-        for index in range(edge + step, len(lines) if step > 0 else -1, step):
-            if index in usable and continues_core(lines[index].block.holder):
-                edge = index
-            elif not (lines[index].block.is_furniture or lines[index].block.tag in HEADINGS):
-                break
-        return edge
-
-    first, last = widened(own[0], -1), widened(own[-1], 1)
-    if headline is not None and 0 < sum(headline <= index < first for index in usable) <= MAX_LEAD_LINES:
-        if all(line.weight or line.block.is_furniture for line in lines[headline:first]):
-            first = headline
-    return [line for index, line in usable.items() if first <= index <= last]
-
-
-def _strongest_container(usable: Mapping[int, _Line], dense: set[int], headline: int | None) -> _Element:
-    """The container with the most dense text.
-
-    In that of the first paragraph after the headline every line counts, and counts more, so that a brief article does
-    not lose to a long text beside it.
+    Pinning that centre keeps a page that is nearly all article from being split within the article.
     """
-    following = () if headline is None else (line for index, line in usable.items() if index > headline)
-    paragraphs = (line for line in following if line.block.tag == "p" or len(line.text) >= MIN_PROSE_CHARS)
-    leading = next((line.block.holder for line in paragraphs), None)
-    if headline is not None and usable[headline].block.article:
-        leading = usable[headline].block.holder
-    holds_headline = leading is not None and leading is usable[headline].block.holder and leading.tag != "body"
-    favour, strength = DECLARED_WEIGHT ** (1 + holds_headline), Counter()
-    for index, line in usable.items():
-        holder = line.block.holder
-        strength[holder] += line.weight * (favour if holder is leading else index in dense)
-    return max(strength, key=strength.get)
-
-
-class _LineReader(HTMLParser):
-    """Collects lines from parser events. Only the open elements are tracked, and unclosed ones end as in a browser."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        root = _Element("body", None, 0)
-        root.holder = root
-        self.lines: list[_Line] = []
-        self.title = ""
-        self._open, self._blocks, self._all_blocks = [root], [root], [root]
-        self._open_by_tag, self._shapes = defaultdict(list), {}
-        self._link_line: int | None = None
-        self._pieces: list[str] = []
-        self._link_chars = self._tags = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self._end_line()
-            if tag != "br" and (self._blocks[-1].tag == "p" or self._blocks[-1].tag in HEADINGS):
-                self._close(self._blocks[-1].tag)
-            while self._blocks[-1].tag in ENDED_BY_NEXT.get(tag, ()):
-                self._close(self._blocks[-1].tag)
-        elif tag == "a":
-            self._abandon_link()
-            self._link_line = len(self.lines) if "href" in dict(attrs) else None
-        self._tags += 1
-        if tag not in VOID:
-            self._push(tag, {name: value or "" for name, value in attrs})
-
-    def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        if tag in BLOCKS:
-            self._end_line()
-        elif tag == "a":
-            self._link_line = None
-        if self._open_by_tag[tag] and self._can_end(self._open_by_tag[tag][-1]):
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].tag == "title":
-            self.title += data
-        elif not self._open[-1].is_unseen:
-            self._pieces.append(data)
-            if self._link_line is not None:
-                # A separator between the links of a menu is not prose either.
-                self._link_chars += len(data.strip()) + 2
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as a comment, as browsers do, where the base class may raise."""
-        return self.parse_bogus_comment(start, report)
-
-    def close(self) -> None:
-        """Finish the page and decide which blocks are furniture."""
-        super().close()
-        self._end_line()
-        self._abandon_link()
-        blocks = self._all_blocks[1:]
-        for block in reversed(blocks):
-            # A marked element that holds the article is a wrapper, such as a form around the whole page.
-            is_wrapper = block.has_main or (block.has_headline and block.has_prose)
-            block.is_furniture &= not (is_wrapper and block.tag in CONTAINERS)
-            if not block.is_furniture:
-                block.parent.has_main |= block.has_main
-                block.parent.has_headline |= block.has_headline
-                block.parent.has_prose |= block.has_prose
-        for block in blocks:
-            block.is_furniture |= block.parent.is_furniture
-        for line in self.lines:
-            line.weight = line.content_chars()
-
-    def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        outer, parent = self._open[-1], self._blocks[-1]
-        names = attributes.get("class"), tag != "section" and attributes.get("id", "").rstrip(string.digits)
-        shape = self._shapes.setdefault((parent.shape, tag, names), len(self._shapes) + 1)
-        element = _Element(tag, parent, shape, _is_furniture(tag, attributes, parent.is_declared))
-        element.is_unseen = outer.is_unseen or tag in UNSEEN or _is_hidden(attributes)
-        self._open.append(element)
-        self._open_by_tag[tag].append(element)
-        if tag not in BLOCKS:
-            element.is_unseen |= element.is_furniture and not (self._open_by_tag["code"] or self._open_by_tag["pre"])
-            return
-        element.holder = element if tag in CONTAINERS else parent.holder
-        element.table = element if tag == "table" else parent.table
-        element.article = element if tag == "article" else parent.article
-        element.is_declared = parent.is_declared or tag in ("article", "main") or attributes.get("role") == "main"
-        element.has_headline, element.has_main = tag == "h1", tag == "main" or (tag == "h1" and element.is_declared)
-        self._blocks.append(element)
-        self._all_blocks.append(element)
-
-    def _can_end(self, element: _Element) -> bool:
-        """A misplaced end tag does not end the page, reach out of a table, or, if it is inline, cut a block short."""
-        if element.tag in ("html", "body"):
+    falling = np.sort(values)[::-1]
+    return values >= falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(values) + 1))]
+
+
+class _Layout:
+    """The scaled ``ratios`` of a page's lines, and what they were scaled by."""
+
+    def __init__(self, page: Page):
+        self.page, self.lines = page, page.lines
+        self.holders = [line.block.holder for line in self.lines]
+        self.is_heading = np.array([line.block.tag in HEADINGS for line in self.lines])
+        prose, tags = np.array([(len(line.text) - line.link_chars, line.tags) for line in self.lines]).T
+        plain = np.maximum(prose, 0) / np.minimum(tags, TELLING_TAGS)
+        plain[_in_link_boxes(self.lines)] = 0
+
+        self.headline = self._find_headline(self._factors(self._inside_marked()))
+        leading = self._find_leading(plain)
+        # Whatever its name says, an element around the leading text is no furniture.
+        self.in_furniture = self._inside_marked(but=set(_outward(leading)))
+        self.ratios = plain * self._factors(self.in_furniture)
+        if leading:
+            continues = {holder: self._continues(leading, holder) for holder in set(self.holders)}
+            self.ratios[~self.in_furniture & list(map(continues.get, self.holders))] *= LEADING_FACTOR
+
+    def content(self, smoothed: np.ndarray, is_dense: np.ndarray) -> list[Line]:
+        """The lines of the region that the high cluster marks, without the boxes in it that fall short of it."""
+        balance = np.where(is_dense, smoothed, -smoothed)
+        if (core := self._strongest(balance, self.ratios * is_dense)) is None:
+            return []
+        in_menu = self._in_menus(core)
+        falls_short = np.log1p(self.ratios) < smoothed[is_dense].min()
+        usable = np.flatnonzero(~((self.in_furniture | in_menu) & falls_short)).tolist()
+        runs = [list(run) for _, run in groupby(usable, self.holders.__getitem__)]
+        if not (own := [at for at, run in enumerate(runs) if self.holders[run[0]] is core]):
+            return []
+
+        def outermost(edge: int, step: int) -> list[int]:
+            for at in range(edge + step, len(runs) if step > 0 else -1, step):
+                between = slice(runs[min(at, at - step)][-1], runs[max(at, at - step)][0])
+                if (in_menu[between] & ~self.in_furniture[between]).any():
+                    break
+                if self._continues(core, self.holders[runs[at][0]]) and is_dense[runs[at]].any():
+                    edge = at
+                elif not self.is_heading[runs[at]].all():
+                    break
+            return runs[edge]
+
+        first, last = self._opening(outermost(own[0], -1)[0], core, in_menu), outermost(own[-1], 1)[-1]
+        return [self.lines[at] for at in usable if first <= at <= last]
+
+    def _strongest(self, balance: np.ndarray, dense_ratios: np.ndarray) -> Element | None:
+        """Of the containers that lie mostly in the high cluster, the one with the most text there."""
+        balances, strengths = Counter(), Counter()
+        for holder, side, ratio in zip(self.holders, balance.tolist(), dense_ratios.tolist()):
+            balances[holder] += side
+            strengths[holder] += ratio
+        return max((holder for holder in balances if balances[holder] > 0), key=strengths.get, default=None)
+
+    def _continues(self, core: Element, holder: Element) -> bool:
+        """An article goes on in the parts of its container, and in others built like it, down to one a paragraph."""
+        if holder is core:
+            return True
+        has_headline = self.headline is not None and self.holders[self.headline] is core
+        if holder.shape == core.shape:
+            return core.tag == "section" or not has_headline
+        outer = holder.parent and holder.parent.holder
+        if core.tag == "body" or outer is None:
             return False
-        if element.tag == "div":
-            return element.table is self._blocks[-1].table
-        return element.tag in BLOCKS or element.is_unseen or element.parent is self._blocks[-1]
-
-    def _abandon_link(self) -> None:
-        """A link that is never closed covers only the line in which it begins."""
-        if self._link_line is not None:
-            for line in self.lines[self._link_line + 1 :]:
-                line.link_chars = 0
-            if len(self.lines) > self._link_line:
-                self._link_chars = 0
-        self._link_line = None
-
-    def _close(self, tag: str) -> None:
-        while True:
-            if self._open[-1] is self._blocks[-1]:
-                self._end_line()
-                self._blocks.pop()
-            closed = self._open.pop().tag
-            self._open_by_tag[closed].pop()
-            if closed == "a":
-                self._abandon_link()
-            if closed == tag:
-                return
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            block = self._blocks[-1]
-            self.lines.append(_Line(text, self._link_chars, max(self._tags, 1), block))
-            block.has_prose |= len(text) - self._link_chars >= MIN_PROSE_CHARS
-            self._tags = 0
-        self._pieces, self._link_chars = [], 0
-
-
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in ("html", "body", "main") or tag in HEADINGS:
-        return False
-    words = {tag} & FURNITURE
-    for key, value in attributes.items():
-        if key == "aria-label" or (key == "id" and tag == "section" and in_article):
-            # These repeat a caption, so "side effects" must not be read as a sidebar.
-            if (caption := _name_words(value)) - LAYOUT_WORDS <= FURNITURE_WORDS:
-                words |= caption
-        elif key in ("class", "id", "role"):
-            words.update(*(_name_words(name) for name in value.split() if not _STATE_CLASS.search(name)))
-    # The header of an article holds its headline.
-    if in_article or words & ARTICLE_WORDS:
-        words.discard("header")
-    return bool(words & FURNITURE_WORDS)
-
-
-def _name_words(name: str) -> set[str]:
-    return set(map(str.lower, _NAME_WORD.findall(name)))
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
+        if outer is core or (outer.tag in SUBDIVISIONS and outer.parent.holder is core):
+            return True
+        around = core.parent.holder
+        return around.tag == "article" and not has_headline and around in (holder, outer)
+
+    def _opening(self, first: int, core: Element, in_menu: np.ndarray) -> int:
+        """Where the region begins with its headline and lead, which share more than the page's body with it."""
+        headline = first - 1 if self.headline is None else self.headline
+        if not 0 <= headline < first or not self.is_heading[headline] or self.in_furniture[headline]:
+            return first
+        shared = {*_outward(core)} & {*_outward(self.holders[headline])}
+        is_apart = all(element.tag in ("html", "body") for element in shared) and in_menu[headline:first].any()
+        return first if is_apart else headline
+
+    def _find_headline(self, factors: np.ndarray) -> int | None:
+        headings = ((at, self.lines[at]) for at in np.flatnonzero(self.is_heading).tolist())
+        titled = [at for at, line in headings if line.block.tag == "h1" or line.text in self.page.title]
+        return max(titled, key=lambda at: len(self.lines[at].text) * factors[at], default=None)
+
+    def _find_leading(self, plain: np.ndarray) -> Element | None:
+        """The container that the headline leads into: the fullest within its own, or else a full one soon after."""
+        own = None if self.headline is None else self.holders[self.headline]
+        around = {element for element in _outward(own) if element.tag in CONTAINERS}
+        wrappers = {block for block in self.page.blocks if block.marks <= WRAPPER_WORDS}
+        weights = np.sqrt(plain * np.maximum(self._factors(self._inside_marked(but=around)), WRAPPER_FACTOR))
+        weights[self._inside_marked(but=around | wrappers) | self.is_heading] = 0
+        if own is not None:
+            weights[: self.headline] = 0
+            is_within = self._inside({own} if own.tag != "body" else set())
+            if weights[is_within].any():
+                weights *= is_within * [1 + (holder is own) for holder in self.holders]
+            else:
+                order = {}
+                for at in np.flatnonzero(weights).tolist():
+                    weights[at] *= 0.5 ** order.setdefault(self.holders[at], len(order))
+        scores = Counter()
+        for at in np.flatnonzero(weights).tolist():
+            scores[self.holders[at]] += weights[at]
+        return max(scores, key=scores.get, default=own)
+
+    def _inside_marked(self, but: set[Element] = frozenset()) -> np.ndarray:
+        marked = {block for block in self.page.blocks if block.marks} - but
+        return self._inside(marked) | [line.is_marked for line in self.lines]
+
+    def _inside(self, elements: set[Element]) -> np.ndarray:
+        inside = set(elements)
+        for block in self.page.blocks:
+            if block.parent in inside:
+                inside.add(block)
+        return np.array([line.block in inside for line in self.lines])
+
+    def _factors(self, in_furniture: np.ndarray) -> np.ndarray:
+        is_declared = np.array([line.block.is_declared for line in self.lines])
+        return np.where(in_furniture, FURNITURE_FACTOR, np.where(is_declared, DECLARED_FACTOR, 1))
+
+    def _in_menus(self, core: Element) -> np.ndarray:
+        """Links belong to the article if they stand in its flow, or alone in one of its lists."""
+        sizes = Counter(line.block.box for line in self.lines)
+
+        def in_flow(box: Element) -> bool:
+            return box.shape == core.shape or (sizes[box] == 1 and (box.holder is core or box.tag == "td"))
+
+        return _in_link_boxes(self.lines) & ~self.is_heading & [not in_flow(line.block.box) for line in self.lines]
+
+
+def _in_link_boxes(lines: Sequence[Line]) -> np.ndarray:
+    """Which lines lie in a list or container whose own text is mostly links."""
+    excess = Counter()
+    for line in lines:
+        excess[line.block.box] += line.link_chars - MAX_LINK_SHARE * len(line.text)
+    return np.array([excess[line.block.box] > 0 for line in lines])
+
+
+def _outward(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent

@@ -4,11 +4,12 @@ import html
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabweave.llm import html_extraction
+from tabweave.llm import html_extraction, html_lines
 from tabweave.llm.html_extraction import high_cluster, main_text, smooth, with_main_text
 from tabweave.sources.tables import read_table, small_table
 from tests.llm.corpora import with_clashes
@@ -52,6 +53,16 @@ LAYOUTS = {
     "misnested inline": f"<span><article>{HEADLINE}<b>{BODY.replace('rose', '</b>rose</span>')}</article>",
     "body ended early": f"<article>{HEADLINE}{BODY.replace('<p>No.', '</body><p>No.')}</article>",
     "stray end in a cell": f"<div>{HEADLINE}{BODY.replace('<p>No.</p>', '<table><td>No.</div></table>')}</div>{BLURB}",
+    "body with a vague name": f'{HEADLINE}<div class="long-form">{BODY}</div><div>© Paper</div>',
+    "body named after a sidebar": f'{LINKS}{HEADLINE}<div class="layout sidebar-right">{BODY}</div><div>© Paper</div>',
+    "topic classes": f'{HEADLINE}<article class="post topic-social-policy">{BODY}</article><div>{BLURB}</div>',
+    "wrapper without h1": f"""{LINKS}<div class="content-sidebar-wrap"><article><h2>The flood</h2>{BODY}</article>
+        <aside>{BLURB}</aside></div><div>{BLURB}</div>""",
+    "entries": f"<article>{HEADLINE}<article>{BODY.replace('<p>No', '</article><article><p>No')}</article></article>",
+    "nameless comments": f"{LINKS}<article>{HEADLINE}{BODY}<div><div><b>Sam</b>{CHATTER}</div></div></article>",
+    "captioned comments": f"<article>{HEADLINE}{BODY}<div><h3>2 Comments</h3>{CHATTER * 2}</div></article>",
+    "marked words": f"""<div>{HEADLINE}{BODY.replace("rose", '<span class="search-highlight comment">rose</span>')}
+        <p><span class="ad"><b>Buy now</b></span></p></div>""",
     "teasers": f"<div><article>{BLURB}</article>{LINKS}</div><article>{HEADLINE}{BODY}{LINKS}</article>",
     "unseen": f"""<title>Tab</title><script>let p = "<p>x</p>"</script><style>p {{}}</style><div>{HEADLINE}<!-- note -->
         <p hidden>a</p><div style="display: none"><p>b</p></div><noscript><p>c</p></noscript>{BODY}</div>""",
@@ -63,12 +74,32 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("wrong", [np.logical_not, np.zeros_like])
+def test_no_layout_is_read_rightly_without_the_clustering(monkeypatch, wrong):
+    monkeypatch.setattr(html_extraction, "high_cluster", lambda values: wrong(high_cluster(values)))
+    assert [name for name, body in LAYOUTS.items() if main_text(f"<html><body>{body}</body></html>") == ARTICLE] == []
+
+
+@pytest.mark.parametrize("count, length", [(1, 3), (5, 40), (6, 40), (8, 199), (8, 200), (60, 20), (2, 30_000)])
+def test_no_number_or_length_of_paragraphs_changes_the_outcome(count, length):
+    lead = [f"{number} " + "x" * length for number in range(count)]
+    paragraphs = "".join(f"<p>{text}</p>" for text in lead)
+    page = f'{LINKS}<div>{HEADLINE}<div class="k1">{paragraphs}</div><div class="k2">{BODY * 9}</div></div>{LINKS}'
+    assert main_text(page).split("\n") == ["The flood", *lead, *BLOCKS * 9]
+    assert main_text(f"<form>{LINKS}<div>{HEADLINE}{paragraphs}</div></form>").split("\n") == ["The flood", *lead]
+
+
+def test_a_link_among_the_items_of_a_list_stays():
+    items = '<ul><li>Bring a rope<li><a href="/map">The map</a><li>Wait</ul><ul><li><a href="/log">The log</a></ul>'
+    assert main_text(f"<div>{HEADLINE}{BODY}{items}</div>") == f"{ARTICLE}\nBring a rope\nThe map\nWait\nThe log"
+
+
 def test_ratios_alone_find_an_article_without_a_headline():
     assert main_text(f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}{BLURB}{LINKS}</div>") == "\n".join(BLOCKS)
 
 
 def test_references_white_space_and_inline_markup(monkeypatch):
-    monkeypatch.setattr(html_extraction, "FEED_CHARS", 7)
+    monkeypatch.setattr(html_lines, "FEED_CHARS", 7)
     page = "<article><p> A&amp;B\n\t&lt;i&gt; caf&#233; un<b>bro</b>ken <a href=x>link</a> &amp;amp;<ul><li>x<li>y</ul>"
     assert main_text(page) == "A&B <i> café unbroken link &amp;\nx\ny"
 
@@ -80,6 +111,16 @@ def test_smoothing_and_clustering():
     assert high_cluster(np.ones(3)).all()
 
 
+@given(st.lists(st.integers(0, 30), min_size=1))
+def test_the_threshold_is_the_best_of_all(numbers):
+    values = np.array(numbers, float)
+
+    def error(is_high):
+        return np.square(values - np.where(is_high, values[is_high].mean(), 0)).sum()
+
+    assert error(high_cluster(values)) == pytest.approx(min(error(values >= value) for value in values))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_it_fail(pieces):
@@ -94,8 +135,15 @@ def test_sample_pages(spark, data_dir):
         assert page.text.split("\n") == [" ".join(html.unescape(block).split()) for block in blocks if block.strip()]
 
 
+def test_sample_pages_without_names_or_semantic_tags(data_dir):
+    for page in pq.read_table(f"{data_dir}/pages.parquet")["html"].to_pylist():
+        bare = re.sub(r"<(/?)(?:nav|article|header|footer|aside|main)\b", r"<\1div", re.sub(' class="[^"]*"', "", page))
+        assert main_text(bare) == main_text(page)
+
+
 def test_awkward_rows(spark):
     cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), ("bare", "bare"), ("bare", "bare")]
+    cases += [(f'{LINKS}<div class="ad">{BLURB}</div><article><h1></h1></article><footer>{BLURB}</footer>', "")]
     cases += [("<div>" * 50_000 + "deep", "deep"), ("<p>line" * 50_000, "\n".join(["line"] * 50_000))]
     pages = with_clashes(small_table(spark, cases, "html string, expected string"), "text")
     assert [row.text == row.expected for row in with_main_text(pages).collect()] == [True] * len(cases)
