@@ -7,7 +7,6 @@ mean does not drift with the number of chunks, so long and short documents are j
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabweave.execution import broadcast_if_small, stored
 from tabweave.functions.hashing import SEED
 from tabweave.llm.forest import prior_log_odds, sigmoid
 from tabweave.llm.labelled import labelled_sample
 from tabweave.llm.tasks import unused_name, with_text_columns
-from tabweave.llm.texts import Texts, list_array, offsets_of, positions_within
+from tabweave.llm.texts import Texts, binary_array, list_array, offsets_of, positions_within
 
 CHUNK_BYTES = 128
 CHUNK_STRIDE = 120
@@ -31,7 +31,6 @@ PADDING = 256
 CHUNKS_PER_PASS = 64
 
 MAX_TRAINING_ROWS = 4_000
-MAX_TRAINING_CHUNKS = 24
 DOCS_PER_STEP = 48
 CHUNKS_PER_STEP = 6
 LEARNING_RATE = 0.01
@@ -89,29 +88,35 @@ def fit_classifier(
     labels: DataFrame,
     label: str = "quality",
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_training_chunks: int = MAX_TRAINING_CHUNKS,
     steps: int = 600,
     seed: int = SEED,
 ) -> ByteNetwork:
     """Train on the texts of at most ``max_training_rows`` labelled documents. Equal input gives an equal network.
 
-    Each brings at most ``max_training_chunks`` chunks, spread evenly from its start to its end, so the collected
-    sample is bounded in bytes too: 25 MB by default. Unless both labels occur, every text gets the smoothed share of
-    label 1 as its score, which is 0.5 without any label.
+    Each step learns from chunks that are drawn evenly from the whole texts. The draws need only the lengths, so they
+    are made first, and the executors cut out just those chunks: what is collected follows the number of steps, 44 MB at
+    most by default, however long the texts are. Unless both labels occur, every text gets the smoothed share of label 1
+    as its score, which is 0.5 without any label.
     """
-    sample = labelled_sample(docs, labels, label, max_training_rows)
-    chunked = with_text_columns(sample, partial(_training_chunks, max_training_chunks), "chunks array<smallint>")
-    rows = chunked.drop("text").toArrow().sort_by("doc_id")
-    chunks = pc.list_flatten(rows["chunks"]).to_numpy().reshape(-1, CHUNK_BYTES)
-    counts = pc.list_value_length(rows["chunks"]).to_numpy() // CHUNK_BYTES
-    return train_network(chunks, counts, rows["label"].to_numpy(), steps, seed)
+    sample = stored(labelled_sample(docs, labels, label, max_training_rows))
+    rows = sample.selectExpr("doc_id", "label", "coalesce(octet_length(text), 0) AS length").toArrow().sort_by("doc_id")
+    counts, classes = _chunks_for(rows["length"].to_numpy()), rows["label"].to_numpy()
+    draws, first_chunks = draw_chunks(counts, classes, steps, seed), offsets_of(counts)
+    wanted, places = np.unique(draws, return_inverse=True)
+    offsets = np.searchsorted(wanted, first_chunks)
+    numbers = list_array(wanted - np.repeat(first_chunks[:-1], np.diff(offsets)), offsets)
+    requests = docs.sparkSession.createDataFrame(pa.table({"doc_id": rows["doc_id"], "numbers": numbers}))
+    requested = sample.join(broadcast_if_small(requests, len(rows) + len(wanted)), "doc_id")
+    cut = with_text_columns(requested, _chosen_chunks, "chunks binary", "text", F.col("numbers"))
+    chunks = Texts(cut.select("doc_id", "chunks").toArrow().sort_by("doc_id")["chunks"]).data.view(np.int16)
+    return train_network(chunks.reshape(-1, CHUNK_BYTES), places.reshape(draws.shape), classes, seed)
 
 
 def with_scores(docs: DataFrame, network: ByteNetwork, text: str = "text", score: str = "score") -> DataFrame:
     """Add a score from 0 to 1 to every row, from all bytes of its text and nothing else, without a shuffle.
 
-    A null or empty text is scored as one chunk of padding. Equal texts get equal scores, and a column with the name of
-    the score is replaced.
+    A null or empty text is scored as one chunk of padding. Equal texts get equal scores, no rows give no rows, and a
+    column with the name of the score is replaced.
     """
     return with_text_columns(docs, lambda texts: [network.probability(texts)], f"{score} double", text)
 
@@ -124,7 +129,7 @@ def keep_good(docs: DataFrame, network: ByteNetwork, text: str = "text", min_sco
 
 def chunk_counts(texts: Texts) -> np.ndarray:
     """How many chunks each text needs, so that every run of ``FILTER_WIDTH`` bytes lies wholly within one."""
-    return 1 + -(-np.maximum(np.diff(texts.offsets) - CHUNK_BYTES, 0) // CHUNK_STRIDE)
+    return _chunks_for(np.diff(texts.offsets))
 
 
 def cut_chunks(texts: Texts, counts: np.ndarray) -> np.ndarray:
@@ -137,9 +142,18 @@ def cut_chunks(texts: Texts, counts: np.ndarray) -> np.ndarray:
     return chunks
 
 
-def train_network(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-    """Minimise log loss with Adam on batches that hold both labels equally, then restore the labels' true odds."""
-    random = np.random.default_rng(seed)
+def draw_chunks(counts: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> np.ndarray:
+    """For each step, the chunks of some texts with label 0 and then of as many with label 1; none without both."""
+    random, by_label = np.random.default_rng([seed, 1]), [np.flatnonzero(labels == value) for value in (0, 1)]
+    steps = steps if all(map(len, by_label)) else 0
+    batches = np.hstack([random.choice(rows, (steps, DOCS_PER_STEP // 2)) for rows in by_label])
+    owners = np.repeat(batches, CHUNKS_PER_STEP, axis=1)
+    return offsets_of(counts)[owners] + random.integers(counts[owners])
+
+
+def train_network(chunks: np.ndarray, draws: np.ndarray, labels: np.ndarray, seed: int) -> ByteNetwork:
+    """Minimise log loss with Adam on the batches of ``draw_chunks``, then restore the true odds of the labels."""
+    random, steps = np.random.default_rng(seed), len(draws)
     network = ByteNetwork(
         filters=random.normal(0, 0.05, (FILTER_WIDTH, PADDING + 1, NUM_FILTERS)).astype(np.float32),
         hidden=random.normal(0, NUM_FILTERS**-0.5, (NUM_FILTERS, HIDDEN_UNITS)),
@@ -147,12 +161,9 @@ def train_network(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, st
         output=np.zeros(HIDDEN_UNITS),
         output_bias=np.zeros(1),
     )
-    by_label, first_chunks = [np.flatnonzero(labels == value) for value in (0, 1)], offsets_of(counts)
     moments = [np.zeros((2, *weights.shape)) for weights in network]
-    for step in range(1, steps + 1) if all(map(len, by_label)) else ():
-        batch = np.concatenate([random.choice(rows, DOCS_PER_STEP // 2) for rows in by_label])
-        owners = np.repeat(batch, CHUNKS_PER_STEP)
-        gradients = network.gradients(chunks[first_chunks[owners] + random.integers(counts[owners])], labels[batch])
+    for step, batch in enumerate(draws, 1):
+        gradients = network.gradients(chunks[batch], np.repeat([0, 1], DOCS_PER_STEP // 2))
         rate = LEARNING_RATE * min(1, 2 - 2 * step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weights, gradient, (mean, square) in zip(network, gradients, moments):
             mean += 0.1 * (gradient - mean)
@@ -161,6 +172,11 @@ def train_network(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, st
     return network._replace(output_bias=network.output_bias + prior_log_odds(labels))
 
 
-def _training_chunks(max_chunks: int, texts: Texts) -> list[pa.Array]:
-    counts = np.minimum(chunk_counts(texts), max_chunks)
-    return [list_array(cut_chunks(texts, counts).ravel(), offsets_of(counts) * CHUNK_BYTES)]
+def _chunks_for(lengths: np.ndarray) -> np.ndarray:
+    return 1 + -(-np.maximum(lengths - CHUNK_BYTES, 0) // CHUNK_STRIDE)
+
+
+def _chosen_chunks(texts: Texts, numbers: pa.Array) -> list[pa.Array]:
+    counts, chosen = chunk_counts(texts), pc.list_value_length(numbers).to_numpy()
+    chunks = cut_chunks(texts, counts)[np.repeat(offsets_of(counts)[:-1], chosen) + numbers.flatten().to_numpy()]
+    return [binary_array(chunks.ravel(), offsets_of(chosen) * CHUNK_BYTES * chunks.itemsize)]

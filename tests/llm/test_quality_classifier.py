@@ -24,8 +24,8 @@ def junk(seed, words=60):
 @pytest.fixture(scope="module")
 def network():
     texts = Texts(pa.array([make(seed) for seed in range(20) for make in (junk, prose)]))
-    counts = model.chunk_counts(texts)
-    return model.train_network(model.cut_chunks(texts, counts), counts, np.tile([0, 1], 20), steps=40, seed=0)
+    counts, labels = model.chunk_counts(texts), np.tile([0, 1], 20)
+    return model.train_network(model.cut_chunks(texts, counts), model.draw_chunks(counts, labels, 40, 0), labels, 0)
 
 
 @pytest.mark.parametrize("length", [0, 5, 127, 128, 129, 248, 249, 1000])
@@ -56,6 +56,29 @@ def test_gradients_match_finite_differences(network):
         assert (getattr(gradients, name) * change).sum() == pytest.approx(expected, rel=1e-3)
 
 
+def test_scores_equal_a_forward_pass_in_plain_loops(network):
+    texts, log_odds = Texts(pa.array([junk(7, 40)])), []
+    for chunk in model.cut_chunks(texts, model.chunk_counts(texts)).tolist():
+        windows = zip(*(chunk[shift:] for shift in range(model.FILTER_WIDTH)))
+        responses = [sum(network.filters[at, value] for at, value in enumerate(window)) for window in windows]
+        pooled = list(map(max, zip(*responses)))
+        hidden = [max(0, np.dot(pooled, unit) + bias) for unit, bias in zip(network.hidden.T, network.hidden_bias)]
+        log_odds.append(np.dot(hidden, network.output) + network.output_bias[0])
+    assert network.probability(texts)[0] == pytest.approx(1 / (1 + np.exp(-np.mean(log_odds))), rel=1e-5)
+
+
+def test_training_draws_from_whole_texts_as_if_all_their_chunks_were_at_hand(spark):
+    texts, labels = [prose(0, 20_000) + junk(1, 20_000), prose(2, 30_000), None, prose(3)], np.array([0, 1, 0, 1])
+    table = small_table(spark, enumerate(labels.tolist()), "doc_id bigint, quality int")
+    fitted = model.fit_classifier(documents(spark, list(enumerate(texts))), table, steps=30, seed=0)
+
+    counts = model.chunk_counts(Texts(pa.array(texts)))
+    draws = model.draw_chunks(counts, labels, 30, 0)
+    assert len(np.unique(draws)) > counts.sum() / 2 > 1000
+    expected = model.train_network(model.cut_chunks(Texts(pa.array(texts)), counts), draws, labels, 0)
+    assert all(map(np.array_equal, fitted, expected))
+
+
 def test_the_whole_text_counts_and_its_neighbours_do_not(network):
     texts = [prose(50, 30_000), prose(51, 1000) + junk(52, 30_000), prose(53), junk(54)]
     scores = network.probability(Texts(pa.array(texts)))
