@@ -112,7 +112,8 @@ class Mixture:
     def passages(self, docs: DataFrame) -> DataFrame:
         """For a mix of words, the documents' own rows: one for each unbroken passage that a pass takes.
 
-        A document that is taken whole has its text unchanged. Otherwise ``text`` is cut at the borders of words. Of
+        The rows are in the order of the mix, by the shard, slot and place at which each passage begins. A document that
+        is taken whole has its text unchanged. Otherwise ``text`` is cut at the borders of words, in linear time. Of
         rows that share an id, the one with the most words is cut, since the mix was planned with its size.
         """
         in_pass = Window.partitionBy("doc_id", "epoch").orderBy("start")
@@ -122,24 +123,31 @@ class Mixture:
         )
         ranges = unused_name()
         taken = (
-            self.spans.select("doc_id", "epoch", "start", "stop", "size")
-            .repartition("doc_id")
+            self.spans.repartition("doc_id")
             .withColumns({"opens": opens, "closes": closes})
             .where("opens OR closes")
             .withColumn("stop", F.when(F.col("closes"), F.col("stop")).otherwise(F.lead("stop").over(in_pass)))
             .where("opens")
+            .withColumns({"is_whole": F.expr("stop - start = size"), "order": F.struct("shard", "slot", "place")})
             .groupBy("doc_id")
-            .agg(F.expr("collect_list(struct(start, stop, stop - start = size AS is_whole))").alias(ranges))
+            .agg(F.collect_list(F.struct("start", "stop", "is_whole", "order")).alias(ranges))
         )
         # Each piece is a word with the white space before it.
         pieces = F.regexp_extract_all("text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD_PATTERN}"), 0)
 
-        def cut(span: Column) -> Column:
-            passage = F.array_join(F.slice(pieces, span.start + 1, span.stop - span.start), "")
-            return F.when(span.is_whole, F.col("text")).otherwise(F.ltrim(passage, F.lit(WHITE_SPACE)))
+        def cut_all(words: Column) -> Column:
+            def cut(span: Column) -> Column:
+                passage = F.array_join(F.slice(words, span.start + 1, span.stop - span.start), "")
+                text = F.when(span.is_whole, F.col("text")).otherwise(F.ltrim(passage, F.lit(WHITE_SPACE)))
+                return F.struct(span.order.alias("order"), text.alias("text"))
 
-        rows = _largest_of_each_id(docs).join(taken.hint("merge"), "doc_id")
-        return only(rows.withColumn("text", F.explode(F.transform(ranges, cut))), docs.columns)
+            return F.transform(ranges, cut)
+
+        # As the argument of a lambda, the text is split once and not again for every passage.
+        passages = F.transform(F.array(F.when(F.exists(ranges, lambda span: ~span.is_whole), pieces)), cut_all)[0]
+        rows = _largest_of_each_id(docs).join(taken.hint("merge"), "doc_id").withColumn(ranges, F.explode(passages))
+        rows = rows.withColumns({"text": F.col(ranges).text, ranges: F.col(ranges).order})
+        return only(rows.orderBy(*(F.col(ranges)[name] for name in ("shard", "slot", "place"))), docs.columns)
 
 
 def word_count(text: Column) -> Column:

@@ -75,6 +75,22 @@ def test_blocks_passages_and_totals_hold_the_same_words(spark):
     assert all(row.text in rows[row.doc_id][1] and row.size == "mine" for row in collected)
 
 
+def test_passages_of_a_very_long_text_come_in_the_order_of_the_mix(spark):
+    rows = [(1, " ".join(map(str, range(800_000))), "long"), *((n, f"only{n}", "short") for n in range(2, 200))]
+    docs, words = small_table(spark, rows, DOCS), {doc_id: words_of(text) for doc_id, text, _ in rows}
+    mixture = plan_mixture(docs, Recipe((1,), share=0.5, block_tokens=64))
+
+    spans, expected = sorted(mixture.spans.collect()), []
+    stops = {(span.doc_id, span.epoch, span.start): span.stop for span in spans}
+    continued = {(span.doc_id, span.epoch, span.stop) for span in spans}
+    for span in spans:
+        if (span.doc_id, span.epoch, stop := span.start) not in continued:
+            while (span.doc_id, span.epoch, stop) in stops:
+                stop = stops[span.doc_id, span.epoch, stop]
+            expected.append(" ".join(words[span.doc_id][span.start : stop]))
+    assert len(expected) > 3000 and [row.text for row in mixture.passages(docs).collect()] == expected
+
+
 def test_mix_follows_the_seed_and_not_the_partitioning(spark, without_broadcasts):
     docs = small_table(spark, corpus(), DOCS)
     first, again = (sorted(plan_mixture(docs.repartition(n), RECIPE).spans.collect()) for n in (1, 5))
