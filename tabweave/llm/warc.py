@@ -24,7 +24,6 @@ from tabweave.sources import files
 
 BYTES_PER_CHUNK = 1 << 20
 CHUNKS_PER_ARCHIVE = 32
-MAX_LOADED_BYTES = 128 << 20
 STREAM_BUFFER_BYTES = 8 << 20
 
 # Hadoop's URI schemes that Arrow knows by another name.
@@ -68,27 +67,19 @@ def open_uri(uri: str) -> BinaryIO:
     return io.BufferedReader(store.open_input_file(path), STREAM_BUFFER_BYTES)
 
 
-def read_archives(
-    spark: SparkSession,
-    path: str,
-    opener: Callable[[str], BinaryIO] | None = None,
-    max_loaded_bytes: int = MAX_LOADED_BYTES,
-) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, opener: Callable[[str], BinaryIO] | None = None) -> DataFrame:
     """A row for each record of the ``.warc.gz`` files under a path, with its length and digests verified.
 
     The columns are ``file``, the fields of ``warc_format.Record``, ``record_type`` and ``url``. Damage gives a row with
     an ``error`` and does not stop the job. Each archive is read in sequence by one task, without a shuffle.
 
-    Spark hands a task an archive of up to ``max_loaded_bytes`` in one piece. A larger one, like the gigabyte files of
-    public crawls, is streamed through ``open_uri``, so memory does not grow with it. An ``opener``, which turns a URI
-    into a seekable file on an executor, streams all archives instead.
+    Spark hands a task each archive in one piece, from any store that it reaches, and fails on one above 2 GB. For the
+    gigabyte files of public crawls give an ``opener`` such as ``open_uri``, which turns a URI into a seekable file on
+    an executor; all archives are then streamed. Archives that were committed here but not yet renamed are read too.
     """
-    archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    # Spark tests the length before it reads a file.
-    is_loaded = F.lit(False) if opener else F.col("length") <= max_loaded_bytes
-    loaded, streamed = archives.where(is_loaded).select("path", "content"), archives.where(~is_loaded).select("path")
-    wanted = loaded.unionByName(streamed, allowMissingColumns=True)
-    records = map_rows(wanted, partial(_read_each, opener or open_uri), _RECORDS)
+    archives = spark.read.load(path, "binaryFile", pathGlobFilter="{*.warc.gz,part-*.txt}", recursiveFileLookup=True)
+    wanted = archives.select("path") if opener else archives.select("path", "content")
+    records = map_rows(wanted, partial(_read_each, opener), _RECORDS)
     return records.selectExpr("*", "headers['warc-type'] AS record_type", "headers['warc-target-uri'] AS url")
 
 
@@ -143,7 +134,7 @@ def _page_record(
     return build_record(headers, http.encode() + (b"" if is_revisit else payload))
 
 
-def _read_each(opener: Callable[[str], BinaryIO], archives: Iterable[dict]) -> Iterator[dict]:
+def _read_each(opener: Callable[[str], BinaryIO] | None, archives: Iterable[dict]) -> Iterator[dict]:
     for archive in archives:
-        with opener(archive["path"]) if archive["content"] is None else io.BytesIO(archive["content"]) as stream:
+        with opener(archive["path"]) if opener else io.BytesIO(archive["content"]) as stream:
             yield from ({"file": archive["path"], **record._asdict()} for record in read_records(stream))

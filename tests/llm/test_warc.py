@@ -99,7 +99,7 @@ def test_awkward_pages_round_trip(spark, tmp_path, monkeypatch, without_broadcas
     assert sorted(streamed.select("file", "offset").collect()) == sorted(record[:2] for record in records)
 
 
-def test_large_archives_are_streamed_and_never_loaded(spark, tmp_path):
+def test_with_an_opener_archives_are_streamed_and_never_loaded(spark, tmp_path):
     large = b"".join(build_record({"WARC-Type": "resource"}, block) for block in BLOCKS) + SOUND[:40] + SOUND
     (tmp_path / "large 100% #1.warc.gz").write_bytes(large)
     (tmp_path / "small.warc.gz").write_bytes(SOUND)
@@ -107,10 +107,16 @@ def test_large_archives_are_streamed_and_never_loaded(spark, tmp_path):
     assert [record.payload for record in loaded] == [*BLOCKS, None, b"sound", b"sound"]
 
     with session_options(spark, {"spark.sql.sources.binaryFile.maxLength": len(SOUND)}):
-        streamed = read_archives(spark, str(tmp_path), max_loaded_bytes=len(SOUND))
+        streamed = read_archives(spark, str(tmp_path), opener=warc.open_uri)
         assert streamed.orderBy("file", "offset").collect() == loaded
 
 
+def test_a_stop_before_the_archives_are_renamed_loses_no_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc.files, "rename", lambda *_: None)
+    write_archives(small_table(spark, [(1, "u", "a"), (2, "v", "b")], PAGES), folder := str(tmp_path / "archives"))
+    assert sorted(record.payload for record in read_archives(spark, folder).collect()) == [b"a", b"b"]
+
+
 def test_small_payloads_are_never_revisits(spark, tmp_path):
     pages = small_table(spark, [(page_id, "u", page) for page_id, page in enumerate(["ab", "ab", "abc", "abc"])], PAGES)
     write_archives(pages, folder := str(tmp_path / "archives"), min_revisit_bytes=3)
