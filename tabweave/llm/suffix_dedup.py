@@ -6,12 +6,15 @@ so the suffixes there, about one in twenty, are enough to find every repeat. The
 neighbour, and the matches are extended to the left and right as far as the windows that selected them reach.
 
 Only suffixes whose seed occurs again are given their text. The suffixes of a very common seed are sorted in slices;
-each slice passes on fingerprints of its distinct windows, and those are matched across the slices.
+each slice passes on fingerprints of its distinct windows, and those are matched across the slices. In a stretch that
+repeats itself, such as one word a million times, two suffixes of each kind stand for all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +34,24 @@ from tabweave.llm.texts import (
     dense_ids,
     doubling_steps,
     list_array,
+    mix,
     offsets_of,
+    positions_within,
     window_hashes,
 )
 
 SUFFIXES_PER_SLICE = 512
+SUFFIXES_PER_BATCH = 4096
 
 # The windows that selected a position start from ``reach`` words before it up to ``least_reach`` words before it.
-_ANCHORS = "anchors array<struct<seed: bigint, position: int, reach: int, least_reach: int>>"
-_CONTEXTS = "contexts array<struct<lead_in: binary, suffix: binary>>"
+# Equal ones follow them, overlapping, for ``echo`` more words.
+_ANCHORS = "anchors array<struct<seed: bigint, position: int, reach: int, least_reach: int, echo: int>>"
+_SUFFIXES = (
+    "doc_id bigint, position int, reach int, least_reach int, echo int, seed bigint, slices bigint,"
+    " lead_in binary, suffix binary"
+)
 _RUNS = "doc_id bigint, start int, stop int, is_copy boolean"
-_WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
+_WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("echo", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -83,15 +93,13 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     wanted = (
         anchors.join(lookup_table(seeds.where("recurs").drop("recurs")), "seed")
         .groupBy("doc_id")
-        .agg(F.expr("collect_set(struct(position, reach, least_reach, seed, slices)) AS anchors"))
+        .agg(F.expr("collect_set(struct(position, reach, least_reach, echo, seed, slices)) AS anchors"))
     )
     # As an outer join, this shuffles the same rows as the join that removes the passages, and Spark shuffles them once.
     texts = docs.join(wanted.hint("merge"), "doc_id", "left")
-    texts = texts.withColumn("text", F.expr("IF(anchors IS NULL, '', text)"))
     suffixes = (
-        with_text_columns(texts, lambda *block: _contexts(*block, matching), _CONTEXTS, "text", F.col("anchors"))
-        .select(F.col("doc_id").cast("bigint"), F.inline(F.arrays_zip("anchors", "contexts")))
-        .select("doc_id", "anchors.*", "contexts.*")
+        texts.selectExpr("CAST(doc_id AS BIGINT)", "CAST(IF(anchors IS NULL, '', text) AS BINARY) AS text", "anchors")
+        .mapInArrow(partial(_with_contexts, matching.min_words), _SUFFIXES)
         .where("length(suffix) > 0")
         .withColumn("slice", F.expr("xxhash64(seed, pmod(xxhash64(doc_id, position), slices))"))
     )
@@ -106,7 +114,8 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 
     Adds ``n_words``; ``repeated_words``, first occurrences included; ``removed_words``; and ``removed_spans``, the
     ranges of words that were cut, each with the white space after it. Everything else is unchanged, a null text too.
-    Columns with the name of a result are replaced. See ``repeated_passages`` for missing and repeated ids.
+    Texts of any length are searched whole, no rows give no rows, and columns with the name of a result are replaced.
+    See ``repeated_passages`` for missing and repeated ids.
     """
     runs = repeated_passages(docs, matching).groupBy("doc_id")
     runs = runs.agg(F.collect_list(F.struct("start", "stop", "is_copy")).alias("removed_spans"))
@@ -121,7 +130,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
 
 def _anchors(texts: Texts, matching: Matching) -> list[pa.Array]:
     words = Words(texts)
-    seeds = window_hashes(words.hashes(), matching.seed_words)
+    seeds = window_hashes(hashes := words.hashes(), matching.seed_words)
     least, choice = seeds, np.arange(len(seeds), dtype=np.int32)
     for step in doubling_steps(matching.min_words - matching.seed_words + 1):
         choice = np.where(least[step:] < least[:-step], choice[step:], choice[:-step])
@@ -130,28 +139,60 @@ def _anchors(texts: Texts, matching: Matching) -> list[pa.Array]:
     is_first = begins_run(choice[starts])
     firsts, lasts = starts[is_first], starts[np.roll(is_first, -1)]
     places = choice[firsts]
-    distances = [places - words.offsets[words.owner[places]], places - firsts, places - lasts]
+    stands, echo = _echoes(hashes, words.owner[places], seeds[places], places, firsts, lasts, matching.min_words)
+    distances = [places - words.offsets[words.owner[places]], places - firsts, places - lasts, echo]
     anchors = pa.StructArray.from_arrays(
         [seeds[places].view(np.int64), *(distance.astype(np.int32) for distance in distances)],
-        ["seed", "position", "reach", "least_reach"],
+        ["seed", "position", "reach", "least_reach", "echo"],
     )
-    return [list_array(anchors, np.searchsorted(places, words.offsets))]
+    return [list_array(anchors.filter(stands), np.searchsorted(places[stands], words.offsets))]
+
+
+def _echoes(
+    hashes: np.ndarray,
+    owner: np.ndarray,
+    seeds: np.ndarray,
+    places: np.ndarray,
+    firsts: np.ndarray,
+    lasts: np.ndarray,
+    min_words: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchors stand, and their echoes. In a chain of overlapping equal ones the second stands for all after it.
+
+    The first stays apart, since it alone may be an original.
+    """
+    stands, echo = np.ones(len(places), bool), np.zeros(len(places), np.int32)
+
+    def chains(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(kinds, kind="stable")
+        return order, begins_run(kinds[order], owner[order]) | (np.diff(places[order], prepend=0) > min_words)
+
+    if not chains(seeds)[1].all():
+        windows, shape = window_hashes(hashes, min_words), (places - firsts) * min_words + places - lasts
+        order, opens = chains(mix(mix(windows[firsts] + shape.astype(np.uint64)) + windows[lasts]))
+        lengths = np.diff(np.flatnonzero(opens), append=len(order))
+        rank, last = positions_within(lengths), np.repeat(places[order][np.roll(opens, -1)], lengths)
+        stands[order], echo[order] = rank < 2, (rank == 1) * (last - places[order])
+    return stands, echo
 
 
-def _contexts(texts: Texts, anchors: pa.Array, matching: Matching) -> list[pa.Array]:
+def _with_contexts(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each anchor's windows, before it and from it on. A space ends each, so bytes sort as words do."""
-    offsets, flat = _unpack(anchors)
-    position, reach, least_reach = (flat[name] for name in ("position", "reach", "least_reach"))
-    limits = np.column_stack([position - reach, position, position - least_reach + matching.min_words]).tolist()
-    lead_ins, suffixes = [], []
-    for text, first, last in zip(texts, offsets, offsets[1:]):
-        words = text.split()
-        for start, middle, stop in limits[first:last]:
-            lead_ins.append(b" ".join([*words[start:middle], b""]))
-            # An anchor overshoots only if it came from another text under the same id.
-            suffixes.append(b" ".join([*words[middle:stop], b""]) if stop <= len(words) else b"")
-    parts = [pa.array(part, pa.binary()) for part in (lead_ins, suffixes)]
-    return [list_array(pa.StructArray.from_arrays(parts, ["lead_in", "suffix"]), offsets)]
+    for batch in batches:
+        owners, current, words = pc.list_parent_indices(batch["anchors"]), None, []
+        anchors = pa.RecordBatch.from_struct_array(batch["anchors"].flatten())
+        anchors = anchors.add_column(0, "doc_id", batch["doc_id"].take(owners))
+        for first in range(0, len(anchors), SUFFIXES_PER_BATCH):
+            rows, lead_ins, suffixes = anchors[first : first + SUFFIXES_PER_BATCH], [], []
+            columns = owners[first : first + len(rows)], rows["position"], rows["reach"], rows["least_reach"]
+            for owner, position, reach, least_reach in zip(*(column.to_numpy().tolist() for column in columns)):
+                if owner != current:
+                    current, words = owner, (batch["text"][owner].as_py() or b"").split()
+                stop = position - least_reach + min_words
+                lead_ins.append(b" ".join([*words[position - reach : position], b""]))
+                # An anchor overshoots only if it came from another text under the same id.
+                suffixes.append(b" ".join([*words[position:stop], b""]) if stop <= len(words) else b"")
+            yield rows.append_column("lead_in", pa.array(lead_ins)).append_column("suffix", pa.array(suffixes))
 
 
 def _compare(rows: pa.Table, matching: Matching) -> pa.Table:
@@ -160,7 +201,7 @@ def _compare(rows: pa.Table, matching: Matching) -> pa.Table:
     row, offset, keys = _equal_windows(rows, words, matching.min_words)
     windows = np.empty(len(row), _WINDOW)
     windows["key"], windows["doc_id"] = keys, rows["doc_id"].to_numpy()[row]
-    windows["start"] = rows["position"].to_numpy()[row] - offset
+    windows["start"], windows["echo"] = rows["position"].to_numpy()[row] - offset, rows["echo"].to_numpy()[row]
     runs, telling = _repeats(windows, matching)
     runs = runs.append_column("bucket", runs["doc_id"]).append_column("windows", pa.nulls(len(runs), pa.binary()))
 
@@ -220,7 +261,7 @@ def _repeats(windows: np.ndarray, matching: Matching) -> tuple[pa.Table, np.ndar
     recurs = np.bincount(group[is_copy], minlength=len(earliest))[group] > 0
     doc_id, start, is_copy = doc_id[recurs], start[recurs], is_copy[recurs]
     opens = begins_run(doc_id, start - np.arange(len(start)), is_copy)
-    stop = start[np.roll(opens, -1)] + matching.min_words
+    stop = np.maximum.reduceat(start + windows["echo"][recurs], np.flatnonzero(opens)) + matching.min_words
     runs = pa.table({"doc_id": doc_id[opens], "start": start[opens], "stop": stop, "is_copy": is_copy[opens]})
     return runs, telling
 

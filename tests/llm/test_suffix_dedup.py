@@ -59,6 +59,26 @@ def test_passage_in_a_third_of_all_documents(spark, monkeypatch, without_broadca
     assert_equals_all_windows(documents(spark, rows), Matching())
 
 
+@pytest.mark.parametrize("matching, per_slice", [(Matching(9, 2), 10**6), (Matching(9, 3, within_documents=True), 3)])
+def test_stretches_that_repeat_themselves(spark, monkeypatch, matching, per_slice):
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_SLICE", per_slice)
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_BATCH", 5)
+    draw = random.Random(5)
+    texts = [[draw.choices("aabc", k=draw.randint(1, 11)) * draw.randint(1, 14) for _ in range(4)] for _ in range(40)]
+    rows = [(doc_id, " ".join(sum(stretches, []))) for doc_id, stretches in enumerate(texts)]
+    assert_equals_all_windows(documents(spark, rows), matching)
+
+
+def test_one_word_two_million_times_has_two_suffixes(spark):
+    spam = "spamword " * 2_000_000
+    assert len(suffix_dedup._anchors(Texts(pa.array([spam])), Matching())[0][0]) == 2
+    result = remove_repeated_passages(documents(spark, [(1, "spamword " * 60), (2, spam + "end")]))
+    assert sorted(result.select("doc_id", "repeated_words", "removed_words").collect()) == [
+        (1, 60, 0),
+        (2, 2_000_000, 2_000_000),
+    ]
+
+
 def test_few_suffixes_are_retained():
     (anchors,) = suffix_dedup._anchors(Texts(pa.array([" ".join(random_words(random.Random(3), 20_000))])), Matching())
     assert 800 < len(anchors[0]) < 1200
