@@ -35,7 +35,7 @@ from tabweave.operators.components import label_linked
 DOCS_PER_BLOCK = 512
 FOLLOWERS_PER_BLOCK = 48
 SHINGLES_PER_BLOCK = 250_000
-CROWDED_BLOCKS = 8
+CROWDED_BLOCKS, CROWDED_TEXT_BLOCKS = 8, 2
 LINKS_PER_PARTITION = 250_000
 
 _SKETCH = "n_shingles bigint, set_digest binary, halves array<bigint>, bitmap binary"
@@ -47,7 +47,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
     ``component_id`` is the smallest id that a chain of links reaches, and that document is kept. A null or blank text
     is linked with nothing, and neither is a row without an id, whose component is null. Rows that share an id are taken
-    as one document and get the same component. Other columns are ignored.
+    as one document and get the same component. Texts of any length are compared whole, other columns are ignored, and
+    no rows give no rows.
     """
     sketches, components = _find_components(docs, minhash)
     return sketches.join(components, "doc_id", "left").selectExpr(
@@ -78,14 +79,15 @@ def _find_components(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, Data
 
     components = _components(_links_to_leaders(candidates, minhash))
     labelled = _with_component(candidates, components)
-    bucket_tiles = _bucket_tiles(_with_component(members, components), labelled, minhash)
+    members = _with_component(members.drop("leader"), components).withColumn("weight", F.lit(1 / DOCS_PER_BLOCK))
+    bucket_tiles = _pruned_tiles(members, labelled, minhash, CROWDED_BLOCKS).select("tile", "doc_id", "component")
     bitmaps = sets.select("doc_id", "n_shingles", "bitmap").join(leaders, "doc_id", "left_semi").distinct()
     clusters = _components(
         map_groups(bucket_tiles.join(bitmaps, "doc_id"), "tile", minhash.plausible_links, _LINKS, ["component"])
     )
     clustered = labelled.join(clusters.toDF("doc_id", "bucket"), "doc_id")
     clustered = clustered.withColumn("weight", _text_weight(DOCS_PER_BLOCK))
-    cluster_tiles = _tiles(clustered, lookup_table(_layout(clustered))).select("tile", "component", "text")
+    cluster_tiles = _pruned_tiles(clustered, labelled, minhash, CROWDED_TEXT_BLOCKS).select("tile", "component", "text")
     late_links = map_groups(cluster_tiles, "tile", minhash.confirmed_links, _LINKS, ["component"])
     return sketches, _components(late_links.union(components).union(copies))
 
@@ -132,14 +134,13 @@ def _links_to_leaders(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     return map_groups(tiles, "tile", minhash.confirmed_links, _LINKS, ["component"])
 
 
-def _bucket_tiles(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+def _pruned_tiles(members: DataFrame, candidates: DataFrame, minhash: MinHash, crowded_blocks: int) -> DataFrame:
     """Tiles for the buckets with several components.
 
     A passage that many unrelated documents hold makes buckets whose tiles grow with the square of their size. Such
     buckets are first rid of the documents that provably have no link left to find in them.
     """
-    members = members.select("bucket", "doc_id", "component", F.lit(1 / DOCS_PER_BLOCK).alias("weight"))
-    is_crowded, seen = F.col("other_blocks") > CROWDED_BLOCKS, Observation()
+    is_crowded, seen = F.col("other_blocks") > crowded_blocks, Observation()
     layout = lookup_table(_layout(members).observe(seen, F.count_if(is_crowded).alias("crowded")))
     if seen.get["crowded"]:
         crowded = layout.where(is_crowded).select("bucket")
@@ -147,7 +148,7 @@ def _bucket_tiles(members: DataFrame, candidates: DataFrame, minhash: MinHash) -
         hopeful = _mostly_shared(candidates.join(crowd.select("doc_id").distinct(), "doc_id"), minhash)
         members = stored(members.join(crowded, "bucket", "left_anti").unionByName(crowd.join(hopeful, "doc_id")))
         layout = lookup_table(_layout(members))
-    return _tiles(members, layout).select("tile", "doc_id", "component")
+    return _tiles(members, layout)
 
 
 def _mostly_shared(candidates: DataFrame, minhash: MinHash) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabweave.llm import near_dedup
 from tabweave.llm.minhash import MinHash
 from tabweave.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tabweave.llm.tasks import map_groups
 from tabweave.llm.texts import Texts
 from tests.llm.corpora import AWKWARD_TEXTS, documents, random_words, with_clashes
 
@@ -72,6 +73,22 @@ def test_awkward_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert {row.doc_id for row in result if not row.kept} == {4, 12, 16}
 
 
+def test_long_texts_that_share_half_their_words_are_not_tiled_against_each_other(spark, monkeypatch):
+    draw, tiled = random.Random(3), []
+    shared = random_words(draw, 2000)
+    texts = [shared + random_words(draw, 2000) for _ in range(400)]
+    texts += [edited(draw, words, 40) for words in texts[:5]]
+
+    def recorded(rows, *rest):
+        tiled.append(rows)
+        return map_groups(rows, *rest)
+
+    monkeypatch.setattr(near_dedup, "map_groups", recorded)
+    result = near_duplicates(documents(spark, list(enumerate(map(" ".join, texts))))).collect()
+    assert sorted((row.doc_id, row.component_id) for row in result) == [(at, at % 400) for at in range(405)]
+    assert tiled[-1].count() < 50
+
+
 def test_empty_table_keeps_its_columns(spark):
     docs = with_clashes(documents(spark, []), "component")
     kept = drop_near_duplicates(docs)
