@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. ``sf_dir`` is the folder with the
-tables ``documents`` and ``labels``. All stages but the last return the columns that they were given.
+tables ``documents`` and ``labels``. All stages but the last return the columns that they were given, whatever
+their names. Every stage reads texts of any length whole and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from tabweave.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects. It learns from the folder's labels; without any, all stay."""
+    """Drop the documents that a classifier rejects. It learns from the folder's labels; without any, all stay.
+
+    A null text is judged as an empty one, and repeated rows share their verdict.
+    """
     return keep_good(docs, fit_classifier(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
 
 
@@ -37,7 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give a row for each passage of the mix, so a document can come up to three times, in part, or not at all.
 
-    Rows without words or without an id are not part of a mix, and null is a source of its own.
+    The rows are in the shuffled order of the mix. Rows without words or without an id are not part of it, and null is a
+    source of its own.
     """
     mixed = plan_mixture(docs, Recipe(SOURCE_WEIGHTS)).passages(docs)
     if "n_chars" not in docs.columns:
