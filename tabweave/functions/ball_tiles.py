@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 from tabweave.functions.batches import as_matrix, smallest_reachable, whole_groups
 
+# What a comparison is for: counts and links, only links between different ids, or the pairs that are not close.
+COUNTS, LINKS, GAPS = "counts", "links", "gaps"
+
 ROWS_PER_LEAF = 256
 PAIRS_PER_STEP = 1 << 18
 
@@ -46,10 +49,10 @@ def lengths(gaps: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(gaps * gaps, axis=-1)[..., -1])
 
 
-def judge_rows(radii: Sequence[float], counting: bool, rows: pa.Table, balls: pa.Table) -> pa.Table:
-    """Each row with each ball that it may reach, and the first ``ring`` that holds the whole ball, if that is clear.
+def judge_rows(radii: Sequence[float], goal: str, rows: pa.Table, balls: pa.Table) -> pa.Table:
+    """Each row with each ball that matters to it, and the first ``ring`` that holds the whole ball, if that is clear.
 
-    Only an undecided row keeps its vector ``x``. Unless ``counting``, a ball of the row's own id is passed over.
+    Only an undecided row keeps its vector ``x``.
     """
     row_at, ball_at, rings = ([np.empty(0, np.int64)] for _ in range(3))
     if rows.num_rows and balls.num_rows:
@@ -59,10 +62,12 @@ def judge_rows(radii: Sequence[float], counting: bool, rows: pa.Table, balls: pa
             with np.errstate(over="ignore", invalid="ignore"):
                 bounds = Balls(x, 0.0, x, x).bounds(Balls(centre[at], extent[at], low[at], high[at]))
             nearest, farthest = np.searchsorted(radii, bounds, "right")
-            matters = True if counting or first != last else pc.not_equal(rows["id"], first).to_numpy()
-            row_at.append(np.flatnonzero((nearest < len(radii)) & matters))
+            matters = farthest == len(radii) if goal == GAPS else nearest < len(radii)
+            if goal == LINKS and first == last:
+                matters &= pc.not_equal(rows["id"], first).to_numpy()
+            row_at.append(np.flatnonzero(matters))
             ball_at.append(np.full(len(row_at[-1]), at))
-            rings.append(np.where(nearest == farthest, nearest, -1)[row_at[-1]])
+            rings.append(np.where((nearest == farthest) & (farthest < len(radii)), nearest, -1)[matters])
     row_at, ball_at, ring = map(np.concatenate, (row_at, ball_at, rings))
     return pa.table(
         {name: balls[name].take(ball_at) for name in ("ball", "first", "size")}
@@ -71,39 +76,79 @@ def judge_rows(radii: Sequence[float], counting: bool, rows: pa.Table, balls: pa
     )
 
 
-def compare_tiles(
-    radii: Sequence[float], counting: bool, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def compare_tiles(radii: Sequence[float], goal: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows sorted by ``tile``: each ``id``, an ``other`` that it reaches, and the references within each radius."""
     for block in whole_groups(batches, "tile"):
+        tiles = _Tiles(block, np.array(radii), goal)
         with np.errstate(over="ignore", invalid="ignore"):
-            tiles = _Tiles(block, np.array(radii), counting)
-            tiles.compare_all()
+            for rows, columns in tiles.undecided():
+                tiles.record(rows, columns)
         counts = {f"within_{ring}": column for ring, column in enumerate(tiles.counts.T)}
         found = pa.record_batch({"id": tiles.ids, "other": tiles.ids.take(tiles.root), **counts})
         yield found.filter(tiles.counts.any(axis=1) | (tiles.root != tiles.first_with_id))
 
 
+def list_gaps(radius: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by ``tile``: each query ``src`` and later reference ``dst`` of one tile that are not close."""
+    for block in whole_groups(batches, "tile"):
+        tiles = _Tiles(block, np.array([radius]), GAPS)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for rows, columns in tiles.undecided():
+                row, column = np.nonzero(~next(tiles.near(rows, columns)) & tiles.share_tile(rows, columns))
+                pairs = pa.record_batch({"src": tiles.ids.take(rows[row]), "dst": tiles.ids.take(columns[column])})
+                yield pairs.filter(pc.less(*pairs.columns))
+
+
 class _Tiles:
     """Whole tiles, with a count per row and radius, and a forest of the links found so far."""
 
-    def __init__(self, block: pa.Table, radii: np.ndarray, counting: bool):
-        self.radii, self.counting = radii, counting
+    def __init__(self, block: pa.Table, radii: np.ndarray, goal: str):
+        self.radii, self.goal = radii, goal
         self.ids, self.x = block["id"].combine_chunks(), as_matrix(block["x"])
         self.tile, self.is_query = block["tile"].to_numpy(), block["is_query"].to_numpy()
         codes = self.ids.dictionary_encode().indices.to_numpy()
         self.root = self.first_with_id = np.unique(codes, return_index=True)[1][codes]
         self.counts = np.zeros((len(self.x), len(radii)), np.int64)
 
-    def compare_all(self) -> None:
-        """A large tile is split into balls. Small ones are compared many at a time."""
+    def undecided(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The queries and references to compare row by row: many small tiles at a time, or balls of a large one."""
         starts = np.flatnonzero(np.append(True, self.tile[1:] != self.tile[:-1]))
         is_large = np.diff(starts, append=len(self.tile)) > 2 * ROWS_PER_LEAF
         begins = is_large | (np.diff(starts // (2 * ROWS_PER_LEAF), prepend=-1) > 0)
         for rows, large in zip(np.split(np.arange(len(self.tile)), starts[begins][1:]), is_large[begins]):
             queries, references = rows[self.is_query[rows]], rows[~self.is_query[rows]]
             if len(queries) and len(references):
-                (self._compare_balls if large else self._compare_rows)(queries, references)
+                yield from self._compare_balls(queries, references) if large else [(queries, references)]
+
+    def share_tile(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray | np.bool_:
+        """Which of the pairs lie in one tile."""
+        tiles = {*self.tile[rows[[0, -1]]], *self.tile[columns[[0, -1]]]}
+        return self.tile[rows, None] == self.tile[columns] if len(tiles) > 1 else np.True_
+
+    def near(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """The close pairs at each radius. A matrix product decides, and pairs within its rounding are measured anew."""
+        left, right = self.x[rows] - self.x[rows[0]], self.x[columns] - self.x[rows[0]]
+        left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
+        left = np.column_stack([-2 * left, left_norms, np.ones(len(rows))])
+        squares = left @ np.column_stack([right, np.ones(len(columns)), right_norms]).T
+        doubt = (self.x.shape[1] + 8) * 1e-15 * (left_norms.max() + right_norms.max() + self.radii[-1] ** 2)
+        same_tile = self.share_tile(rows, columns)
+        for radius in self.radii:
+            near, decided = squares < radius**2 - doubt, squares > radius**2 + doubt
+            if same_tile.ndim:
+                near &= same_tile
+                decided |= ~same_tile
+            if not (decided := decided | near).all():
+                row, column = np.nonzero(~decided)
+                near[row, column] = lengths(self.x[rows[row]] - self.x[columns[column]]) < radius
+            yield near
+
+    def record(self, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Count and link the close pairs."""
+        for ring, near in enumerate(self.near(rows, columns)):
+            if self.goal == COUNTS:
+                self.counts[rows, ring] += np.bitwise_count(np.packbits(near, axis=1)).sum(axis=1, dtype=np.int64)
+        self._link(rows, columns, near)
 
     def _leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         """Halve the widest side of each box in turn, which never parts rows that are equal in that feature."""
@@ -119,43 +164,22 @@ class _Tiles:
                     continue
             yield rows
 
-    def _compare_balls(self, queries: np.ndarray, references: np.ndarray) -> None:
+    def _compare_balls(self, queries: np.ndarray, references: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         leaves = list(self._leaves(references))
         balls = Balls(*map(np.array, zip(*(Balls.around(self.x[leaf]) for leaf in leaves))))
         references, sizes = np.concatenate(leaves), np.array(list(map(len, leaves)))
         for leaf in self._leaves(queries):
             nearest, farthest = np.searchsorted(self.radii, balls.bounds(Balls.around(self.x[leaf])), "right")
             whole = (nearest == farthest) & (farthest < len(self.radii))
-            if whole.any():
+            if whole.any() and self.goal != GAPS:
                 self.counts[leaf] += sizes[whole] @ (farthest[whole, None] <= np.arange(len(self.radii)))
                 linked = np.append(leaf, references[np.repeat(whole, sizes)])
                 self._unite(linked, np.full_like(linked, leaf[0]))
-            undecided, step = references[np.repeat(nearest != farthest, sizes)], PAIRS_PER_STEP // len(leaf) + 1
-            if not self.counting:
+            undecided = references[np.repeat(~whole if self.goal == GAPS else nearest != farthest, sizes)]
+            if self.goal == LINKS:
                 undecided = undecided[self._may_join(leaf, undecided)]
-            for start in range(0, len(undecided), step):
-                self._compare_rows(leaf, undecided[start : start + step])
-
-    def _compare_rows(self, rows: np.ndarray, columns: np.ndarray) -> None:
-        """One matrix product gives the squared distances. Those within its rounding of a radius are measured again."""
-        left, right = self.x[rows] - self.x[rows[0]], self.x[columns] - self.x[rows[0]]
-        left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
-        left = np.column_stack([-2 * left, left_norms, np.ones(len(rows))])
-        squares = left @ np.column_stack([right, np.ones(len(columns)), right_norms]).T
-        doubt = (self.x.shape[1] + 8) * 1e-15 * (left_norms.max() + right_norms.max() + self.radii[-1] ** 2)
-        several_tiles = len({*self.tile[rows[[0, -1]]], *self.tile[columns[[0, -1]]]}) > 1
-        for ring, radius in enumerate(self.radii):
-            near, decided = squares < radius**2 - doubt, squares > radius**2 + doubt
-            if several_tiles:
-                same_tile = self.tile[rows, None] == self.tile[columns]
-                near &= same_tile
-                decided |= ~same_tile
-            if not (decided := decided | near).all():
-                row, column = np.nonzero(~decided)
-                near[row, column] = lengths(self.x[rows[row]] - self.x[columns[column]]) < radius
-            if self.counting:
-                self.counts[rows, ring] += np.bitwise_count(np.packbits(near, axis=1)).sum(axis=1, dtype=np.int64)
-        self._link(rows, columns, near)
+            step = PAIRS_PER_STEP // len(leaf) + 1
+            yield from ((leaf, undecided[start : start + step]) for start in range(0, len(undecided), step))
 
     def _link(self, rows: np.ndarray, columns: np.ndarray, near: np.ndarray) -> None:
         """Give each row and column one link into another tree, until no close pair joins two trees."""

@@ -7,9 +7,10 @@ import pytest
 from tabweave import execution
 from tabweave.functions import ball_tiles
 from tabweave.functions.batches import smallest_reachable
-from tabweave.operators import balls, clusters
+from tabweave.operators import balls, clusters, near_cliques, neighbourhoods, row_features
 from tabweave.operators.similarity import Points, rounded_radius_for
 from tabweave.sources.tables import small_table
+from tests import brute_force
 from tests.support import NAN, no_slow_steps, numeric_table
 
 
@@ -50,13 +51,15 @@ def test_tiles_within_a_task_equal_all_pairs(monkeypatch, leaf_rows, num_tiles):
     tile, is_query = np.sort(random.integers(0, num_tiles, len(values))), random.random(len(values)) < 0.5
     rows = pa.table({"tile": tile, "is_query": is_query, "id": np.arange(len(values)), "x": values.tolist()})
 
-    found = pa.Table.from_batches(ball_tiles.compare_tiles(radii, True, rows.to_batches(500))).to_pandas()
+    found = pa.Table.from_batches(ball_tiles.compare_tiles(radii, ball_tiles.COUNTS, rows.to_batches(500))).to_pandas()
+    gaps = pa.Table.from_batches(ball_tiles.list_gaps(1.0, rows.to_batches(500))).to_pandas()
 
     distances = np.where((tile[:, None] == tile) & is_query[:, None] & ~is_query, all_distances(values, values), NAN)
     for ring, radius in enumerate(radii):
         assert (np.bincount(found.id, found[f"within_{ring}"], len(values)) == (distances < radius).sum(axis=1)).all()
     linked = smallest_reachable(len(values), found.id.to_numpy(), found.other.to_numpy())
     assert (linked == smallest_reachable(len(values), *np.nonzero(distances < 1))).all()
+    assert np.array_equal(gaps.sort_values(["src", "dst"]), np.argwhere(np.triu(distances >= 1)))
 
 
 def test_a_tree_of_several_levels_equals_all_pairs(spark, monkeypatch):
@@ -115,6 +118,42 @@ def test_only_links_between_labels_are_looked_for(spark, monkeypatch):
     assert set(map(frozenset, links)) == {frozenset({1, 2})}
 
 
+def test_far_pairs_of_each_group_through_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(balls, "TILE_SIDE", 400)
+    values = np.random.default_rng(2).normal(0, 1, (1500, 3)) * np.repeat([[0.0], [0.001], [0.25]], 500, axis=0)
+    points = Points.of(numeric_table(spark, values).selectExpr("*", "row_id % 5 = 0 AS team"), ["x0", "x1", "x2"])
+    team = np.arange(1500) % 5 == 0
+    expected = np.argwhere(np.triu((all_distances(values, values) >= 1) & (team[:, None] == team)))
+    assert len(expected) and sorted(map(list, balls.far_pairs(points, "team", 1.0).collect())) == expected.tolist()
+
+
+def test_near_cliques_are_measured_by_their_gaps_beside_ordinary_rows(spark, monkeypatch):
+    monkeypatch.setattr(near_cliques, "MIN_CLIQUE_ROWS", 200)
+    monkeypatch.setattr(row_features, "ITERATIONS", 4)
+    random = np.random.default_rng(3)
+    parts = random.normal(0, 0.3, (400, 3)), random.normal(9, 0.25, (250, 3)), random.uniform(20, 26, (200, 3))
+    values = random.permutation(np.vstack(parts))
+    points, near = Points.of(numeric_table(spark, values)), (all_distances(values, values) < 1) - np.eye(850)
+    edges, triangles = list(map(tuple, np.argwhere(np.triu(near)).tolist())), (near @ near * near).sum(axis=1) / 2
+
+    cliques, rest = split = near_cliques.NearCliques.split_off(points, 0.5)
+    monkeypatch.setattr(near_cliques.NearCliques, "split_off", lambda *_: split)
+    matrix = row_features.with_row_graph_features(points).toPandas().set_index("row_id").sort_index()
+    features = neighbourhoods.instance_graph_features(points).first()
+
+    assert rest.num_rows == 200 and 0 < cliques.gaps.count() < len(edges) / 5
+    assert (matrix.in_degree == np.triu(near).sum(axis=0)).all() and (matrix.degree == near.sum(axis=0)).all()
+    assert matrix.pagerank.to_dict() == pytest.approx(brute_force.pagerank(range(850), edges, 4), rel=1e-9)
+    np.testing.assert_allclose(matrix.clustering_coefficient * matrix.degree * (matrix.degree - 1) / 2, triangles)
+    assert (features.num_edges, features.num_triangles) == (len(edges), triangles.sum() / 3)
+    assert features.num_components == len(set(plain_clusters(values)[0]))
+
+
+def test_a_chain_of_groups_of_equal_rows_is_left_to_their_twins(spark):
+    points = Points.of(spark.range(3000).selectExpr("id AS row_id", "id % 3 * 0.6D AS x"))
+    assert near_cliques.NearCliques.split_off(points, 0.5) == (None, points)
+
+
 def test_text_keys_and_no_rows(spark):
     table = small_table(spark, [("b", 0.0), ("a", 0.5), ("c", 1.5), ("d", NAN)], "row_id string, x double")
     members = clusters.with_cluster_sizes(clusters.cluster_rows(Points.of(table)))
