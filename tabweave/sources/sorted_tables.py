@@ -15,7 +15,7 @@ from tabweave.functions.columns import quoted
 PLACE = "_place"
 
 # Parquet keeps the least and greatest value of each row group and page, so these are the units that a look-up reads.
-FINE_PAGES = {"parquet.block.size": str(8 << 20), "parquet.page.row.count.limit": "1024"}
+FINE_PAGES = {"parquet.block.size": str(8 << 20), "parquet.page.row.count.limit": "256"}
 
 MAX_RANGES = 256
 MAX_COLLECTED_RANGES = 100_000

@@ -65,7 +65,6 @@ def test_a_batch_from_one_region_reads_a_small_share_of_a_history_100_times_as_l
     clumps = {row.row_id % 50_000 for row in batch.rows.collect()}
     assert batch.num_rows == 10_000 and found >= {clump + 50_000 * copy for clump in clumps for copy in range(20)}
     assert len(found) <= scanned < 150_000
-    print("SCANNED", len(found), scanned)
 
 
 def test_graph_jobs_read_a_merged_graph_whole_and_refuse_a_part(spark, output):
