@@ -15,6 +15,7 @@ from tabweave.execution import broadcast_if_small, checkpoint
 from tabweave.functions.columns import KEY, TARGET, double_sql, only, quoted
 from tabweave.graph import Graph
 from tabweave.operators.numbering import with_row_ids
+from tabweave.operators.projections import probed_pairs
 from tabweave.operators.sampling import sample_rows
 from tabweave.operators.similarity import (
     MIN_SIMILARITY,
@@ -55,6 +56,12 @@ def instance_graph(
     return Graph(vertices, _as_edges(pairs, by), is_simple=True)
 
 
+def approximate_graph(points: Points, min_similarity: float = MIN_SIMILARITY, max_miss: float = 0.01) -> Graph:
+    """The ``instance_graph`` from a cheaper join, which misses each edge with a chance of at most ``max_miss``."""
+    edges = _as_edges(probed_pairs(points, radius_for(min_similarity), max_miss))
+    return Graph(instance_vertices(points.rows, points.features, points.key), edges, is_simple=True)
+
+
 def sampled_graph(
     table: DataFrame,
     features: Sequence[str] | None = None,

@@ -98,9 +98,7 @@ def close_pairs(points: Points, radius: float, by: Sequence[str] = (), carry: Se
         carry: Columns to return for both ends, as ``src_<name>`` and ``dst_<name>``.
     """
     grid = fit_grid(points, radius)
-    src, dst = (_in_cells(points, grid, side, by, carry) for side in _SIDES)
-    tiles = _tiles_per_cell(src, "src").withColumn("dst_stripes", F.col("src_stripes"))
-    joined = _join_by_tile(src, dst, *_crowded(tiles)) if points.num_rows > MAX_TILE_ROWS else src.join(dst, "_cell")
+    joined = _self_join(*(_in_cells(points, grid, side, by, carry) for side in _SIDES), points.num_rows)
     same_group = [f"{quoted('src_' + name)} <=> {quoted('dst_' + name)}" for name in by]
     return _within(joined.where(" AND ".join(["src < dst", *same_group])), radius, len(points.features)).selectExpr(
         *(f"{quoted('src_' + name)} AS {quoted(name)}" for name in by),
@@ -110,6 +108,16 @@ def close_pairs(points: Points, radius: float, by: Sequence[str] = (), carry: Se
     )
 
 
+def close_pairs_sharing_cells(copies: Points, radius: float) -> DataFrame:
+    """``close_pairs`` for rows that a grid has already given their ``_cell`` and ``_spilled``."""
+    sides = (
+        copies.rows.selectExpr(*_side_columns(side, copies.key, copies.features), "_cell", f"_spilled {side}_spilled")
+        for side in _SIDES
+    )
+    joined = _self_join(*sides, copies.num_rows).where("src < dst")
+    return _within(joined, radius, len(copies.features)).select(*_SIDES, "distance")
+
+
 def close_pairs_between(left: Points, right: Points, radius: float, carry: Sequence[str] = ()) -> DataFrame:
     """Every left point (``src``) with every right point (``dst``) less than ``radius`` away, and the ``distance``.
 
@@ -135,10 +143,14 @@ def close_pairs_in_cells(
 
 def fit_grid(points: Points, radius: float) -> Grid:
     """Fit the grid to a sample of bounded size."""
+    return choose_grid(grid_sample(points), points.num_rows, radius)
+
+
+def grid_sample(points: Points) -> np.ndarray:
+    """The features of about ``GRID_SAMPLE_ROWS`` of the points."""
     drawn = points.rows.where(uniform(points.key) * points.num_rows < GRID_SAMPLE_ROWS)
     sample = drawn.selectExpr(doubles_sql(points.features)).toArrow()
-    values = as_matrix(sample[0]) if sample.num_rows else np.empty((0, len(points.features)))
-    return choose_grid(values, points.num_rows, radius)
+    return as_matrix(sample[0]) if sample.num_rows else np.empty((0, len(points.features)))
 
 
 def _in_cells(points: Points, grid: Grid, side: str, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
@@ -154,6 +166,11 @@ def _side_columns(side: str, key: str, features: Sequence[str]) -> list[str]:
     return [f"{quoted(key)} AS {side}", *(f"{double_sql(name)} AS {side}_x{at}" for at, name in enumerate(features))]
 
 
+def _self_join(src: DataFrame, dst: DataFrame, num_rows: int) -> DataFrame:
+    tiles = _tiles_per_cell(src, "src").withColumn("dst_stripes", F.col("src_stripes"))
+    return _join_by_tile(src, dst, *_crowded(tiles)) if num_rows > MAX_TILE_ROWS else src.join(dst, "_cell")
+
+
 def _join_sides(src: DataFrame, dst: DataFrame) -> DataFrame:
     """Join on the cell. A small ``src`` is broadcast, but a cell that is crowded on either side is always tiled."""
     src, num_src = checkpoint_counted(src)

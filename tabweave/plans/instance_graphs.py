@@ -145,13 +145,14 @@ def merged_graph_analysis(
     return folder.write("vertex_measures", measures.withColumnRenamed("id", KEY))
 
 
-def approx_similarity_edges(spark: SparkSession, data_dir: str, min_similarity: float = 0.4) -> DataFrame:
+def approx_similarity_edges(
+    spark: SparkSession, data_dir: str, min_similarity: float = 0.4, max_miss: float = 0.01
+) -> DataFrame:
     """The edges of the observations' instance graph at a wide radius, listed but not stored.
 
-    None is missed. The grid join is close to linear at any radius, so skipping pairs at cell borders saves little,
-    while the pairs of two clumps on either side of a border would all be lost together.
+    Each is missed with a chance of at most ``max_miss``, and none between equal rows. Their values are exact.
     """
-    graph = instance_graph.instance_graph(inputs.observation_points(spark, data_dir), min_similarity)
+    graph = instance_graph.approximate_graph(inputs.observation_points(spark, data_dir), min_similarity, max_miss)
     return with_names(graph).edges.drop("relationship")
 
 

@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabweave import execution
-from tabweave.operators import clusters, instance_graph, neighbourhoods, row_features, similarity, triangles, twins
+from tabweave.operators import (
+    clusters,
+    instance_graph,
+    neighbourhoods,
+    projections,
+    row_features,
+    similarity,
+    triangles,
+    twins,
+)
 from tabweave.operators.graph_features import graph_features
 from tabweave.operators.grid import MAX_AXES, Grid, choose_grid
 from tabweave.operators.incremental import GrowingGraph, RowIndex
@@ -95,11 +104,23 @@ def test_grid_skips_useless_axes_and_refines_as_the_table_grows():
     assert len(large.axes) > len(small.axes)
 
 
-def test_no_edge_at_the_wide_radius_is_missed(spark, data_dir):
+def test_hardly_an_edge_at_the_wide_radius_is_missed_and_none_is_wrong(spark, data_dir):
     found = distances(instance_graphs.approx_similarity_edges(spark, data_dir))
     rows = run_sql(data_dir, instance_graphs_sql.WIDE_SIMILARITY_EDGES).to_pylist()
     exact = {(row["src"], row["dst"]): row["distance"] for row in rows}
-    assert found == pytest.approx(exact)
+    assert found == pytest.approx({pair: exact[pair] for pair in found}) and len(found) >= 0.99 * len(exact)
+    assert all(pair in found for pair, distance in exact.items() if distance == 0)
+
+
+@pytest.mark.parametrize("heavy_share", [1.0, 0.0], ids=["no bucket heavy", "every bucket heavy"])
+def test_probes_keep_their_bound_for_pairs_at_the_radius_along_one_feature(spark, monkeypatch, heavy_share):
+    monkeypatch.setattr(projections, "HEAVY_SHARE", heavy_share)
+    monkeypatch.setattr(projections, "choose_grid", lambda *_: Grid((0, 1, 2), 1.0, 0.5))
+    centres = np.random.default_rng(0).uniform(0, 4, (600, 15))
+    values = np.vstack([centres, centres + 0.999 * np.eye(15)[np.arange(600) % 15]])
+    found = distances(projections.probed_pairs(Points.of(numeric_table(spark, values)), 1.0, max_miss=0.05))
+    assert found.keys() <= {(key, key + 600) for key in range(600)}
+    assert 0.95 * 600 <= len(found) < 600 if heavy_share else len(found) == 600
 
 
 def test_summaries_over_distinct_vectors_equal_the_full_graph(spark):
@@ -244,6 +265,7 @@ def test_a_huge_clump_of_unequal_rows_is_never_paired_up(spark):
 def test_no_rows_give_an_empty_graph(spark):
     points = Points.of(small_table(spark, [], "row_id bigint, x double"))
     assert instance_graph.instance_graph(points).edges.collect() == []
+    assert instance_graph.approximate_graph(points).edges.collect() == []
     assert neighbourhoods.instance_graph_features(points).first() == (0,) * 8
     assert neighbourhoods.threshold_sweep(points, [0.5]).collect() == [(0.5, 0, 0, 0, 0, 0)]
     with pytest.raises(ValueError, match="between 0 and 1"):
