@@ -30,7 +30,10 @@ _FORMATTED = (
     "formatted string, loss_spans array<struct<start: bigint, stop: bigint>>,"
     " attachments array<struct<kind: string, uri: string, start: bigint, tokens: bigint>>, n_tokens bigint"
 )
-_DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+_DIGESTS = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,"
+    " n_tokens bigint, n_attachments bigint"
+)
 
 # Besides its header and content, a turn has its two markers and a closing line feed.
 _FRAME_TOKENS = 3
@@ -69,7 +72,7 @@ def join_turns(
     None for ``turns_per_section``, the segments of a conversation leave one task in order.
 
     Null turn numbers come last, ties are ordered by their formatted text, and a repeated row is a turn each time. Rows
-    without a ``conv_id`` form one conversation. Other columns are ignored.
+    without a ``conv_id`` form one conversation. Other columns are ignored, and no turns give no rows.
     """
     section = F.expr(f"coalesce(turn DIV {turns_per_section}, {2**63 - 1})" if turns_per_section else "0L")
     ordered = (
@@ -88,7 +91,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     ``loss_sha256`` describe the unescaped text under the loss spans. A digest cannot be computed in parts, so the
     segments of a conversation stream through one task, one at a time.
     """
-    return map_rows(join_turns(turns, None), _digests, f"{_id_field(turns)}, {_DIGESTS}, n_tokens bigint")
+    return map_rows(join_turns(turns, None), _digests, f"{_id_field(turns)}, {_DIGESTS}")
 
 
 def _id_field(turns: DataFrame) -> str:
@@ -146,7 +149,6 @@ def _digests(segments: Iterable[dict]) -> Iterator[dict]:
             learned = "".join(unescape(text[span["start"] : span["stop"]]) for span in segment["loss_spans"])
             turns.update("".join(parsed).encode())
             loss.update(learned.encode())
-            totals.update(
-                n_turns=len(parsed), loss_chars=len(learned), formatted_chars=len(text), n_tokens=segment["n_tokens"]
-            )
+            totals.update(n_turns=len(parsed), loss_chars=len(learned), formatted_chars=len(text))
+            totals.update(n_tokens=segment["n_tokens"], n_attachments=len(segment["attachments"]))
         yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}

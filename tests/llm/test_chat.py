@@ -1,6 +1,7 @@
 """All conversations here are made up for the test."""
 
 import hashlib
+from itertools import groupby
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabweave.llm import chat
 from tabweave.llm.chat_template import TURN_END, TURN_START, Flattener, ImagePart, TextPart, parse_turns
-from tabweave.sources.tables import small_table
+from tabweave.sources.tables import read_table, small_table
 from tests.llm.corpora import with_clashes
 from tests.support import physical_plan, unmerged_partitions
 
@@ -94,6 +95,18 @@ def test_awkward_rows_are_read_back_after_one_shuffle(spark, tokenizer):
     assert chat.conversation_digests(formatted_turns(spark, tokenizer, [])).count() == 0
 
 
+def test_sample_conversations_equal_plain_loops(spark, tokenizer, library_encoding, tiny_data_dir):
+    rows, expected = sorted(read_table(spark, tiny_data_dir, "conversations").collect()), []
+    for conv_id, turns in groupby(rows, lambda turn: turn.conv_id):
+        turns = [(f"{turn.role}\n", turn.text) for turn in turns]
+        plain = "".join(f"{header}{text}\n" for header, text in turns)
+        learned = "".join(text for header, text in turns if header == "assistant\n")
+        chars = len(plain) + len(turns) * len(TURN_START + TURN_END)
+        tokens = 3 * len(turns) + sum(len(library_encoding.encode_ordinary(part)) for turn in turns for part in turn)
+        expected.append((conv_id, len(turns), sha256(plain), len(learned), sha256(learned), chars, tokens, 0))
+    assert sorted(chat.conversation_digests(formatted_turns(spark, tokenizer, rows)).collect()) == expected
+
+
 def test_huge_conversation_is_split_over_tasks_and_segments(spark, tokenizer):
     turns = formatted_turns(spark, tokenizer, [(1, turn, "assistant", str(turn)) for turn in range(-100, 2900)])
     with unmerged_partitions(spark):
