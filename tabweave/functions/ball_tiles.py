@@ -69,10 +69,11 @@ def judge_rows(radii: Sequence[float], goal: str, rows: pa.Table, balls: pa.Tabl
             ball_at.append(np.full(len(row_at[-1]), at))
             rings.append(np.where((nearest == farthest) & (farthest < len(radii)), nearest, -1)[matters])
     row_at, ball_at, ring = map(np.concatenate, (row_at, ball_at, rings))
+    vectors = rows["x"].cast(pa.list_(pa.float64()))
     return pa.table(
         {name: balls[name].take(ball_at) for name in ("ball", "first", "size")}
         | {name: rows[name].take(row_at) for name in ("is_query", "id", "draw")}
-        | {"ring": pa.array(ring, mask=ring < 0), "x": rows["x"].take(pa.array(row_at, mask=ring >= 0))}
+        | {"ring": pa.array(ring, mask=ring < 0), "x": vectors.take(pa.array(row_at, mask=ring >= 0))}
     )
 
 
