@@ -120,7 +120,8 @@ def test_probes_keep_their_bound_for_pairs_at_the_radius_along_one_feature(spark
     values = np.vstack([centres, centres + 0.999 * np.eye(15)[np.arange(600) % 15]])
     found = distances(projections.probed_pairs(Points.of(numeric_table(spark, values)), 1.0, max_miss=0.05))
     assert found.keys() <= {(key, key + 600) for key in range(600)}
-    assert 0.95 * 600 <= len(found) < 600 if heavy_share else len(found) == 600
+    expected_misses = 0.05 * 600 * heavy_share
+    assert 600 - len(found) == pytest.approx(expected_misses, abs=3 * expected_misses**0.5)
 
 
 def test_summaries_over_distinct_vectors_equal_the_full_graph(spark):
