@@ -9,7 +9,7 @@ from pathlib import Path
 
 from tabweave.functions.columns import TARGET
 from tabweave.functions.graph_measures import GRAPH_FEATURES, NODE_FEATURES
-from tabweave.functions.trees import OBJECTIVES, SQUARED_ERROR
+from tabweave.functions.trees import LOGISTIC, OBJECTIVES, SQUARED_ERROR
 from tabweave.operators.profiling import PROFILE_STATISTICS
 
 
@@ -22,7 +22,8 @@ class ModelSettings:
         objective: 'squared_error' for a number, or 'logistic' for the probability of a true-or-false label.
         row_sampling: The share of the rows that each tree learns from.
         column_sampling: The share of the features that each tree may split on.
-        l2_penalty: Added to the curvature of each leaf, which shrinks the values of small ones.
+        l2_penalty: Added to the curvature of each leaf, which shrinks the values of small ones. By default it is 1 for
+            the logistic objective, whose curvature can vanish, and else 0.
         max_bins: Into how many ranges a feature is cut at most; splits fall between them.
     """
 
@@ -36,7 +37,7 @@ class ModelSettings:
     folds: int = 5
     label: str = TARGET
     objective: str = SQUARED_ERROR
-    l2_penalty: float = 1.0
+    l2_penalty: float | None = None
     max_bins: int = 64
 
     def __post_init__(self) -> None:
@@ -49,6 +50,11 @@ class ModelSettings:
         if not (0 < self.row_sampling <= 1 and 0 < self.column_sampling <= 1):
             raise ValueError("The sampled shares of rows and columns must be above 0 and at most 1.")
 
+    @property
+    def penalty(self) -> float:
+        """The ``l2_penalty`` in force."""
+        return float(self.objective == LOGISTIC) if self.l2_penalty is None else self.l2_penalty
+
     def drawn_features(self, tree: int, num_features: int) -> list[int]:
         """The positions of the features that a tree may split on."""
         size = max(1, round(self.column_sampling * num_features))

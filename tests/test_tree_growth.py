@@ -21,7 +21,7 @@ NUM_TREES = 12
 
 def plain_boosting(x, y, settings):
     """The margins of all rows, from trying every threshold on the residuals that each level of each tree may know."""
-    is_logistic, depth = settings.objective == "logistic", settings.max_depth
+    is_logistic, depth, penalty = settings.objective == "logistic", settings.max_depth, settings.penalty
     margins = [np.full(len(y), np.log(y.mean() / (1 - y.mean())) if is_logistic else y.mean())]
     for tree in range(settings.num_trees):
         growing, leaves = [np.arange(len(y))], []
@@ -31,7 +31,7 @@ def plain_boosting(x, y, settings):
             gradient, curvature = expected - y, expected * (1 - expected) if is_logistic else np.ones(len(y))
 
             def score(parts):
-                return sum(gradient[rows].sum() ** 2 / (curvature[rows].sum() + 1) for rows in parts)
+                return sum(gradient[rows].sum() ** 2 / (curvature[rows].sum() + penalty) for rows in parts)
 
             best = []
             for rows in growing:
@@ -42,7 +42,7 @@ def plain_boosting(x, y, settings):
             growing = [rows for parts in best if len(parts) == 2 for rows in parts]
         margins.append(margins[-1].copy())
         for rows in leaves + growing:
-            margins[-1][rows] -= settings.learning_rate * gradient[rows].sum() / (curvature[rows].sum() + 1)
+            margins[-1][rows] -= settings.learning_rate * gradient[rows].sum() / (curvature[rows].sum() + penalty)
     return 1 / (1 + np.exp(-margins[-1])) if is_logistic else margins[-1]
 
 
