@@ -110,7 +110,7 @@ def pair_moments(
         # Rebalancing brings each small group into one task and splits large ones; split groups merge again below.
         schema = StructType([*values.schema[: len(by)], *StructType.fromDDL(MOMENT_SCHEMA)])
         gathered = values.hint("rebalance", *by).sortWithinPartitions(*by)
-        partials = gathered.mapInArrow(partial(_group_moments, list(by), _all_pairs(len(features)), pairwise), schema)
+        partials = gathered.mapInArrow(partial(_group_moments, list(by), _tiles(len(features)), pairwise), schema)
     elif len(features) > COLUMNS_PER_BLOCK:
         partials = _tiled_moments(values, len(features), pairwise)
     else:
@@ -137,13 +137,28 @@ def _all_pairs(width: int) -> _Pairs:
     return tuple(index.astype(np.int32) for index in np.triu_indices(width, 1))
 
 
+def _spans(width: int) -> list[range]:
+    return [range(start, min(start + COLUMNS_PER_BLOCK, width)) for start in range(0, width, COLUMNS_PER_BLOCK)]
+
+
+def _tiles(width: int) -> list[list[range]]:
+    """Each block of columns alone, and each two of them."""
+    return [list(dict.fromkeys(sides)) for sides in combinations_with_replacement(_spans(width), 2)]
+
+
+def _tile_pairs(tile: list[range]) -> tuple[np.ndarray, _Pairs]:
+    """The positions of a tile's columns among all, and the pairs of those columns that no other tile has."""
+    positions, (a, b) = np.concatenate(tile, dtype=np.int32), _all_pairs(sum(map(len, tile)))
+    wanted = (a < len(tile[0])) & (b >= len(positions) - len(tile[-1]))
+    return positions, (a[wanted], b[wanted])
+
+
 def _tiled_moments(values: DataFrame, width: int, pairwise: bool) -> DataFrame:
     """Store the rows once with a packed column for each block. A tile then reads its two columns, without a shuffle."""
-    spans = [range(start, min(start + COLUMNS_PER_BLOCK, width)) for start in range(0, width, COLUMNS_PER_BLOCK)]
+    spans, tiles = _spans(width), _tiles(width)
     fields = ", ".join(["size bigint", *(f"from_{span.start} binary" for span in spans)])
     packed = stored(values.mapInArrow(partial(_pack_columns, spans, pairwise), fields))
     num_rows = packed.agg(F.sum("size")).first()[0] or 0
-    tiles = [list(dict.fromkeys(sides)) for sides in combinations_with_replacement(spans, 2)]
     tasks = partitions_for(values.sparkSession, num_rows, MIN_ROWS_PER_TILE_TASK, MAX_ROWS_PER_TILE_TASK, len(tiles))
     partials = (
         packed.select([f"from_{span.start}" for span in tile])
@@ -166,9 +181,7 @@ def _pack_columns(spans: list[range], pairwise: bool, batches: Iterable[pa.Recor
 
 
 def _tile_moments(tile: list[range], pairwise: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    positions, (a, b) = np.concatenate(tile, dtype=np.int32), _all_pairs(sum(map(len, tile)))
-    wanted = (a < len(tile[0])) & (b >= len(positions) - len(tile[-1]))
-    pairs = a[wanted], b[wanted]
+    positions, pairs = _tile_pairs(tile)
     total = np.zeros((len(_MOMENTS), len(pairs[0])))
     for block in blocks(batches):
         sides = (np.frombuffer(b"".join(column.to_pylist())) for column in block.columns)
@@ -184,18 +197,21 @@ def _task_moments(pairs: _Pairs, pairwise: bool, batches: Iterable[pa.RecordBatc
 
 
 def _group_moments(
-    by: list[str], pairs: _Pairs, pairwise: bool, batches: Iterable[pa.RecordBatch]
+    by: list[str], tiles: list[list[range]], pairwise: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Moments for each run of equal keys in each batch, emitted in pieces of bounded size."""
-    groups_per_piece = max(1, 100_000 // max(1, len(pairs[0])))
+    """Moments for each run of equal keys in each batch, emitted a tile at a time in pieces of bounded size."""
     for batch in batches:
-        values = as_matrix(batch["_vector"])
-        starts = first_rows(batch, by)
-        groups = np.split(values, starts[1:])
-        for first in range(0, len(starts), groups_per_piece):
-            piece = slice(first, first + groups_per_piece)
-            piece_keys = {name: batch[name].take(starts[piece].repeat(len(pairs[0]))) for name in by}
-            yield _moment_batch(piece_keys, pairs, [_moments(group, pairs, pairwise) for group in groups[piece]])
+        values, starts = as_matrix(batch["_vector"]), first_rows(batch, by)
+        if len(tiles) > 1 and not pairwise:
+            values = np.where(np.isfinite(values).all(axis=1, keepdims=True), values, np.nan)
+        for positions, pairs in map(_tile_pairs, tiles):
+            groups = np.split(values.take(positions, axis=1), starts[1:])
+            groups_per_piece = max(1, 100_000 // max(1, len(pairs[0])))
+            for first in range(0, len(starts), groups_per_piece):
+                piece = slice(first, first + groups_per_piece)
+                piece_keys = {name: batch[name].take(starts[piece].repeat(len(pairs[0]))) for name in by}
+                moments = [_moments(group, pairs, pairwise) for group in groups[piece]]
+                yield _moment_batch(piece_keys, (positions[pairs[0]], positions[pairs[1]]), moments)
 
 
 def _moment_batch(keys: dict[str, pa.Array], pairs: _Pairs, groups: list[np.ndarray]) -> pa.RecordBatch:
