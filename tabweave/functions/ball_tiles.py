@@ -49,6 +49,26 @@ def lengths(gaps: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(gaps * gaps, axis=-1)[..., -1])
 
 
+def close_matrices(
+    one: np.ndarray, other: np.ndarray, radii: Sequence[float], eligible: np.ndarray | np.bool_ = np.True_
+) -> Iterator[np.ndarray]:
+    """The eligible pairs within each radius. A matrix product decides; pairs within its rounding are measured anew."""
+    left, right = one - one[0], other - one[0]
+    left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
+    left = np.column_stack([-2 * left, left_norms, np.ones(len(one))])
+    squares = left @ np.column_stack([right, np.ones(len(other)), right_norms]).T
+    doubt = (one.shape[1] + 8) * 1e-15 * (left_norms.max() + right_norms.max() + radii[-1] ** 2)
+    for radius in radii:
+        near, decided = squares < radius**2 - doubt, squares > radius**2 + doubt
+        if eligible.ndim:
+            near &= eligible
+            decided |= ~eligible
+        if not (decided := decided | near).all():
+            row, column = np.nonzero(~decided)
+            near[row, column] = lengths(one[row] - other[column]) < radius
+        yield near
+
+
 def judge_rows(radii: Sequence[float], goal: str, rows: pa.Table, balls: pa.Table) -> pa.Table:
     """Each row with each ball that matters to it, and the first ``ring`` that holds the whole ball, if that is clear.
 
@@ -127,22 +147,8 @@ class _Tiles:
         return self.tile[rows, None] == self.tile[columns] if len(tiles) > 1 else np.True_
 
     def near(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
-        """The close pairs at each radius. A matrix product decides, and pairs within its rounding are measured anew."""
-        left, right = self.x[rows] - self.x[rows[0]], self.x[columns] - self.x[rows[0]]
-        left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
-        left = np.column_stack([-2 * left, left_norms, np.ones(len(rows))])
-        squares = left @ np.column_stack([right, np.ones(len(columns)), right_norms]).T
-        doubt = (self.x.shape[1] + 8) * 1e-15 * (left_norms.max() + right_norms.max() + self.radii[-1] ** 2)
-        same_tile = self.share_tile(rows, columns)
-        for radius in self.radii:
-            near, decided = squares < radius**2 - doubt, squares > radius**2 + doubt
-            if same_tile.ndim:
-                near &= same_tile
-                decided |= ~same_tile
-            if not (decided := decided | near).all():
-                row, column = np.nonzero(~decided)
-                near[row, column] = lengths(self.x[rows[row]] - self.x[columns[column]]) < radius
-            yield near
+        """The close pairs of one tile at each radius."""
+        return close_matrices(self.x[rows], self.x[columns], self.radii, self.share_tile(rows, columns))
 
     def record(self, rows: np.ndarray, columns: np.ndarray) -> None:
         """Count and link the close pairs."""

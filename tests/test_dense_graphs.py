@@ -3,11 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tabweave import execution
 from tabweave.functions import ball_tiles
 from tabweave.functions.batches import smallest_reachable
-from tabweave.operators import balls, clusters, near_cliques, neighbourhoods, row_features
+from tabweave.operators import balls, clusters, dense_clusters, link_matrix, neighbourhoods, row_features
 from tabweave.operators.similarity import Points, rounded_radius_for
 from tabweave.sources.tables import small_table
 from tests import brute_force
@@ -127,8 +128,11 @@ def test_far_pairs_of_each_group_through_several_levels(spark, monkeypatch):
     assert len(expected) and sorted(map(list, balls.far_pairs(points, "team", 1.0).collect())) == expected.tolist()
 
 
-def test_near_cliques_are_measured_by_their_gaps_beside_ordinary_rows(spark, monkeypatch):
-    monkeypatch.setattr(near_cliques, "MIN_CLIQUE_ROWS", 200)
+@pytest.mark.parametrize("bits_per_pair, matrix_rows", [(2, 0), (12, 400)])
+def test_dense_clusters_are_measured_by_gaps_or_bits_beside_other_rows(spark, monkeypatch, bits_per_pair, matrix_rows):
+    monkeypatch.setattr(dense_clusters, "MIN_DENSE_ROWS", 200)
+    monkeypatch.setattr(dense_clusters, "BITS_PER_LISTED_PAIR", bits_per_pair)
+    monkeypatch.setattr(link_matrix, "ROWS_PER_BLOCK", 150)
     monkeypatch.setattr(row_features, "ITERATIONS", 4)
     random = np.random.default_rng(3)
     parts = random.normal(0, 0.3, (400, 3)), random.normal(9, 0.25, (250, 3)), random.uniform(20, 26, (200, 3))
@@ -136,11 +140,13 @@ def test_near_cliques_are_measured_by_their_gaps_beside_ordinary_rows(spark, mon
     points, near = Points.of(numeric_table(spark, values)), (all_distances(values, values) < 1) - np.eye(850)
     edges, triangles = list(map(tuple, np.argwhere(np.triu(near)).tolist())), (near @ near * near).sum(axis=1) / 2
 
-    cliques, rest = split = near_cliques.NearCliques.split_off(points, 0.5)
-    monkeypatch.setattr(near_cliques.NearCliques, "split_off", lambda *_: split)
+    cliques, bits, rest = split = dense_clusters.split_by_density(points, 0.5)
+    for module in (row_features, neighbourhoods):
+        monkeypatch.setattr(module, "split_by_density", lambda *_: split)
     matrix = row_features.with_row_graph_features(points).toPandas().set_index("row_id").sort_index()
     features = neighbourhoods.instance_graph_features(points).first()
 
+    assert (bits.num_rows if bits else 0) == matrix_rows
     assert rest.num_rows == 200 and 0 < cliques.gaps.count() < len(edges) / 5
     assert (matrix.in_degree == np.triu(near).sum(axis=0)).all() and (matrix.degree == near.sum(axis=0)).all()
     assert matrix.pagerank.to_dict() == pytest.approx(brute_force.pagerank(range(850), edges, 4), rel=1e-9)
@@ -149,9 +155,41 @@ def test_near_cliques_are_measured_by_their_gaps_beside_ordinary_rows(spark, mon
     assert features.num_components == len(set(plain_clusters(values)[0]))
 
 
+def test_a_matrix_whose_blocks_straddle_clusters_equals_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(link_matrix, "ROWS_PER_BLOCK", 181)
+    monkeypatch.setattr(execution, "MAX_BROADCAST_VALUES", 0)
+    values, names = awkward_rows(4), ["x", "position", "a.b", "block"]
+    near, (component, degree) = (all_distances(values, values) < 1) - np.eye(len(values)), plain_clusters(values)
+    ids = np.char.zfill(np.arange(len(values)).astype(str), 4)
+    points = Points.of(numeric_table(spark, values, names).withColumn("row_id", F.lpad("row_id", 4, "0")), names)
+    members = spark.createDataFrame(pa.table({"id": ids, "component": ids[component], "degree": degree}))
+
+    with no_slow_steps(spark):
+        matrix = link_matrix.LinkMatrix.of(members, points, 1.0)
+        found = matrix.received(matrix.rows, F.col("degree")).join(matrix.triangle_counts(), "id").toPandas()
+
+    found = found.sort_values("id")
+    assert (found.received == degree @ np.triu(near)).all()
+    assert (found.triangle_count == (near @ near * near).sum(axis=1) / 2).all()
+    assert matrix.tiles.count() < 40
+
+
+def test_a_half_linked_clump_is_a_few_tiles_at_the_default_settings(spark):
+    values = np.random.default_rng(5).normal(0, 0.185, (6000, 15))
+    norms = np.square(values).sum(axis=1)
+    near = (norms - 2 * values @ values.T < 1 - norms[:, None]) - np.eye(6000, dtype=np.float32)
+    triangles = (near @ near * near).sum(axis=1, dtype=float) / 2
+
+    cliques, matrix, rest = dense_clusters.split_by_density(Points.of(numeric_table(spark, values)), 0.5)
+
+    found = matrix.triangle_counts().toPandas()
+    assert 0.4 < near.mean() < 0.6 and cliques is None and rest.num_rows < 5 and matrix.tiles.count() == 6
+    assert len(found) + rest.num_rows == 6000 and (found.triangle_count == triangles[found.id]).all()
+
+
 def test_a_chain_of_groups_of_equal_rows_is_left_to_their_twins(spark):
     points = Points.of(spark.range(3000).selectExpr("id AS row_id", "id % 3 * 0.6D AS x"))
-    assert near_cliques.NearCliques.split_off(points, 0.5) == (None, points)
+    assert dense_clusters.split_by_density(points, 0.5) == (None, None, points)
 
 
 def test_text_keys_and_no_rows(spark):
