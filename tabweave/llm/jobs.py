@@ -112,9 +112,9 @@ def packed_pieces(
 def packed_sequences(
     spark: SparkSession, sf_dir: str, model_file: str | None = None, window: int = packing.WINDOW
 ) -> DataFrame:
-    """Pack all documents into padded sequences of token ids."""
+    """Pack all documents into padded sequences of token ids, with the segment and position of each id."""
     pieces = packing.cut_pieces(read_table(spark, sf_dir, "documents"), JsonTokenizer.from_file(model_file), window)
-    return packing.sequences(packing.pack(pieces, window), window)
+    return packing.with_attention_ids(packing.sequences(packing.pack(pieces, window), window))
 
 
 def divergence_audit(spark: SparkSession, sf_dir: str, min_documents: int = 30, top_terms: int = 50) -> DataFrame:

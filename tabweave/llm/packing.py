@@ -84,6 +84,34 @@ def sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataF
     )
 
 
+def with_attention_ids(packed_sequences: DataFrame) -> DataFrame:
+    """Add to ``sequences`` what keeps a model from attending across documents, as arrays as long as ``token_ids``.
+
+    ``segment_ids`` numbers the pieces from 1, and ``position_ids`` starts at 0 in each. Both are 0 in the padding,
+    which tells it from an end id of the same value. Columns with these names are replaced, and no rows give no rows.
+    """
+    padding = "array_repeat(0, size(token_ids) - CAST(n_tokens AS INT))"
+    per_piece = {
+        "segment_ids": "(piece, at) -> array_repeat(at + 1, CAST(piece.length AS INT))",
+        "position_ids": "piece -> sequence(0, CAST(piece.length AS INT) - 1)",
+    }
+    return packed_sequences.withColumns(
+        {name: F.expr(f"concat(flatten(transform(pieces, {ids})), {padding})") for name, ids in per_piece.items()}
+    )
+
+
+def unpack(packed_sequences: DataFrame) -> DataFrame:
+    """The ``token_ids`` of each ``doc_id`` back from ``sequences``, with the end id and without padding.
+
+    Repeated pieces count once, null is an id like any other, and no rows give no rows. A document of any length
+    becomes one row again.
+    """
+    ids = "slice(token_ids, CAST(piece.offset AS INT) + 1, CAST(piece.length AS INT))"
+    cut = f"inline(transform(pieces, piece -> struct(piece.doc_id AS doc_id, piece.start AS start, {ids} AS ids)))"
+    in_order = F.sort_array(F.collect_set(F.struct("start", "ids")))
+    return packed_sequences.selectExpr(cut).groupBy("doc_id").agg(F.flatten(in_order["ids"]).alias("token_ids"))
+
+
 def _ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. Its n pieces are dealt into √n buckets, so both levels stay small."""
     spread = [(length, math.isqrt(count)) for length, count in counts.items()]

@@ -145,3 +145,19 @@ def test_jobs_hold_every_id_once_with_little_padding(spark, tiny_data_dir, libra
         restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
     assert restored == {doc_id: [*library_ids(text), 0] for doc_id, text in rows}
     assert sum(row.n_tokens for row in sequences) > 0.97 * 1024 * len(sequences)
+
+
+def test_attention_ids_follow_the_pieces_and_unpacking_restores_the_documents(spark):
+    rows = [(1, 0, [1, 2, 3, 4, 5, 6, 7]), (1, 7, [8, 9, 0]), (None, 0, [4, 0]), *[(2, 0, [5, 5, 5, 5, 5, 0])] * 2]
+    pieces = small_table(spark, rows, "doc_id bigint, start bigint, token_ids array<int>")
+    packed = packing.sequences(packing.pack(pieces.selectExpr("*", "size(token_ids) AS length"), 7), 7)
+
+    marked = packing.with_attention_ids(packed.selectExpr("*", "'old' AS segment_ids")).orderBy("sequence_id")
+
+    assert marked.select("token_ids", "segment_ids", "position_ids").collect() == [
+        ([1, 2, 3, 4, 5, 6, 7], [1] * 7, [0, 1, 2, 3, 4, 5, 6]),
+        *[([5, 5, 5, 5, 5, 0, 0], [1, 1, 1, 1, 1, 1, 0], [0, 1, 2, 3, 4, 5, 0])] * 2,
+        ([8, 9, 0, 4, 0, 0, 0], [1, 1, 1, 2, 2, 0, 0], [0, 1, 2, 0, 1, 0, 0]),
+    ]
+    assert dict(packing.unpack(packed).collect()) == {1: [*range(1, 10), 0], None: [4, 0], 2: [5, 5, 5, 5, 5, 0]}
+    assert packing.unpack(packing.with_attention_ids(packed.limit(0))).collect() == []
