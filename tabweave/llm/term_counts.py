@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabweave.llm.texts import Texts, begins_run, binary_array, block_slices
 
-BYTES_PER_BLOCK = 1 << 22
+BYTES_PER_BLOCK = 1 << 21
 MAX_PENDING_ROWS = 1 << 20
 ROWS_PER_BATCH = 1 << 15
 
@@ -59,7 +59,10 @@ def _count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     yield from _named(pending.pop(), list(groups))
                     groups.clear()
     if pending:
-        yield from _named(_summed(pending), list(groups))
+        pending = [_summed(pending)]
+        yield from _named(pending.pop(), list(groups))
+    # The worker outlives its task, and Arrow would otherwise keep the pages of the hash tables.
+    pa.default_memory_pool().release_unused()
 
 
 def _count_block(texts: Texts, group_of_text: np.ndarray) -> pa.Table:
@@ -85,6 +88,7 @@ def _count_block(texts: Texts, group_of_text: np.ndarray) -> pa.Table:
 def _summed(tables: list[pa.Table]) -> pa.Table:
     grouped = pa.concat_tables(tables).group_by(["group", "term"], use_threads=False)
     sums = grouped.aggregate([("count", "sum"), ("documents", "sum")])
+    pa.default_memory_pool().release_unused()
     return sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names]).select(tables[0].column_names)
 
 
