@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabweave.execution import stored, stored_counted
-from tabweave.llm.joins import join_side, lookup_table
+from tabweave.execution import stored
+from tabweave.llm.joins import lookup_table
 from tabweave.llm.role_edits import (
     BLANK,
     DUPLICATE,
@@ -54,12 +54,20 @@ class Repair:
     Attributes:
         report: Per ``conv_id``: ``gaps`` in its turn numbers; its ``blank``, ``duplicate`` and ``truncated`` turns;
             its ``illegal`` pairs of neighbouring roles; the ``cost``; and the ``audit``, the initials of the edits.
-        turns: The repaired conversations: ``conv_id``, ``turn`` from 0, ``role``, ``text``, the ``edit`` that made the
-            turn, and its ``original_turn``, which is null for an inserted one.
+        entries: The given turns and the steps of the audits, which meet by ``conv_id`` and ``position``.
     """
 
     report: DataFrame
-    turns: DataFrame
+    entries: DataFrame
+
+    @property
+    def turns(self) -> DataFrame:
+        """The repaired conversations, a long one spread over many tasks.
+
+        A row has ``conv_id``, ``turn`` from 0, ``role``, ``text``, the ``edit`` that made it, and its
+        ``original_turn``, which is null for an inserted one.
+        """
+        return _edited(self.entries)
 
     def digests(self, conversations: DataFrame | None = None) -> DataFrame:
         """The report with ``repaired_sha256``, the digest of the lines ``role:text`` of the repaired turns.
@@ -68,8 +76,9 @@ class Repair:
         digest is sequential, so here each conversation streams through one task, a turn at a time.
         """
         id_field = self.report.select("conv_id").schema.toDDL()
-        lines = self.turns.select("conv_id", "turn", F.concat_ws(":", "role", "text").cast("binary").alias("line"))
-        in_order = lines.repartition("conv_id").sortWithinPartitions("conv_id", "turn")
+        turns = _edited(self.entries.repartition("conv_id"))
+        lines = turns.select("conv_id", "turn", F.concat_ws(":", "role", "text").cast("binary").alias("line"))
+        in_order = lines.sortWithinPartitions("conv_id", "turn")
         parts = self.report.unionByName(map_rows(in_order, _digest, f"{id_field}, digest string"), True)
         if conversations is not None:
             parts = parts.unionByName(conversations.select("conv_id").distinct(), True)
@@ -92,20 +101,29 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Re
     null role or text is empty, and null is a ``conv_id`` like any other. Texts of any length are compared whole, by
     their SHA-256. Other columns are ignored, and no rows give no rows.
     """
-    ordered, num_turns = stored_counted(_in_order(turns))
+    ordered = stored(_in_order(turns))
     fields = ", ".join(f"{name} bigint" for name in COUNTS[1:]) + ", audit string"
     plan = partial(_plan_block, EditPlanner(costs))
     planned = with_computed(_spelled(_with_duplicates(ordered)), plan, fields, F.length("symbols"), F.col("symbols"))
     planned = stored(planned.drop("symbols"))
 
-    step_fields = f"{ordered.select('conv_id').schema.toDDL()}, turn bigint, role string, edit string, position bigint"
+    id_field = ordered.select("conv_id").schema.toDDL()
+    step_fields = f"{id_field}, turn bigint, new_role string, edit string, position bigint"
     steps = map_rows(planned.select("conv_id", "audit", "segments"), _surviving_steps, step_fields)
-    inserted = steps.where("edit = 'I'").selectExpr("conv_id", "turn", "role", "'' AS text", "edit", "NULL")
-    edits = steps.where("edit != 'I'").selectExpr("position", "turn AS new_turn", "role AS new_role", "edit")
-    kept = ordered.join(join_side(edits, num_turns), "position").selectExpr(
-        "conv_id", "new_turn AS turn", "IF(edit = 'R', new_role, role) AS role", "text", "edit", "turn AS original_turn"
+    given = ordered.where(F.col("fault") != BLANK).drop("fault", "content").withColumnRenamed("turn", "original_turn")
+    return Repair(planned.select("conv_id", *COUNTS, "audit"), given.unionByName(steps, allowMissingColumns=True))
+
+
+def _edited(entries: DataFrame) -> DataFrame:
+    """Apply each step to its turn. Unlike a join, grouping needs no shuffle if the rows lie by conversation."""
+    merged = (F.max(name).alias(name) for name in ("turn", "new_role", "edit", "role", "text", "original_turn"))
+    role, text = "IF(edit = 'K', role, new_role) AS role", "coalesce(text, '') AS text"
+    return (
+        entries.groupBy("conv_id", "position")
+        .agg(*merged)
+        .where("edit IS NOT NULL")
+        .selectExpr("conv_id", "turn", role, text, "edit", "original_turn")
     )
-    return Repair(planned.select("conv_id", *COUNTS, "audit"), kept.union(inserted))
 
 
 def _in_order(turns: DataFrame) -> DataFrame:
@@ -183,15 +201,15 @@ def _plan(planner: EditPlanner, letters: str) -> tuple:
 
 
 def _surviving_steps(conversations: Iterator[dict]) -> Iterator[dict]:
-    """A row for each turn of the repaired conversations, with the ``position`` of the row that it comes from."""
+    """A row for each repaired turn, with the ``position`` of its source, negative if it has none."""
     for conversation in conversations:
         audit, turn = conversation["audit"], 0
         positions = (position for segment in conversation["segments"] for position in range(*segment))
         num_turns = len(audit) - audit.count("D")
         for edit in audit:
-            step = {"conv_id": conversation["conv_id"], "position": None if edit == "I" else next(positions)}
+            step = {"conv_id": conversation["conv_id"], "position": -1 - turn if edit == "I" else next(positions)}
             if edit != "D":
-                yield step | {"turn": turn, "role": "assistant" if (num_turns - turn) % 2 else "user", "edit": edit}
+                yield step | {"turn": turn, "new_role": "assistant" if (num_turns - turn) % 2 else "user", "edit": edit}
                 turn += 1
 
 

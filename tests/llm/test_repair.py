@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 from itertools import groupby, product
 
 import pytest
@@ -11,7 +12,7 @@ from tabweave.llm.role_edits import EditCosts, EditPlanner, Symbol
 from tabweave.sources.tables import small_table
 from tests.llm import plain_repair
 from tests.llm.corpora import AWKWARD_TEXTS, with_clashes
-from tests.support import no_slow_steps, unmerged_partitions
+from tests.support import no_slow_steps, physical_plan, unmerged_partitions
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
@@ -89,6 +90,13 @@ def test_repaired_turns_tell_where_they_come_from(spark):
     ]
 
 
+def test_edits_are_applied_in_the_shuffle_that_the_result_needs_anyway(spark, without_broadcasts):
+    repair = repair_conversations(small_table(spark, [(1, 0, "user", "Hi."), (2, 0, "assistant", "Yes.")], SCHEMA))
+    by_position = re.compile(r"Exchange hashpartitioning\([^)]*position")
+    assert len(by_position.findall(physical_plan(repair.turns))) == 1
+    assert not by_position.search(physical_plan(repair.digests()))
+
+
 def test_no_turns(spark):
     repair = repair_conversations(small_table(spark, [], SCHEMA))
     assert repair.report.count() == repair.turns.count() == 0
