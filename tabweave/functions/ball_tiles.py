@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -49,15 +50,20 @@ def lengths(gaps: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(gaps * gaps, axis=-1)[..., -1])
 
 
-def close_matrices(
-    one: np.ndarray, other: np.ndarray, radii: Sequence[float], eligible: np.ndarray | np.bool_ = np.True_
-) -> Iterator[np.ndarray]:
-    """The eligible pairs within each radius. A matrix product decides; pairs within its rounding are measured anew."""
+def estimated_squares(one: np.ndarray, other: np.ndarray, radius: float) -> tuple[np.ndarray, float]:
+    """The squared distances of all pairs from a matrix product, and how far off those within the radius can be."""
     left, right = one - one[0], other - one[0]
     left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
     left = np.column_stack([-2 * left, left_norms, np.ones(len(one))])
     squares = left @ np.column_stack([right, np.ones(len(other)), right_norms]).T
-    doubt = (one.shape[1] + 8) * 1e-15 * (left_norms.max() + right_norms.max() + radii[-1] ** 2)
+    return squares, (one.shape[1] + 8) * 1e-15 * (left_norms.max() + right_norms.max() + radius**2)
+
+
+def close_matrices(
+    one: np.ndarray, other: np.ndarray, radii: Sequence[float], eligible: np.ndarray | np.bool_ = np.True_
+) -> Iterator[np.ndarray]:
+    """The eligible pairs within each radius. A matrix product decides; pairs within its rounding are measured anew."""
+    squares, doubt = estimated_squares(one, other, radii[-1])
     for radius in radii:
         near, decided = squares < radius**2 - doubt, squares > radius**2 + doubt
         if eligible.ndim:
@@ -69,26 +75,34 @@ def close_matrices(
         yield near
 
 
-def judge_rows(radii: Sequence[float], goal: str, rows: pa.Table, balls: pa.Table) -> pa.Table:
-    """Each row with each ball that matters to it, and the first ``ring`` that holds the whole ball, if that is clear.
-
-    Only an undecided row keeps its vector ``x``.
-    """
-    row_at, ball_at, rings = ([np.empty(0, np.int64)] for _ in range(3))
+def ball_bounds(rows: pa.Table, balls: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each ball in turn, the least and the greatest distance of its members from each row; nothing without rows."""
     if rows.num_rows and balls.num_rows:
         x, extent = as_matrix(rows["x"]), balls["extent"].to_numpy()
         centre, low, high = (as_matrix(balls[name]) for name in ("centre", "low", "high"))
-        for at, (first, last) in enumerate(zip(balls["first"], balls["last"])):
+        for ball in zip(centre, extent, low, high):
             with np.errstate(over="ignore", invalid="ignore"):
-                bounds = Balls(x, 0.0, x, x).bounds(Balls(centre[at], extent[at], low[at], high[at]))
-            nearest, farthest = np.searchsorted(radii, bounds, "right")
-            matters = farthest == len(radii) if goal == GAPS else nearest < len(radii)
-            if goal == LINKS and first == last:
-                matters &= pc.not_equal(rows["id"], first).to_numpy()
-            row_at.append(np.flatnonzero(matters))
-            ball_at.append(np.full(len(row_at[-1]), at))
-            rings.append(np.where((nearest == farthest) & (farthest < len(radii)), nearest, -1)[matters])
-    row_at, ball_at, ring = map(np.concatenate, (row_at, ball_at, rings))
+                bounds = Balls(x, 0.0, x, x).bounds(Balls(*ball))
+            yield bounds
+
+
+def judge_rows(radii: Sequence[float], goal: str, rows: pa.Table, balls: pa.Table) -> pa.Table:
+    """Each row with each ball that matters to it, and the first ``ring`` that clearly holds the whole ball."""
+    facing, rings = [], []
+    for first, last, bounds in zip(balls["first"], balls["last"], ball_bounds(rows, balls)):
+        nearest, farthest = np.searchsorted(radii, bounds, "right")
+        matters = farthest == len(radii) if goal == GAPS else nearest < len(radii)
+        if goal == LINKS and first == last:
+            matters &= pc.not_equal(rows["id"], first).to_numpy()
+        facing.append(np.flatnonzero(matters))
+        rings.append(np.where((nearest == farthest) & (farthest < len(radii)), nearest, -1)[matters])
+    return facing_rows(rows, balls, facing, rings)
+
+
+def facing_rows(rows: pa.Table, balls: pa.Table, facing: Sequence[np.ndarray], rings: Sequence[np.ndarray]) -> pa.Table:
+    """Each ball with the rows that face it and their ``ring``. Only the undecided, at -1, keep their vector ``x``."""
+    row_at, ring = (np.concatenate([np.empty(0, np.int64), *parts]) for parts in (facing, rings))
+    ball_at = np.repeat(np.arange(len(facing)), np.array(list(map(len, facing)), np.intp))
     vectors = rows["x"].cast(pa.list_(pa.float64()))
     return pa.table(
         {name: balls[name].take(ball_at) for name in ("ball", "first", "size")}
@@ -100,7 +114,7 @@ def judge_rows(radii: Sequence[float], goal: str, rows: pa.Table, balls: pa.Tabl
 def compare_tiles(radii: Sequence[float], goal: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows sorted by ``tile``: each ``id``, an ``other`` that it reaches, and the references within each radius."""
     for block in whole_groups(batches, "tile"):
-        tiles = _Tiles(block, np.array(radii), goal)
+        tiles = _Tally(block, np.array(radii), goal)
         with np.errstate(over="ignore", invalid="ignore"):
             for rows, columns in tiles.undecided():
                 tiles.record(rows, columns)
@@ -112,7 +126,7 @@ def compare_tiles(radii: Sequence[float], goal: str, batches: Iterable[pa.Record
 def list_gaps(radius: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows sorted by ``tile``: each query ``src`` and later reference ``dst`` of one tile that are not close."""
     for block in whole_groups(batches, "tile"):
-        tiles = _Tiles(block, np.array([radius]), GAPS)
+        tiles = _Tally(block, np.array([radius]), GAPS)
         with np.errstate(over="ignore", invalid="ignore"):
             for rows, columns in tiles.undecided():
                 row, column = np.nonzero(~next(tiles.near(rows, columns)) & tiles.share_tile(rows, columns))
@@ -120,16 +134,12 @@ def list_gaps(radius: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
                 yield pairs.filter(pc.less(*pairs.columns))
 
 
-class _Tiles:
-    """Whole tiles, with a count per row and radius, and a forest of the links found so far."""
+class Tiles(ABC):
+    """A block of whole tiles, cut into steps of bounded size."""
 
-    def __init__(self, block: pa.Table, radii: np.ndarray, goal: str):
-        self.radii, self.goal = radii, goal
+    def __init__(self, block: pa.Table):
         self.ids, self.x = block["id"].combine_chunks(), as_matrix(block["x"])
         self.tile, self.is_query = block["tile"].to_numpy(), block["is_query"].to_numpy()
-        codes = self.ids.dictionary_encode().indices.to_numpy()
-        self.root = self.first_with_id = np.unique(codes, return_index=True)[1][codes]
-        self.counts = np.zeros((len(self.x), len(radii)), np.int64)
 
     def undecided(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The queries and references to compare row by row: many small tiles at a time, or balls of a large one."""
@@ -146,17 +156,6 @@ class _Tiles:
         tiles = {*self.tile[rows[[0, -1]]], *self.tile[columns[[0, -1]]]}
         return self.tile[rows, None] == self.tile[columns] if len(tiles) > 1 else np.True_
 
-    def near(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
-        """The close pairs of one tile at each radius."""
-        return close_matrices(self.x[rows], self.x[columns], self.radii, self.share_tile(rows, columns))
-
-    def record(self, rows: np.ndarray, columns: np.ndarray) -> None:
-        """Count and link the close pairs."""
-        for ring, near in enumerate(self.near(rows, columns)):
-            if self.goal == COUNTS:
-                self.counts[rows, ring] += np.bitwise_count(np.packbits(near, axis=1)).sum(axis=1, dtype=np.int64)
-        self._link(rows, columns, near)
-
     def _leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         """Halve the widest side of each box in turn, which never parts rows that are equal in that feature."""
         pending = [rows]
@@ -171,6 +170,32 @@ class _Tiles:
                     continue
             yield rows
 
+    @abstractmethod
+    def _compare_balls(self, queries: np.ndarray, references: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The steps of one large tile that its balls leave undecided."""
+
+
+class _Tally(Tiles):
+    """Whole tiles, with a count per row and radius, and a forest of the links found so far."""
+
+    def __init__(self, block: pa.Table, radii: np.ndarray, goal: str):
+        super().__init__(block)
+        self.radii, self.goal = radii, goal
+        codes = self.ids.dictionary_encode().indices.to_numpy()
+        self.root = self.first_with_id = np.unique(codes, return_index=True)[1][codes]
+        self.counts = np.zeros((len(self.x), len(radii)), np.int64)
+
+    def near(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """The close pairs of one tile at each radius."""
+        return close_matrices(self.x[rows], self.x[columns], self.radii, self.share_tile(rows, columns))
+
+    def record(self, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Count and link the close pairs."""
+        for ring, near in enumerate(self.near(rows, columns)):
+            if self.goal == COUNTS:
+                self.counts[rows, ring] += np.bitwise_count(np.packbits(near, axis=1)).sum(axis=1, dtype=np.int64)
+        self._link(rows, columns, near)
+
     def _compare_balls(self, queries: np.ndarray, references: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         leaves = list(self._leaves(references))
         balls = Balls(*map(np.array, zip(*(Balls.around(self.x[leaf]) for leaf in leaves))))

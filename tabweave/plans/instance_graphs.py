@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabweave.execution import checkpoint, concurrently
 from tabweave.functions.columns import KEY, TARGET, only
 from tabweave.graph import Graph
-from tabweave.operators import clusters, display, instance_graph, neighbourhoods, row_features
+from tabweave.operators import clusters, display, instance_graph, nearest, neighbourhoods, row_features
 from tabweave.operators.cleaning import clean
 from tabweave.operators.components import connected_components
 from tabweave.operators.degrees import degrees
@@ -89,11 +89,25 @@ def dense_graph_clusters(
 
     Clusters are exact. A degree has at most the given relative standard error, and below 6,400 the default has none.
     """
-    (table, features), key = inputs.inspections(spark, data_dir), inputs.INSPECTION_KEY
-    points = Points.of(only(clean(table, features).rows, [key, *features]), features, key)
+    points = _cleaned_inspections(spark, data_dir)
     members = clusters.with_cluster_sizes(clusters.cluster_rows(points, min_similarity, degree_error=degree_error))
     folder = OutputFolder(spark, output, "dense_graph_clusters")
-    return folder.write("members", members.select(key, "component", "cluster_size", "degree"))
+    return folder.write("members", members.select(points.key, "component", "cluster_size", "degree"))
+
+
+def nearest_neighbour_graph(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    num_neighbours: int = nearest.NUM_NEIGHBOURS,
+    min_similarity: float = MIN_SIMILARITY,
+) -> DataFrame:
+    """Link each cleaned inspection to its few most similar ones, store that ``instance_graph``, and list its edges.
+
+    It has at most ``num_neighbours`` edges a row however dense the table is, and suits every job on stored graphs.
+    """
+    graph = nearest.nearest_neighbour_graph(_cleaned_inspections(spark, data_dir), num_neighbours, min_similarity)
+    return OutputFolder(spark, output, "nearest_neighbour_graph").write_graph("instance_graph", with_names(graph)).edges
 
 
 def row_graph_matrix(
@@ -168,3 +182,8 @@ def _merge_new_observations(spark: SparkSession, data_dir: str, graph: GrowingGr
 
 def _cleaned_points(spark: SparkSession, data_dir: str) -> Points:
     return Points.of(inputs.cleaned_observations(spark, data_dir), FEATURES)
+
+
+def _cleaned_inspections(spark: SparkSession, data_dir: str) -> Points:
+    (table, features), key = inputs.inspections(spark, data_dir), inputs.INSPECTION_KEY
+    return Points.of(only(clean(table, features).rows, [key, *features]), features, key)

@@ -83,6 +83,14 @@ NEAREST_KNOWN_ROWS = sql.query(
        FROM arrived LEFT JOIN links ON src = row_id GROUP BY row_id""",
 )
 
+NEAREST_NEIGHBOUR_EDGES = sql.query(
+    sql.CLEANED_INSPECTIONS,
+    "vertices AS MATERIALIZED (SELECT 0 AS g, inspection_id AS id, * FROM cleaned)",
+    f"links AS ({sql.close_pairs('vertices', 'vertices', 'a.id <> b.id', sql.INSPECTION_FEATURES)})",
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY src ORDER BY round(distance, 9), dst) AS place FROM links)",
+    f"SELECT {NAMED_EDGE}, place::INT AS rank FROM ranked WHERE place <= 10",
+)
+
 MERGED_EDGES = sql.query(
     _MERGED_GRAPH,
     """SELECT 'instance_' || e.src AS src, 'instance_' || e.dst AS dst, weight, distance,

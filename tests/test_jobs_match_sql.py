@@ -62,6 +62,7 @@ JOBS_AND_SQL = {
     instance_graphs.instance_graph_merge: instance_graphs_sql.MERGED_EDGES,
     instance_graphs.merged_graph_analysis: instance_graphs_sql.MERGED_VERTEX_MEASURES,
     instance_graphs.dense_graph_clusters: instance_graphs_sql.DENSE_CLUSTERS,
+    instance_graphs.nearest_neighbour_graph: instance_graphs_sql.NEAREST_NEIGHBOUR_EDGES,
     stored_graph.node_degrees: stored_graph_sql.DEGREES,
     stored_graph.in_degrees: stored_graph_sql.IN_DEGREES,
     stored_graph.out_degrees: stored_graph_sql.OUT_DEGREES,
