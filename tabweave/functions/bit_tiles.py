@@ -30,6 +30,16 @@ def link_blocks(radius: float, sides: pa.Table) -> pa.Table:
     return tile if near.any() else tile[:0]
 
 
+def join_words(block_rows: int, words: pa.Table) -> pa.Table:
+    """The tile whose links are the ``bits`` of numbered 64-bit words, which run through a full tile row by row."""
+    flat = np.zeros(math.ceil(block_rows**2 / 64), "<i8")
+    flat[words["word"].to_numpy()] = words["bits"].to_numpy()
+    near = np.unpackbits(flat.view(np.uint8), count=block_rows**2, bitorder="little").reshape(block_rows, block_rows)
+    near = near[: words["height"][0].as_py(), : words["width"][0].as_py()]
+    place = words.select(["low", "high", "first", "last", "height", "width"])[:1]
+    return place.append_column("bits", [[np.packbits(near).tobytes()]])
+
+
 def pass_on(block_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For tiles with what each of their rows has ``sent``, the sum that each of their columns receives."""
     for batch in batches:

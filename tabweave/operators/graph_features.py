@@ -15,7 +15,7 @@ from tabweave.operators.degrees import DEGREE_COLUMNS, degrees
 from tabweave.operators.numbering import number_rows
 from tabweave.operators.pagerank import RESET_PROBABILITY, pagerank
 from tabweave.operators.subgraphs import listed_edges, stored_simple
-from tabweave.operators.triangles import local_clustering, triangle_fans, triangle_total
+from tabweave.operators.triangles import local_clustering, triangle_credits, triangle_total
 
 IMPORTANCE_METHODS = ("pagerank", "degree")
 
@@ -81,14 +81,14 @@ def with_graph_features(vertices: DataFrame, graph_wide: DataFrame) -> DataFrame
 def component_metrics(graph: Graph) -> DataFrame:
     """Per ``component``: its vertices, edge rows, density, average degree and triangles."""
     simple = stored_simple(graph)
-    labels, fans = concurrently(
-        graph.edges.sparkSession, [lambda: connected_components(simple), lambda: triangle_fans(simple)]
+    labels, credits = concurrently(
+        graph.edges.sparkSession, [lambda: connected_components(simple), lambda: triangle_credits(simple)]
     )
     # Each edge and triangle is credited to one of its vertices first, so hubs reach the join as one row.
     per_vertex = (
         listed_edges(graph)
         .selectExpr("src AS id", "1 AS edges", "0 AS triangles")
-        .union(fans.selectExpr("first", "0", "size(thirds)"))
+        .union(credits.selectExpr("id", "0", "triangles"))
         .groupBy("id")
         .agg(F.sum("edges").alias("edges"), F.sum("triangles").alias("triangles"))
     )

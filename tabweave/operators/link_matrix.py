@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counted, partitions_for
-from tabweave.functions.bit_tiles import close_triangles, link_blocks, pass_on
+from tabweave.functions.bit_tiles import close_triangles, join_words, link_blocks, pass_on
 from tabweave.functions.columns import doubles_sql, quoted
 from tabweave.operators.numbering import number_rows
 from tabweave.operators.similarity import Points
@@ -23,13 +23,16 @@ from tabweave.operators.similarity import Points
 ROWS_PER_BLOCK = 2048
 MAX_GROUPS_PER_TASK = 32
 
+# A pair that is listed as a row costs about as much as this many pairs of a matrix.
+BITS_PER_LISTED_PAIR = 32
+
 _TILE_FIELDS = "low bigint, high bigint, first bigint, last bigint, height bigint, width bigint, bits binary"
 _VALUE_FIELDS = "position bigint, value double"
 
 
 @dataclass(frozen=True)
 class LinkMatrix:
-    """Whole clusters of the instance graph.
+    """Whole clusters of the instance graph, or the dense cores of any graph.
 
     Attributes:
         rows: Each member's ``id``, ``component``, ``degree`` and ``position``.
@@ -45,21 +48,33 @@ class LinkMatrix:
     @classmethod
     def of(cls, members: DataFrame, points: Points, radius: float) -> LinkMatrix:
         """Link the points of whole clusters, given as ``id``, ``component`` and ``degree``."""
-        numbered = number_rows(members.select("id", "component", "degree"), ["component", "id"], "position", start=0)
-        rows, num_rows = checkpoint_counted(numbered)
-        spans = rows.groupBy("component").agg(F.min(_block()).alias("first"), F.max(_block()).alias("last"))
+        rows, num_rows = _numbered(members)
         vectors = points.rows.selectExpr(f"{quoted(points.key)} AS id", f"{doubles_sql(points.features)} AS x")
-        blocks = checkpoint(
-            rows.join(broadcast_if_small(*checkpoint_counted(spans)), "component")
-            .join(vectors, "id")
-            .groupBy(_block().alias("block"))
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), _in_order(F.col("x")).alias("vectors"))
-        )
+        blocks = _blocks(_with_spans(rows).join(vectors, "id"), _in_order(F.col("x")).alias("vectors"))
         sides = [("block", "explode(sequence(block, last))"), ("explode(sequence(first, block))", "block")]
         facing = _gathered(blocks, ("low", "high"), sides, groups_per_row="last - block + 1")
         tiles = facing.applyInArrow(lambda two_blocks: link_blocks(radius, two_blocks), _TILE_FIELDS)
         return cls(rows, num_rows, checkpoint(tiles))
 
+    @classmethod
+    def of_edges(cls, members: DataFrame, edges: DataFrame) -> LinkMatrix:
+        """The same from listed edges, none of which joins two clusters. They are shuffled 64 to a word at best."""
+        rows, num_rows = _numbered(members)
+        blocks = _blocks(_with_spans(rows), F.count("*").alias("size"))
+        for end in ("src", "dst"):
+            edges = edges.join(broadcast_if_small(rows.select("id", "position").toDF(end, f"{end}_at"), num_rows), end)
+        size, row, column = ROWS_PER_BLOCK, "least(src_at, dst_at)", "greatest(src_at, dst_at)"
+        cell = f"{row} % {size} * {size} + {column} % {size}"
+        words = (
+            edges.selectExpr(f"{row} DIV {size} AS low", f"{column} DIV {size} AS high", f"{cell} AS cell")
+            .groupBy("low", "high", F.expr("cell DIV 64").alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, CAST(cell % 64 AS INT))) AS bits"))
+            .join(broadcast_if_small(blocks.selectExpr("block AS low", "last", "size AS height"), num_rows), "low")
+            .join(broadcast_if_small(blocks.selectExpr("block AS high", "first", "size AS width"), num_rows), "high")
+        )
+        tiles = words.groupBy("low", "high").applyInArrow(lambda tile: join_words(size, tile), _TILE_FIELDS)
+        return cls(rows, num_rows, checkpoint(tiles))
+
     def received(self, rows: DataFrame, sent: Column) -> DataFrame:
         """Per ``id``, the total that its neighbours with a smaller key send. ``rows`` are all members, with values."""
         vectors = rows.groupBy(_block().alias("low")).agg(_in_order(F.coalesce(sent, F.lit(0.0))).alias("sent"))
@@ -82,6 +97,22 @@ class LinkMatrix:
         return entries.groupBy("position").agg(F.max("id").alias("id"), F.sum("value").alias(name)).drop("position")
 
 
+def _numbered(members: DataFrame) -> tuple[DataFrame, int]:
+    rows = members.select("id", "component", "degree")
+    return checkpoint_counted(number_rows(rows, ["component", "id"], "position", start=0))
+
+
+def _with_spans(rows: DataFrame) -> DataFrame:
+    """Add the ``first`` and ``last`` block of each row's cluster."""
+    spans = rows.groupBy("component").agg(F.min(_block()).alias("first"), F.max(_block()).alias("last"))
+    return rows.join(broadcast_if_small(*checkpoint_counted(spans)), "component")
+
+
+def _blocks(spanned: DataFrame, content: Column) -> DataFrame:
+    blocks = spanned.groupBy(_block().alias("block"))
+    return checkpoint(blocks.agg(F.min("first").alias("first"), F.max("last").alias("last"), content))
+
+
 def _block() -> Column:
     return F.expr(f"position DIV {ROWS_PER_BLOCK}")
 

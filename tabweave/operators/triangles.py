@@ -3,7 +3,8 @@
 Vertices are put in an order in which hubs come last, and each lists only its later neighbours. No list is then
 longer than the square root of twice the number of edges, or than ``HUB_DEGREE``, however large the hubs are. A
 triangle is found once, by intersecting the lists of its first two vertices. See Suri and Vassilvitskii, *Counting
-Triangles and the Curse of the Last Reducer* (2011).
+Triangles and the Curse of the Last Reducer* (2011). A triangle whose first vertex lies in a dense core has all its
+corners there, and is counted by matrix products instead.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from tabweave.execution import broadcast_if_small, checkpoint, checkpoint_counte
 from tabweave.functions import graph_measures
 from tabweave.graph import Graph
 from tabweave.operators.degrees import degrees
+from tabweave.operators.dense_cores import dense_cores
 from tabweave.operators.subgraphs import stored_simple
 
 # Vertices above this degree are ordered by it. The many others just go by id, which spares joining their degrees.
@@ -51,32 +53,40 @@ def local_clustering(graph: Graph) -> DataFrame:
 
 
 def visitor_clustering(links: DataFrame, graph: Graph) -> DataFrame:
-    """``local_clustering`` for vertices ``src`` outside the graph, each linked once to some of its vertices ``dst``."""
-    around = checkpoint(links.groupBy("src").agg(F.collect_list("dst").alias("candidates")))
-    fans = around.selectExpr("src AS first", "explode(candidates) AS second", "candidates")
-    closed = _close(fans, _later_neighbours(stored_simple(graph).edges))
-    return (
-        around.selectExpr("src AS id", "size(candidates) AS num_neighbours", "0 AS triangles")
-        .union(closed.selectExpr("first", "0", "size(thirds)"))
-        .groupBy("id")
-        .agg(F.sum("num_neighbours").alias("num_neighbours"), F.sum("triangles").alias("triangles"))
-        .select("id", "num_neighbours", graph_measures.local_clustering("triangles", "num_neighbours"))
-    )
+    """``local_clustering`` for vertices ``src`` outside the graph, each linked once to some of its vertices ``dst``.
+
+    The visitors join the visited part of the graph under new ids. No two of them are linked, so the triangles at one
+    are the edges among its neighbours, however many those are.
+    """
+    links = checkpoint(links.select("src", "dst"))
+    ends = links.selectExpr("src AS name", "true AS visits").union(links.selectExpr("dst", "false")).distinct()
+    numbers, num_ends = checkpoint_counted(ends.withColumn("id", F.monotonically_increasing_id()))
+    edges = links.selectExpr("*", "true AS visits").union(stored_simple(graph).edges.selectExpr("src", "dst", "false"))
+    for end in ("src", "dst"):
+        named = broadcast_if_small(numbers.toDF(end, "visits", f"{end}_id"), num_ends)
+        edges = edges.join(named, [end, "visits"]).withColumn("visits", F.lit(False))
+    joined = Graph(numbers, checkpoint(edges.selectExpr("src_id AS src", "dst_id AS dst")), is_simple=True)
+    measures = local_clustering(joined).join(numbers.where("visits"), "id")
+    return measures.selectExpr("name AS id", "num_neighbours", "clustering_coefficient")
 
 
-def triangle_fans(graph: Graph) -> DataFrame:
-    """Every triangle once, grouped by two of its corners: ``first``, ``second`` and the array ``thirds``."""
-    later = _later_neighbours(stored_simple(graph).edges)
-    return _close(_open_fans(later), later)
+def triangle_credits(graph: Graph) -> DataFrame:
+    """Numbers of ``triangles`` that count each one once, under the ``id`` of some vertex of its component."""
+    fans, in_cores = _triangles(stored_simple(graph).edges)
+    credits = fans.selectExpr("first AS id", "size(thirds) AS triangles")
+    if in_cores is None:
+        return credits
+    return credits.union(in_cores.groupBy("component").agg(F.expr("sum(triangles) DIV 3")))
 
 
 def weighted_fans(edges: DataFrame) -> DataFrame:
-    """``triangle_fans`` with ``first_weight``, ``second_weight`` and ``thirds_weight``, the sum over the thirds.
+    """Every triangle once, grouped by two of its corners: ``first``, ``second`` and the array ``thirds``.
 
     The edges are those of a simple graph, with whole numbers from 1 as ``src_weight`` and ``dst_weight``. The weights
-    travel in the neighbour lists, so no triangle has to become a row to meet them.
+    travel in the neighbour lists, so no triangle has to become a row to meet them. They come as ``first_weight``,
+    ``second_weight`` and ``thirds_weight``, the sum over the thirds.
     """
-    later = _later_neighbours(edges, weighted=True)
+    later = _later_neighbours(edges, *_hubs(edges), weighted=True)
     fans = _close(_open_fans(later, "weight AS first_weight"), later, "first_weight", "weight", "weight_bits")
     return fans.selectExpr(
         "first", "second", "thirds", "first_weight", "weight AS second_weight", f"{_THIRDS_WEIGHT} AS thirds_weight"
@@ -85,24 +95,38 @@ def weighted_fans(edges: DataFrame) -> DataFrame:
 
 def triangle_total(graph: Graph) -> DataFrame:
     """One row with the exact ``num_triangles``."""
-    return triangle_fans(graph).selectExpr("coalesce(sum(size(thirds)), 0) AS num_triangles")
+    return triangle_credits(graph).selectExpr("coalesce(sum(triangles), 0) AS num_triangles")
 
 
 def _per_vertex(simple: Graph) -> DataFrame:
-    corners = triangle_fans(simple).selectExpr(
+    fans, in_cores = _triangles(simple.edges)
+    corners = fans.selectExpr(
         "size(thirds) AS in_fan", "posexplode(concat(array(first, second), thirds)) AS (corner, id)"
     )
-    return (
-        corners.selectExpr("id", "IF(corner < 2, in_fan, 1) AS triangles")
-        .union(simple.vertices.selectExpr("id", "0"))
-        .groupBy("id")
-        .agg(F.sum("triangles").alias("triangle_count"))
-    )
+    counts = corners.selectExpr("id", "IF(corner < 2, in_fan, 1) AS triangles")
+    if in_cores is not None:
+        counts = counts.union(in_cores.select("id", "triangles"))
+    counts = counts.union(simple.vertices.selectExpr("id", "0"))
+    return counts.groupBy("id").agg(F.sum("triangles").alias("triangle_count"))
+
+
+def _triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The fans that start outside the dense cores, and for any cores the ``triangles`` within them at each ``id``."""
+    hubs = _hubs(edges)
+    later, cores = _later_neighbours(edges, *hubs), dense_cores(edges, *hubs)
+    if cores is None:
+        return _close(_open_fans(later), later), None
+    outside = later.join(broadcast_if_small(cores.rows.select("id"), cores.num_rows), "id", "left_anti")
+    counts = cores.triangle_counts().selectExpr("id", "CAST(triangle_count AS BIGINT) AS triangles")
+    return _close(_open_fans(outside), later), counts.join(cores.rows.select("id", "component"), "id")
+
+
+def _hubs(edges: DataFrame) -> tuple[DataFrame, int]:
+    return checkpoint_counted(degrees(edges).where(F.col("degree") > HUB_DEGREE).select("id", "degree"))
 
 
-def _later_neighbours(edges: DataFrame, weighted: bool = False) -> DataFrame:
+def _later_neighbours(edges: DataFrame, hubs: DataFrame, num_hubs: int, weighted: bool = False) -> DataFrame:
     """Per ``id``, the array of its ``later`` neighbours, in order, and if wanted its weight and theirs."""
-    hubs, num_hubs = checkpoint_counted(degrees(edges).where(F.col("degree") > HUB_DEGREE).select("id", "degree"))
     weights = ("src_weight", "dst_weight") if weighted else ("1 AS src_weight", "1 AS dst_weight")
     edges = edges.selectExpr("src", "dst", *weights)
     for end in ("src", "dst"):
