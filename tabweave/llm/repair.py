@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabweave.execution import stored
+from tabweave.llm.audit_steps import surviving_steps
 from tabweave.llm.joins import lookup_table
 from tabweave.llm.role_edits import (
     BLANK,
@@ -32,8 +33,8 @@ from tabweave.llm.role_edits import (
     EditPlanner,
     Symbol,
 )
-from tabweave.llm.tasks import map_rows, with_computed
-from tabweave.llm.texts import WHITE_SPACE
+from tabweave.llm.tasks import with_computed
+from tabweave.llm.texts import WHITE_SPACE, Texts
 
 SENTENCE_ENDS = (".", "!", "?")
 LEGAL_NEIGHBOURS = ("su", "ua", "au")
@@ -73,13 +74,13 @@ class Repair:
         """The report with ``repaired_sha256``, the digest of the lines ``role:text`` of the repaired turns.
 
         ``conversations`` names further ``conv_id`` values to list; one without turns has zeros and an empty audit. A
-        digest is sequential, so here each conversation streams through one task, a turn at a time.
+        digest is sequential, so here each conversation streams through one task, a batch at a time.
         """
         id_field = self.report.select("conv_id").schema.toDDL()
         turns = _edited(self.entries.repartition("conv_id"))
-        lines = turns.select("conv_id", "turn", F.concat_ws(":", "role", "text").cast("binary").alias("line"))
-        in_order = lines.sortWithinPartitions("conv_id", "turn")
-        parts = self.report.unionByName(map_rows(in_order, _digest, f"{id_field}, digest string"), True)
+        line = "CAST(concat(IF(turn = 0, '', chr(10)), role, ':', text) AS BINARY) AS line"
+        lines = turns.selectExpr("conv_id", "turn", line).sortWithinPartitions("conv_id", "turn")
+        parts = self.report.unionByName(lines.mapInArrow(_digest, f"{id_field}, digest string"), True)
         if conversations is not None:
             parts = parts.unionByName(conversations.select("conv_id").distinct(), True)
         return parts.groupBy("conv_id").agg(
@@ -107,9 +108,7 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Re
     planned = with_computed(_spelled(_with_duplicates(ordered)), plan, fields, F.length("symbols"), F.col("symbols"))
     planned = stored(planned.drop("symbols"))
 
-    id_field = ordered.select("conv_id").schema.toDDL()
-    step_fields = f"{id_field}, turn bigint, new_role string, edit string, position bigint"
-    steps = map_rows(planned.select("conv_id", "audit", "segments"), _surviving_steps, step_fields)
+    steps = surviving_steps(planned)
     given = ordered.where(F.col("fault") != BLANK).drop("fault", "content").withColumnRenamed("turn", "original_turn")
     return Repair(planned.select("conv_id", *COUNTS, "audit"), given.unionByName(steps, allowMissingColumns=True))
 
@@ -186,7 +185,9 @@ def _letter() -> Column:
 
 
 def _plan_block(planner: EditPlanner, spelled: pa.Array) -> Iterator[tuple]:
-    return zip(*(_plan(planner, letters) for letters in spelled.to_pylist()))
+    conversations = spelled.to_pylist()
+    plans = {letters: _plan(planner, letters) for letters in set(conversations)}
+    return zip(*map(plans.get, conversations))
 
 
 def _plan(planner: EditPlanner, letters: str) -> tuple:
@@ -200,22 +201,22 @@ def _plan(planner: EditPlanner, letters: str) -> tuple:
     return faults[BLANK], faults[DUPLICATE], faults[TRUNCATED], len(letters) - 1 - legal, *planner.repair(runs)
 
 
-def _surviving_steps(conversations: Iterator[dict]) -> Iterator[dict]:
-    """A row for each repaired turn, with the ``position`` of its source, negative if it has none."""
-    for conversation in conversations:
-        audit, turn = conversation["audit"], 0
-        positions = (position for segment in conversation["segments"] for position in range(*segment))
-        num_turns = len(audit) - audit.count("D")
-        for edit in audit:
-            step = {"conv_id": conversation["conv_id"], "position": -1 - turn if edit == "I" else next(positions)}
-            if edit != "D":
-                yield step | {"turn": turn, "new_role": "assistant" if (num_turns - turn) % 2 else "user", "edit": edit}
-                turn += 1
-
-
-def _digest(turns: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, lines in groupby(turns, itemgetter("conv_id")):
-        digest = hashlib.sha256(next(lines)["line"])
-        for turn in lines:
-            digest.update(b"\n" + turn["line"])
-        yield {"conv_id": conv_id, "digest": digest.hexdigest()}
+def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch's last conversation may go on in the next one, so its digest stays open."""
+    ids, digests = [], []
+    for batch in batches:
+        lines, firsts = Texts(batch["line"]), np.flatnonzero(batch["turn"].to_numpy() == 0)
+        continued, *begun = np.split(lines.data, lines.offsets[firsts])
+        if digests:
+            digests[0].update(continued)
+        if begun:
+            listed = pa.concat_arrays([*ids, batch["conv_id"].take(firsts)])
+            *closed, last = *digests, *map(hashlib.sha256, begun)
+            yield _hex_digests(listed[:-1], closed)
+            ids, digests = [listed[-1:]], [last]
+    if digests:
+        yield _hex_digests(ids[0], digests)
+
+
+def _hex_digests(ids: pa.Array, digests: Iterable) -> pa.RecordBatch:
+    return pa.record_batch({"conv_id": ids, "digest": pa.array([each.hexdigest() for each in digests], pa.string())})

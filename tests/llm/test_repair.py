@@ -6,7 +6,8 @@ from itertools import groupby, product
 
 import pytest
 
-from tabweave.llm import jobs
+from tabweave.execution import session_options
+from tabweave.llm import audit_steps, jobs
 from tabweave.llm.repair import repair_conversations
 from tabweave.llm.role_edits import EditCosts, EditPlanner, Symbol
 from tabweave.sources.tables import small_table
@@ -78,6 +79,28 @@ def test_odd_rows_and_a_conversation_over_many_tasks(spark, monkeypatch, without
         assert digests(turns) == plain_repair.reports(rows)
 
 
+def test_digests_and_steps_do_not_depend_on_where_batches_end(spark, monkeypatch):
+    monkeypatch.setattr("tabweave.llm.repair.TURNS_PER_SEGMENT", 2)
+    monkeypatch.setattr(audit_steps, "STEPS_PER_BATCH", 3)
+    draw, roles = random.Random(2), ["system", "user", "assistant"]
+    rows = [(draw.choice([None, 1, at]), at, draw.choice(roles), draw.choice([f"{at}.", "é", ""])) for at in range(200)]
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert digests(small_table(spark, rows, SCHEMA)) == plain_repair.reports(rows)
+
+
+def test_all_tasks_share_the_steps_of_one_long_audit(spark):
+    segments = "transform(sequence(0L, 999L), at -> array(at * 1000, at * 1000 + 300)) AS segments"
+    audits = spark.range(1).selectExpr("id AS conv_id", "repeat('IKDR', 100000) || 'II' AS audit", segments)
+
+    steps = audit_steps.surviving_steps(audits).selectExpr("*", "spark_partition_id() AS task").toPandas()
+
+    steps = steps.sort_values("turn")
+    sources = [segment * 1000 + at for segment in range(1000) for at in range(300) if at % 3 != 1]
+    assert steps.turn.tolist() == list(range(300_002)) and "".join(steps.edit) == "IKR" * 100_000 + "II"
+    assert steps.position[steps.edit != "I"].tolist() == sources and steps.position.is_unique
+    assert steps.task.value_counts().max() < len(steps) / 4
+
+
 def test_repaired_turns_tell_where_they_come_from(spark):
     rows = [(1, 5, "user", "Hi."), (1, 6, "user", "Hello."), (1, 7, "user", " "), (1, 9, "user", "Why?")]
     repair = repair_conversations(small_table(spark, rows, SCHEMA))
