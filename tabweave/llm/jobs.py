@@ -117,6 +117,13 @@ def packed_sequences(
     return packing.with_attention_ids(packing.sequences(packing.pack(pieces, window), window))
 
 
+def packing_summary(
+    spark: SparkSession, sf_dir: str, model_file: str | None = None, window: int = packing.WINDOW
+) -> DataFrame:
+    """Tell how many documents a window cuts and how much padding it leaves, before any sequence is written."""
+    return packing.summarise(packed_pieces(spark, sf_dir, model_file, window), window)
+
+
 def divergence_audit(spark: SparkSession, sf_dir: str, min_documents: int = 30, top_terms: int = 50) -> DataFrame:
     """For each source of each language, rank the other sources by distance and the terms that it overuses most."""
     return source_divergence(read_table(spark, sf_dir, "documents"), min_documents, top_terms=top_terms)

@@ -71,19 +71,31 @@ def sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataF
     lies, as attention masks need it.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "token_ids")))
-    padding = f"CAST(IF(bit_count(n_tokens) = 1, 0, {window} - n_tokens) AS INT)"
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
         .selectExpr(
             "sequence_id",
             "n_tokens",
-            f"concat(flatten(parts.token_ids), array_repeat({int(pad_id)}, {padding})) AS token_ids",
+            f"concat(flatten(parts.token_ids), array_repeat({int(pad_id)}, {_padding_sql(window)})) AS token_ids",
             "transform(parts, part -> struct(part.doc_id, part.start, part.offset, part.length)) AS pieces",
         )
     )
 
 
+def summarise(packed: DataFrame, window: int = WINDOW) -> DataFrame:
+    """One row that tells what a packing costs, as is needed to choose a window. No pieces give zeros.
+
+    It has ``n_documents``, the ``cut_documents`` among them, ``n_tokens``, ``padding_tokens``, ``n_sequences``, and
+    ``least_sequences``, which no packing can go below. Repeated documents count each time.
+    """
+    firsts = "count_if(start = 0) AS n_documents", "count_if(start = 0 AND length < doc_tokens) AS cut_documents"
+    fills = packed.groupBy("sequence_id").agg(*map(F.expr, firsts), F.sum("length").alias("n_tokens"))
+    parts = fills.selectExpr("*", f"{_padding_sql(window)} AS padding_tokens", "1 AS n_sequences").drop("sequence_id")
+    totals = parts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in parts.columns))
+    return totals.selectExpr("*", f"(n_tokens + {window - 1}) DIV {window} AS least_sequences")
+
+
 def with_attention_ids(packed_sequences: DataFrame) -> DataFrame:
     """Add to ``sequences`` what keeps a model from attending across documents, as arrays as long as ``token_ids``.
 
@@ -112,6 +124,10 @@ def unpack(packed_sequences: DataFrame) -> DataFrame:
     return packed_sequences.selectExpr(cut).groupBy("doc_id").agg(F.flatten(in_order["ids"]).alias("token_ids"))
 
 
+def _padding_sql(window: int) -> str:
+    return f"CAST(IF(bit_count(n_tokens) = 1, 0, {window} - n_tokens) AS INT)"
+
+
 def _ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. Its n pieces are dealt into √n buckets, so both levels stay small."""
     spread = [(length, math.isqrt(count)) for length, count in counts.items()]

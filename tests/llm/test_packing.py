@@ -131,6 +131,14 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, model, library_ids
     ]
 
 
+def test_summary_counts_cuts_and_the_padding_that_sequences_get(spark, model):
+    docs = documents(spark, [(1, " a" * 7), (1, " a" * 7), (2, " b" * 18), (3, " c" * 6), (None, " d" * 11)])
+    packed = with_clashes(packing.pack(packing.cut_pieces(docs, model, 12), 12), "n_tokens", "n_sequences")
+    assert packing.summarise(packed, 12).collect() == [(5, 1, 54, 10, 6, 5)]
+    assert sum(len(row.token_ids) for row in packing.sequences(packed, 12).collect()) == 54 + 10
+    assert packing.summarise(packed.limit(0), 12).collect() == [(0,) * 6]
+
+
 def test_no_documents_and_unfit_pieces(spark, model):
     assert packing.sequences(packing.pack(packing.cut_pieces(documents(spark, []), model))).count() == 0
     with pytest.raises(ValueError, match="1 to 8 tokens"):
