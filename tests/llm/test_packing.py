@@ -153,6 +153,8 @@ def test_jobs_hold_every_id_once_with_little_padding(spark, tiny_data_dir, libra
         restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
     assert restored == {doc_id: [*library_ids(text), 0] for doc_id, text in rows}
     assert sum(row.n_tokens for row in sequences) > 0.97 * 1024 * len(sequences)
+    summary = jobs.packing_summary(spark, tiny_data_dir).first()
+    assert (summary.n_documents, summary.n_sequences) == (len(rows), len(sequences))
 
 
 def test_attention_ids_follow_the_pieces_and_unpacking_restores_the_documents(spark):
