@@ -44,6 +44,7 @@ def losing_executor_state(spark):
         stored_graph.importance_degree,
         stored_graph.component_metrics,
         instance_graphs.instance_clusters,
+        instance_graphs.nearest_neighbour_graph,
     ],
     ids=lambda job: job.__name__,
 )
