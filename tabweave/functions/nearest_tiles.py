@@ -17,7 +17,8 @@ from tabweave.functions.ball_tiles import (
     facing_rows,
     lengths,
 )
-from tabweave.functions.batches import whole_groups
+from tabweave.functions.batches import as_matrix, blocks, whole_groups
+from tabweave.functions.box_tree import BoxTree
 
 # Distances are compared in whole steps, so that rounding noise cannot decide which neighbour is nearer.
 STEPS_PER_UNIT = 1e9
@@ -26,28 +27,60 @@ TIE_MARGIN = 2 / STEPS_PER_UNIT
 # With more candidates than this for each place, it pays to rank them by their estimates before measuring them.
 CANDIDATES_PER_PLACE = 4
 
+VALUES_PER_DISPATCH = 1_000_000
+
 
 def judge_nearest(radius: float, k: int, rows: pa.Table, balls: pa.Table) -> pa.Table:
     """Each row with each ball that it has to follow. A query skips those that lie beyond k references of one ball."""
-    reach, is_query = np.full(rows.num_rows, radius, float), rows["is_query"].to_numpy()
+    reach, is_query = _limits(rows, radius), rows["is_query"].to_numpy()
     for size, (_, farthest) in zip(balls["size"].to_pylist(), ball_bounds(rows, balls)):
         if size >= k:
             np.fmin(reach, farthest + TIE_MARGIN, out=reach, where=is_query)
     following = [np.flatnonzero(nearest <= reach) for nearest, _ in ball_bounds(rows, balls)]
-    return facing_rows(rows, balls, following, [np.full(len(part), -1) for part in following])
+    return facing_rows(rows, balls, following, [np.full(len(part), -1) for part in following], ["reach"])
+
+
+def dispatch(boxes: BoxTree, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query once for every box within its ``reach``, with that box as its ``tile``."""
+
+    def copies() -> Iterator[pa.RecordBatch]:
+        for block in map(pa.Table.combine_chunks, blocks(batches, VALUES_PER_DISPATCH)):
+            for leaf, rows in boxes.visits(as_matrix(block["x"]), block["reach"].to_numpy()):
+                yield from block.take(rows).append_column("tile", [np.full(len(rows), leaf, np.int64)]).to_batches()
+
+    for gathered in blocks(copies(), VALUES_PER_DISPATCH):
+        yield from gathered.combine_chunks().to_batches()
+
+
+def bound_tiles(radius: float, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by ``tile``: each query ``id`` that finds k references, and the ``reach`` of any as good."""
+    for search in _searches(radius, k, batches):
+        rows = np.flatnonzero(search.distances[:, -1] < radius)
+        yield pa.record_batch({"id": search.ids.take(rows), "reach": search.reach(rows)})
 
 
 def search_tiles(radius: float, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows sorted by ``tile``: each query ``src`` with its k nearest references ``dst`` there within the radius."""
+    for search in _searches(radius, k, batches):
+        row, place = np.nonzero(search.distances < radius)
+        distance, ends = search.distances[row, place], {"src": row, "dst": search.partners[row, place]}
+        named = {end: search.ids.take(positions) for end, positions in ends.items()}
+        yield pa.record_batch(named | {"distance": distance, "steps": _in_steps(distance)})
+
+
+def _searches(radius: float, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[_Search]:
     for block in whole_groups(batches, "tile"):
         search = _Search(block, radius, k)
         with np.errstate(over="ignore", invalid="ignore"):
             for rows, columns in search.undecided():
                 search.offer(rows, columns)
-        row, place = np.nonzero(search.distances < radius)
-        distance, ends = search.distances[row, place], {"src": row, "dst": search.partners[row, place]}
-        named = {end: search.ids.take(positions) for end, positions in ends.items()}
-        yield pa.record_batch(named | {"distance": distance, "steps": _in_steps(distance)})
+        yield search
+
+
+def _limits(rows: pa.Table, radius: float) -> np.ndarray:
+    """How far each row has to look: up to its ``reach`` where that is known, and else up to the radius."""
+    known = rows["reach"].to_numpy() if "reach" in rows.column_names else np.full(rows.num_rows, np.nan)
+    return np.fmin(known, radius)
 
 
 class _Search(Tiles):
@@ -55,7 +88,7 @@ class _Search(Tiles):
 
     def __init__(self, block: pa.Table, radius: float, k: int):
         super().__init__(block)
-        self.radius, self.k = radius, k
+        self.radius, self.k, self.limits = radius, k, _limits(block, radius)
         self.id_order = pc.rank(self.ids).to_numpy()
         self.partners, self.distances = np.zeros((len(self.x), k), np.intp), np.full((len(self.x), k), np.inf)
 
@@ -67,7 +100,7 @@ class _Search(Tiles):
         def within(reach: np.ndarray) -> np.ndarray:
             return ~(squares > reach[:, None] ** 2 + doubt)
 
-        candidates = within(self._reach(rows)) & eligible
+        candidates = within(self.reach(rows)) & eligible
         if np.count_nonzero(candidates) > CANDIDATES_PER_PLACE * self.k * len(rows):
             last_placed = np.partition(np.where(candidates, squares, np.inf), self.k - 1)[:, self.k - 1]
             candidates &= within(np.sqrt(last_placed + doubt) + TIE_MARGIN)
@@ -76,8 +109,9 @@ class _Search(Tiles):
         close = distances < self.radius
         self._place(rows[row[close]], columns[column[close]], distances[close])
 
-    def _reach(self, rows: np.ndarray) -> np.ndarray:
-        return np.minimum(self.radius, self.distances[rows, -1] + TIE_MARGIN)
+    def reach(self, rows: np.ndarray) -> np.ndarray:
+        """The distance beyond which no reference can win a place."""
+        return np.minimum(self.limits[rows], self.distances[rows, -1] + TIE_MARGIN)
 
     def _place(self, rows: np.ndarray, partners: np.ndarray, distances: np.ndarray) -> None:
         changed = np.unique(rows)
@@ -97,7 +131,7 @@ class _Search(Tiles):
             order = np.lexsort((lengths(balls.centre - own.centre), nearest))
             in_turn, floors = np.concatenate([leaves[at] for at in order]), np.repeat(nearest[order], sizes[order])
             start, step = 0, PAIRS_PER_STEP // len(leaf) + 1
-            while start < (end := min(start + step, np.searchsorted(floors, self._reach(leaf).max(), "right"))):
+            while start < (end := min(start + step, np.searchsorted(floors, self.reach(leaf).max(), "right"))):
                 yield leaf, in_turn[start:end]
                 start = end
 

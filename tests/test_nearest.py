@@ -83,3 +83,27 @@ def test_the_stored_graph_suits_the_graph_jobs(spark, tiny_data_dir, output):
     edges = instance_graphs.nearest_neighbour_graph(spark, tiny_data_dir, output.path, num_neighbours=3)
     degrees = stored_graph.node_degrees(spark, f"{output.path}/nearest_neighbour_graph/instance_graph").toPandas()
     assert degrees.out_degree.max() == 3 and degrees.in_degree.sum() == edges.count()
+
+
+def test_a_row_of_a_dense_table_meets_only_the_tiles_around_it(spark, monkeypatch):
+    monkeypatch.setattr(balls, "TILE_SIDE", 8192)
+    values = np.random.default_rng(2).uniform(0, 0.7, (40_000, 2))
+    points = Points.of(numeric_table(spark, values))
+
+    found = balls.nearest_by_tile(points, points, 1.0, 3).toPandas()
+
+    assert len(found) < 1.2 * 3 * len(values)
+    best = found[found.src < 200].sort_values(["src", "steps", "dst"]).groupby("src").head(3)
+    assert list(zip(best.src, best.dst)) == [pair[:2] for pair in plain_nearest(all_distances(values[:200], values), 3)]
+
+
+@pytest.mark.parametrize("box_rows, tile_side", [(40, 16_384), (700, 400)])
+def test_neighbours_and_ties_across_boxes_equal_a_full_sort(spark, monkeypatch, box_rows, tile_side):
+    monkeypatch.setattr(balls, "ROWS_PER_BOX", box_rows)
+    monkeypatch.setattr(balls, "TILE_SIDE", tile_side)
+    values = awkward_rows(3)
+
+    edges = nearest.nearest_neighbour_graph(Points.of(numeric_table(spark, values)), 4).edges
+
+    expected = plain_nearest(all_distances(values, values) + 2 * np.eye(len(values)), 4)
+    assert sorted(edges.select("src", "dst", "rank").collect()) == sorted(expected)
