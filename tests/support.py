@@ -91,18 +91,25 @@ def rows_scanned(frame: DataFrame) -> int:
 
 
 @contextmanager
-def no_slow_steps(spark: SparkSession) -> Iterator[None]:
-    """Check every plan that runs in the block, those behind checkpoints and writes too."""
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that after the block holds every plan that ran in it, those behind checkpoints and writes too."""
     history, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
 
     def latest_id() -> int:
         events.waitUntilEmpty()
         return history.executionsList().last().executionId() if history.executionsCount() else -1
 
-    before = latest_id()
-    yield
+    before, plans = latest_id(), []
+    yield plans
     executions = map(history.execution, range(before + 1, latest_id() + 1))
-    plans = [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
+@contextmanager
+def no_slow_steps(spark: SparkSession) -> Iterator[None]:
+    """Check every plan that runs in the block, those behind checkpoints and writes too."""
+    with executed_plans(spark) as plans:
+        yield
     assert plans
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert not [plan for plan in plans if slow_step in plan]

@@ -1,5 +1,7 @@
 """Degrees and clusters of rows so close that their pairs must not be listed."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from tabweave.operators import balls, clusters, dense_clusters, link_matrix, nei
 from tabweave.operators.similarity import Points, rounded_radius_for
 from tabweave.sources.tables import small_table
 from tests import brute_force
-from tests.support import NAN, no_slow_steps, numeric_table
+from tests.support import NAN, executed_plans, no_slow_steps, numeric_table
 
 
 def all_distances(left, right):
@@ -203,3 +205,30 @@ def test_text_keys_and_no_rows(spark):
 def test_rounded_radius_agrees_with_the_similarity_to_the_last_bit(least):
     radius = rounded_radius_for(least)
     assert 1 / (1 + np.nextafter(radius, 0)) > least >= 1 / (1 + radius)
+
+
+def test_crowds_are_compared_again_only_where_they_are_near_each_other(spark, monkeypatch):
+    # Three crowds, of which the first two are joined by one pair that no sample holds.
+    values = np.random.default_rng(1).uniform(0, 0.2, (4500, 4)) + np.repeat([[50.0], [51.0], [53.0]], 1500, axis=0)
+    values[0], values[2999], compared = 50.36, 50.84, []
+
+    def recorded(queries, references, radii, label=None):
+        compared.append((label, queries.num_rows))
+        return balls.find_neighbours(queries, references, radii, label)
+
+    monkeypatch.setattr(clusters, "find_neighbours", recorded)
+    component, _ = members_of(Points.of(numeric_table(spark, values)), degree_error=0.06)
+
+    assert component.tolist() == [0] * 3000 + [3000] * 1500
+    assert sum(num_rows for label, num_rows in compared if label) <= 2
+
+
+def test_the_ball_tree_broadcasts_by_single_numbers(spark, monkeypatch):
+    monkeypatch.setattr(balls, "TILE_SIDE", 500)
+    points = Points.of(numeric_table(spark, np.random.default_rng(0).normal(0, 0.01, (1000, 3))))
+
+    with executed_plans(spark) as plans:
+        balls.find_neighbours(points, points, [1.0])
+
+    num_keys = re.findall(r"BroadcastHashJoin.*\nLeft keys \[(\d+)]", "".join(plans))
+    assert set(num_keys) == {"1"}
