@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -115,6 +116,21 @@ def no_slow_steps(spark: SparkSession) -> Iterator[None]:
         assert not [plan for plan in plans if slow_step in plan]
 
 
+@contextmanager
+def result_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that after the block holds the bytes that each of its stages sent to Spark's driver."""
+    context, sizes, group = spark.sparkContext, [], uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    sizes += [history.lastStageAttempt(stage).resultSize() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def unmerged_partitions(spark: SparkSession):
     """A block in which tiny shuffles keep all their partitions, as large ones would."""
     return session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})

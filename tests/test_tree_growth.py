@@ -13,7 +13,7 @@ from tabweave.plans import models
 from tabweave.plans.inputs_sql import INSPECTION_FEATURES
 from tabweave.settings import ModelSettings, RunSettings
 from tabweave.sources.tables import FEATURES, VALUE_COLUMNS, read_table, small_table
-from tests.support import lookup, numeric_table
+from tests.support import lookup, numeric_table, result_sizes
 from tests.test_models import finite_rows
 
 NUM_TREES = 12
@@ -152,3 +152,21 @@ def test_without_training_rows_nothing_is_scored_but_every_row_is_listed(spark,
     assert sorted(models.score_new_rows(spark, tmp_path).collect()) == [(key, False, None) for key in keys]
     assert lookup(models.graph_model_scoring(spark, tmp_path), "row_id", "prediction") == dict.fromkeys(keys)
     assert models.boosted_tree_table(spark, tmp_path).count() == models.cross_validate(spark, tmp_path).count() == 0
+
+
+def test_training_on_a_wide_table_collects_splits_and_no_histograms(spark):
+    values, names = np.random.default_rng(0).normal(size=(3000, 61)), [f"x{at}" for at in range(60)]
+    data = TrainingSet.of(numeric_table(spark, values, [*names, "target"]), ["row_id"], ModelSettings(num_trees=2))
+    with result_sizes(spark) as sizes:
+        fitted = boosting.fit(data, names, data.fold_sizes)
+    assert len(fitted) == 5 and 0 < sum(sizes) < 2 * values.nbytes
+
+
+def test_tasks_that_share_their_rows_grow_the_same_trees(spark, monkeypatch):
+    values, names = np.random.default_rng(0).normal(size=(2000, 4)), ["a", "b", "c"]
+    settings = ModelSettings(max_depth=2, num_trees=2)
+    data, fitted = TrainingSet.of(numeric_table(spark, values, [*names, "target"]), ["row_id"], settings), []
+    for num_tasks in (3, 12):
+        monkeypatch.setattr(tree_growth, "partitions_for", lambda *_, num_tasks=num_tasks: num_tasks)
+        fitted.append(boosting.fit(data, names, [None, 0, 1]))
+    assert fitted[0] == fitted[1]
