@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabweave.execution import partitions_for, stored
-from tabweave.functions.batches import as_matrix, blocks, first_rows
+from tabweave.functions.batches import VALUES_PER_SMALL_BLOCK, as_matrix, blocks, first_rows
 from tabweave.functions.columns import double_sql, feature_columns, name_array, quoted
 from tabweave.operators.moments import merge_moments
 
@@ -191,7 +191,8 @@ def _tile_moments(tile: list[range], pairwise: bool, batches: Iterable[pa.Record
 
 
 def _task_moments(pairs: _Pairs, pairwise: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (_moments(as_matrix(block["_vector"]), pairs, pairwise) for block in blocks(batches))
+    matrices = (as_matrix(block["_vector"]) for block in blocks(batches, VALUES_PER_SMALL_BLOCK))
+    parts = (_moments(values, pairs, pairwise) for values in matrices)
     total = reduce(_combine, parts, np.zeros((len(_MOMENTS), len(pairs[0]))))
     yield _moment_batch({}, pairs, [total])
 
