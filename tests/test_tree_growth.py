@@ -7,13 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabweave.operators import boosting, histograms, tree_growth
+from tabweave.functions import trees
+from tabweave.operators import boosting, histograms, tree_growth, triangles
 from tabweave.operators.boosting import TrainingSet
 from tabweave.plans import models
 from tabweave.plans.inputs_sql import INSPECTION_FEATURES
 from tabweave.settings import ModelSettings, RunSettings
 from tabweave.sources.tables import FEATURES, VALUE_COLUMNS, read_table, small_table
-from tests.support import lookup, numeric_table, result_sizes
+from tests.support import graph_of, lookup, numeric_table, result_sizes
 from tests.test_models import finite_rows
 
 NUM_TREES = 12
@@ -170,3 +171,27 @@ def test_tasks_that_share_their_rows_grow_the_same_trees(spark, monkeypatch):
         monkeypatch.setattr(tree_growth, "partitions_for", lambda *_, num_tasks=num_tasks: num_tasks)
         fitted.append(boosting.fit(data, names, [None, 0, 1]))
     assert fitted[0] == fitted[1]
+
+
+@pytest.mark.parametrize("depth", [1, 5, 8])
+def test_binned_rows_descend_by_bitmaps_to_the_same_nodes(depth):
+    random = np.random.default_rng(depth)
+    bins, size = random.integers(0, 256, (4, 1001), np.uint8), 2 << depth
+    tree = trees.Tree(random.integers(0, 4, size), random.integers(0, 256, size, np.uint8), np.zeros(size))
+    upper = min(depth, trees.BITMAP_LEVELS)
+    assert (tree._by_bitmaps(bins, upper) == tree.descend(bins.astype(float), upper)).all()
+    assert (tree.descend(bins) == tree.descend(bins.astype(float))).all()
+
+
+@pytest.mark.parametrize("sizes", [(1, 2, 9, 64), (9, 65, 90)])
+def test_only_visitors_with_many_neighbours_count_the_triangles_of_the_graph(spark, monkeypatch, sizes):
+    linked, counted, count = np.triu(np.random.default_rng(0).random((90, 90)) < 0.7, 1), [], triangles._per_vertex
+    monkeypatch.setattr(triangles, "CORE_DEGREE", 64)
+    monkeypatch.setattr(triangles, "_per_vertex", lambda graph: counted.append(graph) or count(graph))
+    links = small_table(spark, [(size, dst) for size in sizes for dst in range(size)], "src bigint, dst bigint")
+
+    found = triangles.visitor_clustering(links, graph_of(spark, range(90), np.argwhere(linked).tolist()))
+
+    expected = [(size, size, linked[:size, :size].sum() / max(1, comb(size, 2))) for size in sizes]
+    np.testing.assert_allclose(sorted(map(tuple, found.collect())), expected)
+    assert bool(counted) == (max(sizes) > 64)
