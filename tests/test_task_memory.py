@@ -3,12 +3,13 @@
 import tracemalloc
 from collections import deque
 from functools import partial
+from operator import length_hint
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabweave.operators import bounds, correlation
+from tabweave.operators import bounds, correlation, histograms
 
 BATCH_ROWS, NUM_FEATURES = 10_000, 15
 
@@ -34,3 +35,17 @@ def test_statistics_of_a_ten_times_longer_partition_need_no_more_memory(step):
     }[step]
     batch = pa.record_batch({"has_required": [True] * BATCH_ROWS, "vector": vectors(), "_vector": vectors()})
     assert peak_bytes(task, batch, 40) < 1.2 * peak_bytes(task, batch, 4)
+
+
+def test_training_rows_are_binned_as_they_arrive():
+    numbers = np.arange(BATCH_ROWS)
+    batch = pa.record_batch({"x": vectors(), "label": numbers / 2, "fold": np.int32(numbers % 5), "draw": numbers})
+    batches = iter([batch] * 40)
+    packed = histograms._pack_rows([np.array([0.0])] * NUM_FEATURES, [0.5], batches)
+
+    first = next(packed)
+    assert 40 - length_hint(batches) <= histograms.ROWS_PER_BLOCK // BATCH_ROWS + 1
+
+    blocks = list(histograms.Block.unpack([first, *packed]))
+    assert (np.hstack([block.labels for block in blocks]) == np.tile(numbers / 2, 40)).all()
+    assert (np.hstack([block.bins for block in blocks]) == np.tile(np.array(batch["x"].to_pylist()).T > 0, 40)).all()
