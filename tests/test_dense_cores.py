@@ -29,6 +29,7 @@ def cores_found(monkeypatch):
 def small_cores(monkeypatch):
     monkeypatch.setattr(triangles, "HUB_DEGREE", 8)
     monkeypatch.setattr(dense_cores, "CORE_DEGREE", 16)
+    monkeypatch.setattr(triangles, "CORE_DEGREE", dense_cores.CORE_DEGREE)
     monkeypatch.setattr(link_matrix, "ROWS_PER_BLOCK", 37)
 
 
