instance_graph_merge: reuse what a merge already knows

Symptom: A merge counted and sampled the vertices it had just written, scanned the batch three times, computed each looked-up cell twice, and read its new edges twice to list them.
Evidence: On 0.12 GB (770,000 input rows) it read 9,330,064 rows in 18 Parquet scans and 58 stages, with 17 exchanges, 12 broadcasts and at most 76 MB in a task.
Fix: The first index is built from the stored points with their count and sample, whole-number keys need no confirming join, null places are dropped once computed, and old edges are filtered by the replaced ids alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 854 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 271 -> 185 MB; at 6 GB of input CPU 2699 -> 3025 s, shuffle 20.68 -> 20.66 GB, spill 0.00 -> 0.00 GB, read 28.80 -> 15.79 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 1158 -> 285 MB; with hot keys, at 1 GB of input CPU 880 -> 734 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 271 -> 185 MB.

@@ -11,10 +11,10 @@ from tabweave.execution import checkpoint_counted
 from tabweave.functions.columns import KEY, only, quoted
 from tabweave.graph import Graph
 from tabweave.operators.grid import Grid, on_curve
-from tabweave.operators.instance_graph import additions, growable_graph, instance_name
+from tabweave.operators.instance_graph import Merged, additions, edges_avoiding, growable_graph, instance_name
 from tabweave.operators.similarity import MIN_SIMILARITY, Points, fit_grid, radius_for
 from tabweave.sources.output import LayeredTables, OutputFolder
-from tabweave.sources.sorted_tables import PLACE, look_up, placed_by_key
+from tabweave.sources.sorted_tables import PLACE, has_whole_key, look_up, placed_by_key
 
 # The index is built anew once it has grown by this factor, which adds only a constant to the cost of each row.
 MAX_GROWTH = 4
@@ -49,19 +49,23 @@ class RowIndex:
         """Those of the rows' keys that are stored, and their number."""
         if not self._tables.notes(before):
             return rows.select(self.key).limit(0), 0
-        found = look_up(self._tables.read("keys", before), placed_by_key(rows, self.key))
-        return checkpoint_counted(found.select(self.key).join(rows, self.key, "left_semi"))
+        found = look_up(self._tables.read("keys", before), placed_by_key(rows, self.key)).select(self.key)
+        is_exact = has_whole_key(found, self.key) and has_whole_key(rows, self.key)
+        return checkpoint_counted(found if is_exact else found.join(rows, self.key, "left_semi"))
 
     def unknown(self, rows: DataFrame, before: int) -> Points:
         """The usable rows whose keys are not stored yet."""
         points = Points.of(rows, self.features, self.key)
         return points.without(*self.known_keys(points.rows, before))
 
-    def build(self, points: Points, version: int) -> None:
-        """Make the points the whole content, with a grid that fits them."""
+    def build(self, points: Points, version: int, keys: DataFrame | None = None) -> None:
+        """Make the points the whole content, with a grid that fits them.
+
+        ``keys`` may be a Parquet table of the same rows, whose key column can be read without the features.
+        """
         grid = fit_grid(points, self._reach)
         notes = {"grid": astuple(grid), "rows": points.num_rows, "fitted": points.num_rows}
-        self._tables.replace(self._entries(points.rows, notes), version, **notes)
+        self._tables.replace(self._entries(points.rows, notes, keys), version, **notes)
 
     def add(self, points: Points, version: int, removed: DataFrame | None = None) -> None:
         """Store the points, after taking out the rows with the ``removed`` keys."""
@@ -95,9 +99,10 @@ class RowIndex:
             raise ValueError(f"The rows in {self.output.path} were linked at another similarity. Use a new folder.")
         return grid
 
-    def _entries(self, rows: DataFrame, notes: dict) -> dict[str, DataFrame]:
+    def _entries(self, rows: DataFrame, notes: dict, keys: DataFrame | None = None) -> dict[str, DataFrame]:
         cells = self._grid(notes).home(self._narrow(rows), self._coordinates, name=on_curve)
-        return {"cells": cells.withColumnRenamed("_cell", PLACE), "keys": placed_by_key(rows[[self.key]], self.key)}
+        keys = (keys or rows)[[self.key]]
+        return {"cells": cells.withColumnRenamed("_cell", PLACE), "keys": placed_by_key(keys, self.key)}
 
 
 @dataclass(frozen=True)
@@ -132,25 +137,29 @@ class GrowingGraph:
         self.index.add(arrivals, version)
         return self._add_layer(added, {}, version)
 
-    def merge(self, rows: DataFrame) -> Graph:
+    def merge(self, rows: DataFrame, built_from: Points | None = None) -> Merged:
         """Merge new and corrected rows, so that the graph equals a fresh build. Returns what was added.
 
         A row replaces the vertex with its key, or removes it if its features are not all finite. Merging the same rows
-        again changes nothing.
+        again changes nothing. If the graph was ``built_from`` points that are still at hand, its index is made from
+        them, which spares counting and sampling the vertices again.
         """
         index, version, notes = self.index, self._tables.next_version(), self._tables.notes()
-        vertices = self.read().vertices
+        earlier = self.read()
         if notes.get("min_similarity") != index.min_similarity:
             raise ValueError(f"The stored graph was built with the least similarity {notes.get('min_similarity')}.")
         if not notes.get("indexed"):
-            index.build(Points(vertices, vertices.count(), index.features, index.key), version - 1)
+            points = built_from or Points(earlier.vertices, earlier.vertices.count(), index.features, index.key)
+            index.build(points, version - 1, keys=earlier.vertices)
 
         arrivals = Points.of(rows, index.features, index.key)
         replaced, num_replaced = index.known_keys(rows, version)
         added = additions(index.near(arrivals, version).without(replaced, num_replaced), arrivals, index.min_similarity)
         index.add(arrivals, version, replaced if num_replaced else None)
         removal = {"removed": replaced.select(instance_name(index.key).alias("id"))} if num_replaced else {}
-        return self._add_layer(added, removal, version)
+        added = self._add_layer(added, removal, version)
+        kept = edges_avoiding(earlier.edges, removal["removed"], num_replaced) if removal else earlier.edges
+        return Merged(added.vertices, added.edges, kept_edges=kept)
 
     @property
     def _tables(self) -> LayeredTables:

@@ -7,6 +7,7 @@ An edge runs from the row with the smaller key to the one with the larger. Algor
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ from tabweave.operators.similarity import (
 NAME_PREFIX = "instance_"
 
 
+@dataclass(frozen=True, kw_only=True)
+class Merged(Graph):
+    """The vertices and edges that a merge added, and the ``kept_edges`` that are left of the earlier ones."""
+
+    kept_edges: DataFrame
+
+
 def instance_name(key: str) -> Column:
     """The stored id of the vertex for a row's key."""
     return F.concat(F.lit(NAME_PREFIX), F.col(key).cast("string"))
@@ -119,13 +127,24 @@ def additions(known: Points, arrivals: Points, min_similarity: float = MIN_SIMIL
 
 
 def with_novelty(edges: DataFrame, added: Graph) -> DataFrame:
-    """The edges of a graph that has just gained ``additions``, with ``is_new`` set where they touch a new vertex."""
-    num_added, older = added.vertices.count(), edges
-    for end in ("src", "dst"):
-        older = older.join(broadcast_if_small(added.vertices.select("id").toDF(end), num_added), end, "left_anti")
+    """The edges of a graph that has just gained ``additions``, with ``is_new`` set where they touch a new vertex.
+
+    A merge already knows which edges name no new vertex, unless it added a vertex that has no id to be named by.
+    """
+    if isinstance(added, Merged) and not added.vertices.where("id IS NULL").count():
+        older = added.kept_edges
+    else:
+        older = edges_avoiding(edges, added.vertices, added.vertices.count())
     return added.edges.withColumn("is_new", F.lit(True)).unionByName(older.withColumn("is_new", F.lit(False)))
 
 
+def edges_avoiding(edges: DataFrame, vertices: DataFrame, num_vertices: int) -> DataFrame:
+    """The edges that touch none of the vertices."""
+    for end in ("src", "dst"):
+        edges = edges.join(broadcast_if_small(vertices.select("id").toDF(end), num_vertices), end, "left_anti")
+    return edges
+
+
 def _as_edges(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pairs.select(
         *by, "src", "dst", F.lit("similarity").alias("relationship"), similarity().alias("weight"), "distance"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,11 @@ class Points:
         """Rows that are already known to be unique and finite."""
         return cls(*checkpoint_counted(rows), features, key)
 
+    @cached_property
+    def sample(self) -> np.ndarray:
+        """The ``grid_sample``, drawn once however many grids are fitted to these points."""
+        return grid_sample(self)
+
     def distinct(self) -> Points:
         """One point per distinct feature vector, under its smallest key and with its number of ``copies``.
 
@@ -143,7 +149,7 @@ def close_pairs_in_cells(
 
 def fit_grid(points: Points, radius: float) -> Grid:
     """Fit the grid to a sample of bounded size."""
-    return choose_grid(grid_sample(points), points.num_rows, radius)
+    return choose_grid(points.sample, points.num_rows, radius)
 
 
 def grid_sample(points: Points) -> np.ndarray:

@@ -176,9 +176,11 @@ def _stored_graph(spark: SparkSession, output: str | None, min_similarity: float
 
 
 def _merge_new_observations(spark: SparkSession, data_dir: str, graph: GrowingGraph) -> Graph:
+    known = None
     if not graph.exists():
-        graph.build(inputs.observation_points(spark, data_dir))
-    return graph.merge(inputs.new_observations(spark, data_dir))
+        known = inputs.observation_points(spark, data_dir)
+        graph.build(known)
+    return graph.merge(inputs.new_observations(spark, data_dir), built_from=known)
 
 
 def _cleaned_points(spark: SparkSession, data_dir: str) -> Points:

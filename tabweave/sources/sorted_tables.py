@@ -21,9 +21,14 @@ MAX_RANGES = 256
 MAX_COLLECTED_RANGES = 100_000
 
 
+def has_whole_key(rows: DataFrame, key: str) -> bool:
+    """Whether the key is a whole number, which shares its ``PLACE`` with no other."""
+    return isinstance(rows.schema[key].dataType, IntegralType)
+
+
 def placed_by_key(rows: DataFrame, key: str) -> DataFrame:
     """Add the ``PLACE`` of a key: a whole number itself, so that recent keys lie together, and else its hash."""
-    is_whole = isinstance(rows.schema[key].dataType, IntegralType)
+    is_whole = has_whole_key(rows, key)
     return rows.withColumn(PLACE, F.col(quoted(key)).cast("bigint") if is_whole else F.xxhash64(quoted(key)))
 
 
@@ -37,10 +42,11 @@ def look_up(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The scan gets a filter of at most ``MAX_RANGES`` ranges that cover those places and leave out the widest gaps.
     """
-    places, num_places = checkpoint_counted(wanted.select(PLACE).dropna().distinct())
-    if not num_places:
+    places, num_places = checkpoint_counted(wanted.select(PLACE).distinct())
+    # Dropping nulls any earlier would compute every place twice.
+    lows, highs = _covering_ranges(places.dropna(), num_places)
+    if not len(lows):
         return table.limit(0)
-    lows, highs = _covering_ranges(places, num_places)
     covered = table.where(f"{PLACE} >= {lows[0]}L AND {PLACE} <= {highs[-1]}L AND {_in_no_gap(lows, highs)}")
     return covered.join(broadcast_if_small(places, num_places), PLACE, "left_semi")
 
@@ -55,7 +61,7 @@ def _covering_ranges(places: DataFrame, num_ranges: int) -> tuple[np.ndarray, np
     gaps = lows[1:].view(np.uint64) - highs[:-1].view(np.uint64)
     widest = np.argsort(gaps)[::-1][: MAX_RANGES - 1]
     cuts = np.sort(widest[gaps[widest] > 1])
-    return np.append(lows[0], lows[cuts + 1]), np.append(highs[cuts], highs[-1])
+    return np.append(lows[:1], lows[cuts + 1]), np.append(highs[cuts], highs[-1:])
 
 
 def _in_no_gap(lows: Sequence[int], highs: Sequence[int]) -> str:
