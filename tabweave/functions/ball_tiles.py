new_row_links: search only shortlisted rows for the nearest

Symptom: After the shuffle that counts similar rows, every known row was shuffled three more times to find the nearest, though few can be anyone's nearest.
Evidence: On 0.12 GB it wrote and read 430 MB of shuffle (3.70 x input), used 0.49 GB of disk and 327 CPU seconds a GB, and its projected disk of 4.15 x input was over the limit of 4.
Fix: The counting pass keeps the known rows that may be nearest or tie, with their features, and the exact search runs on those alone; nothing new is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 620 -> 456 s, shuffle 4.47 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 202 -> 185 MB; at 6 GB of input CPU 2547 -> 1312 s, shuffle 28.32 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 371 -> 268 MB; with hot keys, at 1 GB of input CPU 651 -> 490 s, shuffle 4.47 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 202 -> 185 MB.

@@ -14,6 +14,8 @@ from tabweave.functions.batches import as_matrix, smallest_reachable, whole_grou
 
 # What a comparison is for: counts and links, only links between different ids, or the pairs that are not close.
 COUNTS, LINKS, GAPS = "counts", "links", "gaps"
+# Counts and links, and the vectors of the references that may be some query's nearest.
+SHORTLIST = "shortlist"
 
 ROWS_PER_LEAF = 256
 PAIRS_PER_STEP = 1 << 18
@@ -21,6 +23,10 @@ PAIRS_PER_STEP = 1 << 18
 # Room for rounding in a bound that rests on the triangle inequality, as a share of the lengths in it.
 SLACK = 1e-9
 
+# Distances are compared in whole steps, so that rounding noise cannot decide which neighbour is nearer.
+STEPS_PER_UNIT = 1e9
+TIE_MARGIN = 2 / STEPS_PER_UNIT
+
 
 class Balls(NamedTuple):
     """For one ball, or for many side by side: the ``centre``, the ``extent`` around it, and the bounding box."""
@@ -96,20 +102,26 @@ def judge_rows(radii: Sequence[float], goal: str, rows: pa.Table, balls: pa.Tabl
             matters &= pc.not_equal(rows["id"], first).to_numpy()
         facing.append(np.flatnonzero(matters))
         rings.append(np.where((nearest == farthest) & (farthest < len(radii)), nearest, -1)[matters])
-    return facing_rows(rows, balls, facing, rings)
+    return facing_rows(rows, balls, facing, rings, all_vectors=goal == SHORTLIST)
 
 
 def facing_rows(
-    rows: pa.Table, balls: pa.Table, facing: Sequence[np.ndarray], rings: Sequence[np.ndarray], keep: Sequence[str] = ()
+    rows: pa.Table,
+    balls: pa.Table,
+    facing: Sequence[np.ndarray],
+    rings: Sequence[np.ndarray],
+    keep: Sequence[str] = (),
+    all_vectors: bool = False,
 ) -> pa.Table:
-    """Each ball with the rows that face it and their ``ring``. Only the undecided, at -1, keep their vector ``x``."""
+    """Each ball with the rows that face it and their ``ring``. The undecided, at -1, or all keep their vector ``x``."""
     row_at, ring = (np.concatenate([np.empty(0, np.int64), *parts]) for parts in (facing, rings))
     ball_at = np.repeat(np.arange(len(facing)), np.array(list(map(len, facing)), np.intp))
     vectors = rows["x"].cast(pa.list_(pa.float64()))
+    vector_at = row_at if all_vectors else pa.array(row_at, mask=ring >= 0)
     return pa.table(
         {name: balls[name].take(ball_at) for name in ("ball", "first", "size")}
         | {name: rows[name].take(row_at) for name in ("is_query", "id", "draw")}
-        | {"ring": pa.array(ring, mask=ring < 0), "x": vectors.take(pa.array(row_at, mask=ring >= 0))}
+        | {"ring": pa.array(ring, mask=ring < 0), "x": vectors.take(vector_at)}
         | {name: rows[name].take(row_at) for name in keep}
     )
 
@@ -123,7 +135,10 @@ def compare_tiles(radii: Sequence[float], goal: str, batches: Iterable[pa.Record
                 tiles.record(rows, columns)
         counts = {f"within_{ring}": column for ring, column in enumerate(tiles.counts.T)}
         found = pa.record_batch({"id": tiles.ids, "other": tiles.ids.take(tiles.root), **counts})
-        yield found.filter(tiles.counts.any(axis=1) | (tiles.root != tiles.first_with_id))
+        if goal == SHORTLIST:
+            vectors = block["x"].combine_chunks().cast(pa.list_(pa.float64()))
+            found = found.append_column("x", vectors.take(pa.array(np.arange(len(vectors)), mask=~tiles.shortlisted)))
+        yield found.filter(tiles.counts.any(axis=1) | (tiles.root != tiles.first_with_id) | tiles.shortlisted)
 
 
 def list_gaps(radius: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +202,7 @@ class _Tally(Tiles):
         codes = self.ids.dictionary_encode().indices.to_numpy()
         self.root = self.first_with_id = np.unique(codes, return_index=True)[1][codes]
         self.counts = np.zeros((len(self.x), len(radii)), np.int64)
+        self.shortlisted = np.zeros(len(self.x), bool)
 
     def near(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
         """The close pairs of one tile at each radius."""
@@ -195,8 +211,10 @@ class _Tally(Tiles):
     def record(self, rows: np.ndarray, columns: np.ndarray) -> None:
         """Count and link the close pairs."""
         for ring, near in enumerate(self.near(rows, columns)):
-            if self.goal == COUNTS:
+            if self.goal in (COUNTS, SHORTLIST):
                 self.counts[rows, ring] += np.bitwise_count(np.packbits(near, axis=1)).sum(axis=1, dtype=np.int64)
+        if self.goal == SHORTLIST and near.any():
+            self._shortlist(rows[near.any(axis=1)], columns[near.any(axis=0)])
         self._link(rows, columns, near)
 
     def _compare_balls(self, queries: np.ndarray, references: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -210,12 +228,20 @@ class _Tally(Tiles):
                 self.counts[leaf] += sizes[whole] @ (farthest[whole, None] <= np.arange(len(self.radii)))
                 linked = np.append(leaf, references[np.repeat(whole, sizes)])
                 self._unite(linked, np.full_like(linked, leaf[0]))
+                if self.goal == SHORTLIST:
+                    self.shortlisted[linked[len(leaf) :]] = True
             undecided = references[np.repeat(~whole if self.goal == GAPS else nearest != farthest, sizes)]
             if self.goal == LINKS:
                 undecided = undecided[self._may_join(leaf, undecided)]
             step = PAIRS_PER_STEP // len(leaf) + 1
             yield from ((leaf, undecided[start : start + step]) for start in range(0, len(undecided), step))
 
+    def _shortlist(self, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Keep a reference unless every query has a clearly nearer one. Ties and overflowing estimates stay."""
+        squares, doubt = estimated_squares(self.x[rows], self.x[columns], self.radii[-1])
+        reach = np.sqrt(squares.min(axis=1) + doubt) + TIE_MARGIN
+        self.shortlisted[columns] |= ~(squares > reach[:, None] ** 2 + doubt).all(axis=0)
+
     def _link(self, rows: np.ndarray, columns: np.ndarray, near: np.ndarray) -> None:
         """Give each row and column one link into another tree, until no close pair joins two trees."""
         while (open_columns := self._may_join(rows, columns)).any():

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from tabweave.functions.ball_tiles import (
     PAIRS_PER_STEP,
+    STEPS_PER_UNIT,
+    TIE_MARGIN,
     Balls,
     Tiles,
     ball_bounds,
@@ -20,10 +22,6 @@ from tabweave.functions.ball_tiles import (
 from tabweave.functions.batches import as_matrix, blocks, whole_groups
 from tabweave.functions.box_tree import BoxTree
 
-# Distances are compared in whole steps, so that rounding noise cannot decide which neighbour is nearer.
-STEPS_PER_UNIT = 1e9
-TIE_MARGIN = 2 / STEPS_PER_UNIT
-
 # With more candidates than this for each place, it pays to rank them by their estimates before measuring them.
 CANDIDATES_PER_PLACE = 4
 
