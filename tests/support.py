@@ -116,9 +116,14 @@ def no_slow_steps(spark: SparkSession) -> Iterator[None]:
         assert not [plan for plan in plans if slow_step in plan]
 
 
-@contextmanager
-def result_sizes(spark: SparkSession) -> Iterator[list[int]]:
+def result_sizes(spark: SparkSession):
     """A list that after the block holds the bytes that each of its stages sent to Spark's driver."""
+    return stage_sizes(spark, "resultSize")
+
+
+@contextmanager
+def stage_sizes(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """A list that after the block holds one of Spark's metrics for each of its stages."""
     context, sizes, group = spark.sparkContext, [], uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -128,7 +133,7 @@ def result_sizes(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    sizes += [history.lastStageAttempt(stage).resultSize() for stage in stages if tracker.getStageInfo(stage)]
+    sizes += [getattr(history.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage)]
 
 
 def unmerged_partitions(spark: SparkSession):
