new_row_links: copy only the smaller side into nearby cells

Symptom: Counting similar rows copied each known row into every grid cell near it, and the copies multiply as a larger table gets a finer grid.
Evidence: On 0.12 GB the counting stage read 863,101 rows and 93 MB of shuffle, with 42 MB in its largest task; the job wrote and read 228 MB.
Fix: The larger side stays in its own cell and the smaller one is copied. Within a task, a row's copies share their best distance, which keeps the shortlist short.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 620 -> 456 s, shuffle 4.47 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 202 -> 185 MB; at 6 GB of input CPU 2547 -> 1312 s, shuffle 28.32 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 371 -> 268 MB; with hot keys, at 1 GB of input CPU 651 -> 490 s, shuffle 4.47 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 202 -> 185 MB.

@@ -133,6 +133,7 @@ def compare_tiles(radii: Sequence[float], goal: str, batches: Iterable[pa.Record
         with np.errstate(over="ignore", invalid="ignore"):
             for rows, columns in tiles.undecided():
                 tiles.record(rows, columns)
+            tiles.finish_shortlist()
         counts = {f"within_{ring}": column for ring, column in enumerate(tiles.counts.T)}
         found = pa.record_batch({"id": tiles.ids, "other": tiles.ids.take(tiles.root), **counts})
         if goal == SHORTLIST:
@@ -202,7 +203,8 @@ class _Tally(Tiles):
         codes = self.ids.dictionary_encode().indices.to_numpy()
         self.root = self.first_with_id = np.unique(codes, return_index=True)[1][codes]
         self.counts = np.zeros((len(self.x), len(radii)), np.int64)
-        self.shortlisted = np.zeros(len(self.x), bool)
+        self.shortlisted, self.reach = np.zeros(len(self.x), bool), np.full(len(self.x), np.inf)
+        self.contests = []
 
     def near(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
         """The close pairs of one tile at each radius."""
@@ -214,9 +216,15 @@ class _Tally(Tiles):
             if self.goal in (COUNTS, SHORTLIST):
                 self.counts[rows, ring] += np.bitwise_count(np.packbits(near, axis=1)).sum(axis=1, dtype=np.int64)
         if self.goal == SHORTLIST and near.any():
-            self._shortlist(rows[near.any(axis=1)], columns[near.any(axis=0)])
+            self.contests.append(self._contenders(rows[near.any(axis=1)], columns[near.any(axis=0)]))
         self._link(rows, columns, near)
 
+    def finish_shortlist(self) -> None:
+        """Shortlist the references that were contenders in their step and that no later step has beaten."""
+        for rows, columns in self.contests:
+            if len(rows):
+                self.shortlisted[self._contenders(rows, columns)[1]] = True
+
     def _compare_balls(self, queries: np.ndarray, references: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         leaves = list(self._leaves(references))
         balls = Balls(*map(np.array, zip(*(Balls.around(self.x[leaf]) for leaf in leaves))))
@@ -236,11 +244,16 @@ class _Tally(Tiles):
             step = PAIRS_PER_STEP // len(leaf) + 1
             yield from ((leaf, undecided[start : start + step]) for start in range(0, len(undecided), step))
 
-    def _shortlist(self, rows: np.ndarray, columns: np.ndarray) -> None:
-        """Keep a reference unless every query has a clearly nearer one. Ties and overflowing estimates stay."""
+    def _contenders(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and references of the pairs that may be nearest so far. Ties and overflowing estimates stay.
+
+        A query's ``reach`` bounds the distance of its nearest reference, and is shared by its copies in other tiles.
+        """
         squares, doubt = estimated_squares(self.x[rows], self.x[columns], self.radii[-1])
-        reach = np.sqrt(squares.min(axis=1) + doubt) + TIE_MARGIN
-        self.shortlisted[columns] |= ~(squares > reach[:, None] ** 2 + doubt).all(axis=0)
+        queries = self.first_with_id[rows]
+        np.fmin.at(self.reach, queries, np.sqrt(squares.min(axis=1) + doubt) + TIE_MARGIN)
+        may_win = ~(squares > self.reach[queries, None] ** 2 + doubt)
+        return rows[may_win.any(axis=1)], columns[may_win.any(axis=0)]
 
     def _link(self, rows: np.ndarray, columns: np.ndarray, near: np.ndarray) -> None:
         """Give each row and column one link into another tree, until no close pair joins two trees."""

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from tabweave.functions import ball_tiles
 from tabweave.operators import balls, nearest, neighbourhoods
+from tabweave.operators.grid import Grid
 from tabweave.operators.similarity import Points
 from tabweave.sources.tables import small_table
 from tests.support import INF, NAN, lookup, numeric_table
@@ -31,6 +32,18 @@ def test_only_the_known_rows_that_may_be_nearest_are_searched(spark, monkeypatch
     assert searched[0] <= len(arrived)
 
 
+@pytest.mark.parametrize("num_queries", [50, 950])
+def test_only_the_smaller_side_is_copied_into_neighbouring_cells(spark, monkeypatch, num_queries):
+    monkeypatch.setattr(balls, "fit_grid", lambda *_: Grid((0, 1, 2), 4.0, 2.0))
+    values = np.split(np.random.default_rng(0).uniform(0, 8, (1000, 3)), [num_queries])
+    sides = [Points.of(numeric_table(spark, side)) for side in values]
+
+    counts = lookup(balls.find_neighbours(*sides, [1.0]).counts(), "id", "within_0")
+
+    assert counts == {row: near.sum() for row, near in enumerate(all_distances(*values) < 1) if near.any()}
+    assert balls._in_cells(*sides, 1.0, None).count() <= 950 + 2**3 * 50
+
+
 @pytest.mark.parametrize("leaf_rows, num_tiles", [(8, 1), (256, 1), (16, 40), (256, 300)])
 def test_a_task_shortlists_the_nearest_reference_of_each_query(monkeypatch, leaf_rows, num_tiles):
     monkeypatch.setattr(ball_tiles, "ROWS_PER_LEAF", leaf_rows)
